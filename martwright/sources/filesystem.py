@@ -1,0 +1,39 @@
+"""Read-only path lookups on any file system that Spark can reach (local, HDFS, object stores)."""
+
+from __future__ import annotations
+
+import os
+import re
+
+from pyspark.sql import SparkSession
+
+PathLike = str | os.PathLike
+
+
+def child(folder: PathLike, *names: str) -> str:
+    """A path below a folder. Unlike ``pathlib`` it leaves the ``//`` of a URI alone."""
+    return "/".join([os.fspath(folder).rstrip("/"), *names])
+
+
+def _locate(spark: SparkSession, path: PathLike):
+    location = spark._jvm.org.apache.hadoop.fs.Path(os.fspath(path))
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: PathLike) -> bool:
+    """Whether there is a file or folder at the path."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.exists(location)
+
+
+def is_folder(spark: SparkSession, path: PathLike) -> bool:
+    """Whether there is a folder at the path."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.isDirectory(location)
+
+
+def find(spark: SparkSession, folder: PathLike, pattern: str) -> list[str]:
+    """The sorted paths below a folder that match a glob pattern."""
+    literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", os.fspath(folder))
+    filesystem, location = _locate(spark, child(literal_folder, pattern))
+    return sorted(status.getPath().toString() for status in filesystem.globStatus(location) or [])

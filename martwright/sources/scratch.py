@@ -1,0 +1,54 @@
+"""Intermediate results in the cluster's shared folder, where they outlive a lost executor.
+
+Nothing here deletes anything: give the shared folder an expiry rule.
+"""
+
+from __future__ import annotations
+
+import re
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from martwright.sources.filesystem import child
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that ``spark.checkpoint.dir`` names. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not re.fullmatch(r"local(\[.*])?", context.master):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="martwright-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A path in the shared folder that nothing has used yet."""
+    return child(shared_folder(spark), "martwright", f"{label}-{uuid.uuid4().hex}")
+
+
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Compute the frame now and cut its lineage, keeping its partitions and their row order."""
+    spark = frame.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+    return frame.checkpoint()
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute the frame now and read it back from Parquet.
+
+    Unlike a checkpoint, the result tells the planner its real size, so later joins broadcast it
+    exactly when it is small, and size estimates do not compound from one pass of a loop to the
+    next.
+    """
+    spark = frame.sparkSession
+    folder = scratch_folder(spark, "stage")
+    frame.write.parquet(folder)
+    return spark.read.schema(frame.schema).parquet(folder)

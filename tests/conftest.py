@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from martwright.session import start_session
+from tests.odd_tables import write_empty_tables, write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -29,3 +30,17 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir():
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def odd_dir(data_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_tables(data_dir / "sf0.001", folder)
+    return folder
+
+
+@pytest.fixture(scope="session")
+def empty_dir(data_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    write_empty_tables(data_dir / "sf0.001", folder)
+    return folder

@@ -20,3 +20,13 @@ def check(spark, sql_file, folder):
 @each_sql_file
 def test_on_sample_tables(spark, data_dir, sql_file):
     check(spark, sql_file, data_dir / "sf0.01")
+
+
+@each_sql_file
+def test_on_odd_tables(spark, odd_dir, sql_file):
+    check(spark, sql_file, odd_dir)
+
+
+@each_sql_file
+def test_on_empty_tables(spark, empty_dir, sql_file):
+    check(spark, sql_file, empty_dir)

@@ -79,5 +79,6 @@ def with_clusters(points: DataFrame, key: str, k: int) -> DataFrame:
     vectors = checkpoint(vectors.repartition(key).sortWithinPartitions(key))
     if k == 1 or vectors.isEmpty():
         return vectors.withColumn("cluster", F.lit(0)).drop("features")
-    model = KMeans(k=k, seed=SEED, maxIter=15, tol=0.01, predictionCol="cluster").fit(vectors)
-    return model.transform(vectors).drop("features")
+    # The block solver fails when there are fewer different points than clusters.
+    k_means = KMeans(k=k, seed=SEED, maxIter=15, tol=0.01, solver="row", predictionCol="cluster")
+    return k_means.fit(vectors).transform(vectors).drop("features")

@@ -15,6 +15,11 @@ def child(folder: PathLike, *names: str) -> str:
     return "/".join([os.fspath(folder).rstrip("/"), *names])
 
 
+def literal(path: PathLike) -> str:
+    """The path escaped for Spark's readers, which take every path for a glob pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", os.fspath(path))
+
+
 def _locate(spark: SparkSession, path: PathLike):
     location = spark._jvm.org.apache.hadoop.fs.Path(os.fspath(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -34,6 +39,5 @@ def is_folder(spark: SparkSession, path: PathLike) -> bool:
 
 def find(spark: SparkSession, folder: PathLike, pattern: str) -> list[str]:
     """The sorted paths below a folder that match a glob pattern."""
-    literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", os.fspath(folder))
-    filesystem, location = _locate(spark, child(literal_folder, pattern))
+    filesystem, location = _locate(spark, child(literal(folder), pattern))
     return sorted(status.getPath().toString() for status in filesystem.globStatus(location) or [])

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.sources.filesystem import PathLike
+from martwright.sources.filesystem import PathLike, literal
 from martwright.sources.versioned import MARK_SUCCESS
 
 OK = "ok"
@@ -38,4 +38,4 @@ def write_with_quarantine(
     )
     writer = routed.write.options(**MARK_SUCCESS).partitionBy("outcome", *partition_by)
     writer.parquet(os.fspath(folder), mode="errorifexists")
-    return rows.sparkSession.read.schema(routed.schema).parquet(os.fspath(folder))
+    return rows.sparkSession.read.schema(routed.schema).parquet(literal(folder))

@@ -6,14 +6,17 @@ import os
 import time
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.fields import split_fields
 from martwright.functions.labels import composite_label, format_report
 from martwright.operators.cleaning import project_fields
 from martwright.operators.ranking import sort_rows
-from martwright.sources.filesystem import PathLike
+from martwright.sources.filesystem import PathLike, literal
+
+_BYTE_ORDER_MARK = "\ufeff"
+_SERIALS_PER_PARTITION = 2**33
 
 
 @dataclass(frozen=True)
@@ -40,14 +43,21 @@ def sink_kv(frame: DataFrame, form: ReportFormat, folder: PathLike) -> str:
     key, value = composite_label(*form.keys), format_report(form.template, *form.values)
     lines = frame.withColumns({"_key": key, "_value": value})
     ordered = sort_rows(lines, [form.ranked_by] if form.ranked_by else ["_key", "_value"])
-    text = ordered.select(F.concat_ws("\t", "_key", "_value"))
+    text = ordered.select(_guard_byte_order_mark(F.concat_ws("\t", "_key", "_value")))
     text.write.mode("errorifexists").text(os.fspath(folder))
     return os.fspath(folder)
 
 
+def _guard_byte_order_mark(line: Column) -> Column:
+    """Readers drop U+FEFF from the start of a file, so a first line that has one gets a spare."""
+    opens_file = F.monotonically_increasing_id() % _SERIALS_PER_PARTITION == 0
+    needs_spare = opens_file & line.startswith(_BYTE_ORDER_MARK)
+    return F.when(needs_spare, F.concat(F.lit(_BYTE_ORDER_MARK), line)).otherwise(line)
+
+
 def scan_kv(spark: SparkSession, folder: PathLike) -> DataFrame:
     """Read a report back as ``key`` and ``value``, from its lines of exactly two fields."""
-    lines = spark.read.text(os.fspath(folder)).toDF("line_text")
+    lines = spark.read.text(literal(folder)).toDF("line_text")
     cells = project_fields(lines, split_fields(F.col("line_text"), "\t"), key=1, value=2)
     return cells.where(F.col("n_fields") == 2).select("key", "value")
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from martwright.sources import layouts
 from martwright.sources.delimited import scan_csv, scan_retail_csv
-from martwright.sources.filesystem import PathLike, child, exists, find
+from martwright.sources.filesystem import PathLike, child, exists, find, literal
 from martwright.sources.layouts import Layout
 from martwright.sources.lines import scan_text
 from martwright.sources.schemas import TABLE_SCHEMAS
@@ -50,7 +50,7 @@ def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
         return source[name]
     if comes_as_text(spark, source, name):
         return _parse_table(spark, source, name)
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(source, name))
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(literal(table_path(source, name)))
 
 
 def read_export(
@@ -68,7 +68,7 @@ def read_export(
 def write_table(frame: DataFrame, folder: PathLike) -> DataFrame:
     """Write a new Parquet table, refusing a folder that exists, and return it as read back."""
     frame.write.parquet(os.fspath(folder), mode="errorifexists")
-    return frame.sparkSession.read.schema(frame.schema).parquet(os.fspath(folder))
+    return frame.sparkSession.read.schema(frame.schema).parquet(literal(folder))
 
 
 def write_tables(tables: Mapping[str, DataFrame]) -> None:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martwright.sources.filesystem import PathLike, child, find
+from martwright.sources.filesystem import PathLike, child, find, literal
 
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 _VERSION_GLOB = "v[0-9]*-*"
@@ -90,7 +90,9 @@ class VersionedTable:
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The table's rows, or only those of some partitions."""
-        folders = [folder for part, folder in self._live_parts() if parts is None or part in parts]
+        folders = [
+            literal(folder) for part, folder in self._live_parts() if parts is None or part in parts
+        ]
         if self.schema is not None:
             return self.spark.read.schema(self.schema).parquet(*folders)
         if not folders:

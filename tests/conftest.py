@@ -1,11 +1,14 @@
 """The shared Spark session and the folder of sample tables."""
 
+import itertools
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from martwright.session import start_session
+from martwright.sources.versioned import VersionedTable
 from tests.odd_tables import write_empty_tables, write_odd_tables
 
 
@@ -44,3 +47,23 @@ def empty_dir(data_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
     write_empty_tables(data_dir / "sf0.001", folder)
     return folder
+
+
+@pytest.fixture
+def stop_after(monkeypatch):
+    """A ``with`` block whose job is killed right after it has committed so many batches."""
+
+    @contextmanager
+    def stopping(n_commits):
+        commit, commits = VersionedTable.commit, itertools.count(1)
+
+        def commit_then_stop(table, batch, rows):
+            commit(table, batch, rows)
+            if next(commits) == n_commits:
+                raise RuntimeError("stopped on purpose")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+            patch.setattr(VersionedTable, "commit", commit_then_stop)
+            yield
+
+    return stopping

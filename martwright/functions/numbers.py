@@ -7,10 +7,12 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from martwright.functions.fields import clean_field, null_if_empty
+from martwright.functions.fields import without_quotes
 
+_PADDING = r"[\x00- ]*+"
+_BLANK = r'\A[\x00- "]*+\z'
 # A bare cast would also take "NaN", "Infinity", "1d" and hexadecimal floats.
-_DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_DECIMAL_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _PLAIN_DECIMAL = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
 _WHOLE_KEY = r"\A[0-9]{1,18}\z"
 
@@ -31,20 +33,24 @@ def parse_key(text: Column) -> Column:
 
 
 def parse_number(text: Column) -> Column:
-    """A finite number, with a decimal point or comma and an optional exponent; else null."""
-    pointed = F.replace(text, F.lit(","), F.lit("."))
-    number = F.regexp_extract(pointed, _DECIMAL_NUMBER, 0).try_cast("double")
-    return F.when(F.abs(number) < math.inf, number)
+    """A finite number, with a decimal point or comma and an optional exponent; else null.
 
+    Double quotes and padding are ignored.
+    """
+    pointed = F.replace(without_quotes(text), F.lit(","), F.lit("."))
+    is_number = pointed.rlike(rf"\A{_PADDING}{_DECIMAL_NUMBER}{_PADDING}\z")
+    number = F.when(is_number, pointed.try_cast("double"))
+    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
 
-def default_missing_measure(text: Column) -> Column:
-    """The text "0" in place of an empty or absent measure."""
-    return F.coalesce(null_if_empty(text), F.lit("0"))
+
+def default_missing_measure(raw: Column) -> Column:
+    """0 if the measure is absent, or nothing but quotes and padding; else null."""
+    return F.when(raw.isNull() | raw.rlike(_BLANK), 0.0)
 
 
 def parse_measure(raw: Column) -> Column:
     """An exported measure as a double: 0 if it is blank or absent, null if it is no number."""
-    return parse_number(default_missing_measure(clean_field(raw)))
+    return F.coalesce(parse_number(raw), default_missing_measure(raw))
 
 
 def truncate_to_long(number: Column) -> Column:

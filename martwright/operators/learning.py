@@ -55,19 +55,22 @@ def fit_encoder(training: DataFrame) -> Callable[[DataFrame], DataFrame]:
     return encode
 
 
-def fit_robust_regression(training: DataFrame, label: str, passes: int = 3) -> Transformer:
+def fit_robust_regression(
+    training: DataFrame, label: str, weight: str, passes: int = 3
+) -> Transformer:
     """A linear model that wild labels cannot drag along, by reweighted least squares.
 
-    A row weighs the inverse of its last error, so its pull is bounded however far off it is. The
-    first pass takes the error of predicting 0. Each pass is one scan of ``training``.
+    A row's weight is divided by its last error, so its pull is bounded however far off it is. The
+    first pass takes the error of predicting 0.
     """
+    training = checkpoint(training.select("features", label, weight))
     regression = LinearRegression(
-        labelCol=label, weightCol="_weight", solver="normal", regParam=1e-3, standardization=False
+        labelCol=label, weightCol=weight, solver="normal", regParam=1e-3, standardization=False
     )
-    weight = 1 / F.greatest(F.abs(F.col(label) - F.col("prediction")), F.lit(1.0))
+    damped = F.col(weight) / F.greatest(F.abs(F.col(label) - F.col("prediction")), F.lit(1.0))
     scored = training.withColumn("prediction", F.lit(0.0))
     for _ in range(passes):
-        model = regression.fit(scored.withColumn("_weight", weight).drop("prediction"))
+        model = regression.fit(scored.withColumn(weight, damped).drop("prediction"))
         scored = model.transform(training)
     return model
 

@@ -20,7 +20,6 @@ from martwright.sources.scratch import materialize
 from martwright.sources.tables import Source, read_table
 
 _AXES = [f"axis_{n}" for n in range(24)]
-_SMOOTHING_PASSES = 2
 # How many listeners' worth of overall popularity each group's chart starts from.
 _PRIOR_LISTENERS = 5
 
@@ -32,6 +31,7 @@ def content_recommendations(
     before: datetime.date = datetime.date(2024, 10, 1),
     k: int = 10,
     taste_groups: int = 24,
+    smoothing_passes: int = 1,
 ) -> DataFrame:
     """Recommend k unheard items to each listener, learned from the plays delivered before a day.
 
@@ -41,13 +41,15 @@ def content_recommendations(
     heard = materialize(
         plays.where(F.col("loaded_on") < before).select("user_id", "content_id").distinct()
     )
-    members = materialize(with_clusters(taste_vectors(heard), "user_id", taste_groups))
+    groups = with_clusters(taste_vectors(heard, smoothing_passes), "user_id", taste_groups)
+    n_heard = heard.groupBy("user_id").agg(F.count("*").alias("n_heard"))
+    members = materialize(groups.join(n_heard, "user_id"))
     heard = balanced_join(heard, members, "user_id")
     charts = materialize(group_charts(heard, members))
     return first_unheard(charts, heard, members, checked_k(k))
 
 
-def taste_vectors(heard: DataFrame) -> DataFrame:
+def taste_vectors(heard: DataFrame, passes: int) -> DataFrame:
     """Give each ``user_id`` a vector, ``numbers``, that is close for users who play alike.
 
     This is iterated random projection. Each item starts at a corner of a cube that its hash picks.
@@ -56,7 +58,7 @@ def taste_vectors(heard: DataFrame) -> DataFrame:
     """
     corners = [f"getbit(xxhash64(content_id), {n}) - 0.5d AS {axis}" for n, axis in enumerate(_AXES)]
     users = _centred(_directions(heard.selectExpr("user_id", *corners), "user_id"))
-    for _ in range(_SMOOTHING_PASSES):
+    for _ in range(passes):
         items = _directions(balanced_join(heard, users, "user_id"), "content_id")
         users = _centred(_directions(balanced_join(heard, items, "content_id"), "user_id"))
     return users.select("user_id", F.array(*_AXES).alias("numbers"))
@@ -104,7 +106,11 @@ def first_unheard(charts: DataFrame, heard: DataFrame, members: DataFrame, k: in
     If a user's n-th heard item stands at place p, then p - n unheard ones come before it. So the
     r-th unheard item stands at place r plus the number of heard items for which p - n < r.
     """
-    places = balanced_join(heard, charts, ["cluster", "content_id"]).select("user_id", "place")
+    places = (
+        balanced_join(heard, charts, ["cluster", "content_id"])
+        .where(F.col("place") < F.col("n_heard") + k)
+        .select("user_id", "place")
+    )
     unheard_before = F.col("place") - F.col("nth")
     skips = (
         with_position_in_group(places, "user_id", ["place"], "nth")

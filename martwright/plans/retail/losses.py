@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from martwright.functions.dates import parse_us_day
 from martwright.operators.cleaning import drop_nulls
 from martwright.operators.learning import fit_encoder, levels, numbers
+from martwright.sources.scratch import checkpoint
 from martwright.sources.tables import Source, read_table
 
 
@@ -29,12 +30,17 @@ def loss_making_rows(spark: SparkSession, source: Source, *, from_year: int = 20
         numbers(F.col("discount"), F.col("discount").isNull()).alias("numbers"),
         levels(category=F.col("category"), sub_category=F.col("sub_category")).alias("levels"),
     )
-    training, later = rows.where(F.col("year") < from_year), rows.where(F.col("year") >= from_year)
+    # Lines that look alike to the model become one weighted row, so training scans them once.
+    earlier = rows.where(F.col("year") < from_year)
+    training = checkpoint(earlier.groupBy("numbers", "levels", "label").count())
+    later = rows.where(F.col("year") >= from_year)
     if training.isEmpty():
         probability = F.lit(None).cast("double")
     else:
         encode = fit_encoder(training)
-        regression = LogisticRegression(family="binomial", regParam=1e-3, maxIter=30, tol=1e-4)
+        regression = LogisticRegression(
+            family="binomial", weightCol="count", regParam=1e-3, maxIter=30, tol=1e-4
+        )
         later = regression.fit(encode(training)).transform(encode(later))
         sale_loses = vector_to_array("probability")[1]
         probability = F.when(F.col("is_return"), 1 - sale_loses).otherwise(sale_loses)

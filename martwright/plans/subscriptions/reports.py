@@ -9,7 +9,6 @@ from martwright.functions.dates import month_of
 from martwright.functions.fields import clean_field, split_fields
 from martwright.functions.numbers import ratio, sum_or_zero, truncate_to_long
 from martwright.operators.cleaning import (
-    compute_once,
     drop_header_rows,
     drop_malformed_rows,
     drop_nulls,
@@ -29,22 +28,21 @@ def churn_by_offer_continent(spark: SparkSession, source: Source) -> DataFrame:
     A blank or cut-off number of cancellations counts as 0, a fraction is cut toward zero, and a
     line with any other text there is left out, like those of an unknown offer or region.
     """
+    ids = ["offer_id", "region_id"]
     lines = read_export(spark, source, SUBSCRIPTIONS, numbered=False)
-    facts = _export_rows(lines, SUBSCRIPTIONS, ["offer_id", "region_id"], "cancellations")
-    per_offer_region = (
+    facts = _raw_fields(lines, SUBSCRIPTIONS, *ids, "cancellations")
+    per_raw_ids = (
         drop_unparsable_measure(facts, "cancellations", "cancellations")
-        .groupBy("offer_id", "region_id")
+        .groupBy(*ids)
         .agg(F.sum(truncate_to_long(F.col("cancellations"))).alias("cancellations"))
     )
-    members = []
-    for layout, key, attribute in (
-        (OFFERS, "offer_id", "offer_type"),
-        (REGIONS, "region_id", "continent"),
-    ):
-        rows = _export_rows(read_export(spark, source, layout), layout, [key], attribute)
-        members.append((known_attribute(rows, key, attribute), key))
+    members = [
+        _exported_members(spark, source, OFFERS, "offer_type"),
+        _exported_members(spark, source, REGIONS, "continent"),
+    ]
+    # Header lines and empty ids match no member, so the joins drop them.
     return (
-        join_star(per_offer_region, members)
+        join_star(per_raw_ids.withColumns({name: clean_field(F.col(name)) for name in ids}), members)
         .groupBy("offer_type", "continent")
         .agg(sum_or_zero("cancellations").alias("cancellations"))
     )
@@ -96,11 +94,19 @@ def subscription_cube(spark: SparkSession, source: Source) -> DataFrame:
     return described.cube(*attributes).agg(F.sum("n_rows").alias("n_rows"), *sums)
 
 
-def _export_rows(lines: DataFrame, layout: Layout, ids: list[str], value: str) -> DataFrame:
-    """The cleaned ids and one raw value of each line of an unquoted CSV file that has those ids."""
-    positions = {name: layout.positions[name] for name in (*ids, value)}
-    rows = project_fields(lines, split_fields(F.col("line_text"), ","), **positions)
-    rows = compute_once(rows, **{name: clean_field(F.col(name)) for name in ids})
-    for name in ids:
-        rows = drop_header_rows(rows, name, OFFERS.header, REGIONS.header)
-    return drop_malformed_rows(rows, max(positions[name] for name in ids), *ids)
+def _raw_fields(lines: DataFrame, layout: Layout, *names: str) -> DataFrame:
+    """Some fields of a CSV file that is split at every comma, null where a line is cut off."""
+    positions = {name: layout.positions[name] for name in names}
+    return project_fields(lines, split_fields(F.col("line_text"), ","), **positions)
+
+
+def _exported_members(
+    spark: SparkSession, source: Source, layout: Layout, attribute: str
+) -> tuple[DataFrame, str]:
+    """The known members of a dimension's CSV export, and the id column that they match on."""
+    [key] = layout.ids
+    rows = _raw_fields(read_export(spark, source, layout), layout, key, attribute)
+    rows = rows.withColumn(key, clean_field(F.col(key)))
+    rows = drop_header_rows(rows, key, OFFERS.header, REGIONS.header)
+    rows = drop_malformed_rows(rows, layout.positions[attribute], key)
+    return known_attribute(rows, key, attribute), key

@@ -11,9 +11,11 @@ from martwright.functions.numbers import ratio
 from martwright.operators.cleaning import drop_nulls
 from martwright.operators.learning import fit_encoder, fit_robust_regression, levels, numbers
 from martwright.operators.medians import exact_median
+from martwright.sources.scratch import checkpoint
 from martwright.sources.tables import Source, read_table
 
 FLAT_RATE = 2
+_PERIODS_PER_DAY = 8
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
@@ -66,34 +68,53 @@ def fare_prediction(
     The model is a tariff: a flat price for flat-rate trips, and otherwise a base price by zone plus
     a price per mile that follows the traffic through the day. Mistyped fares barely move it.
     """
-    trips = drop_nulls(read_table(spark, source, "taxi_trips"), "pickup_ts")
-    trips = trips.where((F.col("distance") > 0) & (F.col("fare") > 0))
-    trips = _described(trips.withColumns({n: F.col(n).cast("double") for n in ("distance", "fare")}))
+    is_flat = F.col("rate_code").eqNullSafe(FLAT_RATE)
+    trips = (
+        drop_nulls(read_table(spark, source, "taxi_trips"), "pickup_ts")
+        .where((F.col("distance") > 0) & (F.col("fare") > 0))
+        .withColumns(
+            {
+                "distance": F.col("distance").cast("double"),
+                "fare": F.col("fare").cast("double"),
+                "is_flat": is_flat,
+                "period": F.floor(F.hour("pickup_ts") * _PERIODS_PER_DAY / 24),
+                "origin": F.when(~is_flat, F.col("pickup_zone")),
+                "destination": F.when(~is_flat, F.col("dropoff_zone")),
+            }
+        )
+    )
     is_earlier = F.col("pickup_ts") < F.lit(from_day).cast("timestamp_ntz")
-    training, later = trips.where(is_earlier), trips.where(~is_earlier)
+    training, later = checkpoint(_typical_trips(trips.where(is_earlier))), trips.where(~is_earlier)
     if training.isEmpty():
         quote = F.lit(None).cast("double")
     else:
-        encode = fit_encoder(training)
-        later = fit_robust_regression(encode(training), "fare").transform(encode(later))
+        encode = fit_encoder(_described(training))
+        tariff = fit_robust_regression(encode(_described(training)), "fare", "n_trips")
+        later = tariff.transform(encode(_described(later)))
         quote = F.greatest("prediction", F.lit(0.0))
-    return later.select(
-        "pickup_ts", "pickup_zone", "dropoff_zone", "distance", "fare", quote.alias("predicted_fare")
+    shown = ["pickup_ts", "pickup_zone", "dropoff_zone", "distance", "fare"]
+    return later.select(*shown, quote.alias("predicted_fare"))
+
+
+def _typical_trips(trips: DataFrame) -> DataFrame:
+    """Average the trips of one route and period whose distances and fares are of a size.
+
+    The number of such groups levels off as trips grow, and a wild fare stays in one of its own.
+    """
+    sizes = [F.floor(F.log2(name)).alias(f"{name}_size") for name in ("distance", "fare")]
+    return trips.groupBy("is_flat", "period", "origin", "destination", *sizes).agg(
+        F.avg("distance").alias("distance"),
+        F.avg("fare").alias("fare"),
+        F.count("*").alias("n_trips"),
     )
 
 
 def _described(trips: DataFrame) -> DataFrame:
-    is_flat = F.col("rate_code").eqNullSafe(FLAT_RATE)
-    miles = F.when(~is_flat, F.col("distance"))
-    period = F.floor(F.hour("pickup_ts") / 3)
-    miles_by_period = (F.when(period == n, miles) for n in range(8))
-    weekend_miles = F.when(F.weekday("pickup_ts") >= 5, miles)
+    miles = F.when(~F.col("is_flat"), F.col("distance"))
+    miles_by_period = (F.when(F.col("period") == n, miles) for n in range(_PERIODS_PER_DAY))
     return trips.withColumns(
         {
-            "numbers": numbers(is_flat, miles, weekend_miles, *miles_by_period),
-            "levels": levels(
-                pickup=F.when(~is_flat, F.col("pickup_zone")),
-                dropoff=F.when(~is_flat, F.col("dropoff_zone")),
-            ),
+            "numbers": numbers(F.col("is_flat"), miles, *miles_by_period),
+            "levels": levels(origin=F.col("origin"), destination=F.col("destination")),
         }
     )

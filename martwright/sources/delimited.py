@@ -12,7 +12,15 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, DateType, NumericType, StringType
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DateType,
+    DecimalType,
+    IntegralType,
+    NumericType,
+    StringType,
+)
 
 from martwright.functions.dates import parse_day
 from martwright.functions.fields import (
@@ -55,13 +63,14 @@ def convert_field(text: Column, data_type: DataType) -> Column:
         return text
     if isinstance(data_type, BooleanType):
         return parse_flag(text)
-    cleaned = clean_field(text)
     if isinstance(data_type, DateType):
-        return parse_day(cleaned)
-    if isinstance(data_type, NumericType):
+        return parse_day(clean_field(text))
+    if isinstance(data_type, IntegralType | DecimalType):
         # The direct cast keeps every digit; the other takes decimal commas and cuts fractions.
-        return F.coalesce(cleaned.try_cast(data_type), parse_number(cleaned).try_cast(data_type))
-    return cleaned.try_cast(data_type)
+        return F.coalesce(text.try_cast(data_type), parse_number(text).try_cast(data_type))
+    if isinstance(data_type, NumericType):
+        return parse_number(text).try_cast(data_type)
+    return clean_field(text).try_cast(data_type)
 
 
 def typed_columns(layout: Layout, **overrides: Column) -> dict[str, Column]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.dates import month_of, parse_day
 from martwright.functions.numbers import ratio, sum_or_zero
-from martwright.operators.joins import join_star
+from martwright.operators.joins import join_star, stack_tagged
 from martwright.plans.listening.lookups import listener_profiles
 from martwright.plans.listening.reports import revenue_by_profile
 from martwright.plans.subscriptions.lookups import dimensions
@@ -109,10 +109,11 @@ def stream_dedupe_plays(
     stored = VersionedTable(spark, child(output, "table"), stream.schema, part=month)
 
     def store(batch: str, plays: DataFrame) -> None:
-        delivered = checkpoint(plays.distinct())
-        known = stored.read(stored.parts_of(delivered))
-        same_play = [delivered[name].eqNullSafe(known[name]) for name in delivered.columns]
-        stored.commit(batch, delivered.join(known, same_play, "left_anti"))
+        known = stored.read(stored.parts_of(plays))
+        # One aggregation both drops the batch's own repeats and finds the plays not yet stored.
+        sightings = stack_tagged({"delivered": plays, "known": known}).groupBy(*plays.columns)
+        verdicts = sightings.agg(F.every(F.col("source") == "delivered").alias("is_new"))
+        stored.commit(batch, verdicts.where("is_new").drop("is_new"))
 
     run_stream(stream, "append", stored, store, output, poll_seconds)
     return stored.read()

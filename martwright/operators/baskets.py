@@ -36,27 +36,25 @@ def frequent_pairs(
     ``contents`` holds distinct, non-null rows of ``basket`` and ``item``, and is read repeatedly.
     """
     frequent = item_support(contents).where(F.col("support") >= min_support)
-    eligible = balanced_join(contents, frequent, "item", "left_semi")
-    sizes = eligible.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    sized = materialize(balanced_join(eligible, sizes, "basket"))
-
+    sized = _with_sizes(balanced_join(contents, frequent, "item", "left_semi"))
     large = sized.where(F.col("size") > block_size)
     if min_support < 2 or large.isEmpty():
         pairs = _count_pairs(sized, block_size)
     else:
-        largest_first = [F.desc("size"), F.desc("basket")]
-        sat_out = materialize(
-            top_k_per_group(large, ["item"], largest_first, min_support - 1).select(
-                "basket", "item"
-            )
-        )
-        proposing = balanced_join(sized, sat_out, ["basket", "item"], "left_anti").drop("size")
-        remaining = proposing.groupBy("basket").agg(F.count("*").alias("size"))
-        proposed = _count_pairs(materialize(balanced_join(proposing, remaining, "basket")), block_size)
-        pairs = _add_baskets_sat_out(materialize(proposed), sat_out, large)
+        largest = top_k_per_group(large, ["item"], [F.desc("size"), "basket"], min_support - 1)
+        sat_out = materialize(largest.select("basket", "item"))
+        proposing = balanced_join(sized.drop("size"), sat_out, ["basket", "item"], "left_anti")
+        proposed = materialize(_count_pairs(_with_sizes(proposing), block_size))
+        pairs = _add_baskets_sat_out(proposed, sat_out, large)
     return pairs.where(F.col("support") >= min_support)
 
 
+def _with_sizes(contents: DataFrame) -> DataFrame:
+    """The contents of the baskets that hold a pair, with the basket's ``size``."""
+    sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
+    return materialize(balanced_join(contents, sizes.where(F.col("size") > 1), "basket"))
+
+
 def _count_pairs(sized: DataFrame, block_size: int) -> DataFrame:
     """Count pairs block against block: an item meets its own block and each later one."""
     n_blocks = F.ceil(F.col("size") / block_size)

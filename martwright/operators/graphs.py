@@ -1,9 +1,8 @@
-"""Breadth-first search, connected components and PageRank as loops of joins.
+"""Breadth-first search and connected components as loops of joins.
 
-The first two work on memberships: distinct, non-null rows of ``member`` and ``group``, where all
-members of a group are neighbours. They go from members to groups and back, so the pairs within a
-group are never spelled out. Every loop runs until it is done, and cuts its lineage in the shared
-folder as it goes.
+Both work on memberships: distinct, non-null rows of ``member`` and ``group``, where all members of
+a group are neighbours. They go from members to groups and back, so the pairs within a group are
+never spelled out. Each loop runs until it is done, cutting its lineage in the shared folder.
 """
 
 from __future__ import annotations
@@ -17,8 +16,6 @@ from pyspark.sql import functions as F
 from martwright.operators.joins import balanced_join
 from martwright.sources.scratch import checkpoint, materialize
 
-_PASSES_PER_CHECK = 8
-
 
 def hops_from(memberships: DataFrame, start: str) -> DataFrame:
     """Each ``member`` with the fewest groups, ``hops``, that lead to it from ``start``, or null."""
@@ -26,8 +23,8 @@ def hops_from(memberships: DataFrame, start: str) -> DataFrame:
     members = memberships.select("member").distinct()
     levels = [checkpoint(members.where(F.col("member") == start))]
     while not levels[-1].isEmpty():
-        entered = balanced_join(memberships, levels[-1], "member", "left_semi")
-        reached = balanced_join(memberships, entered.select("group").distinct(), "group", "left_semi")
+        entered = balanced_join(memberships, levels[-1], "member", "left_semi").select("group")
+        reached = balanced_join(memberships, entered.distinct(), "group", "left_semi")
         # Links go both ways, so whatever was reached before lies in one of the last two levels.
         known = reduce(DataFrame.union, levels[-2:])
         fresh = reached.select("member").distinct().join(known, "member", "left_anti")
@@ -61,7 +58,7 @@ def connected_components(memberships: DataFrame) -> DataFrame:
 
 def _distinct_links(frame: DataFrame, one: str, other: str) -> DataFrame:
     ends = [F.least(one, other).alias("one"), F.greatest(one, other).alias("other")]
-    return materialize(frame.where(F.col(one) != F.col(other)).select(*ends).distinct())
+    return checkpoint(frame.where(F.col(one) != F.col(other)).select(*ends).distinct())
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
@@ -80,42 +77,3 @@ def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
     """Replace each ``component`` of an earlier pass with what a later pass merged it into."""
     joined = balanced_join(earlier, later.toDF("component", "merged"), "component", "left")
     return joined.withColumn("component", F.coalesce("merged", "component")).drop("merged")
-
-
-def page_rank(
-    nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3
-) -> DataFrame:
-    """The weighted PageRank ``score`` of each ``node``, within a relative ``tolerance``.
-
-    ``links`` holds one row per ``source`` and different ``target``, with a positive ``weight``.
-
-    The loop solves ``mass = 1 + damping * inflow``. Nodes without links hand their score to all
-    nodes alike, just as the random jump does, so they only scale the solution, and dividing by
-    the total at the end accounts for them. Once a pass changes no mass by more than ``e``, every
-    mass is within a factor ``1 ± e`` of its limit; that division can double the error.
-    """
-    if not 0 <= damping < 1 or tolerance <= 0:
-        raise ValueError("damping must be at least 0 and below 1, and tolerance above 0")
-    totals = links.groupBy("source").agg(F.sum("weight").alias("total"))
-    shares = balanced_join(links, totals, "source").select(
-        F.col("source").alias("node"), "target", (F.col("weight") / F.col("total")).alias("share")
-    )
-    # A weightless loop keeps every node in the result and carries its previous mass along.
-    loops = nodes.select("node", F.col("node").alias("target"), F.lit(0.0).alias("share"))
-    shares = materialize(shares.unionByName(loops))
-
-    mass = (1 + damping * F.sum(F.col("mass") * F.col("share"))).alias("mass")
-    previous = F.max(F.when(F.col("node") == F.col("target"), F.col("mass"))).alias("previous")
-    masses = shares.where(F.col("node") == F.col("target")).select(
-        "node", F.lit(1 / (1 - damping)).alias("mass")
-    )
-    while True:
-        for _ in range(_PASSES_PER_CHECK):
-            inflow = balanced_join(shares, masses, "node").groupBy("target").agg(mass, previous)
-            masses = inflow.withColumnRenamed("target", "node")
-        masses = materialize(masses)
-        change, total = masses.agg(
-            F.max(F.abs(F.col("mass") - F.col("previous"))), F.sum("mass")
-        ).first()
-        if change is None or change <= tolerance / (2 + tolerance):
-            return masses.select("node", (F.col("mass") / F.lit(total)).alias("score"))

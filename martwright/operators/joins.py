@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.operators.cleaning import drop_nulls
+
 
 def balanced_join(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -26,7 +28,10 @@ def balanced_join(
     """
     keys = {key: f"_right_{key}" for key in ([on] if isinstance(on, str) else on)}
     matches = [_copy_of(key) == _copy_of(right_key) for key, right_key in keys.items()]
-    return left.join(right.withColumnsRenamed(keys), matches, how).drop(*keys.values())
+    if how in ("inner", "left_semi"):
+        left = drop_nulls(left, *keys)
+    right = drop_nulls(right, *keys).withColumnsRenamed(keys)
+    return left.join(right, matches, how).drop(*keys.values())
 
 
 def _copy_of(key: str) -> Column:
@@ -41,7 +46,20 @@ def join_star(facts: DataFrame, dimensions: Iterable[tuple[DataFrame, str]]) ->
     return facts
 
 
+def join_shared_key(facts: DataFrame, dimensions: Iterable[DataFrame], key: str) -> DataFrame:
+    """Keep the facts that match several dimensions of the same key, each with one row per key.
+
+    The dimensions are joined to each other first, so the facts move once for all of them.
+    """
+    combined = reduce(lambda first, second: first.join(second, key), dimensions)
+    return balanced_join(facts, combined, key)
+
+
+def stack(*frames: DataFrame) -> DataFrame:
+    """All rows of several frames, matched by column name; a column that one lacks is null."""
+    return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), frames)
+
+
 def stack_tagged(frames: Mapping[str, DataFrame], tag: str = "source") -> DataFrame:
-    """All rows of several frames, each labelled with its origin; missing columns are null."""
-    tagged = (frame.select(F.lit(name).alias(tag), "*") for name, frame in frames.items())
-    return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), tagged)
+    """As ``stack``, with each row led by the name of the frame that it came from."""
+    return stack(*(frame.select(F.lit(name).alias(tag), "*") for name, frame in frames.items()))

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.operators.cleaning import drop_nulls
-from martwright.operators.graphs import connected_components, hops_from, page_rank
+from martwright.operators.graphs import connected_components, hops_from
 from martwright.operators.joins import balanced_join
+from martwright.operators.page_rank import page_rank
 from martwright.plans.transit.service import MAIN_INTERCHANGE
 from martwright.sources.scratch import checkpoint, materialize
 from martwright.sources.tables import Source, read_table
@@ -44,19 +45,9 @@ def station_importance(
     place = ["run_id", "stop_seq"]
     calls = drop_nulls(read_table(spark, source, "transit_calls"), *place, "station")
     stops = materialize(calls.select(*place, "station").distinct())
-    next_stops = stops.select(
-        "run_id",
-        (F.col("stop_seq").cast("bigint") - 1).alias("stop_seq"),
-        F.col("station").alias("target"),
-    )
-    links = (
-        balanced_join(stops.withColumnRenamed("station", "source"), next_stops, place)
-        .where(F.col("source") != F.col("target"))
-        .groupBy("source", "target")
-        .agg(F.count("*").alias("weight"))
-    )
-    stations = stops.select(F.col("station").alias("node")).distinct()
-    return page_rank(stations, links, damping, tolerance).toDF("station", "score")
+    departures = stops.withColumnRenamed("station", "node")
+    arrivals = stops.selectExpr("run_id", "stop_seq - 1L AS stop_seq", "station AS target")
+    return page_rank(departures, arrivals, place, damping, tolerance).toDF("station", "score")
 
 
 def _stations_on_lines(spark: SparkSession, source: Source) -> DataFrame:

@@ -88,7 +88,8 @@ def line_headways(spark: SparkSession, source: Source) -> DataFrame:
 def _calls(spark: SparkSession, source: Source, *modes: str) -> DataFrame:
     """The calls of some modes at named stations, with ``mode`` free of case and padding."""
     calls = drop_nulls(read_table(spark, source, "transit_calls"), "station")
-    return calls.withColumn("mode", F.lower(F.trim("vehicle_mode"))).where(F.col("mode").isin(*modes))
+    mode = F.lower(F.trim("vehicle_mode"))
+    return calls.where(mode.isin(*modes)).withColumn("mode", mode)
 
 
 def _count_modes(spark: SparkSession, source: Source, period: Column) -> DataFrame:

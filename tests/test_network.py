@@ -16,7 +16,7 @@ from tests.support import rows, tables
 
 
 def timetable(spark, lines):
-    calls = [{"line_name": line, "station": stop} for line, stops in lines.items() for stop in stops]
+    calls = [{"line_name": line, "station": stop} for line in lines for stop in lines[line]]
     return tables(spark, transit_calls=calls)
 
 
@@ -73,6 +73,15 @@ def test_importance_is_close_to_the_exact_solution(spark, data_dir, odd_dir):
         assert sum(scores.values()) == pytest.approx(1)
 
 
+def test_importance_does_not_list_the_links_of_a_shared_run_id(spark):
+    """Every station links to every other one here, which would be 2.5 billion links."""
+    calls = spark.range(100_000).selectExpr(
+        "1 AS run_id", "id % 2 AS stop_seq", "string(id DIV 2) AS station"
+    )
+    scores = station_importance(spark, {"transit_calls": calls}).toPandas().score
+    assert len(scores) == 50_000 and np.allclose(scores * 50_000, 1)
+
+
 def test_importance_of_an_empty_timetable(spark, empty_dir):
     result = station_importance(spark, empty_dir)
     assert result.dtypes == [("station", "string"), ("score", "double")]

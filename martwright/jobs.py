@@ -15,10 +15,10 @@ from martwright.plans.orders import pipe_files, warehouse
 from martwright.plans.retail import affinity, losses, rankings, star, totals
 from martwright.plans.subscriptions import cross_mart, forecast
 from martwright.plans.subscriptions import reports as subscriptions
-from martwright.plans.taxi import demand, fares, zones
+from martwright.plans.taxi import demand, fares, quality, zones
 from martwright.plans.text import words
 from martwright.plans.transit import network, service
-from martwright.sources.filesystem import exists
+from martwright.sources.filesystem import child, exists
 from martwright.sources.reports import ReportFormat, sink_kv, stamped_folder
 from martwright.sources.tables import Source, write_table
 from martwright.streaming import counts as count_streams
@@ -30,12 +30,13 @@ class Job:
     """A job function and what becomes of its result.
 
     With a ``report`` format the result is written as text to ``<output>-<epoch seconds>``. A
-    function with an ``output`` parameter writes its own tables there. Any other result becomes a
-    Parquet table.
+    function with an ``output`` parameter writes its own tables there; if its result is not one of
+    them, it joins them as ``result_table``. Any other result becomes a Parquet table.
     """
 
     function: Callable[..., DataFrame]
     report: ReportFormat | None = None
+    result_table: str | None = None
 
     @property
     def parameters(self) -> dict[str, inspect.Parameter]:
@@ -53,7 +54,9 @@ class Job:
                 options["side_output"] = f"{folder}-details"
             return sink_kv(self.function(spark, source, **options), self.report, folder)
         if "output" in self.parameters:
-            self.function(spark, source, output=output, **options)
+            result = self.function(spark, source, output=output, **options)
+            if self.result_table:
+                write_table(result, child(output, self.result_table))
         else:
             write_table(self.function(spark, source, **options), output)
         return output
@@ -84,13 +87,18 @@ _REPORTS = {
     ),
     subscriptions.subscriptions_by_age_band: ReportFormat(("age_band",), ("n_rows",)),
 }
-_TABLES = (
-    landing.split_export_folder,
+_RESULT_TABLES = {
+    landing.split_export_folder: "line_counts",
+    engagement.approx_distinct_listeners: "estimates",
+    tastes.listener_taste_clusters: "listeners",
+}
+_OTHERS = (
     landing.spool_row_count_check,
     loaders.load_retail_csv,
     loaders.load_pipe_orders,
     loaders.load_pipe_customers,
     loaders.load_play_export,
+    loaders.load_subscription_export,
     loaders.load_spooled_sources,
     loaders.load_spooled_dimension,
     repairs.repair_location_export,
@@ -117,9 +125,9 @@ _TABLES = (
     listening.top_content_by_country,
     listening.revenue_by_plan_as_of,
     listening.plays_by_device_source,
+    listening.plays_abroad,
     engagement.listening_sessions,
     engagement.listener_retention,
-    engagement.approx_distinct_listeners,
     profiles.dedupe_dimension,
     profiles.user_plan_history,
     profiles.upsert_user_dimension,
@@ -127,7 +135,7 @@ _TABLES = (
     profiles.join_many_to_many,
     mart.build_listening_mart,
     mart.incremental_daily_plays,
-    tastes.listener_taste_clusters,
+    mart.play_delivery_delays,
     recommendations.content_recommendations,
     subscriptions.monthly_churn_rate,
     subscriptions.subscription_cube,
@@ -147,6 +155,7 @@ _TABLES = (
     fares.fare_prediction,
     zones.trip_zone_flows,
     zones.trip_zone_map,
+    quality.trip_quality_audit,
     service.station_line_hourly,
     service.station_daily_counts,
     service.station_traffic_level,
@@ -165,5 +174,6 @@ _TABLES = (
 )
 
 JOBS = {
-    function.__name__: Job(function, _REPORTS.get(function)) for function in (*_REPORTS, *_TABLES)
+    function.__name__: Job(function, _REPORTS.get(function), _RESULT_TABLES.get(function))
+    for function in (*_REPORTS, *_RESULT_TABLES, *_OTHERS)
 }

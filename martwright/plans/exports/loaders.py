@@ -6,20 +6,28 @@ and status, to ``<output>/outcome=quarantined``. They return one row per line, a
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import parse_day, parse_iso_day, parse_us_day
 from martwright.functions.fields import clean_field, has_unclosed_quote, null_if_empty
-from martwright.functions.numbers import is_plain_decimal, parse_key, parse_measure
+from martwright.functions.numbers import (
+    is_plain_decimal,
+    parse_key,
+    parse_measure,
+    truncate_to_long,
+)
 from martwright.operators.cleaning import compute_once, drop_header_rows
 from martwright.operators.dimensions import latest_rows
 from martwright.sources import layouts
 from martwright.sources.delimited import (
     RETAIL_MEASURES,
     check_retail_lines,
+    data_lines,
     scan_spool,
     scan_tbl,
     typed_columns,
@@ -98,16 +106,10 @@ def load_play_export(
     lines = read_export(spark, source, layouts.PLAYS)
     candidates = lines.where(line.contains(",") & ~line.startswith(PROMPT))
     rows = with_fields(candidates, layouts.PLAYS, clean_field)
-    rows = drop_header_rows(rows, "user_id", layouts.USER_SIGNUPS.header).withColumns(
-        {name: parse_measure(F.col(name)) for name in ("duration_sec", "revenue_usd")}
-    )
-    fewest, most = layouts.PLAYS.positions["user_id"], len(layouts.PLAYS.types)
-    status = (
-        F.when(has_unclosed_quote(line) | ~F.size("fields").between(fewest, most), "malformed")
-        .when(F.col("user_id") == "", "no_key")
-        .when(F.col("duration_sec").isNull() | F.col("revenue_usd").isNull(), "bad_measure")
-        .otherwise(OK)
-    )
+    measures = ["duration_sec", "revenue_usd"]
+    rows = drop_header_rows(rows, "user_id", layouts.USER_SIGNUPS.header)
+    rows = rows.withColumns({name: parse_measure(F.col(name)) for name in measures})
+    rows = compute_once(rows, status=_fact_status(layouts.PLAYS, ["user_id"], measures))
     typed = typed_columns(
         layouts.PLAYS,
         play_date=parse_day(F.col("play_date")),
@@ -115,12 +117,31 @@ def load_play_export(
     )
     new_names = {"play_date": "play_day", "duration_sec": "duration", "revenue_usd": "revenue"}
     typed = {new_names.get(name, name): column for name, column in typed.items()}
-    rows = compute_once(rows, status=status)
     loaded = _load(rows, typed, output or scratch_folder(spark, "plays"), strict)
     shown = ["play_day", "user_id", "content_id", "duration", "revenue"]
     return loaded.select("line_no", "status", *shown)
 
 
+def load_subscription_export(
+    spark: SparkSession, source: Source, *, output: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Load the subscription CSV, quarantining malformed lines, missing ids and bad measures.
+
+    A cut-off line is good as long as it has its three ids. Missing measures are 0, and fractions
+    of a subscriber are cut toward zero.
+    """
+    layout = layouts.SUBSCRIPTIONS
+    measures = ["new_subs", "active_subs", "cancellations"]
+    rows = with_fields(data_lines(read_export(spark, source, layout)), layout, clean_field)
+    rows = rows.withColumns(
+        {name: truncate_to_long(parse_measure(F.col(name))) for name in measures}
+    )
+    rows = compute_once(rows, status=_fact_status(layout, layout.ids, measures))
+    typed = typed_columns(layout, **{name: F.col(name) for name in measures})
+    loaded = _load(rows, typed, output or scratch_folder(spark, "subscriptions"), strict)
+    return loaded.select("line_no", "status", *layout.types)
+
+
 def load_spooled_dimension(
     spark: SparkSession,
     source: Source,
@@ -160,6 +181,18 @@ def load_spooled_sources(
     return sources.drop("category", "playlist_owner", "page", "action")
 
 
+def _fact_status(layout: Layout, keys: Sequence[str], measures: Sequence[str]) -> Column:
+    """The status of a mart fact whose keys have been cleaned and whose measures parsed."""
+    fewest, most = max(layout.positions[key] for key in keys), len(layout.types)
+    misshapen = has_unclosed_quote(F.col("line_text")) | ~F.size("fields").between(fewest, most)
+    return (
+        F.when(misshapen, "malformed")
+        .when(reduce(or_, (F.col(key) == "" for key in keys)), "no_key")
+        .when(reduce(or_, map(F.isnull, measures)), "bad_measure")
+        .otherwise(OK)
+    )
+
+
 def _pipe_status(values_fit: Column) -> Column:
     return F.when(~F.col("is_complete"), "malformed").when(values_fit, OK).otherwise("bad_value")
 

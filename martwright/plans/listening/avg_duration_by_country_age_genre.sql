@@ -22,7 +22,8 @@ genres AS (
 ),
 timed AS (
     SELECT *,
-        regexp_replace(replace(duration_sec, '"', ''), '^[\x00- ]+|[\x00- ]+$', '', 'g') AS duration_text,
+        regexp_replace(replace(duration_sec, '"', ''), '^[\x00- ]+|[\x00- ]+$', '', 'g')
+            AS duration_text,
         replace(coalesce(nullif(duration_text, ''), '0'), ',', '.') AS duration_number,
         try_cast(duration_number AS DOUBLE) AS duration
     FROM play_facts

@@ -15,7 +15,8 @@ age_bands AS (
 ),
 paid AS (
     SELECT *,
-        regexp_replace(replace(revenue_usd, '"', ''), '^[\x00- ]+|[\x00- ]+$', '', 'g') AS revenue_text,
+        regexp_replace(replace(revenue_usd, '"', ''), '^[\x00- ]+|[\x00- ]+$', '', 'g')
+            AS revenue_text,
         replace(coalesce(nullif(revenue_text, ''), '0'), ',', '.') AS revenue_number,
         try_cast(revenue_number AS DOUBLE) AS revenue
     FROM play_facts

@@ -29,7 +29,8 @@ dated AS (
 ),
 timed AS (
     SELECT *,
-        regexp_replace(replace(duration_sec, '"', ''), '^[\x00- ]+|[\x00- ]+$', '', 'g') AS duration_text,
+        regexp_replace(replace(duration_sec, '"', ''), '^[\x00- ]+|[\x00- ]+$', '', 'g')
+            AS duration_text,
         replace(coalesce(nullif(duration_text, ''), '0'), ',', '.') AS duration_number,
         try_cast(duration_number AS DOUBLE) AS duration
     FROM dated
@@ -38,7 +39,8 @@ timed AS (
 ),
 paid AS (
     SELECT *,
-        regexp_replace(replace(revenue_usd, '"', ''), '^[\x00- ]+|[\x00- ]+$', '', 'g') AS revenue_text,
+        regexp_replace(replace(revenue_usd, '"', ''), '^[\x00- ]+|[\x00- ]+$', '', 'g')
+            AS revenue_text,
         replace(coalesce(nullif(revenue_text, ''), '0'), ',', '.') AS revenue_number,
         try_cast(revenue_number AS DOUBLE) AS revenue
     FROM timed

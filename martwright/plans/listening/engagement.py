@@ -18,6 +18,7 @@ from martwright.operators.cleaning import drop_nulls
 from martwright.operators.dimensions import latest_value
 from martwright.operators.temporal import sessionize
 from martwright.plans.listening.lookups import dated_plays
+from martwright.sources.filesystem import child
 from martwright.sources.scratch import scratch_folder
 from martwright.sources.tables import Source, read_table, write_table
 
@@ -28,8 +29,9 @@ _SKETCH_BITS = 14
 def listening_sessions(spark: SparkSession, source: Source, *, gap_minutes: int = 30) -> DataFrame:
     """Cut each user's plays into sessions wherever two starts lie more than a gap apart."""
     plays = dated_plays(drop_nulls(read_table(spark, source, "play_facts"), "user_id"))
-    starts = plays.where(F.col("play_minute").between(0, MINUTES_PER_DAY - 1)).select(
-        "user_id", epoch_minute(F.col("play_day"), F.col("play_minute")).alias("start"), "content_id"
+    minute = F.col("play_minute")
+    starts = plays.where(minute.between(0, MINUTES_PER_DAY - 1)).select(
+        "user_id", epoch_minute(F.col("play_day"), minute).alias("start"), "content_id"
     )
     return sessionize(starts, "user_id", "start", "content_id", gap_minutes).select(
         "user_id",
@@ -66,15 +68,17 @@ def approx_distinct_listeners(
 ) -> DataFrame:
     """Estimate the different listeners of each day and of the 28 days up to it.
 
-    One HyperLogLog sketch per day is stored in ``output``. The estimates come from those alone,
-    and ``listeners_between`` answers for any other span of days without reading the plays again.
+    One HyperLogLog sketch per day is stored in ``<output>/sketches``. The estimates come from
+    those alone, and ``listeners_between`` answers for any other span without reading the plays.
     """
+    output = output or scratch_folder(spark, "daily-listeners")
+    sketch = F.hll_sketch_agg("user_id", _SKETCH_BITS)
     daily = (
         dated_plays(drop_nulls(read_table(spark, source, "play_facts"), "user_id"))
         .groupBy("play_day")
-        .agg(F.count("*").alias("n_plays"), F.hll_sketch_agg("user_id", _SKETCH_BITS).alias("sketch"))
+        .agg(F.count("*").alias("n_plays"), sketch.alias("sketch"))
     )
-    summaries = write_table(daily, output or scratch_folder(spark, "daily-listeners"))
+    summaries = write_table(daily, child(output, "sketches"))
     is_own_day = F.col("days_later") == 0
     return (
         summaries.withColumn("days_later", F.explode(F.sequence(F.lit(0), F.lit(27))))

@@ -26,9 +26,9 @@ def age_bands(spark: SparkSession, source: Source) -> DataFrame:
     return known_attribute(read_table(spark, source, "user_dynamic_dim"), "user_id", "age_band")
 
 
-def listener_profiles(spark: SparkSession, source: Source) -> DataFrame:
-    """Both user dimensions in one, so that facts are joined, and moved, once for the two."""
-    return countries(spark, source).join(age_bands(spark, source), "user_id")
+def listener_dimensions(spark: SparkSession, source: Source) -> list[DataFrame]:
+    """Both user dimensions, each with one row per ``user_id``."""
+    return [countries(spark, source), age_bands(spark, source)]
 
 
 def genres(spark: SparkSession, source: Source) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import month_of, parse_day
@@ -95,6 +95,24 @@ def incremental_daily_plays(
     return totals.read()
 
 
+def play_delivery_delays(spark: SparkSession, source: Source) -> DataFrame:
+    """Count the plays by how many days after their date they were delivered.
+
+    ``share_delivered`` is the share that had arrived by then, which tells how long a day's totals
+    keep changing.
+    """
+    delays = (
+        dated_plays(read_table(spark, source, "play_facts"))
+        .groupBy(F.datediff("loaded_on", "play_day").alias("delay_days"))
+        .agg(F.count("*").alias("n_plays"))
+    )
+    # One row per number of days, so the calendar bounds these windows.
+    so_far = Window.orderBy("delay_days")
+    overall = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    plays = F.sum("n_plays")
+    return delays.withColumn("share_delivered", plays.over(so_far) / plays.over(overall))
+
+
 def _daily_totals(plays: DataFrame) -> DataFrame:
     contributions = dated_plays(drop_nulls(plays, "content_id")).withColumns(
         {"n_plays": F.lit(1), "n_streams": F.col("nb_stream"), "last_loaded_on": F.col("loaded_on")}

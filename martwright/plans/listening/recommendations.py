@@ -56,7 +56,9 @@ def taste_vectors(heard: DataFrame, passes: int) -> DataFrame:
     Users then move to the direction of their items and items to that of their users, in turn.
     Taking out the mean user each time keeps the hits that everyone plays from drawing all together.
     """
-    corners = [f"getbit(xxhash64(content_id), {n}) - 0.5d AS {axis}" for n, axis in enumerate(_AXES)]
+    corners = [
+        f"getbit(xxhash64(content_id), {bit}) - 0.5d AS {axis}" for bit, axis in enumerate(_AXES)
+    ]
     users = _centred(_directions(heard.selectExpr("user_id", *corners), "user_id"))
     for _ in range(passes):
         items = _directions(balanced_join(heard, users, "user_id"), "content_id")
@@ -75,8 +77,8 @@ def _directions(vectors: DataFrame, key: str) -> DataFrame:
 
 def _centred(users: DataFrame) -> DataFrame:
     users = materialize(users)
-    means = users.groupBy().avg(*_AXES).first()
-    return users.withColumns({axis: F.col(axis) - (mean or 0.0) for axis, mean in zip(_AXES, means)})
+    means = users.groupBy().avg(*_AXES).fillna(0.0).first()
+    return users.withColumns({axis: F.col(axis) - mean for axis, mean in zip(_AXES, means)})
 
 
 def group_charts(heard: DataFrame, members: DataFrame) -> DataFrame:

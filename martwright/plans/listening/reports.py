@@ -18,18 +18,14 @@ from martwright.operators.cleaning import (
     drop_unparsable_measure,
     project_fields,
 )
-from martwright.operators.dimensions import (
-    known_attribute,
-    latest_attribute,
-    latest_value,
-)
-from martwright.operators.joins import balanced_join, join_star
+from martwright.operators.dimensions import known_attribute, latest_attribute, latest_value
+from martwright.operators.joins import balanced_join, join_shared_key, join_star
 from martwright.operators.ranking import top_k_per_group
 from martwright.operators.temporal import join_as_of
-from martwright.plans.listening.lookups import countries, dated_plays, genres, listener_profiles
+from martwright.plans.listening.lookups import countries, dated_plays, genres, listener_dimensions
 from martwright.plans.listening.profiles import plan_versions
 from martwright.sources.filesystem import PathLike
-from martwright.sources.layouts import DEVICES, PLAY_SOURCES, Layout
+from martwright.sources.layouts import DEVICES, LOCATIONS, PLAY_SOURCES, Layout
 from martwright.sources.lines import MART_HEADER_START, PROMPT
 from martwright.sources.reports import ReportFormat, sink_kv
 from martwright.sources.scratch import checkpoint
@@ -38,17 +34,18 @@ from martwright.sources.tables import Source, read_export, read_table
 CONTENT_TOTALS_FORMAT = ReportFormat(("content_id",), ("genre", "n_streams"), "%s,%s")
 
 
-def revenue_by_profile(plays: DataFrame, profiles: DataFrame) -> DataFrame:
+def revenue_by_profile(plays: DataFrame, listeners: list[DataFrame]) -> DataFrame:
     """``n_plays`` and total ``revenue`` per country and age band; both add up across batches."""
     per_user = (
         drop_unparsable_measure(plays, "revenue_usd", "revenue")
         .groupBy("user_id")
         .agg(F.count("*").alias("n_plays"), F.sum("revenue").alias("revenue"))
     )
-    return (
-        per_user.join(profiles, "user_id")
-        .groupBy("country", "age_band")
-        .agg(F.sum("n_plays").alias("n_plays"), F.sum("revenue").alias("revenue"))
+    # All sides are grouped by user already, so these joins need no shuffle of their own.
+    for dimension in listeners:
+        per_user = per_user.join(dimension, "user_id")
+    return per_user.groupBy("country", "age_band").agg(
+        F.sum("n_plays").alias("n_plays"), F.sum("revenue").alias("revenue")
     )
 
 
@@ -58,7 +55,7 @@ def avg_revenue_by_country_age(spark: SparkSession, source: Source) -> DataFrame
     A blank revenue counts as 0. Plays with an unreadable one or an unknown listener are left out.
     """
     plays = read_table(spark, source, "play_facts")
-    return revenue_by_profile(plays, listener_profiles(spark, source)).select(
+    return revenue_by_profile(plays, listener_dimensions(spark, source)).select(
         "country", "age_band", ratio(F.col("revenue"), F.col("n_plays")).alias("avg_revenue")
     )
 
@@ -76,7 +73,7 @@ def avg_duration_by_country_age_genre(spark: SparkSession, source: Source) -> Da
         .agg(F.count("*").alias("n_plays"), F.sum("duration").alias("duration"))
     )
     return (
-        balanced_join(per_user_genre, listener_profiles(spark, source), "user_id")
+        join_shared_key(per_user_genre, listener_dimensions(spark, source), "user_id")
         .groupBy("country", "age_band", "genre")
         .agg(ratio(F.sum("duration"), F.sum("n_plays")).alias("avg_duration"))
     )
@@ -120,13 +117,14 @@ def listening_rollup(spark: SparkSession, source: Source) -> DataFrame:
     ``depth`` is the number of attributes that a row is grouped by. A listener may hear many genres
     but has one country and one age band, so above the genres the listeners simply add up.
     """
-    plays = balanced_join(read_table(spark, source, "play_facts"), genres(spark, source), "content_id")
-    per_user = plays.groupingSets([["user_id", "genre"], ["user_id"]], "user_id", "genre").agg(
-        F.count("*").alias("n_plays")
+    per_user = (
+        balanced_join(read_table(spark, source, "play_facts"), genres(spark, source), "content_id")
+        .groupingSets([["user_id", "genre"], ["user_id"]], "user_id", "genre")
+        .agg(F.count("*").alias("n_plays"))
     )
     attributes = ["country", "age_band", "genre"]
     finest = (
-        balanced_join(per_user, listener_profiles(spark, source), "user_id")
+        join_shared_key(per_user, listener_dimensions(spark, source), "user_id")
         .groupBy(*attributes)
         .agg(F.sum("n_plays").alias("n_plays"), F.count("*").alias("n_listeners"))
     )
@@ -185,8 +183,8 @@ def plays_by_device_source(spark: SparkSession, source: Source) -> DataFrame:
         .agg(sum_or_zero("nb_stream").alias("n_streams"), sum_or_zero("nb_valid").alias("n_valid"))
     )
     dimensions = [
-        (_spooled_types(spark, source, DEVICES), "device_id"),
-        (_spooled_types(spark, source, PLAY_SOURCES), "source_id"),
+        (_spooled_attribute(spark, source, DEVICES, "device_type"), "device_id"),
+        (_spooled_attribute(spark, source, PLAY_SOURCES, "source_type"), "source_id"),
     ]
     return (
         join_star(per_pair, dimensions)
@@ -196,11 +194,38 @@ def plays_by_device_source(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _spooled_types(spark: SparkSession, source: Source, layout: Layout) -> DataFrame:
-    """The id and type that lead each line of a spool, even of a line that is broken further on."""
-    key, attribute, *_ = layout.types
+def plays_abroad(spark: SparkSession, source: Source) -> DataFrame:
+    """Show how many of the plays in each country come from listeners who signed up in another.
+
+    Plays whose location or listener has no known country are left out.
+    """
+    locations = _spooled_attribute(spark, source, LOCATIONS, "country")
+    homes = countries(spark, source).withColumnRenamed("country", "home")
+    per_user = (
+        balanced_join(read_table(spark, source, "play_facts"), locations, "location_id")
+        .groupBy("user_id", "country")
+        .count()
+    )
+    visiting = F.when(F.col("home") != F.col("country"), F.col("count"))
+    return (
+        balanced_join(per_user, homes, "user_id")
+        .groupBy("country")
+        .agg(
+            F.sum("count").alias("n_plays"),
+            sum_or_zero(visiting).alias("n_visitor_plays"),
+            F.count(visiting).alias("n_visitors"),
+        )
+        .withColumn("visitor_share", ratio(F.col("n_visitor_plays"), F.col("n_plays")))
+    )
+
+
+def _spooled_attribute(
+    spark: SparkSession, source: Source, layout: Layout, attribute: str
+) -> DataFrame:
+    """The id and one early field of each line of a spool, even if the line is broken further on."""
+    [key], position = layout.ids, layout.positions[attribute]
     line = F.col("line_text")
     lines = read_export(spark, source, layout).where(~line.startswith(PROMPT))
-    rows = project_fields(lines, split_and_clean(line), **{key: 1, attribute: 2})
-    rows = drop_malformed_rows(rows, 2, key).where(~F.col(key).startswith(MART_HEADER_START))
+    rows = project_fields(lines, split_and_clean(line), **{key: 1, attribute: position})
+    rows = drop_malformed_rows(rows, position, key).where(~F.col(key).startswith(MART_HEADER_START))
     return known_attribute(rows, key, attribute)

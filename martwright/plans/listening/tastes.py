@@ -9,6 +9,7 @@ from martwright.operators.cleaning import drop_nulls
 from martwright.operators.joins import balanced_join
 from martwright.operators.learning import with_clusters
 from martwright.plans.listening.lookups import genres
+from martwright.sources.filesystem import child
 from martwright.sources.scratch import materialize, scratch_folder
 from martwright.sources.tables import Source, read_table, write_table
 
@@ -26,10 +27,12 @@ def listener_taste_clusters(
     """Group the regular listeners into k segments by their share of plays in each genre.
 
     ``distance`` says how far a listener's shares lie from the mean of their segment, over all
-    genres. Each segment's size and mean shares are written to ``output``.
+    genres. Each segment's size and mean shares are written to ``<output>/clusters``.
     """
+    output = output or scratch_folder(spark, "tastes")
     plays = drop_nulls(read_table(spark, source, "play_facts"), "user_id")
-    counts = balanced_join(plays, genres(spark, source), "content_id").groupBy("user_id", "genre").count()
+    described = balanced_join(plays, genres(spark, source), "content_id")
+    counts = described.groupBy("user_id", "genre").count()
     regulars = (
         counts.groupBy("user_id")
         .agg(F.sum("count").alias("n_plays"))
@@ -47,9 +50,9 @@ def listener_taste_clusters(
         clustered.groupBy("cluster", "genre")
         .agg(F.sum("share").alias("total"))
         .join(sizes, "cluster")
-        .select("cluster", "n_users", "genre", (F.col("total") / F.col("n_users")).alias("mean_share"))
+        .selectExpr("cluster", "n_users", "genre", "total / n_users AS mean_share")
     )
-    return _distances(clustered, write_table(means, output or scratch_folder(spark, "tastes")))
+    return _distances(clustered, write_table(means, child(output, "clusters")))
 
 
 def _share_vectors(shares: DataFrame) -> DataFrame:

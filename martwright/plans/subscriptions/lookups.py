@@ -24,7 +24,9 @@ def billing_day() -> Column:
     return F.date_add(F.lit(DAY_ZERO), "day_no")
 
 
-def dimensions(spark: SparkSession, source: Source, *attributes: str) -> list[tuple[DataFrame, str]]:
+def dimensions(
+    spark: SparkSession, source: Source, *attributes: str
+) -> list[tuple[DataFrame, str]]:
     """For ``join_star``: each attribute's known members, with the id column that they match on."""
     found = []
     for attribute in attributes:

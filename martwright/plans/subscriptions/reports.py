@@ -41,8 +41,9 @@ def churn_by_offer_continent(spark: SparkSession, source: Source) -> DataFrame:
         _exported_members(spark, source, REGIONS, "continent"),
     ]
     # Header lines and empty ids match no member, so the joins drop them.
+    per_ids = per_raw_ids.withColumns({name: clean_field(F.col(name)) for name in ids})
     return (
-        join_star(per_raw_ids.withColumns({name: clean_field(F.col(name)) for name in ids}), members)
+        join_star(per_ids, members)
         .groupBy("offer_type", "continent")
         .agg(sum_or_zero("cancellations").alias("cancellations"))
     )

@@ -104,7 +104,7 @@ def approx_frequent_words(
         F.sum("n_tokens").alias("total_tokens"),
     )
     return (
-        merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})")), "total_tokens")
+        merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {reported}))", "total_tokens")
         .toDF("word", "n_estimate", "total_tokens")
         .where(F.col("n_estimate") >= 0.75 * min_share * F.col("total_tokens"))
     )

@@ -10,7 +10,14 @@ SETTINGS = {
     # Lookup joins leave the splitting of hot keys to adaptive execution.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Recording the Python call site of every column expression triples the time to build a plan.
+    # Beyond 2000 shuffle partitions Spark keeps only mean block sizes, which hides a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Streaming counts have no watermark, so their state belongs on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Recording the Python call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -37,6 +38,12 @@ def is_folder(spark: SparkSession, path: PathLike) -> bool:
     return filesystem.isDirectory(location)
 
 
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The bytes of one of a frame's ``inputFiles``."""
+    filesystem, location = _locate(spark, unquote(uri))
+    return filesystem.getFileStatus(location).getLen()
+
+
 def find(spark: SparkSession, folder: PathLike, pattern: str) -> list[str]:
     """The sorted paths below a folder that match a glob pattern."""
     filesystem, location = _locate(spark, child(literal(folder), pattern))

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from martwright.functions.fields import without_quotes
 from martwright.sources.filesystem import PathLike
@@ -32,37 +33,46 @@ def line_kind(line: Column) -> Column:
     return F.when(noise, "noise").when(header, "header").otherwise("data")
 
 
+def open_text(
+    reader: DataFrameReader | DataStreamReader, path: PathLike, pattern: str
+) -> DataFrame:
+    """The lines of the files at or below ``path`` whose name matches the glob ``pattern``.
+
+    ``loaded_on`` is the day on which the line's file was last written.
+    """
+    files = reader.text(os.fspath(path), pathGlobFilter=pattern, recursiveFileLookup=True)
+    # The name arrives percent-encoded, but with its plus signs as they are.
+    file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return files.select(
+        file_name.alias("file_name"),
+        F.col("value").alias("line_text"),
+        F.to_date("_metadata.file_modification_time").alias("loaded_on"),
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+    )
+
+
 def scan_text(
     spark: SparkSession, path: PathLike, pattern: str = "*", numbered: bool = False
 ) -> DataFrame:
-    """Every line of the files at or below ``path`` whose name matches the glob ``pattern``.
+    """Read text files as with ``open_text``; it is an error if there are none.
 
-    ``numbered`` adds ``line_no``, at the price of staging the lines once. Files that share a
+    ``numbered`` gives ``line_no``, at the price of staging the lines once. Files that share a
     name, as in one subfolder per delivery, are numbered on from each other in path order.
     """
-    files = spark.read.text(os.fspath(path), pathGlobFilter=pattern, recursiveFileLookup=True)
-    if not files.inputFiles():
+    lines = open_text(spark.read, path, pattern)
+    if not lines.inputFiles():
         raise FileNotFoundError(f"no file matching {pattern!r} in {path}")
-    # The name arrives percent-encoded, but with its plus signs as they are.
-    file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    columns = [file_name.alias("file_name"), F.col("value").alias("line_text")]
-    return _number_lines(files, columns) if numbered else files.select(*columns)
+    return _number_lines(lines) if numbered else lines
 
 
-def _number_lines(files: DataFrame, columns: list[Column]) -> DataFrame:
+def _number_lines(lines: DataFrame) -> DataFrame:
     """Add the lines in a file's earlier splits to each line's place in its own split.
 
     Only the one-row summaries of the splits are sorted, so a huge file is still read in parallel.
     """
     split = ["file_name", "file_path", "file_block_start"]
-    lines = materialize(
-        files.select(
-            *columns,
-            "_metadata.file_path",
-            "_metadata.file_block_start",
-            F.monotonically_increasing_id().alias("serial"),
-        )
-    )
+    lines = materialize(lines.withColumn("serial", F.monotonically_increasing_id()))
     in_file_order = Window.partitionBy("file_name").orderBy("file_path", "file_block_start")
     lines_before = F.sum("n_lines").over(in_file_order) - F.col("n_lines")
     shifts = materialize(

@@ -27,10 +27,19 @@ TABLE_SCHEMAS = {
     ),
     "offer_dim": (
         "line_no bigint, offer_id bigint, offer_name string, offer_type string,"
-        " monthly_price decimal(6,2)"
+        " monthly_price decimal(6,2), max_accounts int, audiobook_hours int, flag_kids string,"
+        " flag_ads string, flag_offline string, flag_lossless string"
+    ),
+    "region_dim": (
+        "line_no bigint, region_id bigint, region_name string, region_code string, country string,"
+        " country_code string, time_zone string, continent string, main_language string,"
+        " currency string"
+    ),
+    "segment_dim": (
+        "line_no bigint, segment_id bigint, age_band string, age_min int, age_max int,"
+        " population_pct decimal(4,1), mean_income decimal(10,2), favorite_genre string,"
+        " favorite_device string, flag_minor string"
     ),
-    "region_dim": "line_no bigint, region_id bigint, country string, continent string",
-    "segment_dim": "line_no bigint, segment_id bigint, age_band string",
     "retail_rows": (
         "row_id bigint, order_id string, order_date string, ship_date string, ship_mode string,"
         " customer_id string, customer_name string, segment string, country string, city string,"

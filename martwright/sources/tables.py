@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from martwright.sources import layouts
 from martwright.sources.delimited import scan_csv, scan_retail_csv
-from martwright.sources.filesystem import PathLike, child, exists, find, literal
+from martwright.sources.filesystem import PathLike, child, exists, file_size, find, literal
 from martwright.sources.layouts import Layout
 from martwright.sources.lines import scan_text
 from martwright.sources.schemas import TABLE_SCHEMAS
@@ -28,6 +28,7 @@ Source = PathLike | Mapping[str, DataFrame]
 
 _LAYOUT_OF_TABLE = {layout.table: layout for layout in layouts.ALL_LAYOUTS}
 _FACT_LAYOUTS = (layouts.PLAYS, layouts.SUBSCRIPTIONS)
+_SPLIT_BYTES = 128 * 2**20
 
 
 def table_path(folder: PathLike, name: str) -> str:
@@ -44,12 +45,39 @@ def comes_as_text(spark: SparkSession, source: Source, name: str) -> bool:
     return True
 
 
+def file_pattern(name: str) -> str:
+    """Which files of a landing folder may hold a table, as a glob pattern."""
+    if name in ("documents", "export_lines"):
+        return "*"
+    if name == layouts.RETAIL.table:
+        return "*.{csv,csv.gz,csv.bz2}"
+    if name not in _LAYOUT_OF_TABLE:
+        raise FileNotFoundError(f"the input has no {name}.parquet")
+    return _LAYOUT_OF_TABLE[name].file_name
+
+
+def parse_lines(lines: DataFrame, name: str) -> DataFrame:
+    """A table from the lines of its files. It works line by line, and so on streams too."""
+    if name == "export_lines":
+        return lines
+    if name == "documents":
+        return lines.select(F.concat("line_text", F.lit("\n")).alias("text"))
+    layout = _LAYOUT_OF_TABLE[name]
+    if layout is layouts.RETAIL:
+        others = [other.file_name for other in layouts.ALL_LAYOUTS if other is not layout]
+        return scan_retail_csv(lines.where(~F.col("file_name").isin(others)))
+    rows = scan_csv(lines, layout, allow_extra_fields=layout not in _FACT_LAYOUTS)
+    provenance = [column for column in ("line_no", "loaded_on") if column in TABLE_SCHEMAS[name]]
+    return rows.select(*layout.types, *provenance)
+
+
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """The named table of a source."""
     if isinstance(source, Mapping):
         return source[name]
     if comes_as_text(spark, source, name):
-        return _parse_table(spark, source, name)
+        numbered = "line_no" in TABLE_SCHEMAS[name]
+        return parse_lines(scan_text(spark, source, file_pattern(name), numbered), name)
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(literal(table_path(source, name)))
 
 
@@ -85,26 +113,11 @@ def write_tables(tables: Mapping[str, DataFrame]) -> None:
 def spread_small_scan(frame: DataFrame) -> DataFrame:
     """Deal the rows of a scan too small to occupy every core out to all of them.
 
-    Worth it only before heavy work per row. A scan with enough files or splits is not shuffled.
+    Worth it only before heavy work per row. A scan with enough files or bytes is not shuffled.
     """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    if 0 < len(frame.inputFiles()) < cores and frame.rdd.getNumPartitions() <= cores:
-        return frame.repartition(cores)
-    return frame
-
-
-def _parse_table(spark: SparkSession, folder: PathLike, name: str) -> DataFrame:
-    if name == "export_lines":
-        return scan_text(spark, folder, numbered=True)
-    if name == "documents":
-        return scan_text(spark, folder).select(F.concat("line_text", F.lit("\n")).alias("text"))
-    if name not in _LAYOUT_OF_TABLE:
-        raise FileNotFoundError(f"{table_path(folder, name)} does not exist")
-    layout = _LAYOUT_OF_TABLE[name]
-    if layout is layouts.RETAIL:
-        others = [other.file_name for other in layouts.ALL_LAYOUTS if other is not layout]
-        lines = scan_text(spark, folder, "*.{csv,csv.gz,csv.bz2}")
-        return scan_retail_csv(lines.where(~F.col("file_name").isin(others)))
-    is_dimension = layout not in _FACT_LAYOUTS
-    lines = scan_text(spark, folder, layout.file_name, numbered=is_dimension)
-    return scan_csv(lines, layout, allow_extra_fields=is_dimension).drop("file_name")
+    spark, files = frame.sparkSession, frame.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if not 0 < len(files) < cores:
+        return frame
+    is_small = sum(file_size(spark, uri) for uri in files) < cores * _SPLIT_BYTES
+    return frame.repartition(cores) if is_small else frame

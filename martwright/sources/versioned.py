@@ -20,6 +20,9 @@ from martwright.sources.filesystem import PathLike, child, find, literal
 
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 _VERSION_GLOB = "v[0-9]*-*"
+_SNAPSHOT = "snapshot"
+
+Combine = Callable[[DataFrame], DataFrame]
 
 
 class Version(NamedTuple):
@@ -81,12 +84,13 @@ class VersionedTable:
         """The partitions that the rows belong to."""
         return {row[0] for row in rows.select(self.part).distinct().collect()}
 
-    def commit(self, batch: str, rows: DataFrame) -> None:
+    def commit(self, batch: str, rows: DataFrame, part: Column | None = None) -> None:
         """Store the rows as a new version, unless the batch has been applied before."""
         if batch in self.batches():
             return
-        writer = rows.withColumn("part", self.part).write.options(**MARK_SUCCESS)
-        writer.partitionBy("part").parquet(next_version_folder(self.spark, self.folder, batch))
+        placed = rows.withColumn("part", self.part if part is None else part)
+        writer = placed.write.options(**MARK_SUCCESS).partitionBy("part")
+        writer.parquet(next_version_folder(self.spark, self.folder, batch))
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The table's rows, or only those of some partitions."""
@@ -99,6 +103,12 @@ class VersionedTable:
             raise FileNotFoundError(f"no rows have been committed to {self.folder}")
         return self.spark.read.parquet(*folders)
 
+    def obsolete_folders(self) -> list[str]:
+        """The version folders that neither readers nor reruns need, for a clean-up to remove."""
+        live = {folder.rpartition("/")[0] for _, folder in self._live_parts()}
+        earlier = completed_versions(self.spark, self.folder)[:-1]
+        return [version.folder for version in earlier if version.folder not in live]
+
     def _live_parts(self) -> list[tuple[str, str]]:
         """The partition name and folder of everything that counts, oldest first."""
         return [
@@ -112,11 +122,7 @@ class MergedTable(VersionedTable):
     """A table in which each batch replaces the partitions that it touches, and only those."""
 
     def merge(
-        self,
-        batch: str,
-        changes: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        parts: Collection[str] | None = None,
+        self, batch: str, changes: DataFrame, combine: Combine, parts: Collection[str] | None = None
     ) -> None:
         """Fold a batch in: ``combine`` reduces the stored rows and the changes to the new rows.
 
@@ -126,3 +132,25 @@ class MergedTable(VersionedTable):
 
     def _live_parts(self) -> list[tuple[str, str]]:
         return list(dict(super()._live_parts()).items())
+
+
+class ChangeLog(VersionedTable):
+    """An unpartitioned table to which a batch adds only the rows that it changed.
+
+    Readers reduce the log to the current rows. So that it stays short, a batch that finds
+    ``max_length`` entries stores that reduction instead, and the log starts again from there.
+    """
+
+    max_length = 20
+
+    def append(self, batch: str, changes: DataFrame, combine: Combine) -> None:
+        """Log a batch. ``combine`` reduces any stretch of the log to one row per key."""
+        if len(self._live_parts()) < self.max_length:
+            self.commit(batch, changes)
+        else:
+            self.commit(batch, combine(self.read().unionByName(changes)), F.lit(_SNAPSHOT))
+
+    def _live_parts(self) -> list[tuple[str, str]]:
+        entries = super()._live_parts()
+        snapshots = [index for index, (part, _) in enumerate(entries) if part == _SNAPSHOT]
+        return entries[max(snapshots, default=0) :]

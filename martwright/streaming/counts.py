@@ -6,6 +6,7 @@ A batch therefore writes in proportion to its own size rather than to the whole
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from martwright.plans.text.words import count_tokens, having_min_count
 from martwright.sources.filesystem import child
 from martwright.sources.scratch import scratch_folder
 from martwright.sources.tables import Source
-from martwright.sources.versioned import VersionedTable
+from martwright.sources.versioned import ChangeLog
 from martwright.streaming.runner import read_stream, run_stream
 
 
@@ -58,7 +59,7 @@ def stream_zone_demand(
 
 
 def current_counts(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Reduce a log of changed counts to the current ones, which are the greatest: counts only grow."""
+    """Reduce a log of changed counts to the current ones: the greatest, as counts only grow."""
     counts = [name for name in changes.columns if name not in keys]
     return changes.groupBy(*keys).agg(*(F.max(name).alias(name) for name in counts))
 
@@ -66,6 +67,7 @@ def current_counts(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _publish_counts(
     counts: DataFrame, keys: Sequence[str], output: str, poll_seconds: int | None
 ) -> DataFrame:
-    changes = VersionedTable(counts.sparkSession, child(output, "table"), counts.schema)
-    run_stream(counts, "update", changes, changes.commit, output, poll_seconds)
-    return current_counts(changes.read(), keys)
+    log = ChangeLog(counts.sparkSession, child(output, "table"), counts.schema)
+    current = partial(current_counts, keys=keys)
+    run_stream(counts, "update", log, partial(log.append, combine=current), output, poll_seconds)
+    return current(log.read())

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from martwright.functions.dates import month_of, parse_day
 from martwright.functions.numbers import ratio, sum_or_zero
 from martwright.operators.joins import join_star, stack_tagged
-from martwright.plans.listening.lookups import listener_profiles
+from martwright.plans.listening.lookups import listener_dimensions
 from martwright.plans.listening.reports import revenue_by_profile
 from martwright.plans.subscriptions.lookups import dimensions
 from martwright.sources.filesystem import child
@@ -22,7 +22,9 @@ from martwright.sources.tables import Source
 from martwright.sources.versioned import MergedTable, VersionedTable
 from martwright.streaming.runner import read_stream, run_stream
 
-REVENUE_SCHEMA = "country string, age_band string, n_plays bigint, revenue double, avg_revenue double"
+REVENUE_SCHEMA = (
+    "country string, age_band string, n_plays bigint, revenue double, avg_revenue double"
+)
 CHURN_SCHEMA = (
     "offer_type string, continent string, n_rows bigint, cancellations bigint, last_day_no int"
 )
@@ -40,7 +42,7 @@ def stream_revenue_by_country_age(
     Listener profiles are resolved once, when the job starts.
     """
     output = output or scratch_folder(spark, "revenue-stream")
-    profiles = materialize(listener_profiles(spark, source))
+    listeners = [materialize(dimension) for dimension in listener_dimensions(spark, source)]
     report = MergedTable(spark, child(output, "table"), REVENUE_SCHEMA)
 
     def add_up(totals: DataFrame) -> DataFrame:
@@ -51,7 +53,7 @@ def stream_revenue_by_country_age(
         )
 
     def store(batch: str, plays: DataFrame) -> None:
-        report.merge(batch, revenue_by_profile(plays, profiles), add_up)
+        report.merge(batch, revenue_by_profile(plays, listeners), add_up)
 
     stream = read_stream(spark, source, "play_facts", output).select("user_id", "revenue_usd")
     run_stream(stream, "append", report, store, output, poll_seconds)

@@ -3,13 +3,21 @@
 from __future__ import annotations
 
 import math
-import os
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-
-from martwright.sources.filesystem import child, is_folder
-from martwright.sources.tables import Source, comes_as_text, read_table, table_path
+from pyspark.sql.streaming import DataStreamReader
+
+from martwright.sources.filesystem import child, is_folder, literal
+from martwright.sources.lines import open_text
+from martwright.sources.tables import (
+    Source,
+    comes_as_text,
+    file_pattern,
+    parse_lines,
+    read_table,
+    table_path,
+)
 from martwright.sources.versioned import (
     MARK_SUCCESS,
     VersionedTable,
@@ -25,17 +33,17 @@ _REPLAY_FILES = 4 * BACKLOG_BATCHES
 def read_stream(spark: SparkSession, source: Source, name: str, output: str) -> DataFrame:
     """A table as a stream that works off its backlog in several batches.
 
-    A folder of Parquet files, or of text files for ``documents``, is watched where it lies. Any
-    other table cannot grow; it is replayed from a copy in ``<output>/replay`` that is made once.
+    A landing folder or a folder of Parquet files is watched where it lies. A single file or a
+    DataFrame cannot grow; it is replayed from a copy in ``<output>/replay`` that is made once.
     """
+    if comes_as_text(spark, source, name):
+        reader = _batched_reader(open_text(spark.read, source, file_pattern(name)))
+        return parse_lines(open_text(reader, source, file_pattern(name)), name)
     table = read_table(spark, source, name)
-    if name == "documents" and comes_as_text(spark, source, name):
-        lines = _batched_reader(table).text(os.fspath(source), recursiveFileLookup=True)
-        return lines.toDF("text")
     if not isinstance(source, Mapping) and is_folder(spark, table_path(source, name)):
-        folder = table_path(source, name)
+        folder = literal(table_path(source, name))
     else:
-        folder = _replay_folder(table, child(output, "replay"))
+        folder = literal(_replay_folder(table, child(output, "replay")))
         table = spark.read.schema(table.schema).parquet(folder)
     return _batched_reader(table).schema(table.schema).parquet(folder)
 
@@ -70,7 +78,7 @@ def run_stream(
         query.stop()
 
 
-def _batched_reader(backlog: DataFrame):
+def _batched_reader(backlog: DataFrame) -> DataStreamReader:
     per_batch = min(math.ceil(len(backlog.inputFiles()) / BACKLOG_BATCHES), MAX_FILES_PER_BATCH)
     return backlog.sparkSession.readStream.option(
         "maxFilesPerTrigger", per_batch or MAX_FILES_PER_BATCH

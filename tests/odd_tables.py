@@ -22,7 +22,9 @@ HOT = {
     "lineitem": ["l_partkey"],
 }
 
-NUMBERS = ["", " ", '""', "+.5", "5.", "1,5e1", "1e999", "NaN", "1d", "0x10", "1,2,3", "\t7\n", "\u0663"]
+NON_NUMBERS = ["1e999", "NaN", "1d", "0x10", "1,2,3", "٣"]
+NUMBERS = ["", " ", '""', "+.5", "5.", "1,5e1", "\t7\n", *NON_NUMBERS]
+TEXTS = ["", " ", "\r\n\r", "a\x0bb\x0cc d e", "\U00010400" * 4 + " x", '\\N "q" \\t']
 ATTRIBUTES = ["", "Inconnu", ' "Inconnu"\t', "inconnu", "a - b", 'x"y', "\x01é\x1f", "\u00a0"]
 US_DATES = ["2/30/2023", "02/29/2024", "1/5/23", "13/1/2023", "1/5/2023\n", " 1/5/2023", ""]
 NAMES = ["", " ", "9", "10", "é", "Z", "\uff5e", "\U0001f600", "a - b", "a\tb"]
@@ -52,7 +54,7 @@ ODD_VALUES = {
     "fare": [Decimal("9999999.99"), Decimal("-9999999.99"), Decimal("0.00"), Decimal("256.00")],
     "pickup_ts": [datetime.datetime(1969, 12, 31, 23, 45), datetime.datetime(2018, 3, 11, 2, 30)],
     "departure_ts": [datetime.datetime(2024, 3, 10, hour, 30, 0, 250000) for hour in (1, 2, 3)],
-    "text": ["", " ", "\r\n\r", "a\x0bb\x0cc\u00a0d\u2028e", "\U00010400" * 4 + " x", '\\N "q" \\t'],
+    "text": TEXTS,
 }
 
 

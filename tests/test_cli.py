@@ -65,8 +65,9 @@ def retail_line(row_id, order, product, name="Desk", sales="10.5", quantity="2",
     return f"{start},{product},Tools,Saws,{name},{sales},{quantity},0.1,{profit}"
 
 
+RETAIL_HEADER = "Row ID,Order ID"
 RETAIL = {
-    "east.csv": ["Row ID,Order ID", retail_line(1, "9", "P1", '"Saw, 3"" wide"'), "Row ID,Order ID"],
+    "east.csv": [RETAIL_HEADER, retail_line(1, "9", "P1", '"Saw, 3"" wide"'), RETAIL_HEADER],
     "west.csv": [retail_line(2, "9", "P2", quantity="3"), "", retail_line(3, "10", "P1")],
     **SUBSCRIPTIONS,
 }
@@ -158,6 +159,16 @@ def test_other_results_become_parquet(spark, run):
     assert code == 0 and rows(spark.read.parquet(folder)) == [(4, 9, 6)]
 
 
+def test_line_counts_are_written_beside_the_split_tables(spark, run):
+    _, folder = run("split_export_folder", PIPES | {"notes.txt": ["", "ID_x", "hello"]})
+    assert spark.read.parquet(f"{folder}/pipe_orders").count() == 6
+    assert rows(spark.read.parquet(f"{folder}/line_counts")) == [
+        ("customers.tbl", True, 0, 0, 5),
+        ("notes.txt", False, 1, 1, 1),
+        ("orders.tbl", True, 0, 0, 6),
+    ]
+
+
 @pytest.mark.parametrize(
     "job",
     ["split_export_folder", "spool_row_count_check", "load_spooled_sources", "spend_by_customer"],
@@ -176,8 +187,8 @@ def test_a_landing_folder_gives_what_its_table_of_lines_gives(spark, odd_dir, tm
 def test_a_non_integer_k_is_bad_usage(tmp_path):
     arguments = ["topk_words", "--input", "in", "--output", str(tmp_path), "--k", "2.5"]
     root = Path(martwright.__file__).parents[1]
-    finished = subprocess.run([sys.executable, "-m", "martwright", *arguments], cwd=root, timeout=60)
-    assert finished.returncode == 2
+    command = [sys.executable, "-m", "martwright", *arguments]
+    assert subprocess.run(command, cwd=root, timeout=60).returncode == 2
 
 
 def test_every_job_is_explained_in_the_help_and_the_readme():

@@ -34,13 +34,13 @@ def test_distinct_listeners(spark, source, tmp_path):
         exact = {user for day in users if first <= day <= last for user in users[day]}
         return pytest.approx(len(exact), rel=0.05, abs=2)
 
-    output = str(tmp_path / "sketches")
-    assert rows(approx_distinct_listeners(spark, source, output=output)) == [
+    assert rows(approx_distinct_listeners(spark, source, output=str(tmp_path))) == [
         (day, len(users[day]), about(day, day), about(day - datetime.timedelta(27), day))
         for day in sorted(users)
     ]
     summer = datetime.date(2024, 6, 1), datetime.date(2024, 8, 31)
-    assert listeners_between(spark.read.parquet(output), *summer).first()[0] == about(*summer)
+    sketches = spark.read.parquet(f"{tmp_path}/sketches")
+    assert listeners_between(sketches, *summer).first()[0] == about(*summer)
 
 
 def test_fare_quantiles(spark, source):

@@ -55,7 +55,7 @@ def test_line_counts(check):
 
 
 def test_cleaning_removes_quotes_before_trimming(check):
-    check(fields.clean_field, {'" a"b "\t': "ab", "\x00a b\x1f": "a b", "\u00a0": "\u00a0", '""': ""})
+    check(fields.clean_field, {'" a"b "\t': "ab", "\x00a b\x1f": "a b", "\xa0": "\xa0", '""': ""})
 
 
 def test_splitting_outside_quotes(check):
@@ -87,13 +87,14 @@ def test_csv_records_of_any_length(check):
 
 
 def test_measures(check):
-    readable = {None: 0, ' "" ': 0, '"0,5"': 0.5, ".012": 0.012, "4.0E-4": 0.0004, "+5.": 5, "-3": -3}
-    unreadable = ["abc", "NaN", "Infinity", "1e999", "1d", "0x1p3", "1,2,3", "1 2", ".", "\u0663", "1e"]
-    check(numbers.parse_measure, readable | dict.fromkeys(unreadable))
+    readable = {None: 0, ' "" ': 0, '"0,5"': 0.5, ".012": 0.012, "-4.0E-4": -0.0004, "\0+5.\t": 5}
+    unreadable = ["abc", "NaN", "-1e999", "1e999", "1d", "0x1p3", "1,2,3", "1 2", ".", "٣"]
+    check(numbers.parse_measure, readable | dict.fromkeys([*unreadable, "Infinity", "1e"]))
 
 
 def test_plain_decimals_and_keys(check):
-    check(numbers.parse_plain_decimal, {"-0.05": -0.05, "7": 7} | dict.fromkeys([".5", "5.", "7\n"]))
+    check(numbers.parse_plain_decimal, {"-0.05": -0.05, "7": 7})
+    check(numbers.parse_plain_decimal, dict.fromkeys([".5", "5.", "7\n"]))
     check(numbers.parse_key, {"007": 7, "9" * 18: int("9" * 18), "9" * 19: None, "-1": None})
 
 
@@ -106,10 +107,12 @@ def test_days(check):
     wrong = ["20230229", "2024-2-29", "2024-0229", "20240229 ", "00000101", "2024", "", None]
     check(dates.parse_day, {"20240229": leap_day, "2024-02-29": leap_day} | dict.fromkeys(wrong))
     wrong = ["2/29/2023", "29/2/2024", "2/29/24", "002/29/2024", "pending", "0/0/2024"]
-    check(dates.parse_us_day, {"2/29/2024": leap_day, "02/29/2024": leap_day} | dict.fromkeys(wrong))
+    check(dates.parse_us_day, {"2/29/2024": leap_day, "02/29/2024": leap_day})
+    check(dates.parse_us_day, dict.fromkeys(wrong))
 
 
 def test_labels_keep_null_and_empty_apart_and_stay_on_one_line(spark):
-    frame = spark.createDataFrame([(None, "", 5.0), ("a\tb", "c\n", 1e-4)], "a string, b string, x double")
+    records = [(None, "", 5.0), ("a\tb", "c\n", 1e-4)]
+    frame = spark.createDataFrame(records, "a string, b string, x double")
     shown = frame.select(labels.composite_label("a", "b"), labels.format_report("x = %s", "x"))
     assert shown.collect() == [("\\N - ", "x = 5.0"), ("a\\tb - c\\n", "x = 1.0E-4")]

@@ -111,14 +111,14 @@ def checked_clusters(spark, source, output):
     assert result.cluster.between(0, 11).all()
     offsets = shares - shares.groupby(result.cluster).transform("mean")
     assert np.allclose(result.distance, np.linalg.norm(offsets, axis=1), atol=1e-7)
-    written = spark.read.parquet(str(output)).toPandas().groupby("cluster")
+    written = spark.read.parquet(f"{output}/clusters").toPandas().groupby("cluster")
     assert written.n_users.first().to_dict() == result.cluster.value_counts().to_dict()
     assert np.allclose(written.mean_share.sum(), 1)
     return (result.distance**2).sum(), ((shares - shares.mean()) ** 2).to_numpy().sum()
 
 
 def test_clusters_halve_the_spread(spark, sample, tmp_path):
-    within, overall = checked_clusters(spark, sample, tmp_path / "clusters")
+    within, overall = checked_clusters(spark, sample, tmp_path)
     assert within <= overall / 2
 
 
@@ -127,7 +127,7 @@ def test_models_on_odd_tables(spark, odd_dir, tmp_path):
     assert loss_making_rows(spark, odd_dir).toPandas().loss_probability.between(0, 1).all()
     assert cancellation_forecast(spark, odd_dir).toPandas().predicted.between(0, 1e12).all()
     checked_recommendations(spark, odd_dir)
-    checked_clusters(spark, odd_dir, tmp_path / "clusters")
+    checked_clusters(spark, odd_dir, tmp_path)
 
 
 @pytest.mark.parametrize("model", MODELS)
@@ -175,14 +175,15 @@ def test_a_mistyped_fare_barely_moves_the_quotes(spark):
 @pytest.mark.parametrize(
     "model, table, outcome, is_later, changed",
     [
-        (fare_prediction, "taxi_trips", "fare", "pickup_ts >= '2018-01-25'", "fare * 2"),
-        (loss_making_rows, "retail_rows", "profit", "order_date LIKE '%2024'", "-profit"),
-        (cancellation_forecast, "subscription_facts", "cancellations", "day_no > 639", "cancellations * 2"),
+        (fare_prediction, "taxi_trips", "fare", "pickup_ts >= '2018-01-25'", "{} * 2"),
+        (loss_making_rows, "retail_rows", "profit", "order_date LIKE '%2024'", "-{}"),
+        (cancellation_forecast, "subscription_facts", "cancellations", "day_no > 639", "{} * 2"),
         (content_recommendations, "play_facts", "content_id", "loaded_on >= '2024-10-01'", "1"),
     ],
 )
 def test_later_outcomes_do_not_leak(spark, data_dir, model, table, outcome, is_later, changed):
     original = read_table(spark, data_dir / "sf0.001", table)
-    altered = original.withColumn(outcome, F.expr(f"if({is_later}, {changed}, {outcome})"))
+    rewritten = F.expr(f"if({is_later}, {changed.format(outcome)}, {outcome})")
+    altered = original.withColumn(outcome, rewritten)
     first, second = (model(spark, {table: frame}).collect() for frame in (original, altered))
     assert_same_rows([row[-1:] for row in first], [row[-1:] for row in second])

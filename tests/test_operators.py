@@ -57,10 +57,10 @@ def test_k_below_one_warns_and_a_fraction_fails(spark, caplog):
 
 @pytest.mark.parametrize("band_width", [1, 256])
 def test_exact_median(spark, chance, band_width):
-    groups = {
-        size: [Decimal(chance.choice([700, chance.randint(-90000, 90000)])) / 100 for _ in range(size)]
-        for size in [*range(1, 12), 500, 501]
-    }
+    def amount():
+        return Decimal(chance.choice([700, chance.randint(-90000, 90000)])) / 100
+
+    groups = {size: [amount() for _ in range(size)] for size in [*range(1, 12), 500, 501]}
     records = [(size, value) for size, values in groups.items() for value in [*values, None]]
     frame = spark.createDataFrame([*records, (0, None)], "size int, value decimal(9,2)")
     expected = [(size, float(statistics.median(values))) for size, values in groups.items()]
@@ -68,7 +68,8 @@ def test_exact_median(spark, chance, band_width):
 
 
 def test_as_of_join_takes_the_version_of_the_same_day(spark):
-    facts = spark.createDataFrame([(1, 1), (1, 2), (1, 5), (1, 9), (2, 5), (None, 5)], "k int, day int")
+    days = [(1, 1), (1, 2), (1, 5), (1, 9), (2, 5), (None, 5)]
+    facts = spark.createDataFrame(days, "k int, day int")
     versions = spark.createDataFrame([(1, 2, "a"), (1, 9, "b")], "k int, since int, plan string")
     joined = rows(join_as_of(facts, versions, "k", "day", "since", "plan"))
     assert [plan for *_, plan in joined] == [None, "a", "a", "b", None, None]

@@ -51,7 +51,8 @@ def test_a_hot_key_is_split_where_a_plain_join_leaves_it_whole(spark, plan_of, h
     dimension = spark.range(10_000).groupBy((F.col("id") % 5000).alias("key")).count()
     split = []
     with settings(spark, NO_BROADCAST | EAGER_TO_SPLIT):
-        for joined in (balanced_join(facts, dimension, "key", how), facts.join(dimension, "key", how)):
+        plain = facts.join(dimension, "key", how)
+        for joined in (balanced_join(facts, dimension, "key", how), plain):
             result = joined.groupBy("key").agg(F.max(F.struct(*joined.columns)))
             result.collect()
             split.append("skew=true" in plan_of(result))

@@ -10,7 +10,7 @@ from martwright.sources.lines import scan_text
 from martwright.sources.reports import ReportFormat, scan_kv, sink_kv
 from martwright.sources.scratch import scratch_folder, shared_folder
 from martwright.sources.tables import read_table
-from martwright.sources.versioned import MergedTable, VersionedTable
+from martwright.sources.versioned import ChangeLog, MergedTable, VersionedTable
 from tests.support import read_lines, rows, settings, write_files
 
 COUNTS = ReportFormat(("word",), ("n",))
@@ -41,7 +41,7 @@ def test_missing_input_is_an_error(spark, tmp_path):
 
 
 def test_reports_are_sorted_across_files_and_read_back_unchanged(spark, tmp_path):
-    words = [str(n) for n in range(500)] + ['"q"', "back\\slash", "\\N", "é", "\U0001f600", "\uff5e"]
+    words = [*map(str, range(500)), '"q"', "back\\slash", "\\N", "é", "\U0001f600", "\uff5e"]
     counts = spark.createDataFrame([(word, len(word)) for word in words], "word string, n int")
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         folder = sink_kv(counts, COUNTS, tmp_path / "counts")
@@ -88,6 +88,15 @@ def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, tmp_path):
     assert [path.name for path in tmp_path.glob("*second/part=*")] == ["part=0"]
 
 
+def test_a_change_log_starts_again_from_a_snapshot(spark, tmp_path):
+    log = ChangeLog(spark, tmp_path, "id bigint")
+    log.max_length = 2
+    for batch in range(4):
+        log.append(str(batch), spark.range(batch, batch + 2), lambda both: both.distinct())
+    assert [row[0] for row in rows(log.read())] == [0, 1, 2, 3, 3, 4]
+    assert [folder[-9:] for folder in log.obsolete_folders()] == ["v000001-0", "v000002-1"]
+
+
 def test_scratch_folders_lie_in_the_configured_shared_folder(spark):
     first, second = scratch_folder(spark, "x"), scratch_folder(spark, "x")
     assert first != second and first.startswith(spark.conf.get("spark.checkpoint.dir"))

@@ -1,9 +1,12 @@
 """Streams resume after a stop, ignore replays and pick up new files."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from martwright.sources.tables import read_table
-from martwright.sources.versioned import VersionedTable
+from martwright.sources.versioned import MergedTable, VersionedTable
 from martwright.streaming.counts import stream_word_count, stream_zone_demand
 from martwright.streaming.marts import (
     stream_churn_totals,
@@ -22,7 +25,7 @@ STREAMS = [
 
 
 @pytest.mark.parametrize("job", STREAMS)
-def test_a_stop_between_storing_and_acknowledging_a_batch(spark, data_dir, tmp_path, stop_after, job):
+def test_a_stop_before_a_batch_is_acknowledged(spark, data_dir, tmp_path, stop_after, job):
     source, output = data_dir / "sf0.001", str(tmp_path)
     with stop_after(2):
         job(spark, source, output=output)
@@ -33,6 +36,8 @@ def test_a_stop_between_storing_and_acknowledging_a_batch(spark, data_dir, tmp_p
 
 def test_a_word_seen_once_in_each_of_two_runs_counts(spark, tmp_path):
     inbox, output = tmp_path / "inbox", str(tmp_path / "counts")
+    inbox.mkdir()
+    assert rows(stream_word_count(spark, inbox, output=output)) == []
     write_files(inbox, {"first.txt": ["a a b"]})
     assert rows(stream_word_count(spark, inbox, output=output)) == [("a", 2)]
     write_files(inbox, {"second.txt": ["b c", "a"]})
@@ -45,3 +50,25 @@ def test_plays_sent_again_in_a_new_file_are_stored_once(spark, odd_dir, tmp_path
         delivery.write.parquet(str(tmp_path / "inbox" / "play_facts.parquet"), mode="append")
         stored = stream_dedupe_plays(spark, tmp_path / "inbox", output=output)
         assert rows(stored) == rows(delivery.drop("loaded_on").distinct())
+
+
+def test_a_landing_folder_is_watched_until_the_job_is_stopped(spark, tmp_path):
+    inbox, output = tmp_path / "inbox", str(tmp_path / "churn")
+    dimensions = {"offre_dimension.csv": ["1,a,Solo"], "region_dimension.csv": ["7,,,,,,Europe"]}
+    write_files(inbox, dimensions)
+    totals = MergedTable(spark, f"{output}/table")
+    with ThreadPoolExecutor() as pool:
+        watcher = pool.submit(stream_churn_totals, spark, inbox, output=output, poll_seconds=1)
+        try:
+            for day in (1, 2):
+                delivery = tmp_path / f"day{day}"
+                write_files(delivery, {"abonnement_facts.csv": ["ID_date", f"{day},1,7,3,0,9,5"]})
+                delivery.rename(inbox / delivery.name)
+                deadline = time.monotonic() + 120
+                while len(totals.batches()) < day and not watcher.done():
+                    assert time.monotonic() < deadline
+                    time.sleep(0.2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert rows(watcher.result()) == [("Solo", "Europe", 2, 10, 2)]

@@ -25,12 +25,13 @@ def output(tmp_path):
 
 
 def test_every_data_line_of_a_known_file_lands_in_its_table(spark, odd_dir, tmp_path):
-    counts = {row.file_name: row for row in split_export_folder(spark, odd_dir, output=str(tmp_path)).collect()}
+    result = split_export_folder(spark, odd_dir, output=str(tmp_path))
+    n_data = dict(rows(result, "file_name", "n_data"))
     assert {path.name for path in tmp_path.iterdir()} == {one.table for one in LANDING_LAYOUTS}
     for layout in LANDING_LAYOUTS:
         table = spark.read.parquet(str(tmp_path / layout.table))
         assert table.columns == ["file_name", "line_no", *layout.types, "extra_fields"]
-        assert table.count() == counts[layout.file_name].n_data
+        assert table.count() == n_data[layout.file_name]
 
 
 @pytest.mark.parametrize("lines_per_chunk", [1, 7])
@@ -46,6 +47,7 @@ def test_spool_blocks_may_span_chunks(spark, odd_dir, lines_per_chunk):
         (loaders.load_pipe_orders, 9),
         (loaders.load_pipe_customers, 8),
         (loaders.load_play_export, 11),
+        (loaders.load_subscription_export, 7),
     ],
 )
 def test_loaders_quarantine_bad_lines_or_refuse_them(spark, odd_dir, output, load, n_fields):
@@ -61,7 +63,7 @@ def test_loaders_quarantine_bad_lines_or_refuse_them(spark, odd_dir, output, loa
 
 
 def test_a_cut_off_play_is_loaded_with_zero_measures(spark):
-    lines = ['"20240105","7","u1"', '"x","7",""', '"x","7","u', ",,u,,,,,1,1,0,5,1", ',,u,,,,,"1,5"']
+    lines = ['"20240105","7","u1"', 'x,7,""', 'x,7,"u', ",,u,,,,,1,1,0,5,1", ',,u,,,,,"1,5"']
     loaded = loaders.load_play_export(spark, export_lines(spark, {"streams_fact.csv": lines}))
     assert rows(loaded, "line_no", "status", "play_day", "duration", "revenue") == [
         (1, "ok", datetime.date(2024, 1, 5), 0, 0),
@@ -130,10 +132,10 @@ def test_the_mart_accounts_for_every_play_and_survives_a_stop(spark, odd_dir, ou
 
 
 @pytest.mark.parametrize("job", [upsert_user_dimension, incremental_daily_plays])
-@pytest.mark.parametrize("commits_before_stop", [2, 3])
-def test_batch_loads_resume_after_a_stop(spark, data_dir, output, stop_after, job, commits_before_stop):
+@pytest.mark.parametrize("n_commits", [2, 3])
+def test_batch_loads_resume_after_a_stop(spark, data_dir, output, stop_after, job, n_commits):
     source = data_dir / "sf0.001"
-    with stop_after(commits_before_stop):
+    with stop_after(n_commits):
         job(spark, source, output=output)
     expected = rows(job(spark, source))
     assert rows(job(spark, source, output=output)) == expected

@@ -47,7 +47,7 @@ def spool_row_count_check(
     agrees with its number of data lines, a "mismatch" if not, and "no_footer" if it has none.
 
     One file may be most of the folder, so lines are ordered only within chunks of line numbers. A
-    chunk's leading lines then inherit their block from the few summary rows of earlier chunks.
+    chunk's leading lines then inherit their block from one summary row per earlier chunk.
     """
     line = F.col("line_text")
     is_footer = line.rlike(rf"\A[0-9]{{1,18}}{FOOTER_SUFFIX}")
@@ -67,16 +67,31 @@ def spool_row_count_check(
         .groupBy("file_name", "chunk", "start_line")
         .agg(F.count_if("is_data").alias("n_data"), F.max("footer").alias("footer"))
     )
-    in_file = Window.partitionBy("file_name").orderBy("chunk", F.asc_nulls_first("start_line"))
     status = (
         F.when(F.col("n_claimed").isNull(), "no_footer")
         .when(F.col("n_claimed") == F.col("n_data"), "complete")
         .otherwise("mismatch")
     )
     return (
-        pieces.withColumn("start_line", F.max("start_line").over(in_file))
+        pieces.unionByName(_leading_pieces(pieces))
         .where(F.col("start_line").isNotNull())
         .groupBy("file_name", "start_line")
         .agg(F.sum("n_data").alias("n_data"), F.max("footer")["n_claimed"].alias("n_claimed"))
         .withColumn("status", status)
     )
+
+
+def _leading_pieces(pieces: DataFrame) -> DataFrame:
+    """What each chunk holds before its first prompt, under the last prompt of an earlier chunk."""
+    is_leading = F.col("start_line").isNull()
+    earlier_chunks = (
+        Window.partitionBy("file_name").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    return (
+        pieces.groupBy("file_name", "chunk")
+        .agg(
+            F.max("start_line").alias("start_line"),
+            *(F.max(F.when(is_leading, F.col(name))).alias(name) for name in ("n_data", "footer")),
+        )
+        .withColumn("start_line", F.max("start_line").over(earlier_chunks))
+    )

@@ -40,7 +40,9 @@ def comes_as_text(spark: SparkSession, source: Source, name: str) -> bool:
     """Whether the table has to be parsed from the text files of a landing folder."""
     if isinstance(source, Mapping) or exists(spark, table_path(source, name)):
         return False
-    if find(spark, source, "*.parquet"):
+    if os.fspath(source).rstrip("/").endswith(".parquet"):
+        raise ValueError(f"{source} is one table; name the folder that holds it")
+    if find(spark, source, f"{{{','.join(TABLE_SCHEMAS)}}}.parquet"):
         raise FileNotFoundError(f"{source} holds Parquet tables, but not {name}")
     return True
 

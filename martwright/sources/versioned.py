@@ -68,7 +68,7 @@ class VersionedTable:
     ):
         self.spark = spark
         self.folder = folder
-        self.schema = schema
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.part = F.lit("all") if part is None else F.coalesce(part.cast("string"), F.lit("none"))
 
     def batches(self) -> list[str]:
@@ -97,11 +97,13 @@ class VersionedTable:
         folders = [
             literal(folder) for part, folder in self._live_parts() if parts is None or part in parts
         ]
-        if self.schema is not None:
-            return self.spark.read.schema(self.schema).parquet(*folders)
-        if not folders:
+        if folders:
+            reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
+            return reader.parquet(*folders)
+        if not self.schema:
             raise FileNotFoundError(f"no rows have been committed to {self.folder}")
-        return self.spark.read.parquet(*folders)
+        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
+        return self.spark.range(0).select(*nulls).limit(0)
 
     def obsolete_folders(self) -> list[str]:
         """The version folders that neither readers nor reruns need, for a clean-up to remove."""
@@ -111,11 +113,13 @@ class VersionedTable:
 
     def _live_parts(self) -> list[tuple[str, str]]:
         """The partition name and folder of everything that counts, oldest first."""
-        return [
-            (folder.rpartition("/part=")[2], folder)
-            for version in completed_versions(self.spark, self.folder)
-            for folder in find(self.spark, version.folder, "part=*")
-        ]
+        numbers = {one.folder: one.number for one in completed_versions(self.spark, self.folder)}
+        found = []
+        for folder in find(self.spark, self.folder, f"{_VERSION_GLOB}/part=*"):
+            version, _, part = folder.rpartition("/part=")
+            if version in numbers:
+                found.append((numbers[version], part, folder))
+        return [(part, folder) for _, part, folder in sorted(found)]
 
 
 class MergedTable(VersionedTable):

@@ -1,8 +1,8 @@
 """Streams that feed the listening and subscription marts.
 
 Their state is the stored table itself, and each micro-batch is an ordinary batch query. That lets
-a batch be totalled before it is joined and lets Spark split its hot keys, neither of which a
-stateful streaming plan allows.
+a batch be totalled before it is joined or compared with what is stored, so a hot user or a flood
+of copies shrinks to a few rows before any shuffle.
 """
 
 from __future__ import annotations

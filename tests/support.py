@@ -8,8 +8,10 @@ import duckdb
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+import martwright
 from martwright.sources.schemas import TABLE_SCHEMAS
 
+SQL_FILES = sorted(Path(martwright.__file__).parent.rglob("*.sql"))
 DUCKDB_TYPES = {
     "bigint": "BIGINT",
     "boolean": "BOOLEAN",

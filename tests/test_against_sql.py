@@ -1,14 +1,10 @@
 """Every job that has a ``.sql`` file beside it returns what DuckDB returns for that file."""
 
-from pathlib import Path
-
 import pytest
 
-import martwright
 from martwright.jobs import JOBS
-from tests.support import assert_matches_sql
+from tests.support import SQL_FILES, assert_matches_sql
 
-SQL_FILES = sorted(Path(martwright.__file__).parent.rglob("*.sql"))
 each_sql_file = pytest.mark.parametrize("sql_file", SQL_FILES, ids=lambda path: path.stem)
 
 

@@ -9,8 +9,7 @@ from martwright.jobs import JOBS
 from martwright.operators.joins import balanced_join
 from martwright.operators.ranking import sort_rows
 from martwright.sources.tables import read_table, spread_small_scan
-from tests.support import settings
-from tests.test_against_sql import SQL_FILES
+from tests.support import SQL_FILES, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 EAGER_TO_SPLIT = {

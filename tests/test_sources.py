@@ -35,9 +35,14 @@ def test_missing_input_is_an_error(spark, tmp_path):
     for name in ("play_facts", "retail_rows", "taxi_trips"):
         with pytest.raises(FileNotFoundError):
             read_table(spark, tmp_path, name)
-    spark.range(1).write.parquet(str(tmp_path / "other.parquet"))
+
+
+def test_parquet_is_never_taken_for_text(spark, tmp_path):
+    spark.range(1).write.parquet(str(tmp_path / "orders.parquet"))
     with pytest.raises(FileNotFoundError, match="but not documents"):
         read_table(spark, tmp_path, "documents")
+    with pytest.raises(ValueError, match="is one table"):
+        read_table(spark, tmp_path / "orders.parquet", "documents")
 
 
 def test_reports_are_sorted_across_files_and_read_back_unchanged(spark, tmp_path):

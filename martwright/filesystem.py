@@ -1,4 +1,7 @@
-"""Read-only path lookups on any file system that Spark can reach (local, HDFS, object stores)."""
+"""Read-only path lookups on any file system that Spark can reach (local, HDFS, object stores).
+
+PySpark has no public API for these, so this module, and no other, calls into the JVM.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +9,7 @@ import os
 import re
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 PathLike = str | os.PathLike
 
@@ -38,6 +41,11 @@ def is_folder(spark: SparkSession, path: PathLike) -> bool:
     return filesystem.isDirectory(location)
 
 
+def count_input_files(frame: DataFrame) -> int:
+    """How many files a frame reads. ``inputFiles`` would fetch their names one call at a time."""
+    return len(frame._jdf.inputFiles())
+
+
 def file_size(spark: SparkSession, uri: str) -> int:
     """The bytes of one of a frame's ``inputFiles``."""
     filesystem, location = _locate(spark, unquote(uri))

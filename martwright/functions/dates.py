@@ -20,9 +20,10 @@ def parse_iso_day(text: Column) -> Column:
 
 def parse_day(text: Column) -> Column:
     """A real date written exactly yyyyMMdd or yyyy-MM-dd; else null."""
-    is_compact = text.rlike(rf"\A{_YEAR}[0-9]{{4}}\z")
-    dashed = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
-    return F.when(is_compact, dashed.try_cast("date")).otherwise(parse_iso_day(text))
+    has_shape = text.rlike(rf"\A{_YEAR}(?:[0-9]{{4}}|-[0-9]{{2}}-[0-9]{{2}})\z")
+    with_dashes = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
+    dashed = F.when(F.octet_length(text) == 8, with_dashes).otherwise(text)
+    return F.when(has_shape, dashed.try_cast("date"))
 
 
 def parse_us_day(text: Column) -> Column:

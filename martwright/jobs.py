@@ -8,17 +8,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martwright.filesystem import child, exists
 from martwright.plans.exports import landing, loaders, repairs, result_runs
-from martwright.plans.listening import engagement, mart, profiles, recommendations, tastes
+from martwright.plans.listening import audience, engagement, mart, profiles, recommendations, tastes
 from martwright.plans.listening import reports as listening
 from martwright.plans.orders import pipe_files, warehouse
-from martwright.plans.retail import affinity, losses, rankings, star, totals
+from martwright.plans.retail import affinity, losses, rankings, segments, star, totals
 from martwright.plans.subscriptions import cross_mart, forecast
 from martwright.plans.subscriptions import reports as subscriptions
 from martwright.plans.taxi import demand, fares, quality, zones
 from martwright.plans.text import words
 from martwright.plans.transit import network, service
-from martwright.sources.filesystem import child, exists
 from martwright.sources.reports import ReportFormat, sink_kv, stamped_folder
 from martwright.sources.tables import Source, write_table
 from martwright.streaming import counts as count_streams
@@ -62,118 +62,125 @@ class Job:
         return output
 
 
-_WORD_COUNTS = ReportFormat(("word",), ("n",))
-_REPORTS = {
-    words.word_count: _WORD_COUNTS,
-    words.word_count_clean: _WORD_COUNTS,
-    words.topk_words: ReportFormat(("word",), ("n",), ranked_by="rank"),
-    pipe_files.join_customer_orders: ReportFormat(("custkey",), ("name", "comment"), "%s | %s"),
-    totals.profit_by_customer: ReportFormat(("customer_id",), ("profit",)),
-    totals.sales_by_date_state: ReportFormat(("order_date", "state"), ("sales",)),
-    totals.sales_by_date_category: ReportFormat(("order_date", "category"), ("sales",)),
-    totals.order_basket_stats: ReportFormat(
-        ("order_id",),
-        ("distinct_products", "total_quantity"),
-        "Produits Uniques: %s, Total Exemplaires: %s",
-    ),
-    listening.avg_revenue_by_country_age: ReportFormat(("country", "age_band"), ("avg_revenue",)),
-    listening.avg_duration_by_country_age_genre: ReportFormat(
-        ("country", "age_band", "genre"), ("avg_duration",)
-    ),
-    listening.streams_by_content: listening.CONTENT_TOTALS_FORMAT,
-    listening.streams_by_genre: ReportFormat(("genre",), ("n_streams",)),
-    subscriptions.churn_by_offer_continent: ReportFormat(
-        ("offer_type", "continent"), ("cancellations",)
+def _report(function: Callable[..., DataFrame], keys: str, values: str, **form: str) -> Job:
+    """A job that is published as a report of the named, space-separated columns."""
+    return Job(function, ReportFormat(tuple(keys.split()), tuple(values.split()), **form))
+
+
+_CATALOG = (
+    # Landing folder and exports
+    Job(landing.split_export_folder, result_table="line_counts"),
+    Job(landing.spool_row_count_check),
+    Job(loaders.load_retail_csv),
+    Job(loaders.load_pipe_orders),
+    Job(loaders.load_pipe_customers),
+    Job(loaders.load_play_export),
+    Job(loaders.load_subscription_export),
+    Job(loaders.load_spooled_dimension),
+    Job(loaders.load_spooled_sources),
+    Job(repairs.repair_location_export),
+    Job(repairs.project_fields_from_ends),
+    Job(result_runs.compare_result_folders),
+    # Text
+    _report(words.word_count, "word", "n"),
+    _report(words.word_count_clean, "word", "n"),
+    _report(words.topk_words, "word", "n", ranked_by="rank"),
+    Job(words.most_frequent_word),
+    Job(words.text_profile),
+    Job(words.approx_frequent_words),
+    # Customers and orders
+    _report(pipe_files.join_customer_orders, "custkey", "name comment", template="%s | %s"),
+    Job(pipe_files.spend_by_customer),
+    Job(warehouse.sales_star_join),
+    Job(warehouse.sql_reports),
+    # Retail
+    _report(totals.profit_by_customer, "customer_id", "profit"),
+    _report(totals.sales_by_date_state, "order_date state", "sales"),
+    _report(totals.sales_by_date_category, "order_date category", "sales"),
+    _report(
+        totals.order_basket_stats,
+        "order_id",
+        "distinct_products total_quantity",
+        template="Produits Uniques: %s, Total Exemplaires: %s",
     ),
-    subscriptions.subscriptions_by_age_band: ReportFormat(("age_band",), ("n_rows",)),
-}
-_RESULT_TABLES = {
-    landing.split_export_folder: "line_counts",
-    engagement.approx_distinct_listeners: "estimates",
-    tastes.listener_taste_clusters: "listeners",
-}
-_OTHERS = (
-    landing.spool_row_count_check,
-    loaders.load_retail_csv,
-    loaders.load_pipe_orders,
-    loaders.load_pipe_customers,
-    loaders.load_play_export,
-    loaders.load_subscription_export,
-    loaders.load_spooled_sources,
-    loaders.load_spooled_dimension,
-    repairs.repair_location_export,
-    repairs.project_fields_from_ends,
-    result_runs.compare_result_folders,
-    words.most_frequent_word,
-    words.text_profile,
-    words.approx_frequent_words,
-    pipe_files.spend_by_customer,
-    warehouse.sales_star_join,
-    warehouse.sql_reports,
-    totals.distinct_customers,
-    totals.category_monthly_growth,
-    rankings.sort_by_key_desc,
-    rankings.sort_by_key_asc,
-    rankings.orders_by_ship_date,
-    rankings.customers_by_profit,
-    rankings.topk_rows_by_profit,
-    rankings.topk_customers_by_profit,
-    star.build_retail_star,
-    affinity.products_bought_together,
-    losses.loss_making_rows,
-    listening.listening_rollup,
-    listening.top_content_by_country,
-    listening.revenue_by_plan_as_of,
-    listening.plays_by_device_source,
-    listening.plays_abroad,
-    engagement.listening_sessions,
-    engagement.listener_retention,
-    profiles.dedupe_dimension,
-    profiles.user_plan_history,
-    profiles.upsert_user_dimension,
-    profiles.union_tagged,
-    profiles.join_many_to_many,
-    mart.build_listening_mart,
-    mart.incremental_daily_plays,
-    mart.play_delivery_delays,
-    recommendations.content_recommendations,
-    subscriptions.monthly_churn_rate,
-    subscriptions.subscription_cube,
-    cross_mart.listening_vs_churn_by_age,
-    cross_mart.mart_join_audit,
-    forecast.cancellation_forecast,
-    demand.trip_peak_hours,
-    demand.trip_busiest_days,
-    demand.trip_top_payment_by_day,
-    demand.trip_disputes_by_day,
-    demand.trip_top_zones,
-    demand.trip_two_passenger_share,
-    demand.trip_avg_distance,
-    fares.trip_tip_percent,
-    fares.trip_fare_stats,
-    fares.approx_fare_quantiles,
-    fares.fare_prediction,
-    zones.trip_zone_flows,
-    zones.trip_zone_map,
-    quality.trip_quality_audit,
-    service.station_line_hourly,
-    service.station_daily_counts,
-    service.station_traffic_level,
-    service.top_stations_tram,
-    service.top_stations_bus,
-    service.top_stations_all,
-    service.line_headways,
-    network.station_fewest_lines,
-    network.transit_networks,
-    network.station_importance,
-    count_streams.stream_word_count,
-    count_streams.stream_zone_demand,
-    mart_streams.stream_revenue_by_country_age,
-    mart_streams.stream_churn_totals,
-    mart_streams.stream_dedupe_plays,
+    Job(totals.distinct_customers),
+    Job(totals.category_monthly_growth),
+    Job(rankings.sort_by_key_desc),
+    Job(rankings.sort_by_key_asc),
+    Job(rankings.orders_by_ship_date),
+    Job(rankings.customers_by_profit),
+    Job(rankings.topk_rows_by_profit),
+    Job(rankings.topk_customers_by_profit),
+    Job(segments.customer_rfm_scores),
+    Job(star.build_retail_star),
+    Job(affinity.products_bought_together),
+    Job(losses.loss_making_rows),
+    # Listening mart
+    _report(listening.avg_revenue_by_country_age, "country age_band", "avg_revenue"),
+    _report(listening.avg_duration_by_country_age_genre, "country age_band genre", "avg_duration"),
+    Job(listening.streams_by_content, listening.CONTENT_TOTALS_FORMAT),
+    _report(listening.streams_by_genre, "genre", "n_streams"),
+    Job(listening.listening_rollup),
+    Job(listening.top_content_by_country),
+    Job(listening.revenue_by_plan_as_of),
+    Job(listening.plays_by_device_source),
+    Job(listening.plays_abroad),
+    Job(audience.artist_audience),
+    Job(audience.shared_accounts),
+    Job(engagement.listening_sessions),
+    Job(engagement.listener_retention),
+    Job(engagement.approx_distinct_listeners, result_table="estimates"),
+    Job(profiles.dedupe_dimension),
+    Job(profiles.user_plan_history),
+    Job(profiles.upsert_user_dimension),
+    Job(profiles.union_tagged),
+    Job(profiles.join_many_to_many),
+    Job(mart.build_listening_mart),
+    Job(mart.incremental_daily_plays),
+    Job(mart.play_delivery_delays),
+    Job(recommendations.content_recommendations),
+    Job(tastes.listener_taste_clusters, result_table="listeners"),
+    # Subscription mart
+    _report(subscriptions.churn_by_offer_continent, "offer_type continent", "cancellations"),
+    _report(subscriptions.subscriptions_by_age_band, "age_band", "n_rows"),
+    Job(subscriptions.monthly_churn_rate),
+    Job(subscriptions.recurring_revenue_movement),
+    Job(subscriptions.subscription_cube),
+    Job(cross_mart.listening_vs_churn_by_age),
+    Job(cross_mart.mart_join_audit),
+    Job(forecast.cancellation_forecast),
+    # Taxi trips
+    Job(demand.trip_peak_hours),
+    Job(demand.trip_busiest_days),
+    Job(demand.trip_top_payment_by_day),
+    Job(demand.trip_disputes_by_day),
+    Job(demand.trip_top_zones),
+    Job(demand.trip_two_passenger_share),
+    Job(demand.trip_avg_distance),
+    Job(fares.trip_tip_percent),
+    Job(fares.trip_fare_stats),
+    Job(fares.approx_fare_quantiles),
+    Job(fares.fare_prediction),
+    Job(zones.trip_zone_flows),
+    Job(zones.trip_zone_map),
+    Job(quality.trip_quality_audit),
+    # Transit
+    Job(service.station_line_hourly),
+    Job(service.station_daily_counts),
+    Job(service.station_traffic_level),
+    Job(service.top_stations_tram),
+    Job(service.top_stations_bus),
+    Job(service.top_stations_all),
+    Job(service.line_headways),
+    Job(network.station_fewest_lines),
+    Job(network.transit_networks),
+    Job(network.station_importance),
+    # Streams
+    Job(count_streams.stream_word_count),
+    Job(count_streams.stream_zone_demand),
+    Job(mart_streams.stream_revenue_by_country_age),
+    Job(mart_streams.stream_churn_totals),
+    Job(mart_streams.stream_dedupe_plays),
 )
 
-JOBS = {
-    function.__name__: Job(function, _REPORTS.get(function), _RESULT_TABLES.get(function))
-    for function in (*_REPORTS, *_RESULT_TABLES, *_OTHERS)
-}
+JOBS = {job.function.__name__: job for job in _CATALOG}

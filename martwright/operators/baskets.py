@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators.joins import balanced_join
 from martwright.operators.ranking import top_k_per_group
-from martwright.sources.scratch import materialize
+from martwright.scratch import materialize
 
 BLOCK_SIZE = 256
 _PAIR = ["item_a", "item_b"]

@@ -14,23 +14,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.joins import balanced_join
-from martwright.sources.scratch import checkpoint, materialize
+from martwright.scratch import checkpoint, materialize
 
 
 def hops_from(memberships: DataFrame, start: str) -> DataFrame:
     """Each ``member`` with the fewest groups, ``hops``, that lead to it from ``start``, or null."""
     memberships = materialize(memberships)
     members = memberships.select("member").distinct()
-    levels = [checkpoint(members.where(F.col("member") == start))]
+    levels = [checkpoint(members.where(F.col("member") == start).withColumn("hops", F.lit(0)))]
     while not levels[-1].isEmpty():
-        entered = balanced_join(memberships, levels[-1], "member", "left_semi").select("group")
-        reached = balanced_join(memberships, entered.distinct(), "group", "left_semi")
+        hops = len(levels)
+        entered = balanced_join(levels[-1], memberships, "member").select("group").distinct()
+        reached = balanced_join(entered, memberships, "group").select("member", F.lit(hops))
         # Links go both ways, so whatever was reached before lies in one of the last two levels.
-        known = reduce(DataFrame.union, levels[-2:])
-        fresh = reached.select("member").distinct().join(known, "member", "left_anti")
-        levels.append(checkpoint(fresh))
-    found = (level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels))
-    return members.join(reduce(DataFrame.union, found), "member", "left")
+        nearest = _fewest_hops(*levels[-2:], reached)
+        levels.append(checkpoint(nearest.where(F.col("hops") == hops)))
+    return _fewest_hops(*levels, memberships.select("member", F.lit(None)))
+
+
+def _fewest_hops(*sightings: DataFrame) -> DataFrame:
+    return reduce(DataFrame.union, sightings).groupBy("member").agg(F.min("hops").alias("hops"))
 
 
 def connected_components(memberships: DataFrame) -> DataFrame:

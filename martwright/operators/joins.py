@@ -63,3 +63,18 @@ def stack(*frames: DataFrame) -> DataFrame:
 def stack_tagged(frames: Mapping[str, DataFrame], tag: str = "source") -> DataFrame:
     """As ``stack``, with each row led by the name of the frame that it came from."""
     return stack(*(frame.select(F.lit(name).alias(tag), "*") for name, frame in frames.items()))
+
+
+def new_rows(delivered: DataFrame, known: DataFrame) -> DataFrame:
+    """The different delivered rows that are not known yet, with null equal to null.
+
+    This is ``subtract`` as one aggregation. That takes one shuffle instead of two, and each task
+    folds its copies of a row before the shuffle, however many there are.
+    """
+    return (
+        stack_tagged({"delivered": delivered, "known": known}, "_side")
+        .groupBy(*delivered.columns)
+        .agg(F.every(F.col("_side") == "delivered").alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new")
+    )

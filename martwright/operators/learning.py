@@ -16,7 +16,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.sources.scratch import checkpoint
+from martwright.scratch import checkpoint
 
 SEED = 7
 MAX_LEVELS = 1000

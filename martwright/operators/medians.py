@@ -4,29 +4,37 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martwright.scratch import materialize
+
+
+def count_values(frame: DataFrame, keys: Sequence[str], column: str, *sums: Column) -> DataFrame:
+    """How often, ``n``, each ``value`` of a column occurs in each group, null included.
+
+    The counts are stored, so medians, means and totals can all be taken from one scan of the
+    frame. ``sums`` are further aggregates to keep beside them.
+    """
+    values = frame.groupBy(*keys, F.col(column).alias("value"))
+    return materialize(values.agg(F.count("*").alias("n"), *sums))
+
 
 def exact_median(
-    frame: DataFrame, keys: Sequence[str], column: str, name: str, band_width: int = 256
+    counts: DataFrame, keys: Sequence[str], name: str, band_width: int = 256
 ) -> DataFrame:
-    """The median of a decimal column for each combination of non-null keys that has a value.
+    """From ``count_values`` of a decimal column, the median for each combination of non-null keys.
 
-    Rows are reduced to counts per value, and those to counts per band of values. The bands show
-    where the two middle places lie, and only those bands are searched. For a decimal(9,2) column
-    the default width bounds a group to 78,126 bands of 25,600 values, however many rows it has.
+    Counts per band of values show where the two middle places lie, and only those bands are
+    searched. For a decimal(9,2) column the default width bounds a group to 78,126 bands of 25,600
+    values, however many rows it has. A group of nothing but nulls gets no row.
     """
-    counts = (
-        frame.where(F.col(column).isNotNull())
-        .groupBy(*keys, F.col(column).alias("value"))
-        .agg(F.count("*").alias("n"))
-        .withColumn("band", F.floor(F.col("value") / band_width))
-    )
+    value = F.col("value")
+    banded = counts.where(value.isNotNull()).withColumn("band", F.floor(value / band_width))
     group = Window.partitionBy(*keys)
     total = F.sum("n").over(group)
     bands = (
-        counts.groupBy(*keys, "band")
+        banded.groupBy(*keys, "band")
         .agg(F.sum("n").alias("n"))
         .withColumns(
             {
@@ -41,7 +49,7 @@ def exact_median(
     )
     in_band = Window.partitionBy(*keys, "band").orderBy("value")
     middle_values = (
-        counts.join(bands.where(holds_middle).drop("n"), [*keys, "band"])
+        banded.join(bands.where(holds_middle).drop("n"), [*keys, "band"])
         .withColumn("before", F.col("before") + F.sum("n").over(in_band) - F.col("n"))
         .where(holds_middle)
     )

@@ -7,17 +7,21 @@ are never listed: its departures pay into a pool, and its arrivals draw from tha
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.numbers import ratio
 from martwright.operators.joins import balanced_join, stack
-from martwright.sources.scratch import materialize
+from martwright.scratch import materialize
 
 MAX_LISTED_ARRIVALS = 8
-_PASSES_PER_CHECK = 8
+_PASSES_PER_CHECK = 6
+# By what factor momentum may fall behind the pace that plain passes are sure to keep.
+_MOMENTUM_SLACK = 4
 
 
 def page_rank(
@@ -34,80 +38,100 @@ def page_rank(
 
     The loop solves ``mass = 1 + damping * inflow``. Nodes without links hand their score to all
     nodes alike, just as the random jump does, so they only scale the solution, and dividing by
-    the total at the end accounts for them. Once a pass changes no mass by more than ``e``, every
-    mass is within a factor ``1 ± e`` of its limit; that division can double the error.
+    the total at the end accounts for them. Once no node misses that equation by more than ``e``,
+    every mass is within a factor ``1 ± e`` of its limit; the division can double the error.
+
+    Where links mostly run both ways, momentum saves about half the passes. One-way cycles can
+    make it overshoot, so it is dropped once it does clearly worse than plain passes would.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must be at least 0 and below 1, and tolerance above 0")
-    pools = materialize(
-        arrivals.groupBy(*step)
-        .agg(F.count("*").alias("reach"))
-        .where(F.col("reach") > MAX_LISTED_ARRIVALS)
-    )
-    draws = None if pools.isEmpty() else materialize(balanced_join(arrivals, pools, step))
-    shares = materialize(_shares(departures, arrivals, step, pools, draws))
-
-    masses = shares.select("node").distinct().withColumn("mass", F.lit(1 / (1 - damping)))
+    transfers = _transfers(departures, arrivals, step)
+    nodes = transfers[0].select("node").distinct()
+    masses = nodes.withColumns(dict.fromkeys(["mass", "previous"], F.lit(1 / (1 - damping))))
+    momentum, allowed_miss = 2 / (1 + math.sqrt(1 - damping**2)) - 1, math.inf
     while True:
         for _ in range(_PASSES_PER_CHECK):
-            masses = _inflow(masses, shares, step, draws).withColumn(
-                "mass", 1 + damping * F.col("inflow")
-            )
+            masses = _one_pass(masses, transfers, damping, momentum)
         masses = materialize(masses)
-        change, total = masses.agg(
-            F.max(F.abs(F.col("mass") - F.col("previous"))), F.sum("mass")
-        ).first()
-        if change is None or change <= tolerance / (2 + tolerance):
-            return masses.select("node", (F.col("mass") / F.lit(total)).alias("score"))
+        misses = F.abs(F.col("estimate") - F.col("previous"))
+        miss, total = masses.agg(F.max(misses), F.sum("estimate")).first()
+        if miss is None or miss <= tolerance / (2 + tolerance):
+            return masses.select("node", (F.col("estimate") / F.lit(total)).alias("score"))
+        allowed_miss = min(allowed_miss * damping**_PASSES_PER_CHECK, _MOMENTUM_SLACK * miss)
+        if miss > allowed_miss:
+            momentum = 0.0
 
 
-def _shares(
-    departures: DataFrame,
-    arrivals: DataFrame,
-    step: Sequence[str],
-    pools: DataFrame,
-    draws: DataFrame | None,
+def _one_pass(
+    masses: DataFrame, transfers: Sequence[DataFrame], damping: float, momentum: float
 ) -> DataFrame:
-    """The ``share`` of its mass that each ``node`` sends to a ``target``, or to each of a pool."""
-    listed = balanced_join(departures, balanced_join(arrivals, pools, step, "left_anti"), step)
-    # A weightless loop keeps every node in the result and carries its previous mass along.
+    """Each node's new ``estimate``, the ``mass`` to go on from, and its ``previous`` mass."""
+    received = reduce(_send, transfers, masses.withColumn("flow", F.col("mass")))
+    estimate = 1 + damping * F.col("flow")
+    return received.select(
+        "node",
+        estimate.alias("estimate"),
+        (estimate + momentum * (estimate - F.col("previous"))).alias("mass"),
+        F.col("mass").alias("previous"),
+    )
+
+
+def _send(masses: DataFrame, transfer: DataFrame) -> DataFrame:
+    """Move each ``flow`` along one transfer. A node's loop carries its own masses along."""
+    return (
+        balanced_join(masses, transfer, "node")
+        .groupBy(F.col("target").alias("node"))
+        .agg(
+            F.expr("sum(flow * share) AS flow"),
+            F.expr("max(mass) FILTER (WHERE is_loop) AS mass"),
+            F.expr("max(previous) FILTER (WHERE is_loop) AS previous"),
+        )
+    )
+
+
+def _transfers(departures: DataFrame, arrivals: DataFrame, step: Sequence[str]) -> list[DataFrame]:
+    """Tables of the ``share`` that a ``node`` sends to a ``target``; in turn they make one pass.
+
+    Without wide steps there is one. With them, the first fills the pools and a second pays out.
+    """
+    pools = materialize(
+        arrivals.groupBy(*step)
+        .agg(F.count("*").alias("reach"))
+        .where(F.col("reach") > MAX_LISTED_ARRIVALS)
+    )
+    # A weightless loop keeps every node in the result, even if nothing flows to it.
     loops = departures.withColumn("target", F.col("node"))
+    listed = balanced_join(departures, balanced_join(arrivals, pools, step, "left_anti"), step)
     links = (
         stack(listed, loops)
-        .groupBy("node", "target")
+        .groupBy("node", "target", (F.col("node") == F.col("target")).alias("is_loop"))
         .agg(F.count_if(F.col("node") != F.col("target")).alias("weight"), F.lit(1).alias("reach"))
     )
-    if draws is not None:
-        payments = balanced_join(departures, pools, step).withColumn("weight", F.lit(1))
-        # A node must not draw what it paid in itself, so a negative loop takes that back.
-        refunds = balanced_join(loops, draws, [*step, "target"], "left_semi").selectExpr(
-            "node", "target", "-1 AS weight", "1 AS reach"
-        )
-        links = stack(links, payments, refunds)
-    links = materialize(links)
-    totals = links.groupBy("node").agg(F.sum(F.col("weight") * F.col("reach")).alias("total"))
-    share = F.coalesce(ratio(F.col("weight"), F.col("total")), F.lit(0.0))
-    return (
-        balanced_join(links, totals, "node")
-        .withColumn("share", share)
-        .drop("weight", "reach", "total")
+    if pools.isEmpty():
+        return [_as_shares(links)]
+
+    payments = balanced_join(departures, pools, step).withColumn("weight", F.lit(1))
+    draws = balanced_join(arrivals, pools, step, "left_semi")
+    # A node must not draw what it paid in itself, so a negative link takes that back.
+    refunds = balanced_join(loops, draws, [*step, "target"], "left_semi").selectExpr(
+        "node", "target", "-1 AS weight", "1 AS reach"
+    )
+    # Between the two transfers a flow waits either at a node or in the pool of a step.
+    paying_in = stack(links, payments, refunds).withColumn(
+        "target", F.struct(F.col("target").alias("node"), *step)
     )
+    staying = links.where("is_loop").select("node", "target", "is_loop")
+    paying_out = stack(staying, draws).select(
+        F.struct("node", *step).alias("node"), "target", "is_loop", F.lit(1.0).alias("share")
+    )
+    return [_as_shares(paying_in), materialize(paying_out)]
 
 
-def _inflow(
-    masses: DataFrame, shares: DataFrame, step: Sequence[str], draws: DataFrame | None
-) -> DataFrame:
-    """What each ``node`` receives in one pass, as ``inflow``, and its ``previous`` mass."""
-    sums = [F.sum("inflow").alias("inflow"), F.max("previous").alias("previous")]
-    sent = balanced_join(shares, masses.select("node", "mass"), "node").withColumns(
-        {
-            "inflow": F.col("mass") * F.col("share"),
-            "previous": F.when(F.col("node") == F.col("target"), F.col("mass")),
-        }
-    )
-    if draws is not None:
-        pooled = sent.groupBy(F.col("target").alias("direct"), *step).agg(*sums)
-        sent = balanced_join(pooled, draws, step, "left").withColumn(
-            "target", F.coalesce("direct", "target")
-        )
-    return sent.groupBy(F.col("target").alias("node")).agg(*sums)
+def _as_shares(links: DataFrame) -> DataFrame:
+    """Divide each ``weight`` by all that its node sends; a pool counts once per node it reaches."""
+    links = materialize(links)
+    totals = links.groupBy("node").agg(F.sum(F.col("weight") * F.col("reach")).alias("total"))
+    share = F.coalesce(ratio(F.col("weight"), F.col("total")), F.lit(0.0)).alias("share")
+    shares = balanced_join(links, totals, "node").select("node", "target", "is_loop", share)
+    return materialize(shares)

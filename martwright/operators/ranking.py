@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.operators.joins import balanced_join
-from martwright.sources.scratch import checkpoint
+from martwright.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.functions.numbers import sum_or_zero
+from martwright.operators.cleaning import compute_once, drop_nulls
 from martwright.operators.joins import balanced_join
-from martwright.sources.scratch import materialize
+from martwright.scratch import materialize
 
-ROWS_PER_SHARD = 1_000_000
+MIN_HOT_EVENTS = 5_000
 
 
 def join_as_of(
@@ -53,60 +53,79 @@ def sessionize(
     time: str,
     item: str,
     gap: int,
-    rows_per_shard: int = ROWS_PER_SHARD,
+    min_hot_events: int = MIN_HOT_EVENTS,
 ) -> DataFrame:
     """Cut each key's events into sessions wherever the integer ``time`` jumps by more than ``gap``.
 
-    Gives the key, ``first_time``, ``last_time``, ``n_events`` and the distinct ``n_items``.
+    Gives the key, ``first_time``, ``last_time``, ``n_events`` and the distinct ``n_items``. Events
+    without a key or a time are ignored.
 
-    A key with more than ``rows_per_shard`` events is split into shards by item. Every shard also
-    gets an outline of the key's whole timeline, so all find the same sessions; and as they hold
-    different items, their counts simply add up.
+    An ordinary key is sorted within one task, which takes a single shuffle. A hot key, one with
+    more events than an evenly filled shuffle partition, is never brought together.
     """
-    hot_keys = materialize(
-        events.groupBy(key)
-        .agg(F.ceil(F.count("*") / rows_per_shard).alias("n_shards"))
-        .where(F.col("n_shards") > 1)
-    )
-    if hot_keys.isEmpty():
-        return _cut_sessions(events.withColumn("n_events", F.lit(1)), [key], time, item, gap)
-
-    ordinary = balanced_join(events, hot_keys, key, "left_anti").withColumn("n_events", F.lit(1))
-    hot = (
-        balanced_join(events, hot_keys, key)
-        .groupBy(key, "n_shards", time, item)
-        .agg(F.count("*").alias("n_events"))
-        .withColumn("shard", F.pmod(F.xxhash64(item), F.col("n_shards")))
-    )
-    shards = hot.unionByName(_outline(hot, key, time, gap), allowMissingColumns=True)
-    hot_sessions = (
-        _cut_sessions(shards, [key, "shard"], time, item, gap)
-        .groupBy(key, "first_time", "last_time")
-        .agg(sum_or_zero("n_events").alias("n_events"), F.sum("n_items").alias("n_items"))
+    events = drop_nulls(events, key)
+    hot_keys = _hot_keys(events, key, min_hot_events)
+    timed = drop_nulls(compute_once(events, **{time: F.col(time)}), time)
+    ordinary = (
+        timed.where(~F.col(key).isin(hot_keys))
+        .transform(_with_first_time, key, time, time, gap)
+        .groupBy(key, "first_time")
+        .agg(
+            F.max(time).alias("last_time"),
+            F.count("*").alias("n_events"),
+            F.count_distinct(item).alias("n_items"),
+        )
     )
-    return _cut_sessions(ordinary, [key], time, item, gap).unionByName(hot_sessions)
+    if not hot_keys:
+        return ordinary
+    hot = timed.where(F.col(key).isin(hot_keys))
+    return ordinary.unionByName(_sessionize_by_stretch(hot, key, time, item, gap))
 
 
-def _outline(events: DataFrame, key: str, time: str, gap: int) -> DataFrame:
-    """The first and last time within each stretch too short to hold a break, once per shard."""
-    return (
-        events.groupBy(key, "n_shards", F.floor(F.col(time) / (gap + 1)))
-        .agg(F.array(F.min(time), F.max(time)).alias("ends"))
-        .withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)))
-        .select(key, "shard", F.explode("ends").alias(time))
-    )
+def _hot_keys(events: DataFrame, key: str, min_events: int) -> list:
+    """The keys that would overfill a shuffle partition; there are fewer of them than partitions."""
+    partitions = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = events.rollup(key).count().where(F.col("count") > min_events)
+    largest = dict(counts.orderBy(F.desc("count")).take(partitions + 1))
+    total = largest.pop(None, 0)
+    return [value for value, n_events in largest.items() if n_events * partitions > total]
 
 
-def _cut_sessions(events: DataFrame, keys: list[str], time: str, item: str, gap: int) -> DataFrame:
-    in_order = Window.partitionBy(*keys).orderBy(time)
-    continues = F.col(time) - F.lag(time).over(in_order) <= gap
+def _sessionize_by_stretch(
+    events: DataFrame, key: str, time: str, item: str, gap: int
+) -> DataFrame:
+    """Find sessions from one row per stretch of time, so the calendar bounds what a task sorts.
+
+    A stretch is too short to hold a break, so all its events belong to the same session.
+    """
+    ends = [F.min("since").alias("since"), F.max("until").alias("until")]
+    visits = materialize(
+        events.withColumns({"since": F.col(time), "until": F.col(time)})
+        .groupBy(key, F.floor(F.col(time) / (gap + 1)).alias("stretch"), item)
+        .agg(*ends, F.count("*").alias("n_events"))
+    )
+    stretches = (
+        visits.groupBy(key, "stretch")
+        .agg(*ends)
+        .transform(_with_first_time, key, "since", "until", gap)
+        .select(key, "stretch", "first_time")
+    )
     return (
-        events.withColumn("opens_at", F.when(continues, None).otherwise(F.col(time)))
-        .withColumn("first_time", F.max("opens_at").over(in_order))
-        .groupBy(*keys, "first_time")
+        balanced_join(visits, stretches, [key, "stretch"])
+        .groupBy(key, "first_time")
         .agg(
-            F.max(time).alias("last_time"),
+            F.max("until").alias("last_time"),
             F.sum("n_events").alias("n_events"),
             F.count_distinct(item).alias("n_items"),
         )
     )
+
+
+def _with_first_time(spans: DataFrame, key: str, since: str, until: str, gap: int) -> DataFrame:
+    """Give each span of time the ``first_time`` of its session. Spans must not overlap."""
+    in_order = Window.partitionBy(key).orderBy(since)
+    continues = F.col(since) - F.lag(until).over(in_order) <= gap
+    opens_at = F.when(continues, None).otherwise(F.col(since))
+    return spans.withColumn("first_time", opens_at).withColumn(
+        "first_time", F.max("first_time").over(in_order)
+    )

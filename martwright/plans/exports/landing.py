@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from martwright.filesystem import child
 from martwright.functions.fields import without_quotes
+from martwright.scratch import scratch_folder
 from martwright.sources.delimited import scan_table_dir
-from martwright.sources.filesystem import child
 from martwright.sources.layouts import LANDING_LAYOUTS
 from martwright.sources.lines import FOOTER_SUFFIX, MART_HEADER_START, PROMPT, is_blank, line_kind
-from martwright.sources.scratch import scratch_folder
 from martwright.sources.tables import Source, read_table, write_tables
 
 
@@ -19,8 +19,12 @@ def split_export_folder(
 ) -> DataFrame:
     """Write one table per known export file, and count each file's noise, header and data lines.
 
-    The tables keep every data line, as untyped named fields with the file name and line number.
-    Stray files are counted too, but get no table.
+    Run it first on a delivery, to see that nothing is lost between the files and the tables. The
+    tables keep every data line, as untyped named fields with the file name and line number. Stray
+    files are counted too, but get no table.
+
+    Returns one row per ``file_name``: whether it is ``known``, and ``n_noise``, ``n_header`` and
+    ``n_data``, which together cover all its lines.
     """
     lines = read_table(spark, source, "export_lines")
     output = output or scratch_folder(spark, "landing")
@@ -39,15 +43,19 @@ def split_export_folder(
 
 
 def spool_row_count_check(
-    spark: SparkSession, source: Source, *, lines_per_chunk: int = 2**20
+    spark: SparkSession, source: Source, *, lines_per_chunk: int = 2**16
 ) -> DataFrame:
     """Check the rows of each spooled query against the row count that the SQL client printed.
 
-    A block runs from one ``SQL> SELECT`` prompt to the next. It is "complete" if its last footer
-    agrees with its number of data lines, a "mismatch" if not, and "no_footer" if it has none.
+    A spool that was cut short still parses, and would silently understate every report. A block
+    runs from one ``SQL> SELECT`` prompt to the next. It is "complete" if its last footer agrees
+    with its number of data lines, a "mismatch" if not, and "no_footer" if it has none.
 
     One file may be most of the folder, so lines are ordered only within chunks of line numbers. A
     chunk's leading lines then inherit their block from one summary row per earlier chunk.
+
+    Returns one row per block: ``file_name``, ``start_line``, ``n_data``, ``n_claimed`` and
+    ``status``.
     """
     line = F.col("line_text")
     is_footer = line.rlike(rf"\A[0-9]{{1,18}}{FOOTER_SUFFIX}")

@@ -23,6 +23,7 @@ from martwright.functions.numbers import (
 )
 from martwright.operators.cleaning import compute_once, drop_header_rows
 from martwright.operators.dimensions import latest_rows
+from martwright.scratch import scratch_folder
 from martwright.sources import layouts
 from martwright.sources.delimited import (
     RETAIL_MEASURES,
@@ -36,7 +37,6 @@ from martwright.sources.delimited import (
 from martwright.sources.layouts import Layout
 from martwright.sources.lines import PROMPT
 from martwright.sources.quarantine import OK, fail_on_bad_lines, write_with_quarantine
-from martwright.sources.scratch import scratch_folder
 from martwright.sources.tables import Source, read_export, write_table
 
 
@@ -45,7 +45,11 @@ def load_retail_csv(
 ) -> DataFrame:
     """Load the quoted retail CSV, quarantining malformed lines and non-numeric measures.
 
+    A line must be 21 properly quoted fields, so a comma in a product name never shifts a measure.
     With ``strict`` the first bad line fails the job instead. An unreadable date is only null.
+
+    Returns each line's ``line_no``, its ``status`` (ok, malformed or bad_measure) and, if it is ok,
+    its main fields.
     """
     rows = check_retail_lines(read_export(spark, source, layouts.RETAIL))
     typed = typed_columns(
@@ -61,7 +65,14 @@ def load_retail_csv(
 def load_pipe_orders(
     spark: SparkSession, source: Source, *, output: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Load pipe-terminated orders, quarantining malformed lines and bad keys, prices or dates."""
+    """Load pipe-terminated orders, quarantining malformed lines and bad keys, prices or dates.
+
+    A line must be nine fields that each end in a pipe. Keys become integers, so later joins no
+    longer depend on leading zeros. With ``strict`` the first bad line fails the job.
+
+    Returns each line's ``line_no``, its ``status`` (ok, malformed or bad_value) and, if it is ok,
+    its main fields.
+    """
     rows = scan_tbl(read_export(spark, source, layouts.ORDERS), layouts.ORDERS)
     typed = typed_columns(
         layouts.ORDERS,
@@ -85,7 +96,13 @@ def load_pipe_orders(
 def load_pipe_customers(
     spark: SparkSession, source: Source, *, output: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Load pipe-terminated customers, quarantining malformed lines and bad keys or balances."""
+    """Load pipe-terminated customers, quarantining malformed lines and bad keys or balances.
+
+    It gives the customers the same integer keys that ``load_pipe_orders`` gives the orders.
+
+    Returns each line's ``line_no``, its ``status`` (ok, malformed or bad_value) and, if it is ok,
+    its main fields.
+    """
     rows = scan_tbl(read_export(spark, source, layouts.CUSTOMERS), layouts.CUSTOMERS)
     typed = typed_columns(layouts.CUSTOMERS, custkey=parse_key(F.col("custkey")))
     values_fit = typed["custkey"].isNotNull() & is_plain_decimal(F.col("acctbal"))
@@ -101,6 +118,9 @@ def load_play_export(
 
     Prompts, footers and headers are skipped. A cut-off line is good as long as it names the
     listener: its missing duration and revenue are 0.
+
+    Returns each line's ``line_no``, its ``status`` (ok, malformed, no_key or bad_measure) and, if
+    it is ok, its main fields.
     """
     line = F.col("line_text")
     lines = read_export(spark, source, layouts.PLAYS)
@@ -127,8 +147,11 @@ def load_subscription_export(
 ) -> DataFrame:
     """Load the subscription CSV, quarantining malformed lines, missing ids and bad measures.
 
-    A cut-off line is good as long as it has its three ids. Missing measures are 0, and fractions
-    of a subscriber are cut toward zero.
+    A cut-off line is good as long as it has its three ids. Missing measures are 0, and fractions of
+    a subscriber are cut toward zero.
+
+    Returns each line's ``line_no``, its ``status`` (ok, malformed, no_key or bad_measure) and, if
+    it is ok, its seven fields.
     """
     layout = layouts.SUBSCRIPTIONS
     measures = ["new_subs", "active_subs", "cancellations"]
@@ -155,6 +178,8 @@ def load_spooled_dimension(
 
     ``schema`` lists the file's fields as DDL, the id first, and ``header`` is the id's column
     heading. Of an id's complete, well-formed lines the last one wins.
+
+    Returns the table as it was written to ``output``.
     """
     layout = Layout("dimension", file_name, schema, header)
     records = scan_spool(read_export(spark, source, layout), layout)

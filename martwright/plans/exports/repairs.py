@@ -17,8 +17,11 @@ def repair_location_export(spark: SparkSession, source: Source) -> DataFrame:
     """Recover the coordinates of locations that were exported with unquoted decimal commas.
 
     A line of 10 fields is "ok". In one of 12, each coordinate was cut in two, and it is "repaired"
-    by joining the halves as text, which keeps the sign of "-0" and the zeros of "05". With 11
-    there is no telling which was cut, so that line, like any other, is "malformed".
+    by joining the halves as text, which keeps the sign of "-0" and the zeros of "05". With 11 there
+    is no telling which was cut, so that line, like any other, is "malformed".
+
+    Returns one row per line: ``line_no``, ``location_id``, ``city``, ``main_language``,
+    ``longitude``, ``latitude`` and ``status``.
     """
     line = F.col("line_text")
     lines = read_export(spark, source, LOCATIONS).where(~line.startswith(PROMPT))
@@ -52,7 +55,11 @@ def repair_location_export(spark: SparkSession, source: Source) -> DataFrame:
 def project_fields_from_ends(spark: SparkSession, source: Source) -> DataFrame:
     """Pick the raw keys from the start of each retail line and the raw measures from its end.
 
-    No quoting is assumed, yet commas in the names between the two shift nothing.
+    This rescues the figures of a file whose quoting is too broken for ``load_retail_csv``. No
+    quoting is assumed, yet commas in the names between the two shift nothing.
+
+    Returns ``line_no`` and, as untouched text, ``order_id``, ``order_date``, ``sales``,
+    ``quantity`` and ``profit``.
     """
     positions = {"order_id": 2, "order_date": 3, "sales": -4, "quantity": -3, "profit": -1}
     lines = read_export(spark, source, RETAIL)

@@ -5,14 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.sources.filesystem import PathLike, child
+from martwright.filesystem import PathLike, child
 from martwright.sources.reports import ReportFormat, scan_kv, sink_kv
 
 
 def compare_result_folders(spark: SparkSession, source: PathLike, *, previous: str) -> DataFrame:
     """Show which words of a word<TAB>count report were added, removed or changed since another.
 
-    ``source`` is the newer report's folder and ``previous`` the older one's.
+    Use it to review what a change of rules or of input did to a result. ``source`` is the newer
+    report's folder and ``previous`` the older one's.
+
+    Returns one row per ``word`` of either report: ``n_old``, ``n_new`` and a ``status`` of added,
+    removed, changed or same.
     """
     old, new = (
         scan_kv(spark, folder).select(

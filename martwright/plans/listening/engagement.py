@@ -4,22 +4,16 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.dates import (
-    MINUTES_PER_DAY,
-    epoch_minute,
-    epoch_minute_to_timestamp,
-    month_number,
-    month_of,
-)
+from martwright.filesystem import child
+from martwright.functions.dates import epoch_minute_to_timestamp, month_number, month_of
 from martwright.operators.cleaning import drop_nulls
 from martwright.operators.dimensions import latest_value
 from martwright.operators.temporal import sessionize
-from martwright.plans.listening.lookups import dated_plays
-from martwright.sources.filesystem import child
-from martwright.sources.scratch import scratch_folder
+from martwright.plans.listening.lookups import dated_plays, play_start
+from martwright.scratch import scratch_folder
 from martwright.sources.tables import Source, read_table, write_table
 
 # 2^14 registers take about 16 kB a day and give a standard error of 0.8%.
@@ -27,12 +21,18 @@ _SKETCH_BITS = 14
 
 
 def listening_sessions(spark: SparkSession, source: Source, *, gap_minutes: int = 30) -> DataFrame:
-    """Cut each user's plays into sessions wherever two starts lie more than a gap apart."""
-    plays = dated_plays(drop_nulls(read_table(spark, source, "play_facts"), "user_id"))
-    minute = F.col("play_minute")
-    starts = plays.where(minute.between(0, MINUTES_PER_DAY - 1)).select(
-        "user_id", epoch_minute(F.col("play_day"), minute).alias("start"), "content_id"
-    )
+    """Cut each user's plays into sessions wherever two starts lie more than a gap apart.
+
+    Sessions show how people listen, where play counts show only how much. One may run past
+    midnight. Plays without a listener or a usable start are left out.
+
+    Returns one row per session: ``user_id``, the starts of its first and last play as
+    ``session_start`` and ``session_end``, ``n_plays`` and the different ``n_contents``.
+    """
+    if gap_minutes < 0:
+        raise ValueError("gap_minutes must not be negative")
+    plays = read_table(spark, source, "play_facts")
+    starts = plays.select("user_id", play_start().alias("start"), "content_id")
     return sessionize(starts, "user_id", "start", "content_id", gap_minutes).select(
         "user_id",
         epoch_minute_to_timestamp(F.col("first_time")).alias("session_start"),
@@ -43,7 +43,14 @@ def listening_sessions(spark: SparkSession, source: Source, *, gap_minutes: int
 
 
 def listener_retention(spark: SparkSession, source: Source) -> DataFrame:
-    """Show what share of each month's sign-ups listens in that month and in each later one."""
+    """Show what share of each month's sign-ups listens in that month and in each later one.
+
+    Comparing cohorts at the same age tells whether new listeners stay longer than earlier ones did.
+    People who never played anything still belong to their cohort.
+
+    Returns one row per ``cohort_month`` and ``months_since`` with a play: ``n_active``,
+    ``cohort_size`` and their quotient, ``retention``.
+    """
     signups = latest_value(read_table(spark, source, "user_static_dim"), "user_id", "signup_date")
     cohorts = signups.select("user_id", month_of("signup_date").alias("cohort_month"))
     sizes = cohorts.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
@@ -68,8 +75,10 @@ def approx_distinct_listeners(
 ) -> DataFrame:
     """Estimate the different listeners of each day and of the 28 days up to it.
 
-    One HyperLogLog sketch per day is stored in ``<output>/sketches``. The estimates come from
-    those alone, and ``listeners_between`` answers for any other span without reading the plays.
+    One HyperLogLog sketch per day is stored in ``<output>/sketches``. The estimates come from those
+    alone, and ``listeners_between`` answers for any other span without reading the plays.
+
+    Returns ``play_day``, the exact ``n_plays``, ``daily_listeners`` and ``listeners_28d``.
     """
     output = output or scratch_folder(spark, "daily-listeners")
     sketch = F.hll_sketch_agg("user_id", _SKETCH_BITS)
@@ -85,8 +94,8 @@ def approx_distinct_listeners(
         .groupBy(F.date_add("play_day", "days_later").alias("play_day"))
         .agg(
             F.max(F.when(is_own_day, F.col("n_plays"))).alias("n_plays"),
-            F.max(F.when(is_own_day, F.hll_sketch_estimate("sketch"))).alias("daily_listeners"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("listeners_28d"),
+            F.max(F.when(is_own_day, _estimate(F.col("sketch")))).alias("daily_listeners"),
+            _estimate(F.hll_union_agg("sketch")).alias("listeners_28d"),
         )
         .where(F.col("n_plays").isNotNull())
     )
@@ -95,4 +104,13 @@ def approx_distinct_listeners(
 def listeners_between(summaries: DataFrame, first: datetime.date, last: datetime.date) -> DataFrame:
     """Estimate the different ``listeners`` from one day through another, from stored sketches."""
     span = summaries.where(F.col("play_day").between(first, last))
-    return span.agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("listeners"))
+    return span.agg(_estimate(F.hll_union_agg("sketch")).alias("listeners"))
+
+
+def _estimate(sketch: Column) -> Column:
+    """An estimate that depends only on who listened, so that reruns and resent plays keep it.
+
+    By default a sketch also uses the order in which it met its values. Merging it with itself makes
+    it forget that order.
+    """
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.dates import parse_day
+from martwright.functions.dates import MINUTES_PER_DAY, epoch_minute, parse_day
 from martwright.operators.cleaning import compute_once, drop_nulls
 from martwright.operators.dimensions import known_attribute
 from martwright.sources.tables import Source, read_table
@@ -16,6 +16,13 @@ def dated_plays(plays: DataFrame) -> DataFrame:
     return drop_nulls(compute_once(plays, play_day=parse_day(F.col("play_date"))), "play_day")
 
 
+def play_start() -> Column:
+    """The ``epoch_minute`` at which a play starts; null if its date or its minute is unusable."""
+    minute = F.col("play_minute")
+    start = epoch_minute(parse_day(F.col("play_date")), minute)
+    return F.when(minute.between(0, MINUTES_PER_DAY - 1), start)
+
+
 def countries(spark: SparkSession, source: Source) -> DataFrame:
     """The ``country`` of each ``user_id`` for which it is known."""
     return known_attribute(read_table(spark, source, "user_static_dim"), "user_id", "country")

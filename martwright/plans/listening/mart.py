@@ -7,15 +7,16 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from martwright.filesystem import PathLike, literal
 from martwright.functions.dates import month_of, parse_day
 from martwright.functions.numbers import parse_measure, sum_or_zero
 from martwright.operators.cleaning import drop_nulls
 from martwright.operators.joins import balanced_join
 from martwright.plans.listening.lookups import age_bands, countries, dated_plays, genres
+from martwright.scratch import scratch_folder
 from martwright.sources.quarantine import ACCEPTED, OK, write_with_quarantine
-from martwright.sources.scratch import checkpoint, scratch_folder
 from martwright.sources.tables import Source, read_table
-from martwright.sources.versioned import MergedTable, next_version_folder
+from martwright.sources.versioned import VersionedTable, completed_versions, next_version_folder
 
 # The reason for which a play is quarantined when one of these columns could not be filled.
 REJECTION_REASONS = {
@@ -43,9 +44,13 @@ def build_listening_mart(
 ) -> DataFrame:
     """Publish the plays as one typed table with their dimensions attached, and return it.
 
-    Plays that cannot be used are quarantined with the reason as ``status`` and the row as
-    ``original``. Each run writes a complete new version below ``output``, and the newest one that
-    finished is the mart, so a rerun or a stopped run never leaves a mixture.
+    Reports on this table need neither parse nor join. Plays that cannot be used are quarantined
+    with the reason as ``status`` and the row as ``original``. Each run writes a complete new
+    version below ``output``, and the newest one that finished is the mart, so a rerun or a stopped
+    run never leaves a mixture.
+
+    Returns the accepted plays: ``play_day``, both ids, ``country``, ``age_band``, ``genre``,
+    ``duration`` and ``revenue``. ``read_listening_mart`` reads them again later.
     """
     plays = read_table(spark, source, "play_facts")
     profiles = countries(spark, source).join(age_bands(spark, source), "user_id", "left")
@@ -70,28 +75,46 @@ def build_listening_mart(
     return written.where(F.col("outcome") == ACCEPTED).select(*MART_COLUMNS)
 
 
+def read_listening_mart(
+    spark: SparkSession, output: PathLike, outcome: str = ACCEPTED
+) -> DataFrame:
+    """The accepted or the quarantined plays of the newest mart that was built to the end."""
+    versions = completed_versions(spark, output)
+    if not versions:
+        raise FileNotFoundError(f"no mart has been built in {output}")
+    return spark.read.parquet(literal(versions[-1].folder)).where(F.col("outcome") == outcome)
+
+
 def incremental_daily_plays(
     spark: SparkSession, source: Source, *, output: str | None = None
 ) -> DataFrame:
     """Bring the stored daily totals per content item up to date, and return them.
 
     Deliveries after the last completed load are merged in, one calendar quarter at a time. A load
-    reads only its own plays and rewrites only the months that they fall in, which is how late
-    plays correct past days. A day's delivery must be complete before it is loaded.
+    reads only its own plays and rewrites only the months that they fall in, which is how late plays
+    correct past days. A day's delivery must be complete before it is loaded.
+
+    Returns one row per ``play_day`` and ``content_id``: ``n_plays``, ``n_streams`` and
+    ``last_loaded_on``, the latest delivery that changed it.
     """
     plays = read_table(spark, source, "play_facts")
-    totals = MergedTable(
+    totals = VersionedTable(
         spark,
         output or scratch_folder(spark, "daily-plays"),
-        _daily_totals(plays).schema,
+        _add_up(_contributions(plays)).schema,
         part=month_of("play_day"),
     )
     if done := totals.last_mark("through-"):
         plays = plays.where(F.col("loaded_on") > datetime.date.fromisoformat(done))
-    quarters = plays.groupBy(F.trunc("loaded_on", "quarter"))
-    for _, first, last in sorted(quarters.agg(F.min("loaded_on"), F.max("loaded_on")).collect()):
-        changes = checkpoint(_daily_totals(plays.where(F.col("loaded_on").between(first, last))))
-        totals.merge(f"through-{last}", changes, _add_up, totals.parts_of(changes))
+    loads = (
+        dated_plays(plays.select("loaded_on", "play_date").distinct())
+        .groupBy(F.trunc("loaded_on", "quarter"))
+        .agg(F.min("loaded_on"), F.max("loaded_on"), F.collect_set(totals.part))
+    )
+    # One row per quarter, with the names of the months that it touches.
+    for _, first, last, months in sorted(loads.collect()):
+        changes = _contributions(plays.where(F.col("loaded_on").between(first, last)))
+        totals.merge(f"through-{last}", changes, _add_up, months)
     return totals.read()
 
 
@@ -100,6 +123,8 @@ def play_delivery_delays(spark: SparkSession, source: Source) -> DataFrame:
 
     ``share_delivered`` is the share that had arrived by then, which tells how long a day's totals
     keep changing.
+
+    Returns ``delay_days``, ``n_plays`` and ``share_delivered``.
     """
     delays = (
         dated_plays(read_table(spark, source, "play_facts"))
@@ -113,11 +138,15 @@ def play_delivery_delays(spark: SparkSession, source: Source) -> DataFrame:
     return delays.withColumn("share_delivered", plays.over(so_far) / plays.over(overall))
 
 
-def _daily_totals(plays: DataFrame) -> DataFrame:
-    contributions = dated_plays(drop_nulls(plays, "content_id")).withColumns(
-        {"n_plays": F.lit(1), "n_streams": F.col("nb_stream"), "last_loaded_on": F.col("loaded_on")}
+def _contributions(plays: DataFrame) -> DataFrame:
+    """What each play adds to the daily totals, in the columns of those totals."""
+    return dated_plays(drop_nulls(plays, "content_id")).select(
+        "play_day",
+        "content_id",
+        F.lit(1).alias("n_plays"),
+        F.col("nb_stream").alias("n_streams"),
+        F.col("loaded_on").alias("last_loaded_on"),
     )
-    return _add_up(contributions)
 
 
 def _add_up(totals: DataFrame) -> DataFrame:

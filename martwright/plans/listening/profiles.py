@@ -5,20 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.filesystem import PathLike, child
 from martwright.operators.cleaning import drop_nulls
 from martwright.operators.dimensions import latest_rows
 from martwright.operators.joins import balanced_join, stack_tagged
 from martwright.operators.temporal import validity_periods
-from martwright.sources.filesystem import PathLike, child
-from martwright.sources.scratch import scratch_folder
+from martwright.scratch import scratch_folder
 from martwright.sources.tables import Source, read_table, write_table
-from martwright.sources.versioned import MergedTable
+from martwright.sources.versioned import VersionedTable
 
 _VERSION_COLUMNS = ["user_id", "line_no", "valid_from", "plan_name", "age_band"]
 
 
 def dedupe_dimension(spark: SparkSession, source: Source) -> DataFrame:
-    """Reduce the content dimension to its last exported row per id, flagging ids that disagree."""
+    """Reduce the content dimension to its last exported row per id, flagging ids that disagree.
+
+    A repeated id would multiply plays in a join, and a conflict is something to raise with the
+    source system.
+
+    Returns one row per ``content_id``: ``line_no``, ``title``, ``artist`` and ``genre`` as last
+    exported, its ``n_rows``, and whether those are ``conflicting``.
+    """
     described = F.struct("title", "artist", "genre")
     return (
         drop_nulls(read_table(spark, source, "content_dim"), "content_id")
@@ -47,7 +54,11 @@ def user_plan_history(
 ) -> DataFrame:
     """Write each user's periods on a plan, without gaps or overlaps, as a history table.
 
-    ``valid_to`` is exclusive, and null for the current plan.
+    Exported versions come late, twice or without any change, so they cannot be joined by date as
+    they are. ``valid_to`` is exclusive, and null for the current plan.
+
+    Returns the written periods: ``user_id``, ``valid_from``, ``valid_to``, ``plan_name`` and
+    ``previous_plan``.
     """
     versions = plan_versions(read_table(spark, source, "user_dynamic_dim"))
     periods = validity_periods(versions, "user_id", "valid_from", "plan_name").select(
@@ -65,9 +76,9 @@ def apply_user_changes(changes: DataFrame, batch: str, output: PathLike) -> None
     """
     spark, changes = changes.sparkSession, changes.select(*_VERSION_COLUMNS)
     is_usable = F.col("user_id").isNotNull() & F.col("valid_from").isNotNull()
-    rejected = MergedTable(spark, child(output, "rejected"), changes.schema)
-    rejected.merge(batch, changes.where(~is_usable), lambda rows: rows.distinct())
-    current = MergedTable(spark, child(output, "current"), changes.schema)
+    rejected = VersionedTable(spark, child(output, "rejected"), changes.schema)
+    rejected.append(batch, changes.where(~is_usable).join(rejected.read(), "line_no", "left_anti"))
+    current = VersionedTable(spark, child(output, "current"), changes.schema)
     current.merge(
         batch,
         changes.where(is_usable),
@@ -82,12 +93,15 @@ def upsert_user_dimension(
 
     The lines after the last completed batch are cut into ``batches`` ranges of line numbers, so a
     rerun resumes where the last one stopped and picks up whatever has been exported since.
+
+    Returns the table in ``<output>/current``: for each ``user_id`` the ``line_no``, ``valid_from``,
+    ``plan_name`` and ``age_band`` of its newest version. Unusable rows go to ``<output>/rejected``.
     """
     if batches < 1:
         raise ValueError("batches must be at least 1")
     output = output or scratch_folder(spark, "user-profiles")
     changes = read_table(spark, source, "user_dynamic_dim").select(*_VERSION_COLUMNS)
-    current = MergedTable(spark, child(output, "current"), changes.schema)
+    current = VersionedTable(spark, child(output, "current"), changes.schema)
     if done := current.last_mark("through-line-"):
         changes = changes.where(F.col("line_no") > int(done))
     first, last = changes.agg(F.min("line_no"), F.max("line_no")).first()
@@ -100,7 +114,13 @@ def upsert_user_dimension(
 
 
 def union_tagged(spark: SparkSession, source: Source) -> DataFrame:
-    """Stack plays, sign-ups and profile versions into one activity table, labelled by origin."""
+    """Stack plays, sign-ups and profile versions into one activity table, labelled by origin.
+
+    One filter on it gives all that is recorded about a user. Nothing is cleaned or dropped.
+
+    Returns ``source``, ``user_id`` and ``record_date``, with ``content_id``, ``country`` or
+    ``age_band`` where the source has it.
+    """
     picked = {
         "play_facts": ("loaded_on", "content_id"),
         "user_static_dim": ("signup_date", "country"),
@@ -117,7 +137,14 @@ def union_tagged(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def join_many_to_many(spark: SparkSession, source: Source) -> DataFrame:
-    """Pair every play with every recorded version of its listener's profile."""
+    """Pair every play with every recorded version of its listener's profile.
+
+    It is the raw material for trying out rules on which version a play belongs to;
+    ``revenue_by_plan_as_of`` applies one such rule without multiplying the plays.
+
+    Returns the play's ``user_id``, ``content_id`` and ``play_date`` with the version's
+    ``version_line``, ``valid_from`` and ``plan_name``.
+    """
     plays = read_table(spark, source, "play_facts").select("user_id", "content_id", "play_date")
     versions = read_table(spark, source, "user_dynamic_dim").select(
         "user_id", F.col("line_no").alias("version_line"), "valid_from", "plan_name"

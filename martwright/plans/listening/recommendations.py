@@ -16,7 +16,7 @@ from martwright.operators.cleaning import drop_nulls
 from martwright.operators.joins import balanced_join
 from martwright.operators.learning import with_clusters
 from martwright.operators.ranking import checked_k, with_position_in_group
-from martwright.sources.scratch import materialize
+from martwright.scratch import materialize
 from martwright.sources.tables import Source, read_table
 
 _AXES = [f"axis_{n}" for n in range(24)]
@@ -35,7 +35,10 @@ def content_recommendations(
 ) -> DataFrame:
     """Recommend k unheard items to each listener, learned from the plays delivered before a day.
 
-    ``score`` estimates the share of the listener's taste group that has played the item.
+    Someone who has heard nearly everything gets what is left. ``score`` estimates the share of the
+    listener's taste group that has played the item.
+
+    Returns ``user_id``, ``rank``, ``content_id`` and ``score``.
     """
     plays = drop_nulls(read_table(spark, source, "play_facts"), "user_id", "content_id")
     heard = materialize(

@@ -1,7 +1,9 @@
 """Star-schema reports on plays.
 
-Plays are totalled per dimension id before they meet the dimension wherever the report allows it.
-That shrinks the shuffle, and leaves nothing of a shared account or a hit track but a few rows.
+Where a report needs only one id, plays are totalled per id before they meet its dimension. That
+shrinks the shuffle, and leaves nothing of a shared account or a hit track but a few rows. Where it
+needs both listener and item, totals would be nearly as many as plays, so the plays are joined as
+they are, in joins that can split a hot key.
 """
 
 from __future__ import annotations
@@ -9,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.filesystem import PathLike
 from martwright.functions.dates import month_of
 from martwright.functions.fields import split_and_clean
 from martwright.functions.numbers import ratio, sum_or_zero
@@ -24,11 +27,10 @@ from martwright.operators.ranking import top_k_per_group
 from martwright.operators.temporal import join_as_of
 from martwright.plans.listening.lookups import countries, dated_plays, genres, listener_dimensions
 from martwright.plans.listening.profiles import plan_versions
-from martwright.sources.filesystem import PathLike
+from martwright.scratch import checkpoint
 from martwright.sources.layouts import DEVICES, LOCATIONS, PLAY_SOURCES, Layout
 from martwright.sources.lines import MART_HEADER_START, PROMPT
 from martwright.sources.reports import ReportFormat, sink_kv
-from martwright.sources.scratch import checkpoint
 from martwright.sources.tables import Source, read_export, read_table
 
 CONTENT_TOTALS_FORMAT = ReportFormat(("content_id",), ("genre", "n_streams"), "%s,%s")
@@ -52,7 +54,10 @@ def revenue_by_profile(plays: DataFrame, listeners: list[DataFrame]) -> DataFram
 def avg_revenue_by_country_age(spark: SparkSession, source: Source) -> DataFrame:
     """Average the revenue per play by the listener's country and age band.
 
-    A blank revenue counts as 0. Plays with an unreadable one or an unknown listener are left out.
+    It shows in which markets and at what ages a play earns most. A blank revenue counts as 0. Plays
+    with an unreadable one or an unknown listener are left out.
+
+    Returns ``country``, ``age_band`` and ``avg_revenue``.
     """
     plays = read_table(spark, source, "play_facts")
     return revenue_by_profile(plays, listener_dimensions(spark, source)).select(
@@ -63,19 +68,18 @@ def avg_revenue_by_country_age(spark: SparkSession, source: Source) -> DataFrame
 def avg_duration_by_country_age_genre(spark: SparkSession, source: Source) -> DataFrame:
     """Average the seconds per play by the listener's country and age band and by genre.
 
-    An empty duration counts as 0, while a null one marks a cut-off row, which is left out.
+    It shows which audiences stay with which genres. An empty duration counts as 0, while a null one
+    marks a cut-off row, which is left out.
+
+    Returns ``country``, ``age_band``, ``genre`` and ``avg_duration``.
     """
     plays = drop_nulls(read_table(spark, source, "play_facts"), "duration_sec")
     timed = drop_unparsable_measure(plays, "duration_sec", "duration")
-    per_user_genre = (
-        balanced_join(timed, genres(spark, source), "content_id")
-        .groupBy("user_id", "genre")
-        .agg(F.count("*").alias("n_plays"), F.sum("duration").alias("duration"))
-    )
+    with_genre = balanced_join(timed, genres(spark, source), "content_id")
     return (
-        join_shared_key(per_user_genre, listener_dimensions(spark, source), "user_id")
+        join_shared_key(with_genre, listener_dimensions(spark, source), "user_id")
         .groupBy("country", "age_band", "genre")
-        .agg(ratio(F.sum("duration"), F.sum("n_plays")).alias("avg_duration"))
+        .agg(F.avg("duration").alias("avg_duration"))
     )
 
 
@@ -84,7 +88,10 @@ def streams_by_content(
 ) -> DataFrame:
     """Total the streams of each played content item, with its genre, unknown or not.
 
+    This is the catalog's popularity list; items that have no genre at all are left out.
     ``measure="nb_valid"`` totals only the streams that count as listened.
+
+    Returns ``content_id``, ``genre`` and ``n_streams``.
     """
     plays = read_table(spark, source, "play_facts")
     totals = plays.groupBy("content_id").agg(sum_or_zero(measure).alias("n_streams"))
@@ -101,8 +108,10 @@ def streams_by_genre(
 ) -> DataFrame:
     """Total the streams of each genre from the totals of its content items.
 
-    With ``side_output`` the per-content totals are first written there as a report of their own.
-    If that fails, there are no genre totals.
+    It shows which genres carry the service. With ``side_output`` the per-content totals are first
+    written there as a report of their own. If that fails, there are no genre totals.
+
+    Returns ``genre`` and ``n_streams``.
     """
     per_content = streams_by_content(spark, source, measure=measure)
     if side_output:
@@ -114,8 +123,12 @@ def streams_by_genre(
 def listening_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Count plays and different listeners by country, age band and genre, with all subtotals.
 
+    A dashboard cannot add up listener counts by itself, so every level is given ready-made.
     ``depth`` is the number of attributes that a row is grouped by. A listener may hear many genres
     but has one country and one age band, so above the genres the listeners simply add up.
+
+    Returns ``depth``, ``country``, ``age_band`` and ``genre`` (null beyond the depth), ``n_plays``
+    and the exact ``n_listeners``.
     """
     per_user = (
         balanced_join(read_table(spark, source, "play_facts"), genres(spark, source), "content_id")
@@ -141,7 +154,13 @@ def listening_rollup(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def top_content_by_country(spark: SparkSession, source: Source, *, k: int = 10) -> DataFrame:
-    """Chart the k most streamed content items of each country in each month, with their titles."""
+    """Chart the k most streamed content items of each country in each month, with their titles.
+
+    The country is the one in which the listener signed up. The smaller id wins a tie, and an item
+    that is missing from the catalog charts without a title.
+
+    Returns ``month``, ``country``, ``rank``, ``content_id``, ``title`` and ``n_streams``.
+    """
     plays = dated_plays(drop_nulls(read_table(spark, source, "play_facts"), "content_id"))
     totals = (
         balanced_join(plays, countries(spark, source), "user_id")
@@ -158,7 +177,10 @@ def top_content_by_country(spark: SparkSession, source: Source, *, k: int = 10)
 def revenue_by_plan_as_of(spark: SparkSession, source: Source) -> DataFrame:
     """Total plays and revenue per month by the plan that the listener had on the day of the play.
 
-    Plays without a listener, or before the listener's first plan, count under a null plan.
+    Joining on the current plan would move past revenue each time that someone switches. Plays
+    without a listener, or before the listener's first plan, count under a null plan.
+
+    Returns ``month``, ``plan_name``, ``n_plays`` and ``revenue``.
     """
     plays = dated_plays(read_table(spark, source, "play_facts"))
     per_user_day = (
@@ -175,7 +197,13 @@ def revenue_by_plan_as_of(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def plays_by_device_source(spark: SparkSession, source: Source) -> DataFrame:
-    """Compare streams, and the share that count as listened, across device and source types."""
+    """Compare streams, and the share that count as listened, across device and source types.
+
+    A low share points to a place in the app that starts plays which nobody wants. The two
+    dimensions are read straight from their spools.
+
+    Returns ``device_type``, ``source_type``, ``n_streams``, ``n_valid`` and ``valid_share``.
+    """
     totals = [F.sum("n_streams").alias("n_streams"), F.sum("n_valid").alias("n_valid")]
     per_pair = (
         read_table(spark, source, "play_facts")
@@ -197,7 +225,10 @@ def plays_by_device_source(spark: SparkSession, source: Source) -> DataFrame:
 def plays_abroad(spark: SparkSession, source: Source) -> DataFrame:
     """Show how many of the plays in each country come from listeners who signed up in another.
 
-    Plays whose location or listener has no known country are left out.
+    The other reports go by the country of sign-up; this tells how far that is from where people
+    listen. Plays whose location or listener has no known country are left out.
+
+    Returns ``country``, ``n_plays``, ``n_visitor_plays``, ``n_visitors`` and ``visitor_share``.
     """
     locations = _spooled_attribute(spark, source, LOCATIONS, "country")
     homes = countries(spark, source).withColumnRenamed("country", "home")

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.filesystem import child
 from martwright.operators.cleaning import drop_nulls
 from martwright.operators.joins import balanced_join
 from martwright.operators.learning import with_clusters
 from martwright.plans.listening.lookups import genres
-from martwright.sources.filesystem import child
-from martwright.sources.scratch import materialize, scratch_folder
+from martwright.scratch import materialize, scratch_folder
 from martwright.sources.tables import Source, read_table, write_table
 
 _MAX_AXES = 64
@@ -26,8 +26,12 @@ def listener_taste_clusters(
 ) -> DataFrame:
     """Group the regular listeners into k segments by their share of plays in each genre.
 
-    ``distance`` says how far a listener's shares lie from the mean of their segment, over all
-    genres. Each segment's size and mean shares are written to ``<output>/clusters``.
+    Editors can then program for a few audiences instead of for everyone. A regular has at least
+    ``min_plays`` plays of a known genre. ``distance`` says how far a listener's shares lie from the
+    mean of their segment, over all genres. Each segment's size and mean shares are written to
+    ``<output>/clusters``.
+
+    Returns ``user_id``, ``n_plays``, a ``cluster`` from 0 to k - 1, and ``distance``.
     """
     output = output or scratch_folder(spark, "tastes")
     plays = drop_nulls(read_table(spark, source, "play_facts"), "user_id")

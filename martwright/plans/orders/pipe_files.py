@@ -18,7 +18,13 @@ from martwright.sources.tables import Source, read_export
 
 
 def join_customer_orders(spark: SparkSession, source: Source) -> DataFrame:
-    """List each order's comment with the key and name of its customer."""
+    """List each order's comment with the key and name of its customer.
+
+    Orders carry only a key, which tells a reader of the comments nothing. A customer who was
+    exported several times has the latest name; orders of an absent or nameless one are left out.
+
+    Returns one row per order line: ``custkey``, ``name`` and ``comment``.
+    """
     lines = read_export(spark, source, ORDERS, numbered=False)
     orders = _keyed_fields(lines, custkey=2, comment=-1)
     return balanced_join(orders, _customer_names(spark, source), "custkey").select(
@@ -27,7 +33,13 @@ def join_customer_orders(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def spend_by_customer(spark: SparkSession, source: Source) -> DataFrame:
-    """Total the order prices of each named customer, skipping prices that are no number."""
+    """Total the order prices of each named customer, skipping prices that are no number.
+
+    Orders are totalled before they meet the customers, so a very large account costs no more than
+    any other.
+
+    Returns ``custkey``, ``name`` and ``total`` for each customer who has a priced order.
+    """
     lines = read_export(spark, source, ORDERS, numbered=False)
     totals = (
         _keyed_fields(lines, custkey=2, price=4)

@@ -37,7 +37,11 @@ REPORTS = {
 def sales_star_join(spark: SparkSession, source: Source) -> DataFrame:
     """List every order line with its customer and its product.
 
-    Customers are attached to the orders first, so the far larger line table moves only twice.
+    It gives analysts one flat table to filter; lines that lack an order, a customer or a product
+    are left out. Customers are attached to the orders first, so the far larger line table moves
+    only twice.
+
+    Returns ``order_id``, the id and name of customer and product, ``quantity`` and ``amount``.
     """
     lines = read_table(spark, source, "lineitem").selectExpr(
         "l_orderkey AS order_id",
@@ -73,7 +77,11 @@ def run_sql_report(spark: SparkSession, source: Source, name: str) -> DataFrame:
 def sql_reports(spark: SparkSession, source: Source, *, report: str | None = None) -> DataFrame:
     """Run one SQL report by name, or stack all three, told apart by the column ``report``.
 
-    They are customer_orders, customer_spend and distinct_customers.
+    They are customer_orders, customer_spend and distinct_customers. Their tables stay registered
+    as views, so that someone who works in SQL can go on from there.
+
+    Returns ``report``, ``customer_id`` and ``name``, with an order's priority as ``detail`` or a
+    customer's spend as ``total`` where the report has one.
     """
     names = [report] if report else REPORTS
     return stack_tagged({name: run_sql_report(spark, source, name) for name in names}, "report")

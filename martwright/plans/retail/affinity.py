@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from martwright.operators.baskets import frequent_pairs, item_support
 from martwright.operators.cleaning import drop_nulls
 from martwright.operators.joins import join_star
-from martwright.sources.scratch import materialize
+from martwright.scratch import materialize
 from martwright.sources.tables import Source, read_table
 
 
@@ -17,7 +17,11 @@ def products_bought_together(
 ) -> DataFrame:
     """Find the pairs of products that share several orders, and how far that exceeds chance.
 
-    ``lift`` is 1 for products bought independently of each other. Orders of every size count.
+    Such pairs are the candidates for bundles and cross-selling. ``lift`` is 1 for products bought
+    independently of each other. Orders of every size count.
+
+    Returns ``product_a`` and ``product_b`` in byte order, their ``n_orders`` together, and
+    ``lift``.
     """
     rows = drop_nulls(read_table(spark, source, "retail_rows"), "order_id", "product_id")
     contents = materialize(rows.select("order_id", "product_id").distinct().toDF("basket", "item"))

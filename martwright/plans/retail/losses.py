@@ -10,15 +10,19 @@ from pyspark.sql import functions as F
 from martwright.functions.dates import parse_us_day
 from martwright.operators.cleaning import drop_nulls
 from martwright.operators.learning import fit_encoder, levels, numbers
-from martwright.sources.scratch import checkpoint
+from martwright.scratch import checkpoint
 from martwright.sources.tables import Source, read_table
 
 
 def loss_making_rows(spark: SparkSession, source: Source, *, from_year: int = 2024) -> DataFrame:
     """Score each order line from a given year on with the probability that it loses money.
 
-    A logistic regression learns from the earlier years how much discount each kind of product
-    bears. A return reverses a sale, so it is learned from and scored as the opposite of that sale.
+    The score needs no profit, so it can warn of a discount before it is granted. A logistic
+    regression learns from the earlier years how much discount each kind of product bears. A return
+    reverses a sale, so it is learned from and scored as the opposite of that sale.
+
+    Returns ``row_id``, the true ``is_loss``, and ``loss_probability``, which is null if there was
+    nothing to learn from.
     """
     is_return = F.coalesce(F.col("sales") < 0, F.col("quantity") < 0, F.lit(False))
     rows = drop_nulls(read_table(spark, source, "retail_rows"), "profit").select(

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.filesystem import child
 from martwright.functions.dates import parse_us_day
 from martwright.operators.cleaning import drop_nulls
 from martwright.operators.ranking import key_order, top_k, with_position
-from martwright.sources.filesystem import child
+from martwright.scratch import scratch_folder
 from martwright.sources.reports import sink_listing
-from martwright.sources.scratch import scratch_folder
 from martwright.sources.tables import Source, read_table
 
 
@@ -24,8 +24,10 @@ def sort_by_key_desc(
 ) -> DataFrame:
     """Sort all retail rows by a key column, in reverse order by default, and number them.
 
-    Text sorts in byte order, nulls come last, and ``row_id`` breaks ties. With an ``output``
-    folder the whole rows are written there, as CSV files that are sorted when read in name order.
+    Text sorts in byte order, nulls come last, and ``row_id`` breaks ties. With an ``output`` folder
+    the whole rows are written there, as CSV files that are sorted when read in name order.
+
+    Returns each row's ``position`` from 1, its key and its ``row_id``.
     """
     rows = read_table(spark, source, "retail_rows")
     shown = list(dict.fromkeys([key, "row_id"]))
@@ -39,7 +41,10 @@ def sort_by_key_desc(
 def sort_by_key_asc(
     spark: SparkSession, source: Source, *, output: str | None = None, key: str = "order_id"
 ) -> DataFrame:
-    """Sort all retail rows by a key column in ascending order, and number them."""
+    """Sort all retail rows by a key column in ascending order, and number them.
+
+    Apart from the direction it is ``sort_by_key_desc``, and it writes and returns the same.
+    """
     return sort_by_key_desc(spark, source, output=output, key=key, descending=False)
 
 
@@ -48,8 +53,11 @@ def orders_by_ship_date(
 ) -> DataFrame:
     """Number the orders by the day they shipped, earliest first and latest first.
 
-    An order that shipped on two days is listed twice, and unreadable days come last either way.
-    The two sorted listings go to ``<output>/ascending`` and ``<output>/descending``.
+    The file holds dates as month/day/year text, which does not sort by the calendar. An order that
+    shipped on two days is listed twice, and unreadable days come last either way. The two sorted
+    listings go to ``<output>/ascending`` and ``<output>/descending``.
+
+    Returns ``order_id``, ``ship_day``, ``position_asc`` and ``position_desc``.
     """
     output = output or scratch_folder(spark, "shipments")
     shipments = (
@@ -65,7 +73,13 @@ def orders_by_ship_date(
 
 
 def customers_by_profit(spark: SparkSession, source: Source) -> DataFrame:
-    """Rank all customers by their total profit, each under the name that they used most often."""
+    """Rank all customers by their total profit, each under the name that they used most often.
+
+    Unlike a top list, it also shows the loss-makers at the far end. Customers without any known
+    profit come last, and the smaller id wins a tie.
+
+    Returns ``position``, ``customer_id``, ``customer_name`` and ``profit``.
+    """
     per_name = (
         drop_nulls(read_table(spark, source, "retail_rows"), "customer_id")
         .groupBy("customer_id", "customer_name")
@@ -81,7 +95,13 @@ def customers_by_profit(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def topk_rows_by_profit(spark: SparkSession, source: Source, *, k: int = 10) -> DataFrame:
-    """Rank the k most profitable order lines."""
+    """Rank the k most profitable order lines.
+
+    These are the deals to learn from, or the typing errors to look into. Ties go to the smaller
+    ``row_id``, and a k below 1 becomes 1.
+
+    Returns ``rank``, ``row_id``, ``order_id``, ``product_id`` and ``profit``.
+    """
     identity = ["row_id", "order_id", "product_id"]
     rows = drop_nulls(read_table(spark, source, "retail_rows"), "profit")
     best = top_k(rows.select(*identity, "profit"), [F.desc("profit"), *key_order(identity)], k)
@@ -89,7 +109,13 @@ def topk_rows_by_profit(spark: SparkSession, source: Source, *, k: int = 10) ->
 
 
 def topk_customers_by_profit(spark: SparkSession, source: Source, *, k: int = 10) -> DataFrame:
-    """Rank the k customers with the highest total profit."""
+    """Rank the k customers with the highest total profit.
+
+    It names the key accounts without sorting all customers. Ties go to the smaller id, and a k
+    below 1 becomes 1.
+
+    Returns ``rank``, ``customer_id`` and ``profit``.
+    """
     rows = drop_nulls(read_table(spark, source, "retail_rows"), "customer_id", "profit")
     totals = rows.groupBy("customer_id").agg(F.sum("profit").alias("profit"))
     best = top_k(totals, [F.desc("profit"), "customer_id"], k)

@@ -7,13 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.filesystem import child
 from martwright.functions.dates import parse_us_day
 from martwright.operators.cleaning import drop_nulls
 from martwright.operators.joins import balanced_join
 from martwright.operators.ranking import with_position
+from martwright.scratch import scratch_folder
 from martwright.sources.delimited import RETAIL_MEASURES
-from martwright.sources.filesystem import child
-from martwright.sources.scratch import scratch_folder
 from martwright.sources.tables import Source, read_table, write_table
 
 UNKNOWN_KEY = 0
@@ -28,8 +28,11 @@ def build_retail_star(
 ) -> DataFrame:
     """Write ``customer_dim``, ``product_dim`` and ``sales_fact``, linked by integer keys.
 
+    The flat file repeats every name on every line; a star stores each once and joins on small keys.
     Ids are numbered from 1 in sorted order, so the same input gives the same keys. A line without
     an id points to the member with key 0, and so every fact matches one row of each dimension.
+
+    Returns the written facts, with their ids, ``sales``, ``customer_key`` and ``product_key``.
     """
     output = output or scratch_folder(spark, "retail-star")
     rows = read_table(spark, source, "retail_rows")

@@ -15,22 +15,45 @@ from martwright.sources.tables import Source, read_table
 
 
 def profit_by_customer(spark: SparkSession, source: Source) -> DataFrame:
-    """Total the profit of each customer; lines without a customer form a group of their own."""
+    """Total the profit of each customer; lines without a customer form a group of their own.
+
+    Losses count against it, so it also shows the customers who cost money.
+
+    Returns ``customer_id`` and ``profit``, which is null if none of the customer's lines has one.
+    """
     return _total(read_table(spark, source, "retail_rows"), "profit", "customer_id")
 
 
 def sales_by_date_state(spark: SparkSession, source: Source) -> DataFrame:
-    """Total the sales of each order date and state, both compared as the text that was stored."""
+    """Total the sales of each order date and state, both compared as the text that was stored.
+
+    This is the daily sales sheet of the regions. No line is dropped, not even one without a date or
+    a state, so the sheet reconciles with the file's total.
+
+    Returns ``order_date``, ``state`` and ``sales``, net of returns.
+    """
     return _total(read_table(spark, source, "retail_rows"), "sales", "order_date", "state")
 
 
 def sales_by_date_category(spark: SparkSession, source: Source) -> DataFrame:
-    """Total the sales of each order date and product category, both compared as stored text."""
+    """Total the sales of each order date and product category, both compared as stored text.
+
+    This is the daily sales sheet of the product ranges, and has the same grand total as
+    ``sales_by_date_state``.
+
+    Returns ``order_date``, ``category`` and ``sales``, net of returns.
+    """
     return _total(read_table(spark, source, "retail_rows"), "sales", "order_date", "category")
 
 
 def order_basket_stats(spark: SparkSession, source: Source) -> DataFrame:
-    """Count the different products and total the units of each order."""
+    """Count the different products and total the units of each order.
+
+    Together they tell a bulk purchase from a varied basket. A product that is on two lines of an
+    order counts once, while its units add up.
+
+    Returns ``order_id``, ``distinct_products`` and ``total_quantity``.
+    """
     return (
         read_table(spark, source, "retail_rows")
         .groupBy("order_id")
@@ -42,7 +65,13 @@ def order_basket_stats(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def distinct_customers(spark: SparkSession, source: Source) -> DataFrame:
-    """List the customers without duplicates, once for each spelling of their name."""
+    """List the customers without duplicates, once for each spelling of their name.
+
+    The retail file repeats the customer on every line; this recovers the customer list, and shows
+    whose name needs tidying.
+
+    Returns ``customer_id``, which is never null, and ``customer_name``.
+    """
     rows = drop_nulls(read_table(spark, source, "retail_rows"), "customer_id")
     return rows.select("customer_id", "customer_name").distinct()
 
@@ -50,7 +79,11 @@ def distinct_customers(spark: SparkSession, source: Source) -> DataFrame:
 def category_monthly_growth(spark: SparkSession, source: Source) -> DataFrame:
     """Track monthly sales per state and category, with year-to-date totals and yearly growth.
 
-    Growth compares a month with the same month a year before, if that had positive sales.
+    Sales are seasonal, so the month before is a poor yardstick. Growth compares a month with the
+    same month a year before, if that had positive sales.
+
+    Returns one row per ``state``, ``category`` and ``month``: ``sales``, ``sales_ytd`` and
+    ``growth``, where 0.1 means 10% more.
     """
     rows = drop_nulls(read_table(spark, source, "retail_rows"), "state", "category", "sales")
     dated = compute_once(rows, month=month_of(parse_us_day(F.col("order_date"))))

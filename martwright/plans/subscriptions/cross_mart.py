@@ -28,7 +28,11 @@ MART_LINKS = {
 def listening_vs_churn_by_age(spark: SparkSession, source: Source) -> DataFrame:
     """Put plays, listeners and cancellations side by side for each month and age band.
 
-    Each mart is totalled on its own and the totals are stacked, so neither multiplies the other.
+    It shows whether the ages that listen less are also those that leave. Each mart is totalled on
+    its own and the totals are stacked, so neither multiplies the other.
+
+    Returns ``month``, ``age_band``, ``n_plays``, ``n_listeners`` and ``cancellations``, with 0
+    where one mart has nothing.
     """
     listening = (
         dated_plays(read_table(spark, source, "play_facts"))
@@ -56,7 +60,10 @@ def listening_vs_churn_by_age(spark: SparkSession, source: Source) -> DataFrame:
 def mart_join_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Count the facts, and their ids, that each dimension join keeps or silently drops.
 
-    The outcome is "null_key", "no_match" (the id has no attribute), "unknown" or "matched".
+    The reports use inner joins, so a stale dimension shrinks their totals without any error. The
+    outcome is "null_key", "no_match" (the id has no attribute), "unknown" or "matched".
+
+    Returns ``dimension``, ``outcome``, ``n_rows`` and the different non-null ``n_keys``.
     """
     outcomes = {}
     for dimension, (facts, key, attribute) in MART_LINKS.items():

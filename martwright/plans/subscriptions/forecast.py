@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators.learning import fit_encoder, levels, numbers
 from martwright.plans.subscriptions.lookups import billing_day
-from martwright.sources.scratch import checkpoint
+from martwright.scratch import checkpoint
 from martwright.sources.tables import Source, read_table
 
 _IDS = ["offer_id", "region_id", "segment_id"]
@@ -22,9 +22,13 @@ def cancellation_forecast(
 ) -> DataFrame:
     """Predict the cancellations of each fact after a given day from the facts up to it.
 
-    A Poisson regression learns a rate per active subscriber as the product of an offer, a region,
-    a segment and a season effect. It is fitted to totals per combination and calendar month, which
-    gives the same model as the facts themselves would, and reads them only once.
+    Facts that lie far above their prediction point to unusual churn. A Poisson regression learns a
+    rate per active subscriber as the product of an offer, a region, a segment and a season effect.
+    It is fitted to totals per combination and calendar month, which gives the same model as the
+    facts themselves would, and reads them only once.
+
+    Returns the later facts that have subscribers and no negative correction, with ``predicted``,
+    which is null if there was nothing to learn from.
     """
     facts = (
         read_table(spark, source, "subscription_facts")

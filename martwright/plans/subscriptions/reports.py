@@ -15,7 +15,7 @@ from martwright.operators.cleaning import (
     drop_unparsable_measure,
     project_fields,
 )
-from martwright.operators.dimensions import known_attribute, latest_attribute
+from martwright.operators.dimensions import known_attribute, latest_attribute, latest_value
 from martwright.operators.joins import join_star
 from martwright.plans.subscriptions.lookups import billing_day, dimensions
 from martwright.sources.layouts import OFFERS, REGIONS, SUBSCRIPTIONS, Layout
@@ -25,8 +25,11 @@ from martwright.sources.tables import Source, read_export, read_table
 def churn_by_offer_continent(spark: SparkSession, source: Source) -> DataFrame:
     """Total the cancellations by offer type and continent, straight from the CSV exports.
 
-    A blank or cut-off number of cancellations counts as 0, a fraction is cut toward zero, and a
-    line with any other text there is left out, like those of an unknown offer or region.
+    It shows which kind of offer loses subscribers where, without waiting for a load. A blank or
+    cut-off number of cancellations counts as 0, a fraction is cut toward zero, and a line with any
+    other text there is left out, like those of an unknown offer or region.
+
+    Returns ``offer_type``, ``continent`` and ``cancellations``.
     """
     ids = ["offer_id", "region_id"]
     lines = read_export(spark, source, SUBSCRIPTIONS, numbered=False)
@@ -50,7 +53,13 @@ def churn_by_offer_continent(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def subscriptions_by_age_band(spark: SparkSession, source: Source) -> DataFrame:
-    """Count the subscription fact rows of each age band, unknown or not."""
+    """Count the subscription fact rows of each age band, unknown or not.
+
+    It counts records, not subscribers, and so tells how much evidence lies behind each band's
+    figures. Segments with the same label are counted together.
+
+    Returns ``age_band`` and ``n_rows``.
+    """
     per_segment = read_table(spark, source, "subscription_facts").groupBy("segment_id").count()
     bands = latest_attribute(read_table(spark, source, "segment_dim"), "segment_id", "age_band")
     matched = per_segment.join(bands, "segment_id")
@@ -58,7 +67,14 @@ def subscriptions_by_age_band(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def monthly_churn_rate(spark: SparkSession, source: Source) -> DataFrame:
-    """Track each offer type's monthly cancellations, net additions and churn rate."""
+    """Track each offer type's monthly cancellations, net additions and churn rate.
+
+    The rate is cancellations per active subscriber, which makes large and small offers comparable.
+    Null measures count as 0.
+
+    Returns one row per ``offer_type`` and ``month``: ``cancellations``, ``net_adds``, the running
+    ``net_adds_to_date`` and ``churn_rate``.
+    """
     sums = [sum_or_zero(name).alias(name) for name in ("new_subs", "active_subs", "cancellations")]
     facts = drop_nulls(read_table(spark, source, "subscription_facts"), "day_no")
     per_offer = facts.groupBy("offer_id", month_of(billing_day()).alias("month")).agg(*sums)
@@ -79,10 +95,34 @@ def monthly_churn_rate(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def recurring_revenue_movement(spark: SparkSession, source: Source) -> DataFrame:
+    """Price each offer's monthly sign-ups and cancellations as recurring revenue won and lost.
+
+    Head counts weigh a free subscriber like a paying one; this shows what the churn costs. Each
+    offer is valued at its last exported monthly price, and one without a price is left out.
+
+    Returns one row per ``offer_id`` and ``month``: ``won``, ``lost``, their difference ``net``,
+    and ``net_to_date``, which adds up the offer's months so far.
+    """
+    facts = drop_nulls(read_table(spark, source, "subscription_facts"), "day_no")
+    per_offer = facts.groupBy("offer_id", month_of(billing_day()).alias("month")).agg(
+        *(sum_or_zero(name).alias(name) for name in ("new_subs", "cancellations"))
+    )
+    prices = latest_value(read_table(spark, source, "offer_dim"), "offer_id", "monthly_price")
+    won, lost = (F.col(name) * F.col("monthly_price") for name in ("new_subs", "cancellations"))
+    net_to_date = F.sum(won - lost).over(Window.partitionBy("offer_id").orderBy("month"))
+    amounts = {"won": won, "lost": lost, "net": won - lost, "net_to_date": net_to_date}
+    as_doubles = (amount.cast("double").alias(name) for name, amount in amounts.items())
+    return per_offer.join(prices, "offer_id").select("offer_id", "month", *as_doubles)
+
+
 def subscription_cube(spark: SparkSession, source: Source) -> DataFrame:
     """Total sign-ups and cancellations by offer type, continent and age band, with all subtotals.
 
-    A null attribute stands for all of its values.
+    A dashboard can then show any slice without going back to the facts. A null attribute stands for
+    all of its values.
+
+    Returns the three attributes, ``n_rows``, ``new_subs`` and ``cancellations``.
     """
     attributes = ["offer_type", "continent", "age_band"]
     sums = [sum_or_zero(name).alias(name) for name in ("new_subs", "cancellations")]

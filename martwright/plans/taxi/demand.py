@@ -14,31 +14,56 @@ DISPUTED_PAYMENT = 4
 
 
 def trip_peak_hours(spark: SparkSession, source: Source) -> DataFrame:
-    """Rank the hours of the day by their number of pickups."""
+    """Rank the hours of the day by their number of pickups.
+
+    All days are pooled, which shows when shifts should be fullest.
+
+    Returns ``hour``, ``n_trips`` and ``rank``; the earlier hour wins a tie.
+    """
     hours = _count_trips(_timed_trips(spark, source), "hour")
     return top_k(hours, [F.desc("n_trips"), "hour"], 24).select("hour", "n_trips", "rank")
 
 
 def trip_busiest_days(spark: SparkSession, source: Source, *, k: int = 3) -> DataFrame:
-    """Rank the k days with the most pickups."""
+    """Rank the k days with the most pickups.
+
+    These are the days for which a fleet has to be sized.
+
+    Returns ``rank``, ``day`` and ``n_trips``; the earlier day wins a tie.
+    """
     return top_k(_count_trips(_timed_trips(spark, source), "day"), [F.desc("n_trips"), "day"], k)
 
 
 def trip_top_payment_by_day(spark: SparkSession, source: Source) -> DataFrame:
-    """Find each day's most used payment type; the lowest code wins a tie."""
+    """Find each day's most used payment type; the lowest code wins a tie.
+
+    A day on which the usual one loses hints at an outage of the card terminals.
+
+    Returns ``day``, ``payment_type`` and the ``n_trips`` that were paid that way.
+    """
     trips = drop_nulls(_timed_trips(spark, source), "payment_type")
     counts = _count_trips(trips, "day", "payment_type")
     return top_k_per_group(counts, ["day"], [F.desc("n_trips"), "payment_type"], 1).drop("rank")
 
 
 def trip_disputes_by_day(spark: SparkSession, source: Source) -> DataFrame:
-    """Count the disputed trips of each day on which there was a trip."""
+    """Count the disputed trips of each day on which there was a trip.
+
+    Quiet days are listed with 0, so that they can be told from days without data.
+
+    Returns ``day`` and ``n_disputes``.
+    """
     disputes = F.count_if(F.col("payment_type") == DISPUTED_PAYMENT)
     return _timed_trips(spark, source).groupBy("day").agg(disputes.alias("n_disputes"))
 
 
 def trip_top_zones(spark: SparkSession, source: Source, *, k: int = 10) -> DataFrame:
-    """Rank the k zones with the most pickups and the k with the most drop-offs, in one scan."""
+    """Rank the k zones with the most pickups and the k with the most drop-offs, in one scan.
+
+    Where the two lists differ, taxis have to drive back empty.
+
+    Returns ``side`` (pickup or dropoff), ``rank``, ``zone`` and ``n_trips``.
+    """
     ends = read_table(spark, source, "taxi_trips").select(
         F.col("pickup_zone").alias("pickup"), F.col("dropoff_zone").alias("dropoff")
     )
@@ -49,7 +74,12 @@ def trip_top_zones(spark: SparkSession, source: Source, *, k: int = 10) -> DataF
 
 
 def trip_two_passenger_share(spark: SparkSession, source: Source) -> DataFrame:
-    """Tell whether most trips with a known number of passengers carry exactly two."""
+    """Tell whether most trips with a known number of passengers carry exactly two.
+
+    It bears on what size of car a fleet needs. A recorded 0 counts as known.
+
+    Returns one row: ``n_trips``, ``n_two``, their ``share`` and ``is_majority``.
+    """
     counts = read_table(spark, source, "taxi_trips").agg(
         F.count("passengers").alias("n_trips"), F.count_if(F.col("passengers") == 2).alias("n_two")
     )
@@ -62,7 +92,12 @@ def trip_two_passenger_share(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def trip_avg_distance(spark: SparkSession, source: Source) -> DataFrame:
-    """Average the length of the trips whose distance is known."""
+    """Average the length of the trips whose distance is known.
+
+    Implausible distances count too; ``trip_quality_audit`` tells how many there are.
+
+    Returns one row: ``n_trips`` and ``avg_distance``, in miles.
+    """
     return read_table(spark, source, "taxi_trips").agg(
         F.count("distance").alias("n_trips"),
         ratio(F.sum("distance"), F.count("distance")).alias("avg_distance"),

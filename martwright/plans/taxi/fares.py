@@ -7,11 +7,12 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.numbers import ratio
+from martwright.functions.numbers import ratio, sum_or_zero
 from martwright.operators.cleaning import drop_nulls
+from martwright.operators.joins import stack
 from martwright.operators.learning import fit_encoder, fit_robust_regression, levels, numbers
-from martwright.operators.medians import exact_median
-from martwright.sources.scratch import checkpoint
+from martwright.operators.medians import count_values, exact_median
+from martwright.scratch import checkpoint
 from martwright.sources.tables import Source, read_table
 
 FLAT_RATE = 2
@@ -20,7 +21,12 @@ _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
 def trip_tip_percent(spark: SparkSession, source: Source) -> DataFrame:
-    """Give all tips as a percentage of all fares, over the trips for which both are known."""
+    """Give all tips as a percentage of all fares, over the trips for which both are known.
+
+    Totals are divided rather than percentages averaged, so a tip on a tiny fare cannot sway it.
+
+    Returns one row: ``n_trips``, ``total_tip``, ``total_fare`` and ``tip_percent``.
+    """
     totals = drop_nulls(read_table(spark, source, "taxi_trips"), "tip", "fare").agg(
         F.count("*").alias("n_trips"),
         F.sum("tip").cast("double").alias("total_tip"),
@@ -30,14 +36,18 @@ def trip_tip_percent(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def trip_fare_stats(spark: SparkSession, source: Source) -> DataFrame:
-    """Give the mean and the exact median of all known fares."""
-    trips = read_table(spark, source, "taxi_trips")
-    mean = trips.agg(
-        F.count("fare").alias("n_trips"), ratio(F.sum("fare"), F.count("fare")).alias("avg_fare")
+    """Give the mean and the exact median of all known fares.
+
+    A few huge fares pull the mean up, so the median is the better guide to a typical price.
+
+    Returns one row: ``n_trips``, ``avg_fare`` and ``median_fare``.
+    """
+    fares = count_values(drop_nulls(read_table(spark, source, "taxi_trips"), "fare"), [], "fare")
+    return stack(fares, exact_median(fares, [], "median_fare")).agg(
+        sum_or_zero("n").alias("n_trips"),
+        ratio(F.sum(F.col("value") * F.col("n")), F.sum("n")).alias("avg_fare"),
+        F.max("median_fare").alias("median_fare"),
     )
-    median = exact_median(trips, [], "fare", "median_fare")
-    stacked = mean.unionByName(median, allowMissingColumns=True)
-    return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
 
 
 def approx_fare_quantiles(
@@ -45,8 +55,11 @@ def approx_fare_quantiles(
 ) -> DataFrame:
     """Estimate the median, the 90th and the 99th percentile of the fares from each pickup zone.
 
-    Each is one of the zone's own fares, at most ``n_trips / accuracy`` places from the true one.
-    Tasks exchange only small summaries, however busy a zone is.
+    They tell a passenger what a ride from there usually costs, and what it costs at worst. Each is
+    one of the zone's own fares, at most ``n_trips / accuracy`` places from the true one. Tasks
+    exchange only small summaries, however busy a zone is.
+
+    Returns ``pickup_zone``, the exact ``n_trips``, ``p50``, ``p90`` and ``p99``.
     """
     fare = F.col("fare").cast("double")
     estimates = F.percentile_approx(fare, list(_QUANTILES.values()), accuracy)
@@ -67,6 +80,9 @@ def fare_prediction(
 
     The model is a tariff: a flat price for flat-rate trips, and otherwise a base price by zone plus
     a price per mile that follows the traffic through the day. Mistyped fares barely move it.
+
+    Returns the later trips that have a positive distance and fare, with ``predicted_fare``, which
+    is null if there was nothing to learn from.
     """
     is_flat = F.col("rate_code").eqNullSafe(FLAT_RATE)
     trips = (

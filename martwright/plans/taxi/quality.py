@@ -15,6 +15,8 @@ def trip_quality_audit(spark: SparkSession, source: Source, *, max_mph: int = 10
 
     The other taxi reports take every trip at face value; this shows how much that matters. A check
     applies only to the trips that have all the values it needs, which ``n_checked`` counts.
+
+    Returns one row per ``fault``: ``n_checked``, ``n_faulty`` and their ``share``.
     """
     seconds = seconds_between(F.col("pickup_ts"), F.col("dropoff_ts"))
     faults = {

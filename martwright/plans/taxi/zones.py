@@ -9,23 +9,32 @@ from pyspark.sql import functions as F
 from martwright.functions.numbers import ratio
 from martwright.operators.cleaning import drop_nulls
 from martwright.operators.joins import balanced_join
-from martwright.operators.medians import exact_median
+from martwright.operators.medians import count_values, exact_median
 from martwright.plans.taxi.demand import trip_top_zones
-from martwright.sources.scratch import checkpoint
+from martwright.scratch import checkpoint
 from martwright.sources.tables import Source, read_table
 
 _ROUTE = ["pickup_zone", "dropoff_zone"]
 
 
 def trip_zone_flows(spark: SparkSession, source: Source) -> DataFrame:
-    """Build the origin-destination table: trips, share of the origin, distance and median fare."""
+    """Build the origin-destination table: trips, share of the origin, distance and median fare.
+
+    It tells planners where the people of each zone go, and what that costs them. The trips are
+    scanned once.
+
+    Returns one row per ``pickup_zone`` and ``dropoff_zone``: ``n_trips``, ``origin_share``,
+    ``avg_distance`` and the exact ``median_fare``.
+    """
     trips = drop_nulls(read_table(spark, source, "taxi_trips"), *_ROUTE)
-    routes = trips.groupBy(*_ROUTE).agg(
-        F.count("*").alias("n_trips"),
-        ratio(F.sum("distance"), F.count("distance")).alias("avg_distance"),
+    distances = [F.sum("distance").alias("miles"), F.count("distance").alias("n_measured")]
+    fares = count_values(trips, _ROUTE, "fare", *distances)
+    routes = fares.groupBy(*_ROUTE).agg(
+        F.sum("n").alias("n_trips"),
+        ratio(F.sum("miles"), F.sum("n_measured")).alias("avg_distance"),
     )
-    origins = trips.groupBy("pickup_zone").agg(F.count("*").alias("n_from_origin"))
-    priced = routes.join(exact_median(trips, _ROUTE, "fare", "median_fare"), _ROUTE, "left")
+    origins = fares.groupBy("pickup_zone").agg(F.sum("n").alias("n_from_origin"))
+    priced = routes.join(exact_median(fares, _ROUTE, "median_fare"), _ROUTE, "left")
     share = (F.col("n_trips") / F.col("n_from_origin")).alias("origin_share")
     return balanced_join(priced, origins, "pickup_zone").select(
         *_ROUTE, "n_trips", share, "avg_distance", "median_fare"
@@ -41,6 +50,8 @@ def trip_zone_map(
     zones. ``x_miles`` and ``y_miles`` are road miles from the busiest one; which way is north is
     unknown, and a zone that no trips link to it has no place. A ``gazetteer``, a CSV file of zone,
     longitude and latitude with a header, adds the true coordinates.
+
+    Returns the rows of ``trip_top_zones`` with those coordinates.
     """
     busiest = checkpoint(trip_top_zones(spark, source, k=k))
     # At most 2k zones, and so at most 2k² distances, leave the cluster.
@@ -52,15 +63,16 @@ def trip_zone_map(
         .where((F.col("pickup_zone") != F.col("dropoff_zone")) & (F.col("distance") > 0))
         .select(F.least(*_ROUTE).alias("one"), F.greatest(*_ROUTE).alias("other"), "distance")
     )
+    ends = ["one", "other"]
+    medians = exact_median(count_values(links, ends, "distance"), ends, "miles")
     miles = np.full((len(zones), len(zones)), np.inf)
-    for one, other, median in exact_median(links, ["one", "other"], "distance", "miles").collect():
+    for one, other, median in medians.collect():
         row, column = zones.index(one), zones.index(other)
         miles[row, column] = miles[column, row] = median
-    places = spark.createDataFrame(
-        [(zones[index], *point) for index, point in lay_out(miles).items()],
-        "zone bigint, x_miles double, y_miles double",
-    )
-    placed = busiest.join(places, "zone", "left")
+    points = {zones[index]: list(point) for index, point in lay_out(miles).items()}
+    places = F.map_from_arrays(F.lit(list(points)), F.lit(list(points.values())))
+    place = F.try_element_at(places.cast("map<bigint,array<double>>"), "zone")
+    placed = busiest.withColumns({"x_miles": place[0], "y_miles": place[1]})
     if gazetteer:
         schema = "zone bigint, longitude double, latitude double"
         points = spark.read.csv(gazetteer, schema, header=True, mode="FAILFAST").groupBy("zone")

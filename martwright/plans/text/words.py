@@ -34,7 +34,10 @@ def word_count(
 ) -> DataFrame:
     """Count the whitespace-separated words, keeping their case and punctuation.
 
-    With ``keep_empty`` each indented line also counts as one empty word.
+    This is the vocabulary exactly as it was written, before any decision on how to clean it. With
+    ``keep_empty`` each indented line also counts as one empty word.
+
+    Returns each ``word`` with its occurrences, ``n``.
     """
     counts = count_tokens(_texts(spark, source), tokenize_whitespace(F.col("text"), keep_empty))
     return having_min_count(counts, min_count)
@@ -45,7 +48,10 @@ def word_count_clean(
 ) -> DataFrame:
     """Count the long and frequent words, ignoring case and punctuation.
 
-    A word is a run of letters and numbers. Its length is measured before it is lower-cased.
+    Short and rare words say little about a text's subject, so both are left out. A word is a run of
+    letters and numbers. Its length is measured before it is lower-cased.
+
+    Returns each ``word`` with its occurrences, ``n``.
     """
     tokens = F.explode(tokenize_alnum(F.col("text"), min_length)).alias("token")
     words = _texts(spark, source).select(tokens).select(lowercase(F.col("token")).alias("word"))
@@ -53,28 +59,49 @@ def word_count_clean(
 
 
 def topk_words(spark: SparkSession, source: Source, *, k: int = 10) -> DataFrame:
-    """Rank the k most frequent whitespace-separated words; the smaller word wins a tie."""
+    """Rank the k most frequent whitespace-separated words; the smaller word wins a tie.
+
+    It shows what dominates a collection without sorting or writing its whole vocabulary. A k below
+    1 becomes 1, with a warning.
+
+    Returns ``rank``, ``word`` and its occurrences, ``n``.
+    """
     return top_k(word_count(spark, source), [F.desc("n"), "word"], k)
 
 
 def most_frequent_word(
     spark: SparkSession, source: Source, *, min_length: int = 5, min_count: int = 10
 ) -> DataFrame:
-    """Find the most frequent long word, ignoring case and punctuation, if it is frequent enough."""
+    """Find the most frequent long word, ignoring case and punctuation, if it is frequent enough.
+
+    Words are those of ``word_count_clean``, so articles and prepositions rarely win.
+
+    Returns at most one row of ``word`` and ``n``; the smaller word wins a tie.
+    """
     counts = word_count_clean(spark, source, min_length=min_length, min_count=min_count)
     return counts.orderBy(F.desc("n"), "word").limit(1)
 
 
 def text_profile(spark: SparkSession, source: Source) -> DataFrame:
-    """Count the lines, the words and the different words of a text collection, in one scan."""
-    # Each text adds one pseudo-word, a space and its number of lines; no real word holds a space.
-    line_tally = F.concat(F.lit(" "), count_lines(F.col("text")).cast("string"))
-    tokens = F.array_append(tokenize_whitespace(F.col("text")), line_tally)
-    is_tally = F.col("word").startswith(" ")
-    return count_tokens(_texts(spark, source), tokens).agg(
-        sum_or_zero(F.when(is_tally, F.col("word").cast("bigint") * F.col("n"))).alias("n_lines"),
-        sum_or_zero(F.when(~is_tally, F.col("n"))).alias("n_tokens"),
-        F.count_if(~is_tally).alias("n_distinct"),
+    """Count the lines, the words and the different words of a text collection, in one scan.
+
+    These figures size a word count beforehand, and check its totals afterwards.
+
+    Returns one row: ``n_lines``, blank ones included, ``n_tokens`` and ``n_distinct``.
+    """
+    texts = _texts(spark, source).withColumn("n_lines", count_lines(F.col("text")))
+    words = texts.select(
+        "n_lines", F.posexplode_outer(tokenize_whitespace(F.col("text"))).alias("place", "word")
+    )
+    # A text's lines are counted with its first word, or with a null word if it has none.
+    opens_text = F.coalesce("place", F.lit(0)) == 0
+    per_word = words.groupBy("word").agg(
+        F.sum(F.when(opens_text, F.col("n_lines"))).alias("n_lines"), F.count("word").alias("n")
+    )
+    return per_word.agg(
+        sum_or_zero("n_lines").alias("n_lines"),
+        sum_or_zero("n").alias("n_tokens"),
+        F.count("word").alias("n_distinct"),
     )
 
 
@@ -83,9 +110,11 @@ def approx_frequent_words(
 ) -> DataFrame:
     """Find the words that make up at least a given share of all words, with estimated counts.
 
-    Every word with that share is reported and none with less than half of it; an estimate is off
-    by less than a quarter of it. Each task keeps a frequent-items sketch of fixed size, and the
+    Every word with that share is reported and none with less than half of it; an estimate is off by
+    less than a quarter of it. Each task keeps a frequent-items sketch of fixed size, and the
     sketches are merged in two levels, so the vocabulary itself is never shuffled.
+
+    Returns each ``word`` with ``n_estimate``, and the exact ``total_tokens`` of the collection.
     """
     if not 2e-5 <= min_share <= 1:
         raise ValueError("min_share must lie between 0.00002 and 1")

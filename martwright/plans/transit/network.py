@@ -10,21 +10,30 @@ from martwright.operators.graphs import connected_components, hops_from
 from martwright.operators.joins import balanced_join
 from martwright.operators.page_rank import page_rank
 from martwright.plans.transit.service import MAIN_INTERCHANGE
-from martwright.sources.scratch import checkpoint, materialize
+from martwright.scratch import checkpoint, materialize
 from martwright.sources.tables import Source, read_table
 
 
 def station_fewest_lines(
     spark: SparkSession, source: Source, *, start: str = MAIN_INTERCHANGE
 ) -> DataFrame:
-    """Find the fewest rides from a start station to every station; null if there is no way."""
+    """Find the fewest rides from a start station to every station; null if there is no way.
+
+    It shows which parts of the network take many changes to reach. A ride joins any two stations of
+    one line, at any time and in either direction.
+
+    Returns ``station`` and ``n_rides``, which is 0 for the start.
+    """
     return hops_from(_stations_on_lines(spark, source), start).toDF("station", "n_rides")
 
 
 def transit_networks(spark: SparkSession, source: Source) -> DataFrame:
     """Group the stations into the networks within which one can travel by changing lines.
 
-    A network bears the name of its first station in byte order.
+    More than one network means that some places are cut off from the others. A network bears the
+    name of its first station in byte order.
+
+    Returns each ``station`` with its ``network`` and that network's ``n_stations``.
     """
     stations = checkpoint(connected_components(_stations_on_lines(spark, source)))
     networks = stations.groupBy("component").agg(
@@ -40,7 +49,10 @@ def station_importance(
 ) -> DataFrame:
     """Score each station by its PageRank among the scheduled moves from one stop to the next.
 
-    The scores add up to 1, and each is within the relative ``tolerance`` of its exact value.
+    Unlike a count of calls, it favours the stations that busy stations lead to. The scores add up
+    to 1, and each is within the relative ``tolerance`` of its exact value.
+
+    Returns ``station`` and ``score``.
     """
     place = ["run_id", "stop_seq"]
     calls = drop_nulls(read_table(spark, source, "transit_calls"), *place, "station")

@@ -19,7 +19,12 @@ LOW, MEDIUM, HIGH = "faible", "moyen", "fort"
 def station_line_hourly(
     spark: SparkSession, source: Source, *, station: str = MAIN_INTERCHANGE
 ) -> DataFrame:
-    """Count the trams and buses that call at one station, per line and hour of the day."""
+    """Count the trams and buses that call at one station, per line and hour of the day.
+
+    This is the overview for a poster at the stop, with all days pooled.
+
+    Returns ``line_name``, ``hour`` and ``n_vehicles``; nothing for an unknown station.
+    """
     calls = drop_nulls(_calls(spark, source, *MODES), "line_name", "departure_ts")
     return (
         calls.where(F.col("station") == station)
@@ -29,7 +34,12 @@ def station_line_hourly(
 
 
 def station_daily_counts(spark: SparkSession, source: Source) -> DataFrame:
-    """Count the trams and the buses that call at each station on each calendar day."""
+    """Count the trams and the buses that call at each station on each calendar day.
+
+    It shows where the service thins out on some days. Calls after midnight count for the new day.
+
+    Returns ``station``, ``day``, ``n_tram`` and ``n_bus``.
+    """
     return _count_modes(spark, source, F.to_date("departure_ts").alias("day"))
 
 
@@ -38,7 +48,10 @@ def station_traffic_level(
 ) -> DataFrame:
     """Label tram and bus traffic for each station and hour of the day, with all days pooled.
 
-    Fewer than ``low`` calls are "faible", ``high`` or more are "fort", and the rest "moyen".
+    Three levels are easier to draw on a map than counts. Fewer than ``low`` calls are "faible",
+    ``high`` or more are "fort", and the rest "moyen".
+
+    Returns ``station``, ``hour``, ``n_tram``, ``n_bus``, ``tram_level`` and ``bus_level``.
     """
 
     def level(calls: Column) -> Column:
@@ -49,25 +62,43 @@ def station_traffic_level(
 
 
 def top_stations_tram(spark: SparkSession, source: Source, *, k: int = 10) -> DataFrame:
-    """Rank the k stations at which the most trams call."""
+    """Rank the k stations at which the most trams call.
+
+    These are the platforms on which a delay holds up the most trams.
+
+    Returns ``rank``, ``station`` and ``n_calls``; the first name in byte order wins a tie.
+    """
     return _most_served(_calls(spark, source, "tram"), k)
 
 
 def top_stations_bus(spark: SparkSession, source: Source, *, k: int = 10) -> DataFrame:
-    """Rank the k stations at which the most buses call."""
+    """Rank the k stations at which the most buses call.
+
+    These are the stops that need the most bays.
+
+    Returns ``rank``, ``station`` and ``n_calls``; the first name in byte order wins a tie.
+    """
     return _most_served(_calls(spark, source, "bus"), k)
 
 
 def top_stations_all(spark: SparkSession, source: Source, *, k: int = 10) -> DataFrame:
-    """Rank the k stations at which the most trams and buses call."""
+    """Rank the k stations at which the most trams and buses call.
+
+    These are the hubs of the network. Other vehicles, such as shuttles, do not count.
+
+    Returns ``rank``, ``station`` and ``n_calls``; the first name in byte order wins a tie.
+    """
     return _most_served(_calls(spark, source, *MODES), k)
 
 
 def line_headways(spark: SparkSession, source: Source) -> DataFrame:
     """Measure the waits between successive vehicles of each line and direction at each station.
 
-    The night's break is no wait, so only one day's different departure times are ever sorted
-    together, however busy a stop is.
+    Passengers feel the wait, not the number of vehicles. The night's break is no wait, so only one
+    day's different departure times are ever sorted together, however busy a stop is.
+
+    Returns one row per ``line_name``, ``direction`` and ``station`` with a wait: ``n_gaps``,
+    ``avg_gap_sec`` and ``max_gap_sec``.
     """
     stop = ["line_name", "direction", "station"]
     calls = drop_nulls(read_table(spark, source, "transit_calls"), *stop, "departure_ts")

@@ -11,7 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.sources.filesystem import child
+from martwright.filesystem import child
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

@@ -1,4 +1,4 @@
-"""Text files as tables of lines: ``file_name``, ``line_text`` and, on request, ``line_no``."""
+"""Text files as tables of lines: ``file_name``, ``line_text`` and, once numbered, ``line_no``."""
 
 from __future__ import annotations
 
@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from martwright.filesystem import PathLike, count_input_files
 from martwright.functions.fields import without_quotes
-from martwright.sources.filesystem import PathLike
-from martwright.sources.scratch import materialize
+from martwright.scratch import materialize
 
 # What a SQL client mixes into a spooled export: its prompt, and a row count after each query.
 PROMPT = "SQL>"
@@ -19,6 +19,11 @@ FOOTER_SUFFIX = r" lignes selectionnees\.\z"
 MART_HEADER_START = "ID_"
 RETAIL_HEADER_START = "Row ID,"
 
+# Spark numbers the rows of task n from n * 2^33.
+SERIAL_BITS = 33
+# At 128 MB a split this is 256 TB of text, described by some 50 MB of integers.
+_MAX_BROADCAST_SPLITS = 2_000_000
+
 
 def is_blank(line: Column) -> Column:
     """Whether the line is empty or only spaces."""
@@ -52,34 +57,36 @@ def open_text(
     )
 
 
-def scan_text(
-    spark: SparkSession, path: PathLike, pattern: str = "*", numbered: bool = False
-) -> DataFrame:
-    """Read text files as with ``open_text``; it is an error if there are none.
-
-    ``numbered`` gives ``line_no``, at the price of staging the lines once. Files that share a
-    name, as in one subfolder per delivery, are numbered on from each other in path order.
-    """
+def scan_text(spark: SparkSession, path: PathLike, pattern: str = "*") -> DataFrame:
+    """Read text files as with ``open_text``; it is an error if there are none."""
     lines = open_text(spark.read, path, pattern)
-    if not lines.inputFiles():
+    if not count_input_files(lines):
         raise FileNotFoundError(f"no file matching {pattern!r} in {path}")
-    return _number_lines(lines) if numbered else lines
+    return lines
 
 
-def _number_lines(lines: DataFrame) -> DataFrame:
-    """Add the lines in a file's earlier splits to each line's place in its own split.
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Give the lines of ``scan_text`` a ``line_no``, at the price of staging them once.
 
+    Files that share a ``file_name``, such as successive deliveries, are numbered on from each other
+    in path order. A line's number is its place in its own split plus the lines of earlier splits.
     Only the one-row summaries of the splits are sorted, so a huge file is still read in parallel.
     """
-    split = ["file_name", "file_path", "file_block_start"]
-    lines = materialize(lines.withColumn("serial", F.monotonically_increasing_id()))
+    lines = materialize(lines.withColumn("serial", F.monotonically_increasing_id())).withColumns(
+        {
+            "task": F.shiftright("serial", SERIAL_BITS),
+            "split": F.xxhash64("file_path", "file_block_start"),
+        }
+    )
     in_file_order = Window.partitionBy("file_name").orderBy("file_path", "file_block_start")
     lines_before = F.sum("n_lines").over(in_file_order) - F.col("n_lines")
     shifts = materialize(
-        lines.groupBy(*split)
+        lines.groupBy("task", "split", "file_name", "file_path", "file_block_start")
         .agg(F.min("serial").alias("first_serial"), F.count("*").alias("n_lines"))
-        .select(*split, (lines_before + 1 - F.col("first_serial")).alias("shift"))
+        .select("task", "split", (lines_before + 1 - F.col("first_serial")).alias("shift"))
     )
-    return lines.join(shifts, split).select(
+    if shifts.count() <= _MAX_BROADCAST_SPLITS:
+        shifts = F.broadcast(shifts)
+    return lines.join(shifts, ["task", "split"]).select(
         (F.col("serial") + F.col("shift")).alias("line_no"), "file_name", "line_text"
     )

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.sources.filesystem import PathLike, literal
+from martwright.filesystem import PathLike, literal
 from martwright.sources.versioned import MARK_SUCCESS
 
 OK = "ok"

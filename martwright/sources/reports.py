@@ -9,14 +9,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.filesystem import PathLike, literal
 from martwright.functions.fields import split_fields
 from martwright.functions.labels import composite_label, format_report
 from martwright.operators.cleaning import project_fields
 from martwright.operators.ranking import sort_rows
-from martwright.sources.filesystem import PathLike, literal
+from martwright.sources.lines import SERIAL_BITS
 
 _BYTE_ORDER_MARK = "\ufeff"
-_SERIALS_PER_PARTITION = 2**33
 
 
 @dataclass(frozen=True)
@@ -50,7 +50,7 @@ def sink_kv(frame: DataFrame, form: ReportFormat, folder: PathLike) -> str:
 
 def _guard_byte_order_mark(line: Column) -> Column:
     """Readers drop U+FEFF from the start of a file, so a first line that has one gets a spare."""
-    opens_file = F.monotonically_increasing_id() % _SERIALS_PER_PARTITION == 0
+    opens_file = F.monotonically_increasing_id() % 2**SERIAL_BITS == 0
     needs_spare = opens_file & line.startswith(_BYTE_ORDER_MARK)
     return F.when(needs_spare, F.concat(F.lit(_BYTE_ORDER_MARK), line)).otherwise(line)
 

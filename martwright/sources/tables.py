@@ -17,17 +17,22 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.sources import layouts
-from martwright.sources.delimited import scan_csv, scan_retail_csv
-from martwright.sources.filesystem import PathLike, child, exists, file_size, find, literal
+from martwright.filesystem import (
+    PathLike,
+    child,
+    count_input_files,
+    exists,
+    file_size,
+    find,
+    literal,
+)
+from martwright.sources.exports import files_of_table, parse_table, scan_export
 from martwright.sources.layouts import Layout
 from martwright.sources.lines import scan_text
 from martwright.sources.schemas import TABLE_SCHEMAS
 
 Source = PathLike | Mapping[str, DataFrame]
 
-_LAYOUT_OF_TABLE = {layout.table: layout for layout in layouts.ALL_LAYOUTS}
-_FACT_LAYOUTS = (layouts.PLAYS, layouts.SUBSCRIPTIONS)
 _SPLIT_BYTES = 128 * 2**20
 
 
@@ -47,39 +52,12 @@ def comes_as_text(spark: SparkSession, source: Source, name: str) -> bool:
     return True
 
 
-def file_pattern(name: str) -> str:
-    """Which files of a landing folder may hold a table, as a glob pattern."""
-    if name in ("documents", "export_lines"):
-        return "*"
-    if name == layouts.RETAIL.table:
-        return "*.{csv,csv.gz,csv.bz2}"
-    if name not in _LAYOUT_OF_TABLE:
-        raise FileNotFoundError(f"the input has no {name}.parquet")
-    return _LAYOUT_OF_TABLE[name].file_name
-
-
-def parse_lines(lines: DataFrame, name: str) -> DataFrame:
-    """A table from the lines of its files. It works line by line, and so on streams too."""
-    if name == "export_lines":
-        return lines
-    if name == "documents":
-        return lines.select(F.concat("line_text", F.lit("\n")).alias("text"))
-    layout = _LAYOUT_OF_TABLE[name]
-    if layout is layouts.RETAIL:
-        others = [other.file_name for other in layouts.ALL_LAYOUTS if other is not layout]
-        return scan_retail_csv(lines.where(~F.col("file_name").isin(others)))
-    rows = scan_csv(lines, layout, allow_extra_fields=layout not in _FACT_LAYOUTS)
-    provenance = [column for column in ("line_no", "loaded_on") if column in TABLE_SCHEMAS[name]]
-    return rows.select(*layout.types, *provenance)
-
-
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """The named table of a source."""
     if isinstance(source, Mapping):
         return source[name]
     if comes_as_text(spark, source, name):
-        numbered = "line_no" in TABLE_SCHEMAS[name]
-        return parse_lines(scan_text(spark, source, file_pattern(name), numbered), name)
+        return parse_table(scan_text(spark, *files_of_table(spark, source, name)), name)
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(literal(table_path(source, name)))
 
 
@@ -91,7 +69,7 @@ def read_export(
     Pass ``numbered=False`` where line order plays no part: it spares text files a staging pass.
     """
     if comes_as_text(spark, source, "export_lines"):
-        return scan_text(spark, source, layout.file_name, numbered)
+        return scan_export(spark, source, layout.file_name, numbered)
     return read_table(spark, source, "export_lines").where(F.col("file_name") == layout.file_name)
 
 
@@ -117,9 +95,9 @@ def spread_small_scan(frame: DataFrame) -> DataFrame:
 
     Worth it only before heavy work per row. A scan with enough files or bytes is not shuffled.
     """
-    spark, files = frame.sparkSession, frame.inputFiles()
+    spark = frame.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if not 0 < len(files) < cores:
+    if not 0 < count_input_files(frame) < cores:
         return frame
-    is_small = sum(file_size(spark, uri) for uri in files) < cores * _SPLIT_BYTES
+    is_small = sum(file_size(spark, uri) for uri in frame.inputFiles()) < cores * _SPLIT_BYTES
     return frame.repartition(cores) if is_small else frame

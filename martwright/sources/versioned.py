@@ -1,9 +1,13 @@
 """Parquet tables that jobs change batch by batch, safely against reruns and stops.
 
-Every batch is written to a folder of its own, ``v<number>-<batch>``, and counts only once Spark
-has marked that folder ``_SUCCESS``. The marked folders are therefore both the data and the record
-of what has been applied. A stopped write leaves an unmarked folder that readers ignore. Nothing
-is ever overwritten or deleted. One job at a time may write a table.
+Every batch is written to a folder of its own, with a subfolder for each partition that it touches:
+
+    v000001-monday/added=2024-01-01      rows to read along with the partition's earlier ones
+    v000002-tuesday/whole=2024-01-01     rows to read instead of the earlier ones
+
+A batch counts only once Spark has marked its folder ``_SUCCESS``, so the marked folders are both
+the data and the record of what has been applied. A stopped write leaves an unmarked folder that
+readers ignore. Nothing is ever overwritten or deleted. One job at a time may write a table.
 """
 
 from __future__ import annotations
@@ -16,13 +20,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martwright.sources.filesystem import PathLike, child, find, literal
+from martwright.filesystem import PathLike, child, find, literal
 
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 _VERSION_GLOB = "v[0-9]*-*"
-_SNAPSHOT = "snapshot"
+_ADDED, _WHOLE = "added", "whole"
 
 Combine = Callable[[DataFrame], DataFrame]
+Parts = Collection[str] | None
 
 
 class Version(NamedTuple):
@@ -53,12 +58,15 @@ def next_version_folder(spark: SparkSession, table: PathLike, batch: str) -> str
 
 
 class VersionedTable:
-    """A table in which each batch adds to what earlier batches wrote.
+    """A table to which named batches are applied, each at most once.
 
     ``part`` is an expression that names a row's partition, such as its month, with text that is
     safe in a folder name. ``schema`` is only needed to read a table that may still be empty.
+    Where a method takes ``parts``, None stands for all partitions.
     """
 
+    max_pieces = 20
+
     def __init__(
         self,
         spark: SparkSession,
@@ -84,19 +92,9 @@ class VersionedTable:
         """The partitions that the rows belong to."""
         return {row[0] for row in rows.select(self.part).distinct().collect()}
 
-    def commit(self, batch: str, rows: DataFrame, part: Column | None = None) -> None:
-        """Store the rows as a new version, unless the batch has been applied before."""
-        if batch in self.batches():
-            return
-        placed = rows.withColumn("part", self.part if part is None else part)
-        writer = placed.write.options(**MARK_SUCCESS).partitionBy("part")
-        writer.parquet(next_version_folder(self.spark, self.folder, batch))
-
-    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+    def read(self, parts: Parts = None) -> DataFrame:
         """The table's rows, or only those of some partitions."""
-        folders = [
-            literal(folder) for part, folder in self._live_parts() if parts is None or part in parts
-        ]
+        folders = [literal(folder) for pieces in self._pieces(parts) for folder in pieces]
         if folders:
             reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
             return reader.parquet(*folders)
@@ -105,56 +103,48 @@ class VersionedTable:
         nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
         return self.spark.range(0).select(*nulls).limit(0)
 
-    def obsolete_folders(self) -> list[str]:
-        """The version folders that neither readers nor reruns need, for a clean-up to remove."""
-        live = {folder.rpartition("/")[0] for _, folder in self._live_parts()}
-        earlier = completed_versions(self.spark, self.folder)[:-1]
-        return [version.folder for version in earlier if version.folder not in live]
-
-    def _live_parts(self) -> list[tuple[str, str]]:
-        """The partition name and folder of everything that counts, oldest first."""
-        numbers = {one.folder: one.number for one in completed_versions(self.spark, self.folder)}
-        found = []
-        for folder in find(self.spark, self.folder, f"{_VERSION_GLOB}/part=*"):
-            version, _, part = folder.rpartition("/part=")
-            if version in numbers:
-                found.append((numbers[version], part, folder))
-        return [(part, folder) for _, part, folder in sorted(found)]
-
-
-class MergedTable(VersionedTable):
-    """A table in which each batch replaces the partitions that it touches, and only those."""
-
-    def merge(
-        self, batch: str, changes: DataFrame, combine: Combine, parts: Collection[str] | None = None
+    def append(
+        self, batch: str, rows: DataFrame, combine: Combine = lambda rows: rows, parts: Parts = None
     ) -> None:
-        """Fold a batch in: ``combine`` reduces the stored rows and the changes to the new rows.
+        """Add a batch's rows, which lie in ``parts``, to what is stored.
 
-        ``parts`` names the partitions of the changes; without it the whole table is rewritten.
+        So that readers need not open ever more small files, a batch that finds a partition in
+        ``max_pieces`` pieces is merged instead, which compacts them with ``combine``.
         """
-        self.commit(batch, combine(self.read(parts).unionByName(changes, allowMissingColumns=True)))
-
-    def _live_parts(self) -> list[tuple[str, str]]:
-        return list(dict(super()._live_parts()).items())
-
+        if any(len(pieces) >= self.max_pieces for pieces in self._pieces(parts)):
+            self.merge(batch, rows, combine, parts)
+        else:
+            self._commit(batch, rows, _ADDED)
 
-class ChangeLog(VersionedTable):
-    """An unpartitioned table to which a batch adds only the rows that it changed.
+    def merge(self, batch: str, changes: DataFrame, combine: Combine, parts: Parts = None) -> None:
+        """Rewrite ``parts`` as what ``combine`` makes of their stored rows and the changes.
 
-    Readers reduce the log to the current rows. So that it stays short, a batch that finds
-    ``max_length`` entries stores that reduction instead, and the log starts again from there.
-    """
+        All changes must lie in those partitions, and ``combine`` must leave none of them empty.
+        """
+        both = self.read(parts).unionByName(changes, allowMissingColumns=True)
+        self._commit(batch, combine(both), _WHOLE)
 
-    max_length = 20
+    def obsolete_folders(self) -> list[str]:
+        """The version folders that neither readers nor reruns need, for a clean-up to remove."""
+        live = {folder.rpartition("/")[0] for pieces in self._pieces() for folder in pieces}
+        earlier = completed_versions(self.spark, self.folder)[:-1]
+        return [version.folder for version in earlier if version.folder not in live]
 
-    def append(self, batch: str, changes: DataFrame, combine: Combine) -> None:
-        """Log a batch. ``combine`` reduces any stretch of the log to one row per key."""
-        if len(self._live_parts()) < self.max_length:
-            self.commit(batch, changes)
-        else:
-            self.commit(batch, combine(self.read().unionByName(changes)), F.lit(_SNAPSHOT))
+    def _commit(self, batch: str, rows: DataFrame, kind: str) -> None:
+        if batch not in self.batches():
+            writer = rows.withColumn(kind, self.part).write.options(**MARK_SUCCESS)
+            writer.partitionBy(kind).parquet(next_version_folder(self.spark, self.folder, batch))
 
-    def _live_parts(self) -> list[tuple[str, str]]:
-        entries = super()._live_parts()
-        snapshots = [index for index, (part, _) in enumerate(entries) if part == _SNAPSHOT]
-        return entries[max(snapshots, default=0) :]
+    def _pieces(self, parts: Parts = None) -> list[list[str]]:
+        """For each partition, the folders that make it up."""
+        numbers = {one.folder: one.number for one in completed_versions(self.spark, self.folder)}
+        written = []
+        for folder in find(self.spark, self.folder, f"{_VERSION_GLOB}/*=*"):
+            version, _, name = folder.rpartition("/")
+            kind, _, part = name.partition("=")
+            if version in numbers and (parts is None or part in parts):
+                written.append((numbers[version], kind, part, folder))
+        pieces = {}
+        for _, kind, part, folder in sorted(written):
+            pieces[part] = [folder] if kind == _WHOLE else [*pieces.get(part, []), folder]
+        return list(pieces.values())

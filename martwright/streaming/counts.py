@@ -11,14 +11,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.filesystem import child
 from martwright.functions.text import tokenize_whitespace
 from martwright.operators.cleaning import drop_nulls
 from martwright.plans.taxi.demand import DISPUTED_PAYMENT
 from martwright.plans.text.words import count_tokens, having_min_count
-from martwright.sources.filesystem import child
-from martwright.sources.scratch import scratch_folder
+from martwright.scratch import scratch_folder
 from martwright.sources.tables import Source
-from martwright.sources.versioned import ChangeLog
+from martwright.sources.versioned import VersionedTable
 from martwright.streaming.runner import read_stream, run_stream
 
 
@@ -30,7 +30,12 @@ def stream_word_count(
     min_count: int = 2,
     poll_seconds: int | None = None,
 ) -> DataFrame:
-    """Keep the counts of repeated whitespace-separated words current as text arrives."""
+    """Keep the counts of repeated whitespace-separated words current as text arrives.
+
+    A word is published once it has occurred ``min_count`` times, over however many batches.
+
+    Returns the current counts: ``word`` and ``n``.
+    """
     output = output or scratch_folder(spark, "word-stream")
     texts = read_stream(spark, source, "documents", output)
     counts = having_min_count(count_tokens(texts, tokenize_whitespace(F.col("text"))), min_count)
@@ -44,7 +49,13 @@ def stream_zone_demand(
     output: str | None = None,
     poll_seconds: int | None = None,
 ) -> DataFrame:
-    """Count trips and disputes per pickup zone over an hour that slides by half hours."""
+    """Count trips and disputes per pickup zone over an hour that slides by half hours.
+
+    Dispatchers see demand build up, and a trip that is reported late still corrects its two
+    periods.
+
+    Returns the current counts: ``pickup_zone``, ``window_start``, ``n_trips`` and ``n_disputes``.
+    """
     output = output or scratch_folder(spark, "demand-stream")
     trips = drop_nulls(read_stream(spark, source, "taxi_trips", output), "pickup_ts", "pickup_zone")
     demand = (
@@ -67,7 +78,7 @@ def current_counts(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _publish_counts(
     counts: DataFrame, keys: Sequence[str], output: str, poll_seconds: int | None
 ) -> DataFrame:
-    log = ChangeLog(counts.sparkSession, child(output, "table"), counts.schema)
+    log = VersionedTable(counts.sparkSession, child(output, "table"), counts.schema)
     current = partial(current_counts, keys=keys)
     run_stream(counts, "update", log, partial(log.append, combine=current), output, poll_seconds)
     return current(log.read())

@@ -10,16 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.filesystem import child
 from martwright.functions.dates import month_of, parse_day
 from martwright.functions.numbers import ratio, sum_or_zero
-from martwright.operators.joins import join_star, stack_tagged
+from martwright.operators.joins import join_star, new_rows
 from martwright.plans.listening.lookups import listener_dimensions
 from martwright.plans.listening.reports import revenue_by_profile
 from martwright.plans.subscriptions.lookups import dimensions
-from martwright.sources.filesystem import child
-from martwright.sources.scratch import checkpoint, materialize, scratch_folder
+from martwright.scratch import checkpoint, materialize, scratch_folder
 from martwright.sources.tables import Source
-from martwright.sources.versioned import MergedTable, VersionedTable
+from martwright.sources.versioned import VersionedTable
 from martwright.streaming.runner import read_stream, run_stream
 
 REVENUE_SCHEMA = (
@@ -39,11 +39,14 @@ def stream_revenue_by_country_age(
 ) -> DataFrame:
     """Keep the mean revenue per play by country and age band current as plays arrive.
 
-    Listener profiles are resolved once, when the job starts.
+    It gives the figures of ``avg_revenue_by_country_age`` without reading old plays again. Listener
+    profiles are resolved once, when the job starts.
+
+    Returns the current report: ``country``, ``age_band``, ``n_plays`` and ``avg_revenue``.
     """
     output = output or scratch_folder(spark, "revenue-stream")
     listeners = [materialize(dimension) for dimension in listener_dimensions(spark, source)]
-    report = MergedTable(spark, child(output, "table"), REVENUE_SCHEMA)
+    report = VersionedTable(spark, child(output, "table"), REVENUE_SCHEMA)
 
     def add_up(totals: DataFrame) -> DataFrame:
         return totals.groupBy("country", "age_band").agg(
@@ -69,12 +72,16 @@ def stream_churn_totals(
 ) -> DataFrame:
     """Keep a table of cancellations by offer type and continent current as facts arrive.
 
-    Offers and regions are resolved once, when the job starts.
+    A wave of cancellations then shows with the next batch instead of the next full report. Offers
+    and regions are resolved once, when the job starts.
+
+    Returns the current table: ``offer_type``, ``continent``, ``n_rows``, ``cancellations`` and
+    ``last_day_no``.
     """
     output = output or scratch_folder(spark, "churn-stream")
     attributes = ["offer_type", "continent"]
     members = [(checkpoint(rows), key) for rows, key in dimensions(spark, source, *attributes)]
-    totals = MergedTable(spark, child(output, "table"), CHURN_SCHEMA)
+    totals = VersionedTable(spark, child(output, "table"), CHURN_SCHEMA)
     measures = [
         F.sum("n_rows").alias("n_rows"),
         sum_or_zero("cancellations").alias("cancellations"),
@@ -102,8 +109,12 @@ def stream_dedupe_plays(
 ) -> DataFrame:
     """Store each delivered play once, however often and however late it is sent again.
 
-    Rows that differ only in their delivery day are the same play. Copies share their date, so a
-    batch is compared only with the stored months that it touches.
+    Source systems resend plays, which would otherwise be counted and paid for twice. Rows that
+    differ only in their delivery day are the same play. Copies share their date and minute, so a
+    batch reads only the stored months that it touches, and of those it shuffles only the plays that
+    start in the same minute as one of its own.
+
+    Returns the stored plays, with every column but ``loaded_on``.
     """
     output = output or scratch_folder(spark, "play-stream")
     stream = read_stream(spark, source, "play_facts", output).drop("loaded_on")
@@ -111,11 +122,12 @@ def stream_dedupe_plays(
     stored = VersionedTable(spark, child(output, "table"), stream.schema, part=month)
 
     def store(batch: str, plays: DataFrame) -> None:
-        known = stored.read(stored.parts_of(plays))
-        # One aggregation both drops the batch's own repeats and finds the plays not yet stored.
-        sightings = stack_tagged({"delivered": plays, "known": known}).groupBy(*plays.columns)
-        verdicts = sightings.agg(F.every(F.col("source") == "delivered").alias("is_new"))
-        stored.commit(batch, verdicts.where("is_new").drop("is_new"))
+        starts = materialize(plays.select("play_date", "play_minute").distinct())
+        months = stored.parts_of(starts)
+        known = stored.read(months)
+        same_start = [known[name].eqNullSafe(starts[name]) for name in starts.columns]
+        suspects = known.join(starts, same_start, "left_semi")
+        stored.append(batch, new_rows(plays, suspects), parts=months)
 
     run_stream(stream, "append", stored, store, output, poll_seconds)
     return stored.read()

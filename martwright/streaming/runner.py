@@ -8,16 +8,10 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from martwright.sources.filesystem import child, is_folder, literal
+from martwright.filesystem import child, count_input_files, is_folder, literal
+from martwright.sources.exports import files_of_table, parse_table
 from martwright.sources.lines import open_text
-from martwright.sources.tables import (
-    Source,
-    comes_as_text,
-    file_pattern,
-    parse_lines,
-    read_table,
-    table_path,
-)
+from martwright.sources.tables import Source, comes_as_text, read_table, table_path
 from martwright.sources.versioned import (
     MARK_SUCCESS,
     VersionedTable,
@@ -37,8 +31,9 @@ def read_stream(spark: SparkSession, source: Source, name: str, output: str) ->
     DataFrame cannot grow; it is replayed from a copy in ``<output>/replay`` that is made once.
     """
     if comes_as_text(spark, source, name):
-        reader = _batched_reader(open_text(spark.read, source, file_pattern(name)))
-        return parse_lines(open_text(reader, source, file_pattern(name)), name)
+        files = files_of_table(spark, source, name)
+        reader = _batched_reader(open_text(spark.read, *files))
+        return parse_table(open_text(reader, *files), name)
     table = read_table(spark, source, name)
     if not isinstance(source, Mapping) and is_folder(spark, table_path(source, name)):
         folder = literal(table_path(source, name))
@@ -79,9 +74,11 @@ def run_stream(
 
 
 def _batched_reader(backlog: DataFrame) -> DataStreamReader:
-    per_batch = min(math.ceil(len(backlog.inputFiles()) / BACKLOG_BATCHES), MAX_FILES_PER_BATCH)
-    return backlog.sparkSession.readStream.option(
-        "maxFilesPerTrigger", per_batch or MAX_FILES_PER_BATCH
+    per_batch = min(math.ceil(count_input_files(backlog) / BACKLOG_BATCHES), MAX_FILES_PER_BATCH)
+    return backlog.sparkSession.readStream.options(
+        maxFilesPerTrigger=per_batch or MAX_FILES_PER_BATCH,
+        # By default Spark skips a file that was last written a week before the newest one it saw.
+        maxFileAge="36500d",
     )
 
 

@@ -56,15 +56,15 @@ def stop_after(monkeypatch):
 
     @contextmanager
     def stopping(n_commits):
-        commit, commits = VersionedTable.commit, itertools.count(1)
+        commit, commits = VersionedTable._commit, itertools.count(1)
 
-        def commit_then_stop(table, batch, rows):
-            commit(table, batch, rows)
+        def commit_then_stop(*arguments):
+            commit(*arguments)
             if next(commits) == n_commits:
                 raise RuntimeError("stopped on purpose")
 
         with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
-            patch.setattr(VersionedTable, "commit", commit_then_stop)
+            patch.setattr(VersionedTable, "_commit", commit_then_stop)
             yield
 
     return stopping

@@ -1,6 +1,7 @@
 """The command line, from folders of text files to written reports. All rows are made up."""
 
 import csv
+import gzip
 import re
 import subprocess
 import sys
@@ -184,6 +185,30 @@ def test_a_landing_folder_gives_what_its_table_of_lines_gives(spark, odd_dir, tm
     assert_same_rows(from_files, from_table)
 
 
+@pytest.mark.parametrize(
+    "job, files",
+    [
+        ("split_export_folder", PIPES | SUBSCRIPTIONS),
+        ("join_customer_orders", PIPES),
+        ("avg_duration_by_country_age_genre", LISTENING),
+        ("churn_by_offer_continent", SUBSCRIPTIONS),
+        ("stream_churn_totals", SUBSCRIPTIONS),
+        ("profit_by_customer", SUBSCRIPTIONS | {"retail.csv": RETAIL["west.csv"]}),
+    ],
+)
+def test_an_export_may_be_compressed_or_a_folder_of_parts(spark, tmp_path, job, files):
+    plain = write_files(tmp_path / "plain", files)
+    parts = {f"{name}/{n:02}.csv": [line] for name in files for n, line in enumerate(files[name])}
+    packed = tmp_path / "packed"
+    packed.mkdir()
+    for name in files:
+        (packed / f"{name}.gz").write_bytes(gzip.compress(Path(plain, name).read_bytes()))
+    expected = rows(JOBS[job].function(spark, plain))
+    assert expected
+    for source in (write_files(tmp_path / "parts", parts), packed):
+        assert rows(JOBS[job].function(spark, source)) == expected
+
+
 def test_a_non_integer_k_is_bad_usage(tmp_path):
     arguments = ["topk_words", "--input", "in", "--output", str(tmp_path), "--k", "2.5"]
     root = Path(martwright.__file__).parents[1]

@@ -76,6 +76,15 @@ def ride(pickup, dropoff, miles):
     return {"pickup_zone": pickup, "dropoff_zone": dropoff, "distance": Decimal(f"{miles:.2f}")}
 
 
+def test_repeated_and_reordered_plays_change_no_listener_estimate(spark, data_dir):
+    plays = read_table(spark, data_dir / "sf0.1", "play_facts")
+    once, twice = (
+        rows(approx_distinct_listeners(spark, {"play_facts": frame}).drop("n_plays"))
+        for frame in (plays, plays.union(plays).repartition(5))
+    )
+    assert once == twice
+
+
 def test_zone_map_recovers_a_made_up_city(spark, tmp_path):
     city = {1: (0, 0), 2: (3, 0), 3: (0, 4), 4: (6, 5), 5: (-2, 1)}
     pairs = list(itertools.permutations(city, 2))

@@ -73,6 +73,15 @@ def test_importance_is_close_to_the_exact_solution(spark, data_dir, odd_dir):
         assert sum(scores.values()) == pytest.approx(1)
 
 
+def test_importance_converges_on_a_one_way_ring(spark):
+    """Momentum alone would swing ever wider here, so the loop has to give it up."""
+    stations = ["depot", "a", "b", "c", "a"]
+    calls = [{"run_id": 1, "stop_seq": n, "station": name} for n, name in enumerate(stations)]
+    source = tables(spark, transit_calls=calls)
+    scores = dict(station_importance(spark, source).collect())
+    assert scores == pytest.approx(exact_page_rank(source["transit_calls"]), rel=1e-3)
+
+
 def test_importance_does_not_list_the_links_of_a_shared_run_id(spark):
     """Every station links to every other one here, which would be 2.5 billion links."""
     calls = spark.range(100_000).selectExpr(

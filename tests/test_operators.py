@@ -10,8 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from martwright.operators.baskets import frequent_pairs
-from martwright.operators.joins import balanced_join
-from martwright.operators.medians import exact_median
+from martwright.operators.joins import balanced_join, new_rows
+from martwright.operators.medians import count_values, exact_median
 from martwright.operators.ranking import top_k, with_position, with_position_in_group
 from martwright.operators.temporal import join_as_of, sessionize
 from tests.support import rows, settings
@@ -31,6 +31,13 @@ def test_balanced_join_is_a_plain_join(spark, how):
     assert rows(balanced_join(left, right, "k", how)) == rows(left.join(right, "k", how))
 
 
+def test_new_rows_is_a_set_difference(spark):
+    known = spark.createDataFrame([("x", None), (None, None), ("old", "")], "a string, b string")
+    copies = [("x", None), (None, "x"), (None, None), ("", "")] * 2
+    delivered = spark.createDataFrame(copies, known.schema)
+    assert rows(new_rows(delivered, known)) == [("", ""), (None, "x")]
+
+
 def test_positions_have_no_gaps_across_partitions(spark, chance):
     values = [chance.choice([500, chance.randrange(1000)]) for _ in range(3000)]
     frame = spark.createDataFrame([(value,) for value in values], "value int")
@@ -64,7 +71,8 @@ def test_exact_median(spark, chance, band_width):
     records = [(size, value) for size, values in groups.items() for value in [*values, None]]
     frame = spark.createDataFrame([*records, (0, None)], "size int, value decimal(9,2)")
     expected = [(size, float(statistics.median(values))) for size, values in groups.items()]
-    assert rows(exact_median(frame, ["size"], "value", "median", band_width)) == expected
+    counts = count_values(frame, ["size"], "value")
+    assert rows(exact_median(counts, ["size"], "median", band_width)) == expected
 
 
 def test_as_of_join_takes_the_version_of_the_same_day(spark):
@@ -75,8 +83,8 @@ def test_as_of_join_takes_the_version_of_the_same_day(spark):
     assert [plan for *_, plan in joined] == [None, "a", "a", "b", None, None]
 
 
-@pytest.mark.parametrize("rows_per_shard", [40, 10_000])
-def test_sessions_do_not_depend_on_sharding(spark, chance, rows_per_shard):
+@pytest.mark.parametrize("min_hot_events", [40, 10_000])
+def test_sessions_are_the_same_for_hot_and_ordinary_keys(spark, chance, min_hot_events):
     events = [
         (chance.choice([0, chance.randrange(30)]), chance.randint(-4000, 4000), item)
         for item in chance.choices([None, *range(25)], k=900)
@@ -92,7 +100,7 @@ def test_sessions_do_not_depend_on_sharding(spark, chance, rows_per_shard):
         for session in sessions
     ]
     frame = spark.createDataFrame(events, "user int, time bigint, item int")
-    assert rows(sessionize(frame, "user", "time", "item", 30, rows_per_shard)) == expected
+    assert rows(sessionize(frame, "user", "time", "item", 30, min_hot_events)) == expected
 
 
 @pytest.mark.parametrize("min_support, block_size", [(3, 256), (3, 4), (2, 2), (1, 4)])

@@ -6,11 +6,11 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from martwright.sources.lines import scan_text
+from martwright.scratch import scratch_folder, shared_folder
+from martwright.sources.lines import number_lines, scan_text
 from martwright.sources.reports import ReportFormat, scan_kv, sink_kv
-from martwright.sources.scratch import scratch_folder, shared_folder
 from martwright.sources.tables import read_table
-from martwright.sources.versioned import ChangeLog, MergedTable, VersionedTable
+from martwright.sources.versioned import VersionedTable
 from tests.support import read_lines, rows, settings, write_files
 
 COUNTS = ReportFormat(("word",), ("n",))
@@ -20,7 +20,7 @@ def test_line_numbers_run_across_splits_and_deliveries(spark, tmp_path):
     lines = [f"line {n}" if n % 7 else "" for n in range(1, 3001)]
     files = {"day1/a b+c.txt": lines[:2000], "day2/a b+c.txt": lines[2000:], "é%.txt": ["x"]}
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        scanned = scan_text(spark, write_files(tmp_path, files), numbered=True)
+        scanned = number_lines(scan_text(spark, write_files(tmp_path, files)))
     expected = [("a b+c.txt", n, line) for n, line in enumerate(lines, 1)] + [("é%.txt", 1, "x")]
     assert rows(scanned, "file_name", "line_no", "line_text") == expected
 
@@ -76,26 +76,35 @@ def test_repeated_and_unfinished_batches_do_not_count(spark, tmp_path):
     folder = tmp_path / "odd [name]"
     table = VersionedTable(spark, folder, "id bigint")
     assert rows(table.read()) == []
-    table.commit("first", spark.range(2))
-    table.commit("first", spark.range(9))
+    table.append("first", spark.range(2))
+    table.append("first", spark.range(9))
     # A made-up leftover of a write that was stopped.
-    write_files(folder, {"v000002-second/part=all/part-0.parquet": ["cut off"]})
+    write_files(folder, {"v000002-second/added=all/part-0.parquet": ["cut off"]})
     assert (table.batches(), rows(table.read())) == (["first"], [(0,), (1,)])
-    table.commit("second", spark.range(5, 6))
+    table.append("second", spark.range(5, 6))
     assert rows(VersionedTable(spark, folder).read()) == [(0,), (1,), (5,)]
 
 
 def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, tmp_path):
-    table = MergedTable(spark, tmp_path, "id bigint", part=F.col("id") % 2)
+    table = VersionedTable(spark, tmp_path, "id bigint", part=F.col("id") % 2)
     for batch, changes in (("first", spark.range(4)), ("second", spark.range(2, 7, 2))):
         table.merge(batch, changes, lambda both: both.distinct(), table.parts_of(changes))
     assert rows(table.read()) == [(0,), (1,), (2,), (3,), (4,), (6,)]
-    assert [path.name for path in tmp_path.glob("*second/part=*")] == ["part=0"]
+    assert [path.name for path in tmp_path.glob("*second/*=*")] == ["whole=0"]
+
+
+def test_appending_compacts_only_a_partition_in_many_pieces(spark, tmp_path):
+    table = VersionedTable(spark, tmp_path, "id bigint", part=F.col("id") % 2)
+    table.max_pieces = 2
+    for number in (1, 2, 4, 6, 8):
+        table.append(str(number), spark.range(number, number + 1), parts={str(number % 2)})
+    assert rows(VersionedTable(spark, tmp_path).read()) == [(1,), (2,), (4,), (6,), (8,)]
+    assert [folder[-9:] for folder in table.obsolete_folders()] == ["v000002-2", "v000003-4"]
 
 
 def test_a_change_log_starts_again_from_a_snapshot(spark, tmp_path):
-    log = ChangeLog(spark, tmp_path, "id bigint")
-    log.max_length = 2
+    log = VersionedTable(spark, tmp_path, "id bigint")
+    log.max_pieces = 2
     for batch in range(4):
         log.append(str(batch), spark.range(batch, batch + 2), lambda both: both.distinct())
     assert [row[0] for row in rows(log.read())] == [0, 1, 2, 3, 3, 4]

@@ -1,12 +1,13 @@
 """Streams resume after a stop, ignore replays and pick up new files."""
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from martwright.sources.tables import read_table
-from martwright.sources.versioned import MergedTable, VersionedTable
+from martwright.sources.versioned import VersionedTable
 from martwright.streaming.counts import stream_word_count, stream_zone_demand
 from martwright.streaming.marts import (
     stream_churn_totals,
@@ -44,6 +45,15 @@ def test_a_word_seen_once_in_each_of_two_runs_counts(spark, tmp_path):
     assert rows(stream_word_count(spark, inbox, output=output)) == [("a", 3), ("b", 2)]
 
 
+def test_a_file_that_arrives_with_an_old_date_still_counts(spark, tmp_path):
+    inbox, output = tmp_path / "inbox", str(tmp_path / "counts")
+    stream_word_count(spark, write_files(inbox, {"today.txt": ["a"]}), output=output)
+    write_files(inbox, {"restored.txt": ["a"]})
+    a_year_ago = time.time() - 365 * 86_400
+    os.utime(inbox / "restored.txt", (a_year_ago, a_year_ago))
+    assert rows(stream_word_count(spark, inbox, output=output)) == [("a", 2)]
+
+
 def test_plays_sent_again_in_a_new_file_are_stored_once(spark, odd_dir, tmp_path):
     plays, output = read_table(spark, odd_dir, "play_facts"), str(tmp_path / "plays")
     for delivery in (plays.where("month(loaded_on) <= 6"), plays):
@@ -56,7 +66,7 @@ def test_a_landing_folder_is_watched_until_the_job_is_stopped(spark, tmp_path):
     inbox, output = tmp_path / "inbox", str(tmp_path / "churn")
     dimensions = {"offre_dimension.csv": ["1,a,Solo"], "region_dimension.csv": ["7,,,,,,Europe"]}
     write_files(inbox, dimensions)
-    totals = MergedTable(spark, f"{output}/table")
+    totals = VersionedTable(spark, f"{output}/table")
     with ThreadPoolExecutor() as pool:
         watcher = pool.submit(stream_churn_totals, spark, inbox, output=output, poll_seconds=1)
         try:

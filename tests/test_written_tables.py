@@ -9,13 +9,17 @@ from pyspark.sql import functions as F
 from martwright.plans.exports import loaders
 from martwright.plans.exports.landing import split_export_folder, spool_row_count_check
 from martwright.plans.exports.result_runs import publish_and_compare
-from martwright.plans.listening.mart import build_listening_mart, incremental_daily_plays
+from martwright.plans.listening.mart import (
+    build_listening_mart,
+    incremental_daily_plays,
+    read_listening_mart,
+)
 from martwright.plans.listening.profiles import apply_user_changes, upsert_user_dimension
 from martwright.plans.retail.rankings import orders_by_ship_date
 from martwright.plans.retail.star import build_retail_star
 from martwright.sources.layouts import LANDING_LAYOUTS
 from martwright.sources.tables import read_table
-from martwright.sources.versioned import MergedTable, VersionedTable, completed_versions
+from martwright.sources.versioned import VersionedTable, completed_versions
 from tests.support import export_lines, read_lines, rows, tables, write_files
 
 
@@ -123,10 +127,10 @@ def test_the_mart_accounts_for_every_play_and_survives_a_stop(spark, odd_dir, ou
     first = rows(build_listening_mart(spark, odd_dir, output=output))
     # A made-up leftover of a run that was stopped.
     write_files(output, {"v000002-build/outcome=accepted/part-0.parquet": ["cut off"]})
+    assert read_listening_mart(spark, output).count() == len(first)
     assert rows(build_listening_mart(spark, odd_dir, output=output)) == first
-    newest = completed_versions(spark, output)[-1]
-    quarantined = spark.read.parquet(f"{newest.folder}/outcome=quarantined")
-    assert newest.number == 3
+    quarantined = read_listening_mart(spark, output, "quarantined")
+    assert completed_versions(spark, output)[-1].number == 3
     assert quarantined.where("status = 'ok' OR original.loaded_on IS NULL").isEmpty()
     assert len(first) + quarantined.count() == read_table(spark, odd_dir, "play_facts").count()
 
@@ -160,7 +164,8 @@ def test_applying_user_changes_twice_changes_nothing(spark, odd_dir, output):
     changes = read_table(spark, odd_dir, "user_dynamic_dim")
     for batch in ("monday", "monday", "monday-again"):
         apply_user_changes(changes, batch, output)
-    current, rejected = (MergedTable(spark, f"{output}/{name}") for name in ("current", "rejected"))
+    current = VersionedTable(spark, f"{output}/current")
+    rejected = VersionedTable(spark, f"{output}/rejected")
     assert rows(current.read()) == rows(upsert_user_dimension(spark, odd_dir, batches=5))
     unusable = changes.where("user_id IS NULL OR valid_from IS NULL")
     assert rows(rejected.read(), *changes.columns) == rows(unusable)

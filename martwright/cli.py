@@ -9,7 +9,7 @@ import logging
 import typing
 from collections.abc import Sequence
 
-from martwright.jobs import JOBS
+from martwright.jobs import JOBS, TABLE_FORMATS
 from martwright.session import start_session
 
 log = logging.getLogger("martwright")
@@ -35,12 +35,29 @@ def build_parser() -> argparse.ArgumentParser:
             required=True,
             help="the report folder's prefix" if job.report else "the folder for the result",
         )
+        if job.writes_table:
+            command.add_argument("--table-format", choices=TABLE_FORMATS, default="parquet")
+        command.add_argument(
+            "--conf",
+            action="append",
+            default=[],
+            type=_setting,
+            metavar="NAME=VALUE",
+            help="a Spark setting; may be repeated",
+        )
         for parameter in job.parameters.values():
             if parameter.name not in _FOLDER_PARAMETERS:
                 _add_option(command, parameter)
     return parser
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, got {text!r}")
+    return name, value
+
+
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     kind, *_ = typing.get_args(parameter.annotation) or [parameter.annotation]
     if kind is bool:
@@ -57,10 +74,11 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
 def main(argv: Sequence[str] | None = None) -> int:
     """Print the result's folder and return 0; a failed job gives 1 and bad usage exits with 2."""
     options = vars(build_parser().parse_args(argv))
-    name, source, output = (options.pop(key) for key in ("job", "input", "output"))
+    name, source, output, settings = map(options.pop, ("job", "input", "output", "conf"))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     try:
-        print(JOBS[name].run(start_session(f"martwright {name}"), source, output, **options))
+        spark = start_session(f"martwright {name}", dict(settings))
+        print(JOBS[name].run(spark, source, output, **options))
     except Exception:
         log.exception("%s failed", name)
         return 1

@@ -19,11 +19,14 @@ from martwright.plans.subscriptions import reports as subscriptions
 from martwright.plans.taxi import demand, fares, quality, zones
 from martwright.plans.text import words
 from martwright.plans.transit import network, service
-from martwright.sources.reports import ReportFormat, sink_kv, stamped_folder
-from martwright.sources.tables import Source, write_table
+from martwright.sources.reports import CSV_OPTIONS, ReportFormat, sink_kv, stamped_folder
+from martwright.sources.tables import Source
 from martwright.streaming import counts as count_streams
 from martwright.streaming import marts as mart_streams
 
+# The formats in which a result table can be published, with their writer options.
+TABLE_FORMATS = {"parquet": {}, "csv": {**CSV_OPTIONS, "header": True}}
+
 
 @dataclass(frozen=True)
 class Job:
@@ -31,7 +34,7 @@ class Job:
 
     With a ``report`` format the result is written as text to ``<output>-<epoch seconds>``. A
     function with an ``output`` parameter writes its own tables there; if its result is not one of
-    them, it joins them as ``result_table``. Any other result becomes a Parquet table.
+    them, it joins them as ``result_table``. Any other result becomes the table ``<output>``.
     """
 
     function: Callable[..., DataFrame]
@@ -44,22 +47,35 @@ class Job:
         signature = inspect.signature(self.function, eval_str=True)
         return {name: p for name, p in signature.parameters.items() if p.kind is p.KEYWORD_ONLY}
 
-    def run(self, spark: SparkSession, source: Source, output: str, **options) -> str:
+    @property
+    def writes_table(self) -> bool:
+        """Whether ``run`` publishes the function's result as a table."""
+        return bool(self.result_table) or not (self.report or "output" in self.parameters)
+
+    def run(
+        self,
+        spark: SparkSession,
+        source: Source,
+        output: str,
+        table_format: str = "parquet",
+        **options,
+    ) -> str:
         """Run the job, and return the folder that holds its result."""
-        if self.report:
-            folder = stamped_folder(output)
-            if exists(spark, folder):
-                raise FileExistsError(f"{folder} already exists")
-            if "side_output" in self.parameters:
-                options["side_output"] = f"{folder}-details"
-            return sink_kv(self.function(spark, source, **options), self.report, folder)
+        folder = stamped_folder(output) if self.report else output
         if "output" in self.parameters:
-            result = self.function(spark, source, output=output, **options)
-            if self.result_table:
-                write_table(result, child(output, self.result_table))
-        else:
-            write_table(self.function(spark, source, **options), output)
-        return output
+            options["output"] = folder
+        elif exists(spark, folder):
+            raise FileExistsError(f"{folder} already exists")
+        if "side_output" in self.parameters:
+            options["side_output"] = f"{folder}-details"
+
+        result = self.function(spark, source, **options)
+        if self.report:
+            sink_kv(result, self.report, folder)
+        elif self.writes_table:
+            table = child(folder, self.result_table) if self.result_table else folder
+            result.write.save(table, table_format, "errorifexists", **TABLE_FORMATS[table_format])
+        return folder
 
 
 def _report(function: Callable[..., DataFrame], keys: str, values: str, **form: str) -> Job:

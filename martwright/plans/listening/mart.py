@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -105,11 +103,15 @@ def incremental_daily_plays(
         part=month_of("play_day"),
     )
     if done := totals.last_mark("through-"):
-        plays = plays.where(F.col("loaded_on") > datetime.date.fromisoformat(done))
+        plays = plays.where(F.col("loaded_on") > done)
     loads = (
         dated_plays(plays.select("loaded_on", "play_date").distinct())
         .groupBy(F.trunc("loaded_on", "quarter"))
-        .agg(F.min("loaded_on"), F.max("loaded_on"), F.collect_set(totals.part))
+        .agg(
+            F.min("loaded_on").cast("string"),
+            F.max("loaded_on").cast("string"),
+            F.collect_set(totals.part),
+        )
     )
     # One row per quarter, with the names of the months that it touches.
     for _, first, last, months in sorted(loads.collect()):

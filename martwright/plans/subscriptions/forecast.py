@@ -8,6 +8,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.functions.numbers import ratio
 from martwright.operators.learning import fit_encoder, levels, numbers
 from martwright.plans.subscriptions.lookups import billing_day
 from martwright.scratch import checkpoint
@@ -15,6 +16,9 @@ from martwright.sources.tables import Source, read_table
 
 _IDS = ["offer_id", "region_id", "segment_id"]
 _COUNTS = ["active_subs", "cancellations"]
+# In training a fact weighs at most this many subscribers, and loses at most all of them. Without
+# these bounds one garbled count can make the fit diverge.
+_MAX_WEIGHT = 1e6
 
 
 def cancellation_forecast(
@@ -35,10 +39,12 @@ def cancellation_forecast(
         .where((F.col("active_subs") > 0) & (F.col("cancellations") >= 0))
         .withColumn("month", F.month(billing_day()))
     )
+    exposure = F.least("active_subs", F.lit(_MAX_WEIGHT))
+    rate = F.least(ratio(F.col("cancellations"), F.col("active_subs")), F.lit(1.0))
     totals = (
         facts.where(F.col("day_no") <= last_known_day)
         .groupBy(*_IDS, "month")
-        .agg(*(F.sum(F.col(name).cast("double")).alias(name) for name in _COUNTS))
+        .agg(F.sum(exposure).alias("active_subs"), F.sum(rate * exposure).alias("cancellations"))
     )
     training = checkpoint(_described(totals))
     later = facts.where(F.col("day_no") > last_known_day)

@@ -16,6 +16,8 @@ from martwright.operators.cleaning import project_fields
 from martwright.operators.ranking import sort_rows
 from martwright.sources.lines import SERIAL_BITS
 
+# Quotes are doubled, as other tools expect, and padding is kept.
+CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -64,11 +66,5 @@ def scan_kv(spark: SparkSession, folder: PathLike) -> DataFrame:
 
 def sink_listing(sorted_rows: DataFrame, folder: PathLike) -> str:
     """Write rows as headerless CSV in the order that they have, and return the folder."""
-    sorted_rows.write.csv(
-        os.fspath(folder),
-        mode="errorifexists",
-        escape='"',
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
+    sorted_rows.write.csv(os.fspath(folder), mode="errorifexists", **CSV_OPTIONS)
     return os.fspath(folder)

@@ -11,15 +11,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.filesystem import child
 from martwright.functions.text import tokenize_whitespace
 from martwright.operators.cleaning import drop_nulls
 from martwright.plans.taxi.demand import DISPUTED_PAYMENT
 from martwright.plans.text.words import count_tokens, having_min_count
 from martwright.scratch import scratch_folder
 from martwright.sources.tables import Source
-from martwright.sources.versioned import VersionedTable
-from martwright.streaming.runner import read_stream, run_stream
+from martwright.streaming.runner import StreamRun
 
 
 def stream_word_count(
@@ -36,10 +34,10 @@ def stream_word_count(
 
     Returns the current counts: ``word`` and ``n``.
     """
-    output = output or scratch_folder(spark, "word-stream")
-    texts = read_stream(spark, source, "documents", output)
+    run = StreamRun(spark, source, output or scratch_folder(spark, "word-stream"), poll_seconds)
+    texts = run.read("documents")
     counts = having_min_count(count_tokens(texts, tokenize_whitespace(F.col("text"))), min_count)
-    return _publish_counts(counts, ["word"], output, poll_seconds)
+    return _publish_counts(run, counts, ["word"])
 
 
 def stream_zone_demand(
@@ -56,8 +54,8 @@ def stream_zone_demand(
 
     Returns the current counts: ``pickup_zone``, ``window_start``, ``n_trips`` and ``n_disputes``.
     """
-    output = output or scratch_folder(spark, "demand-stream")
-    trips = drop_nulls(read_stream(spark, source, "taxi_trips", output), "pickup_ts", "pickup_zone")
+    run = StreamRun(spark, source, output or scratch_folder(spark, "demand-stream"), poll_seconds)
+    trips = drop_nulls(run.read("taxi_trips"), "pickup_ts", "pickup_zone")
     demand = (
         trips.withColumn("period", F.window("pickup_ts", "60 minutes", "30 minutes"))
         .groupBy("pickup_zone", F.col("period.start").alias("window_start"))
@@ -66,7 +64,7 @@ def stream_zone_demand(
             F.count_if(F.col("payment_type") == DISPUTED_PAYMENT).alias("n_disputes"),
         )
     )
-    return _publish_counts(demand, ["pickup_zone", "window_start"], output, poll_seconds)
+    return _publish_counts(run, demand, ["pickup_zone", "window_start"])
 
 
 def current_counts(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -75,10 +73,8 @@ def current_counts(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     return changes.groupBy(*keys).agg(*(F.max(name).alias(name) for name in counts))
 
 
-def _publish_counts(
-    counts: DataFrame, keys: Sequence[str], output: str, poll_seconds: int | None
-) -> DataFrame:
-    log = VersionedTable(counts.sparkSession, child(output, "table"), counts.schema)
+def _publish_counts(run: StreamRun, counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    log = run.table(counts.schema)
     current = partial(current_counts, keys=keys)
-    run_stream(counts, "update", log, partial(log.append, combine=current), output, poll_seconds)
+    run.feed(counts, "update", partial(log.append, combine=current))
     return current(log.read())

@@ -2,7 +2,8 @@
 
 Their state is the stored table itself, and each micro-batch is an ordinary batch query. That lets
 a batch be totalled before it is joined or compared with what is stored, so a hot user or a flood
-of copies shrinks to a few rows before any shuffle.
+of copies shrinks to a few rows before any shuffle. Dimensions are read anew for each batch, so a
+job that keeps watching also knows the members that were added since it started.
 """
 
 from __future__ import annotations
@@ -10,17 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.filesystem import child
 from martwright.functions.dates import month_of, parse_day
 from martwright.functions.numbers import ratio, sum_or_zero
 from martwright.operators.joins import join_star, new_rows
 from martwright.plans.listening.lookups import listener_dimensions
 from martwright.plans.listening.reports import revenue_by_profile
 from martwright.plans.subscriptions.lookups import dimensions
-from martwright.scratch import checkpoint, materialize, scratch_folder
+from martwright.scratch import scratch_folder
 from martwright.sources.tables import Source
-from martwright.sources.versioned import VersionedTable
-from martwright.streaming.runner import read_stream, run_stream
+from martwright.streaming.runner import StreamRun
 
 REVENUE_SCHEMA = (
     "country string, age_band string, n_plays bigint, revenue double, avg_revenue double"
@@ -39,14 +38,12 @@ def stream_revenue_by_country_age(
 ) -> DataFrame:
     """Keep the mean revenue per play by country and age band current as plays arrive.
 
-    It gives the figures of ``avg_revenue_by_country_age`` without reading old plays again. Listener
-    profiles are resolved once, when the job starts.
+    It gives the figures of ``avg_revenue_by_country_age`` without reading old plays again.
 
     Returns the current report: ``country``, ``age_band``, ``n_plays`` and ``avg_revenue``.
     """
-    output = output or scratch_folder(spark, "revenue-stream")
-    listeners = [materialize(dimension) for dimension in listener_dimensions(spark, source)]
-    report = VersionedTable(spark, child(output, "table"), REVENUE_SCHEMA)
+    run = StreamRun(spark, source, output or scratch_folder(spark, "revenue-stream"), poll_seconds)
+    report = run.table(REVENUE_SCHEMA)
 
     def add_up(totals: DataFrame) -> DataFrame:
         return totals.groupBy("country", "age_band").agg(
@@ -56,10 +53,10 @@ def stream_revenue_by_country_age(
         )
 
     def store(batch: str, plays: DataFrame) -> None:
-        report.merge(batch, revenue_by_profile(plays, listeners), add_up)
+        report.merge(batch, revenue_by_profile(plays, listener_dimensions(spark, source)), add_up)
 
-    stream = read_stream(spark, source, "play_facts", output).select("user_id", "revenue_usd")
-    run_stream(stream, "append", report, store, output, poll_seconds)
+    stream = run.read("play_facts").select("user_id", "revenue_usd")
+    run.feed(stream, "append", store)
     return report.read().drop("revenue")
 
 
@@ -72,16 +69,14 @@ def stream_churn_totals(
 ) -> DataFrame:
     """Keep a table of cancellations by offer type and continent current as facts arrive.
 
-    A wave of cancellations then shows with the next batch instead of the next full report. Offers
-    and regions are resolved once, when the job starts.
+    A wave of cancellations then shows with the next batch instead of the next full report.
 
     Returns the current table: ``offer_type``, ``continent``, ``n_rows``, ``cancellations`` and
     ``last_day_no``.
     """
-    output = output or scratch_folder(spark, "churn-stream")
+    run = StreamRun(spark, source, output or scratch_folder(spark, "churn-stream"), poll_seconds)
     attributes = ["offer_type", "continent"]
-    members = [(checkpoint(rows), key) for rows, key in dimensions(spark, source, *attributes)]
-    totals = VersionedTable(spark, child(output, "table"), CHURN_SCHEMA)
+    totals = run.table(CHURN_SCHEMA)
     measures = [
         F.sum("n_rows").alias("n_rows"),
         sum_or_zero("cancellations").alias("cancellations"),
@@ -90,13 +85,13 @@ def stream_churn_totals(
 
     def store(batch: str, facts: DataFrame) -> None:
         per_ids = facts.groupBy("offer_id", "region_id").agg(*measures)
-        changes = join_star(per_ids, members)
+        changes = join_star(per_ids, dimensions(spark, source, *attributes))
         totals.merge(batch, changes, lambda rows: rows.groupBy(*attributes).agg(*measures))
 
-    stream = read_stream(spark, source, "subscription_facts", output).selectExpr(
+    stream = run.read("subscription_facts").selectExpr(
         "offer_id", "region_id", "1 AS n_rows", "cancellations", "day_no AS last_day_no"
     )
-    run_stream(stream, "append", totals, store, output, poll_seconds)
+    run.feed(stream, "append", store)
     return totals.read()
 
 
@@ -116,18 +111,21 @@ def stream_dedupe_plays(
 
     Returns the stored plays, with every column but ``loaded_on``.
     """
-    output = output or scratch_folder(spark, "play-stream")
-    stream = read_stream(spark, source, "play_facts", output).drop("loaded_on")
+    run = StreamRun(spark, source, output or scratch_folder(spark, "play-stream"), poll_seconds)
+    stream = run.read("play_facts").drop("loaded_on")
     month = month_of(parse_day(F.col("play_date")))
-    stored = VersionedTable(spark, child(output, "table"), stream.schema, part=month)
+    stored = run.table(stream.schema, part=month)
 
     def store(batch: str, plays: DataFrame) -> None:
-        starts = materialize(plays.select("play_date", "play_minute").distinct())
-        months = stored.parts_of(starts)
-        known = stored.read(months)
-        same_start = [known[name].eqNullSafe(starts[name]) for name in starts.columns]
-        suspects = known.join(starts, same_start, "left_semi")
-        stored.append(batch, new_rows(plays, suspects), parts=months)
-
-    run_stream(stream, "append", stored, store, output, poll_seconds)
+        starts = plays.select("play_date", "play_minute").distinct().cache()
+        try:
+            months = stored.parts_of(starts)
+            known = stored.read(months)
+            same_start = [known[name].eqNullSafe(starts[name]) for name in starts.columns]
+            suspects = known.join(starts, same_start, "left_semi")
+            stored.append(batch, new_rows(plays, suspects), parts=months)
+        finally:
+            starts.unpersist()
+
+    run.feed(stream, "append", store)
     return stored.read()

@@ -1,12 +1,14 @@
-"""Open a source table as a stream of files, and run a stream into a batch handler."""
+"""Open a source table as a stream of files, and run a stream into a versioned table."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from martwright.filesystem import child, count_input_files, is_folder, literal
 from martwright.sources.exports import files_of_table, parse_table
@@ -19,74 +21,80 @@ from martwright.sources.versioned import (
     next_version_folder,
 )
 
+# A backlog is worked off in at least so many batches, so that a stop keeps most of the progress.
 BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 _REPLAY_FILES = 4 * BACKLOG_BATCHES
 
 
-def read_stream(spark: SparkSession, source: Source, name: str, output: str) -> DataFrame:
-    """A table as a stream that works off its backlog in several batches.
+@dataclass(frozen=True)
+class StreamRun:
+    """One run of a streaming job: where it reads, where it writes, and whether it keeps going.
 
-    A landing folder or a folder of Parquet files is watched where it lies. A single file or a
-    DataFrame cannot grow; it is replayed from a copy in ``<output>/replay`` that is made once.
+    Without ``poll_seconds`` it ends once it has worked off what has arrived.
     """
-    if comes_as_text(spark, source, name):
-        files = files_of_table(spark, source, name)
-        reader = _batched_reader(open_text(spark.read, *files))
-        return parse_table(open_text(reader, *files), name)
-    table = read_table(spark, source, name)
-    if not isinstance(source, Mapping) and is_folder(spark, table_path(source, name)):
-        folder = literal(table_path(source, name))
-    else:
-        folder = literal(_replay_folder(table, child(output, "replay")))
-        table = spark.read.schema(table.schema).parquet(folder)
-    return _batched_reader(table).schema(table.schema).parquet(folder)
-
-
-def run_stream(
-    stream: DataFrame,
-    mode: str,
-    table: VersionedTable,
-    store: Callable[[str, DataFrame], None],
-    output: str,
-    poll_seconds: int | None = None,
-) -> None:
-    """Pass ``store`` the name and rows of each micro-batch that is not in the table yet."""
-
-    def handle(rows: DataFrame, batch_id: int) -> None:
-        batch = f"batch-{batch_id}"
-        if batch in table.batches():
-            # The replay is still computed, so that the stream's own state catches up.
-            rows.write.format("noop").mode("append").save()
+
+    spark: SparkSession
+    source: Source
+    output: str
+    poll_seconds: int | None = None
+
+    def read(self, name: str) -> DataFrame:
+        """A table of the source as a stream.
+
+        A landing folder or a folder of Parquet files is watched where it lies. A single file or a
+        DataFrame cannot grow; it is replayed from a copy in ``<output>/replay`` that is made once.
+        """
+        spark, source = self.spark, self.source
+        if comes_as_text(spark, source, name):
+            files = files_of_table(spark, source, name)
+            return parse_table(open_text(self._reader(open_text(spark.read, *files)), *files), name)
+        table = read_table(spark, source, name)
+        if not isinstance(source, Mapping) and is_folder(spark, table_path(source, name)):
+            folder = literal(table_path(source, name))
+        else:
+            folder = literal(self._replay_folder(table))
+            table = spark.read.schema(table.schema).parquet(folder)
+        return self._reader(table).schema(table.schema).parquet(folder)
+
+    def table(self, schema: StructType | str | None, part: Column | None = None) -> VersionedTable:
+        """The table that holds the job's result."""
+        return VersionedTable(self.spark, child(self.output, "table"), schema, part)
+
+    def feed(self, stream: DataFrame, mode: str, store: Callable[[str, DataFrame], None]) -> None:
+        """Pass ``store`` the name and rows of each micro-batch that is not in the table yet."""
+
+        def handle(rows: DataFrame, batch_id: int) -> None:
+            batch = f"batch-{batch_id}"
+            if batch in self.table(None).batches():
+                # The replay is still computed, so that the stream's own state catches up.
+                rows.write.format("noop").mode("append").save()
+            else:
+                store(batch, rows)
+
+        writer = stream.writeStream.outputMode(mode).foreachBatch(handle)
+        if self.poll_seconds is None:
+            writer = writer.trigger(availableNow=True)
         else:
-            store(batch, rows)
-
-    writer = stream.writeStream.outputMode(mode).foreachBatch(handle)
-    if poll_seconds is None:
-        writer = writer.trigger(availableNow=True)
-    else:
-        writer = writer.trigger(processingTime=f"{poll_seconds} seconds")
-    query = writer.start(checkpointLocation=child(output, "progress"))
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
-
-def _batched_reader(backlog: DataFrame) -> DataStreamReader:
-    per_batch = min(math.ceil(count_input_files(backlog) / BACKLOG_BATCHES), MAX_FILES_PER_BATCH)
-    return backlog.sparkSession.readStream.options(
-        maxFilesPerTrigger=per_batch or MAX_FILES_PER_BATCH,
+            writer = writer.trigger(processingTime=f"{self.poll_seconds} seconds")
+        query = writer.start(checkpointLocation=child(self.output, "progress"))
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+    def _reader(self, backlog: DataFrame) -> DataStreamReader:
+        per_batch = MAX_FILES_PER_BATCH
+        if self.poll_seconds is None:
+            per_batch = min(per_batch, math.ceil(count_input_files(backlog) / BACKLOG_BATCHES) or 1)
         # By default Spark skips a file that was last written a week before the newest one it saw.
-        maxFileAge="36500d",
-    )
-
-
-def _replay_folder(table: DataFrame, copies: str) -> str:
-    """A folder that holds the table's rows, unchanged and in their order, as several files."""
-    spark = table.sparkSession
-    if not completed_versions(spark, copies):
-        rows_per_file = math.ceil(table.count() / _REPLAY_FILES)
-        writer = table.write.options(maxRecordsPerFile=rows_per_file, **MARK_SUCCESS)
-        writer.parquet(next_version_folder(spark, copies, "copy"))
-    return completed_versions(spark, copies)[0].folder
+        return self.spark.readStream.options(maxFilesPerTrigger=per_batch, maxFileAge="36500d")
+
+    def _replay_folder(self, table: DataFrame) -> str:
+        """A folder that holds the table's rows, unchanged and in their order, as several files."""
+        copies = child(self.output, "replay")
+        if not completed_versions(self.spark, copies):
+            rows_per_file = math.ceil(table.count() / _REPLAY_FILES)
+            writer = table.write.options(maxRecordsPerFile=rows_per_file, **MARK_SUCCESS)
+            writer.parquet(next_version_folder(self.spark, copies, "copy"))
+        return completed_versions(self.spark, copies)[0].folder

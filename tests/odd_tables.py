@@ -30,6 +30,7 @@ US_DATES = ["2/30/2023", "02/29/2024", "1/5/23", "13/1/2023", "1/5/2023\n", " 1/
 NAMES = ["", " ", "9", "10", "é", "Z", "\uff5e", "\U0001f600", "a - b", "a\tb"]
 ODD_VALUES = {
     "play_date": ["20240230", "2024-2-3", "20240229", "2024-0229", "20240101\n", "19991231", ""],
+    "loaded_on": [datetime.date.min],
     "play_minute": [-1, 0, 1439, 1440],
     "duration_sec": NUMBERS,
     "revenue_usd": NUMBERS,

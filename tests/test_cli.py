@@ -160,6 +160,13 @@ def test_other_results_become_parquet(spark, run):
     assert code == 0 and rows(spark.read.parquet(folder)) == [(4, 9, 6)]
 
 
+def test_a_table_can_be_written_as_csv_but_never_over_another(run):
+    code, folder = run("text_profile", POEM, "--table-format", "csv")
+    assert code == 0 and read_lines(folder) == ["n_lines,n_tokens,n_distinct", "4,9,6"]
+    assert run("most_frequent_word", POEM)[0] == 1
+    assert read_lines(folder)[-1] == "4,9,6"
+
+
 def test_line_counts_are_written_beside_the_split_tables(spark, run):
     _, folder = run("split_export_folder", PIPES | {"notes.txt": ["", "ID_x", "hello"]})
     assert spark.read.parquet(f"{folder}/pipe_orders").count() == 6

@@ -166,6 +166,14 @@ def test_one_training_row_or_none(spark, model, table, earlier, later, expected)
     assert model(spark, tables(spark, **{table: [earlier]})).collect() == []
 
 
+@pytest.mark.parametrize("active_subs, cancellations", [(1, 2**62), (2**62, 0), (2**62, 2**62)])
+def test_a_garbled_count_does_not_break_the_forecast(spark, active_subs, cancellations):
+    facts = [movement(day, 5) | {"offer_id": day % 4} for day in [*range(1, 400), 700]]
+    garbled = movement(9, cancellations) | {"offer_id": 9, "active_subs": active_subs}
+    source = tables(spark, subscription_facts=[*facts, garbled])
+    assert 1 < cancellation_forecast(spark, source).first().predicted < 25
+
+
 def test_a_mistyped_fare_barely_moves_the_quotes(spark):
     trips = [trip(1 + n % 20, 3 + 2 * (1 + n % 9), 1 + n % 9) for n in range(400)]
     source = tables(spark, taxi_trips=[*trips, trip(2, 9_999_999), trip(30, distance=5)])

@@ -72,7 +72,10 @@ def test_a_landing_folder_is_watched_until_the_job_is_stopped(spark, tmp_path):
         try:
             for day in (1, 2):
                 delivery = tmp_path / f"day{day}"
-                write_files(delivery, {"abonnement_facts.csv": ["ID_date", f"{day},1,7,3,0,9,5"]})
+                # Each delivery brings an offer that the running job has not seen before.
+                facts, offers = ["ID_date", f"{day},new{day},7,3,0,9,5"], [f"new{day},b,Solo"]
+                write_files(delivery, {"abonnement_facts.csv": facts})
+                write_files(delivery, {"offre_dimension.csv": offers})
                 delivery.rename(inbox / delivery.name)
                 deadline = time.monotonic() + 120
                 while len(totals.batches()) < day and not watcher.done():

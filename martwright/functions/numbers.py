@@ -35,11 +35,11 @@ def parse_key(text: Column) -> Column:
 def parse_number(text: Column) -> Column:
     """A finite number, with a decimal point or comma and an optional exponent; else null.
 
-    Double quotes and padding are ignored.
+    Double quotes and padding are ignored. Most values are plain, and skip the work of tidying.
     """
     pointed = F.replace(without_quotes(text), F.lit(","), F.lit("."))
     is_number = pointed.rlike(rf"\A{_PADDING}{_DECIMAL_NUMBER}{_PADDING}\z")
-    number = F.when(is_number, pointed.try_cast("double"))
+    number = parse_plain_decimal(text).when(is_number, pointed.try_cast("double"))
     return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
 
 

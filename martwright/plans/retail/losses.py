@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import parse_us_day
-from martwright.operators.cleaning import drop_nulls
+from martwright.operators.cleaning import compute_once, drop_nulls
 from martwright.operators.learning import fit_encoder, levels, numbers
 from martwright.scratch import checkpoint
 from martwright.sources.tables import Source, read_table
@@ -25,9 +25,10 @@ def loss_making_rows(spark: SparkSession, source: Source, *, from_year: int = 20
     nothing to learn from.
     """
     is_return = F.coalesce(F.col("sales") < 0, F.col("quantity") < 0, F.lit(False))
-    rows = drop_nulls(read_table(spark, source, "retail_rows"), "profit").select(
+    rows = drop_nulls(read_table(spark, source, "retail_rows"), "profit")
+    rows = compute_once(rows, year=F.year(parse_us_day(F.col("order_date")))).select(
         "row_id",
-        F.year(parse_us_day(F.col("order_date"))).alias("year"),
+        "year",
         (F.col("profit") < 0).alias("is_loss"),
         is_return.alias("is_return"),
         (F.when(is_return, -1).otherwise(1) * F.col("profit") < 0).cast("double").alias("label"),

@@ -9,6 +9,7 @@ from martwright.functions.dates import month_of
 from martwright.functions.fields import clean_field, split_fields
 from martwright.functions.numbers import ratio, sum_or_zero, truncate_to_long
 from martwright.operators.cleaning import (
+    compute_once,
     drop_header_rows,
     drop_malformed_rows,
     drop_nulls,
@@ -44,7 +45,7 @@ def churn_by_offer_continent(spark: SparkSession, source: Source) -> DataFrame:
         _exported_members(spark, source, REGIONS, "continent"),
     ]
     # Header lines and empty ids match no member, so the joins drop them.
-    per_ids = per_raw_ids.withColumns({name: clean_field(F.col(name)) for name in ids})
+    per_ids = compute_once(per_raw_ids, **{name: clean_field(F.col(name)) for name in ids})
     return (
         join_star(per_ids, members)
         .groupBy("offer_type", "continent")

@@ -35,24 +35,26 @@ from martwright.functions.fields import (
 from martwright.functions.numbers import is_plain_decimal, parse_flag, parse_number
 from martwright.operators.cleaning import compute_once, drop_header_rows
 from martwright.sources.layouts import RETAIL, Layout
-from martwright.sources.lines import PROMPT, RETAIL_HEADER_START, line_kind
+from martwright.sources.lines import PROMPT, RETAIL_HEADER_START, is_data
 from martwright.sources.quarantine import OK, fail_on_bad_lines
 
 RETAIL_MEASURES = ("sales", "quantity", "discount", "profit")
 
 
 def with_fields(
-    lines: DataFrame, layout: Layout, tidy: Callable[[Column], Column] = unquote
+    lines: DataFrame, layout: Layout, tidy: Callable[[Column], Column] | None = unquote
 ) -> DataFrame:
     """Add the array ``fields`` and one text column per field of the layout, null where absent.
 
     ``tidy`` is applied to comma-separated fields; pipe files know no quoting.
     """
     line = F.col("line_text")
-    if layout.separator == ",":
+    if layout.separator != ",":
+        fields = split_terminated(line, layout.separator)
+    elif tidy:
         fields = F.transform(split_outside_quotes(line), tidy)
     else:
-        fields = split_terminated(line, layout.separator)
+        fields = split_outside_quotes(line)
     named = {name: field_at(F.col("fields"), at) for name, at in layout.positions.items()}
     return compute_once(lines, fields=fields).withColumns(named)
 
@@ -83,7 +85,7 @@ def typed_columns(layout: Layout, **overrides: Column) -> dict[str, Column]:
 
 def data_lines(lines: DataFrame) -> DataFrame:
     """The lines that are neither headers nor SQL client noise."""
-    return lines.where(line_kind(F.col("line_text")) == "data")
+    return lines.where(is_data(F.col("line_text")))
 
 
 def scan_table_dir(lines: DataFrame, layouts: Iterable[Layout]) -> dict[str, DataFrame]:
@@ -105,11 +107,14 @@ def scan_csv(lines: DataFrame, layout: Layout, allow_extra_fields: bool = True)
     Ids are cleaned, and null if empty. Without ``allow_extra_fields`` a line with too many fields
     is skipped, because an unquoted decimal comma has shifted its measures.
     """
-    rows = with_fields(data_lines(lines), layout)
+    rows = with_fields(data_lines(lines), layout, tidy=None)
     if not allow_extra_fields:
         rows = rows.where(F.size("fields") <= len(layout.types))
-    cleaned_ids = {name: null_if_empty(clean_field(F.col(name))) for name in layout.ids}
-    return rows.withColumns(typed_columns(layout, **cleaned_ids)).drop("fields", "line_text")
+    # Reports use few of the fields. Tidying column by column lets Spark skip the others.
+    texts = {name: unquote(F.col(name)) for name in layout.types}
+    ids = {name: null_if_empty(clean_field(F.col(name))) for name in layout.ids}
+    typed = rows.withColumns(texts | ids).withColumns(typed_columns(layout))
+    return typed.drop("fields", "line_text")
 
 
 def scan_tbl(lines: DataFrame, layout: Layout) -> DataFrame:
@@ -133,11 +138,9 @@ def check_retail_lines(lines: DataFrame) -> DataFrame:
     line = F.col("line_text")
     candidates = lines.where((line != "") & ~line.startswith(RETAIL_HEADER_START))
     bad_measure = reduce(or_, (~is_plain_decimal(F.col(name)) for name in RETAIL_MEASURES))
-    status = (
-        F.when(~is_csv_record(line, len(RETAIL.types)), "malformed")
-        .when(bad_measure, "bad_measure")
-        .otherwise(OK)
-    )
+    n_fields = len(RETAIL.types)
+    malformed = (F.size("fields") != n_fields) | line.contains('"') & ~is_csv_record(line, n_fields)
+    status = F.when(malformed, "malformed").when(bad_measure, "bad_measure").otherwise(OK)
     return compute_once(with_fields(candidates, RETAIL, _unquote_or_null), status=status)
 
 

@@ -10,15 +10,17 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from martwright.filesystem import PathLike, child, is_folder, literal
 from martwright.functions.fields import null_if_empty
 from martwright.sources.delimited import scan_csv, scan_retail_csv
-from martwright.sources.layouts import ALL_LAYOUTS, PLAYS, RETAIL, SUBSCRIPTIONS
+from martwright.sources.layouts import ALL_LAYOUTS, PLAYS, RETAIL, SUBSCRIPTIONS, Layout
 from martwright.sources.lines import number_lines, scan_text
 from martwright.sources.schemas import TABLE_SCHEMAS
 
@@ -51,21 +53,20 @@ def scan_export(spark: SparkSession, folder: PathLike, file_name: str, numbered:
 
 
 def parse_table(lines: DataFrame, name: str) -> DataFrame:
-    """A table from the lines of its files. Texts and facts need no line order, so they stream."""
+    """A table from the lines of its files. Texts and mart facts may also come as a stream."""
     if name == "documents":
         return lines.select(F.concat("line_text", F.lit("\n")).alias("text"))
-    lines = lines.withColumn("file_name", _export_name())
-    if "line_no" in TABLE_SCHEMAS[name]:
-        lines = number_lines(lines)
     if name == "export_lines":
-        return lines
+        export = null_if_empty(F.regexp_extract("file_path", _path_pattern(ALL_LAYOUTS), 1))
+        return number_lines(lines.withColumn("file_name", F.coalesce(export, "file_name")))
     layout = _LAYOUT_OF_TABLE[name]
     if layout is RETAIL:
-        others = [other.file_name for other in ALL_LAYOUTS if other is not RETAIL]
-        return scan_retail_csv(lines.where(~F.col("file_name").isin(others)))
-    rows = scan_csv(lines, layout, allow_extra_fields=layout not in (PLAYS, SUBSCRIPTIONS))
-    provenance = [column for column in ("line_no", "loaded_on") if column in TABLE_SCHEMAS[name]]
-    return rows.select(*layout.types, *provenance)
+        return scan_retail_csv(_without_other_exports(lines, RETAIL))
+    if layout in (PLAYS, SUBSCRIPTIONS):
+        facts = scan_csv(lines, layout, allow_extra_fields=False)
+        return facts.select(*StructType.fromDDL(TABLE_SCHEMAS[name]).names)
+    numbered = number_lines(lines.withColumn("file_name", F.lit(layout.file_name)))
+    return scan_csv(numbered, layout).select("line_no", *layout.types)
 
 
 def _files(spark: SparkSession, folder: PathLike, file_name: str, pattern: str) -> Files:
@@ -74,9 +75,15 @@ def _files(spark: SparkSession, folder: PathLike, file_name: str, pattern: str)
     return Files(os.fspath(folder), f"{pattern}{{,{','.join(_COMPRESSED)}}}")
 
 
-def _export_name() -> Column:
-    """The known export that a line's file is, or is a part of; else the file's own name."""
-    known = "|".join(re.escape(layout.file_name) for layout in ALL_LAYOUTS)
+def _without_other_exports(lines: DataFrame, own: Layout) -> DataFrame:
+    others = [layout for layout in ALL_LAYOUTS if layout is not own]
+    is_other = F.col("file_path").rlike(_path_pattern(others))
+    # The file listing answers this, and it usually spares every line the test of its path.
+    return lines if lines.where(is_other).isEmpty() else lines.where(~is_other)
+
+
+def _path_pattern(layouts: Iterable[Layout]) -> str:
+    """A regex for the path of any file of these exports, which captures the export's name."""
+    names = "|".join(re.escape(layout.file_name) for layout in layouts)
     compressed = "|".join(map(re.escape, _COMPRESSED))
-    export = F.regexp_extract("file_path", rf"/({known})(?:{compressed}|/.*)?\z", 1)
-    return F.coalesce(null_if_empty(export), "file_name")
+    return rf"/({names})(?:{compressed}|/.*)?\z"

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from martwright.filesystem import PathLike, count_input_files
-from martwright.functions.fields import without_quotes
 from martwright.scratch import materialize
 
 # What a SQL client mixes into a spooled export: its prompt, and a row count after each query.
@@ -19,6 +18,10 @@ FOOTER_SUFFIX = r" lignes selectionnees\.\z"
 MART_HEADER_START = "ID_"
 RETAIL_HEADER_START = "Row ID,"
 
+_NOISE = rf" *+\z|{PROMPT}|[0-9]++{FOOTER_SUFFIX}"
+# Either start of a header, with any double quotes before each of its characters.
+_HEADER = "|".join('"*+'.join(["", *start]) for start in (MART_HEADER_START, RETAIL_HEADER_START))
+
 # Spark numbers the rows of task n from n * 2^33.
 SERIAL_BITS = 33
 # At 128 MB a split this is 256 TB of text, described by some 50 MB of integers.
@@ -32,10 +35,13 @@ def is_blank(line: Column) -> Column:
 
 def line_kind(line: Column) -> Column:
     """Class a line as "noise" (blank, prompt or row count), "header" or "data"."""
-    noise = is_blank(line) | line.startswith(PROMPT) | line.rlike(rf"\A[0-9]++{FOOTER_SUFFIX}")
-    bare = without_quotes(line)
-    header = bare.startswith(MART_HEADER_START) | bare.startswith(RETAIL_HEADER_START)
-    return F.when(noise, "noise").when(header, "header").otherwise("data")
+    is_noise = line.rlike(rf"\A(?:{_NOISE})")
+    return F.when(is_data(line), "data").when(is_noise, "noise").otherwise("header")
+
+
+def is_data(line: Column) -> Column:
+    """Whether the line is neither a header nor SQL client noise."""
+    return ~line.rlike(rf"\A(?:{_NOISE}|{_HEADER})")
 
 
 def open_text(
@@ -47,9 +53,10 @@ def open_text(
     """
     files = reader.text(os.fspath(path), pathGlobFilter=pattern, recursiveFileLookup=True)
     # The name arrives percent-encoded, but with its plus signs as they are.
-    file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    name = F.col("_metadata.file_name")
+    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
     return files.select(
-        file_name.alias("file_name"),
+        F.when(name.contains("%"), decoded).otherwise(name).alias("file_name"),
         F.col("value").alias("line_text"),
         F.to_date("_metadata.file_modification_time").alias("loaded_on"),
         "_metadata.file_path",

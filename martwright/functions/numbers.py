@@ -40,7 +40,8 @@ def parse_number(text: Column) -> Column:
     pointed = F.replace(without_quotes(text), F.lit(","), F.lit("."))
     is_number = pointed.rlike(rf"\A{_PADDING}{_DECIMAL_NUMBER}{_PADDING}\z")
     number = parse_plain_decimal(text).when(is_number, pointed.try_cast("double"))
-    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
+    # The remainder is NaN only for an infinite number. A comparison would repeat all of the above.
+    return F.nanvl(number % math.inf, F.lit(None))
 
 
 def default_missing_measure(raw: Column) -> Column:

@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 
 from martwright.operators.joins import balanced_join
 from martwright.scratch import checkpoint
+from martwright.session import shuffle_partitions
 
 log = logging.getLogger(__name__)
 
 Order = Sequence[Column | str]
+# Spark pads file numbers to five digits, so any more files would not be in name order.
+MAX_RANGES = 100_000
 
 
 def checked_k(k: int) -> int:
@@ -34,7 +37,8 @@ def top_k(frame: DataFrame, order: Order, k: int) -> DataFrame:
 def top_k_per_group(frame: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFrame:
     """The ``k`` first rows of each group, with their ``rank``.
 
-    Spark applies the limit before the shuffle too, so a task sends at most ``k`` rows per group.
+    For ``k`` up to 1000 Spark applies the limit before the shuffle too, so a task sends at most
+    ``k`` rows per group.
     """
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return frame.withColumn("rank", rank).where(F.col("rank") <= checked_k(k))
@@ -53,7 +57,10 @@ def sort_rows(frame: DataFrame, order: Order) -> DataFrame:
     a huge run of ties then spreads over as many tasks as it came from.
     """
     tagged = frame.withColumn("_origin", F.spark_partition_id())
-    return tagged.orderBy(*order, "_origin").drop("_origin")
+    keys = [*order, "_origin"]
+    if shuffle_partitions(frame.sparkSession) <= MAX_RANGES:
+        return tagged.orderBy(*keys).drop("_origin")
+    return tagged.repartitionByRange(MAX_RANGES, *keys).sortWithinPartitions(*keys).drop("_origin")
 
 
 def with_position(frame: DataFrame, order: Order, name: str = "position") -> DataFrame:

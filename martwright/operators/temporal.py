@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from martwright.operators.cleaning import compute_once, drop_nulls
 from martwright.operators.joins import balanced_join
 from martwright.scratch import materialize
+from martwright.session import shuffle_partitions
 
 MIN_HOT_EVENTS = 5_000
 
@@ -84,7 +85,7 @@ def sessionize(
 
 def _hot_keys(events: DataFrame, key: str, min_events: int) -> list:
     """The keys that would overfill a shuffle partition; there are fewer of them than partitions."""
-    partitions = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(events.sparkSession)
     counts = events.rollup(key).count().where(F.col("count") > min_events)
     largest = dict(counts.orderBy(F.desc("count")).take(partitions + 1))
     total = largest.pop(None, 0)

@@ -2,7 +2,8 @@
 
 A job is a function of a Spark session and a source (see ``martwright.sources.tables``) that
 returns its result as a DataFrame. Jobs that build tables also take an ``output`` folder; without
-one they build them in a new folder below ``spark.checkpoint.dir``.
+one they build them in a new folder below ``spark.checkpoint.dir``. ``martwright.jobs`` publishes
+the results of all others, as sorted text reports or as tables.
 
 Beside a job may lie a ``.sql`` file of the same name. It states the same result in plain DuckDB
 SQL, with no thought for scale, and the tests hold the job to it.

@@ -57,7 +57,9 @@ def avg_revenue_by_country_age(spark: SparkSession, source: Source) -> DataFrame
     It shows in which markets and at what ages a play earns most. A blank revenue counts as 0. Plays
     with an unreadable one or an unknown listener are left out.
 
-    Returns ``country``, ``age_band`` and ``avg_revenue``.
+    Returns ``country``, ``age_band`` and ``avg_revenue``. The command line writes them as a report:
+
+        country - age_band<TAB>avg_revenue
     """
     plays = read_table(spark, source, "play_facts")
     return revenue_by_profile(plays, listener_dimensions(spark, source)).select(
@@ -71,7 +73,10 @@ def avg_duration_by_country_age_genre(spark: SparkSession, source: Source) -> Da
     It shows which audiences stay with which genres. An empty duration counts as 0, while a null one
     marks a cut-off row, which is left out.
 
-    Returns ``country``, ``age_band``, ``genre`` and ``avg_duration``.
+    Returns ``country``, ``age_band``, ``genre`` and ``avg_duration``. The command line writes them
+    as a report:
+
+        country - age_band - genre<TAB>avg_duration
     """
     plays = drop_nulls(read_table(spark, source, "play_facts"), "duration_sec")
     timed = drop_unparsable_measure(plays, "duration_sec", "duration")
@@ -91,7 +96,9 @@ def streams_by_content(
     This is the catalog's popularity list; items that have no genre at all are left out.
     ``measure="nb_valid"`` totals only the streams that count as listened.
 
-    Returns ``content_id``, ``genre`` and ``n_streams``.
+    Returns ``content_id``, ``genre`` and ``n_streams``. The command line writes them as a report:
+
+        content_id<TAB>genre,n_streams
     """
     plays = read_table(spark, source, "play_facts")
     totals = plays.groupBy("content_id").agg(sum_or_zero(measure).alias("n_streams"))
@@ -111,7 +118,9 @@ def streams_by_genre(
     It shows which genres carry the service. With ``side_output`` the per-content totals are first
     written there as a report of their own. If that fails, there are no genre totals.
 
-    Returns ``genre`` and ``n_streams``.
+    Returns ``genre`` and ``n_streams``. The command line writes them as a report:
+
+        genre<TAB>n_streams
     """
     per_content = streams_by_content(spark, source, measure=measure)
     if side_output:
@@ -132,8 +141,10 @@ def listening_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """
     per_user = (
         balanced_join(read_table(spark, source, "play_facts"), genres(spark, source), "content_id")
+        .groupBy("user_id", "genre")
+        .count()
         .groupingSets([["user_id", "genre"], ["user_id"]], "user_id", "genre")
-        .agg(F.count("*").alias("n_plays"))
+        .agg(F.sum("count").alias("n_plays"))
     )
     attributes = ["country", "age_band", "genre"]
     finest = (

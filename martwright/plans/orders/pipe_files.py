@@ -23,7 +23,10 @@ def join_customer_orders(spark: SparkSession, source: Source) -> DataFrame:
     Orders carry only a key, which tells a reader of the comments nothing. A customer who was
     exported several times has the latest name; orders of an absent or nameless one are left out.
 
-    Returns one row per order line: ``custkey``, ``name`` and ``comment``.
+    Returns one row per order line: ``custkey``, ``name`` and ``comment``. The command line writes
+    them as a report:
+
+        custkey<TAB>name | comment
     """
     lines = read_export(spark, source, ORDERS, numbered=False)
     orders = _keyed_fields(lines, custkey=2, comment=-1)

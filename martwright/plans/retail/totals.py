@@ -20,6 +20,9 @@ def profit_by_customer(spark: SparkSession, source: Source) -> DataFrame:
     Losses count against it, so it also shows the customers who cost money.
 
     Returns ``customer_id`` and ``profit``, which is null if none of the customer's lines has one.
+    The command line writes them as a report:
+
+        customer_id<TAB>profit
     """
     return _total(read_table(spark, source, "retail_rows"), "profit", "customer_id")
 
@@ -30,7 +33,10 @@ def sales_by_date_state(spark: SparkSession, source: Source) -> DataFrame:
     This is the daily sales sheet of the regions. No line is dropped, not even one without a date or
     a state, so the sheet reconciles with the file's total.
 
-    Returns ``order_date``, ``state`` and ``sales``, net of returns.
+    Returns ``order_date``, ``state`` and ``sales``, net of returns. The command line writes them as
+    a report:
+
+        order_date - state<TAB>sales
     """
     return _total(read_table(spark, source, "retail_rows"), "sales", "order_date", "state")
 
@@ -41,7 +47,10 @@ def sales_by_date_category(spark: SparkSession, source: Source) -> DataFrame:
     This is the daily sales sheet of the product ranges, and has the same grand total as
     ``sales_by_date_state``.
 
-    Returns ``order_date``, ``category`` and ``sales``, net of returns.
+    Returns ``order_date``, ``category`` and ``sales``, net of returns. The command line writes them
+    as a report:
+
+        order_date - category<TAB>sales
     """
     return _total(read_table(spark, source, "retail_rows"), "sales", "order_date", "category")
 
@@ -52,7 +61,10 @@ def order_basket_stats(spark: SparkSession, source: Source) -> DataFrame:
     Together they tell a bulk purchase from a varied basket. A product that is on two lines of an
     order counts once, while its units add up.
 
-    Returns ``order_id``, ``distinct_products`` and ``total_quantity``.
+    Returns ``order_id``, ``distinct_products`` and ``total_quantity``. The command line writes them
+    as a report:
+
+        order_id<TAB>Produits Uniques: 2, Total Exemplaires: 5.0
     """
     return (
         read_table(spark, source, "retail_rows")

@@ -30,7 +30,10 @@ def churn_by_offer_continent(spark: SparkSession, source: Source) -> DataFrame:
     cut-off number of cancellations counts as 0, a fraction is cut toward zero, and a line with any
     other text there is left out, like those of an unknown offer or region.
 
-    Returns ``offer_type``, ``continent`` and ``cancellations``.
+    Returns ``offer_type``, ``continent`` and ``cancellations``. The command line writes them as a
+    report:
+
+        offer_type - continent<TAB>cancellations
     """
     ids = ["offer_id", "region_id"]
     lines = read_export(spark, source, SUBSCRIPTIONS, numbered=False)
@@ -59,7 +62,9 @@ def subscriptions_by_age_band(spark: SparkSession, source: Source) -> DataFrame:
     It counts records, not subscribers, and so tells how much evidence lies behind each band's
     figures. Segments with the same label are counted together.
 
-    Returns ``age_band`` and ``n_rows``.
+    Returns ``age_band`` and ``n_rows``. The command line writes them as a report:
+
+        age_band<TAB>n_rows
     """
     per_segment = read_table(spark, source, "subscription_facts").groupBy("segment_id").count()
     bands = latest_attribute(read_table(spark, source, "segment_dim"), "segment_id", "age_band")

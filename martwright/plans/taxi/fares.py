@@ -18,6 +18,8 @@ from martwright.sources.tables import Source, read_table
 FLAT_RATE = 2
 _PERIODS_PER_DAY = 8
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+# One task merges all summaries of a zone, and each scanning task makes one.
+_MAX_SUMMARIES_PER_ZONE = 20_000
 
 
 def trip_tip_percent(spark: SparkSession, source: Source) -> DataFrame:
@@ -65,6 +67,7 @@ def approx_fare_quantiles(
     estimates = F.percentile_approx(fare, list(_QUANTILES.values()), accuracy)
     return (
         drop_nulls(read_table(spark, source, "taxi_trips"), "pickup_zone", "fare")
+        .coalesce(_MAX_SUMMARIES_PER_ZONE)
         .groupBy("pickup_zone")
         .agg(
             F.count("*").alias("n_trips"),

@@ -37,7 +37,9 @@ def word_count(
     This is the vocabulary exactly as it was written, before any decision on how to clean it. With
     ``keep_empty`` each indented line also counts as one empty word.
 
-    Returns each ``word`` with its occurrences, ``n``.
+    Returns each ``word`` with its occurrences, ``n``. The command line writes them as a report:
+
+        word<TAB>n
     """
     counts = count_tokens(_texts(spark, source), tokenize_whitespace(F.col("text"), keep_empty))
     return having_min_count(counts, min_count)
@@ -51,7 +53,9 @@ def word_count_clean(
     Short and rare words say little about a text's subject, so both are left out. A word is a run of
     letters and numbers. Its length is measured before it is lower-cased.
 
-    Returns each ``word`` with its occurrences, ``n``.
+    Returns each ``word`` with its occurrences, ``n``. The command line writes them as a report:
+
+        word<TAB>n
     """
     tokens = F.explode(tokenize_alnum(F.col("text"), min_length)).alias("token")
     words = _texts(spark, source).select(tokens).select(lowercase(F.col("token")).alias("word"))
@@ -64,7 +68,9 @@ def topk_words(spark: SparkSession, source: Source, *, k: int = 10) -> DataFrame
     It shows what dominates a collection without sorting or writing its whole vocabulary. A k below
     1 becomes 1, with a warning.
 
-    Returns ``rank``, ``word`` and its occurrences, ``n``.
+    Returns ``rank``, ``word`` and its occurrences, ``n``. The command line writes them as a report:
+
+        word<TAB>n
     """
     return top_k(word_count(spark, source), [F.desc("n"), "word"], k)
 

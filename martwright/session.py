@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 SETTINGS = {
     # Lookup joins leave the splitting of hot keys to adaptive execution.
     "spark.sql.adaptive.enabled": "true",
@@ -17,6 +19,8 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # The JVM never compiles a longer method, so Spark should rather generate several short ones.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Lets Spark remove its own checkpoints of a loop's earlier passes.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression makes plans slow to build.
@@ -27,9 +31,23 @@ SETTINGS = {
 
 
 def start_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Master, memory and partition counts are left to the deployment."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config(map={**SETTINGS, **(settings or {})})
-        .getOrCreate()
-    )
+    """Start or reuse a session. Master, memory and partition counts are left to the deployment.
+
+    A local session that names no partition count gets one per core, as Spark's 200 would make
+    streams and loops crawl there.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    spark = builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    if is_local(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process."""
+    return re.fullmatch(r"local(\[.*])?", spark.sparkContext.master) is not None
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions a shuffle is cut, before adaptive execution merges small ones."""
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from martwright.operators import ranking
 from martwright.scratch import scratch_folder, shared_folder
 from martwright.sources.lines import number_lines, scan_text
 from martwright.sources.reports import ReportFormat, scan_kv, sink_kv
@@ -55,6 +56,14 @@ def test_reports_are_sorted_across_files_and_read_back_unchanged(spark, tmp_path
     assert rows(scan_kv(spark, folder)) == [(word, str(len(word))) for word in sorted(words)]
 
 
+def test_a_report_has_no_more_files_than_sort_by_name(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ranking, "MAX_RANGES", 3)
+    counts = spark.range(100).selectExpr("string(id) AS word", "1 AS n")
+    folder = sink_kv(counts, COUNTS, tmp_path / "counts")
+    assert len(list((tmp_path / "counts").glob("part-*"))) == 3
+    assert read_lines(folder) == sorted(f"{n}\t1" for n in range(100))
+
+
 def test_a_key_that_starts_like_a_byte_order_mark_survives(spark, tmp_path):
     counts = spark.createDataFrame([("\ufeffa", "1"), ("\ufeffb", "2")], "word string, n string")
     assert rows(scan_kv(spark, sink_kv(counts, COUNTS, tmp_path / "counts"))) == rows(counts)

@@ -76,6 +76,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     options = vars(build_parser().parse_args(argv))
     name, source, output, settings = map(options.pop, ("job", "input", "output", "conf"))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    log.setLevel(logging.INFO)
     try:
         spark = start_session(f"martwright {name}", dict(settings))
         print(JOBS[name].run(spark, source, output, **options))

@@ -16,7 +16,7 @@ from martwright.plans.orders import pipe_files, warehouse
 from martwright.plans.retail import affinity, losses, rankings, segments, star, totals
 from martwright.plans.subscriptions import cross_mart, forecast
 from martwright.plans.subscriptions import reports as subscriptions
-from martwright.plans.taxi import demand, fares, quality, zones
+from martwright.plans.taxi import demand, fares, quality, quotes, zones
 from martwright.plans.text import words
 from martwright.plans.transit import network, service
 from martwright.sources.reports import CSV_OPTIONS, ReportFormat, sink_kv, stamped_folder
@@ -176,7 +176,7 @@ _CATALOG = (
     Job(fares.trip_tip_percent),
     Job(fares.trip_fare_stats),
     Job(fares.approx_fare_quantiles),
-    Job(fares.fare_prediction),
+    Job(quotes.fare_prediction),
     Job(zones.trip_zone_flows),
     Job(zones.trip_zone_map),
     Job(quality.trip_quality_audit),

@@ -1,14 +1,13 @@
 """Feature encoding and model fitting shared by the jobs that learn from the marts.
 
-Jobs describe a row with two columns: ``numbers``, an array of doubles, and ``levels``, an array
-of categorical values such as "offer=12".
+A fitted model is an ordinary MLlib pipeline that scores rows which went through ``describe``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
-from pyspark.ml import Transformer
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
@@ -22,61 +21,62 @@ SEED = 7
 MAX_LEVELS = 1000
 
 
-def levels(**values: Column) -> Column:
-    """The ``levels`` array for some categorical values. Null is a level of its own."""
-    return F.array(
-        *(F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in values.items())
-    )
-
-
-def numbers(*values: Column) -> Column:
-    """The ``numbers`` array for some numeric or boolean values. Null becomes 0."""
-    return F.array(*(F.coalesce(value.cast("double"), F.lit(0.0)) for value in values))
-
+def describe(rows: DataFrame, numbers: Sequence[Column], categories: Sequence[str]) -> DataFrame:
+    """Add what a model may see of each row: some numbers, and the levels of some categories.
 
-def fit_encoder(training: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """Learn the training rows' levels, and return a function that adds ``features`` to any rows.
-
-    The ``MAX_LEVELS`` most common levels get a weight each, which bounds the size of the model.
-    A row with a rarer or unseen level is scored by its other features.
+    A null number becomes 0, and null is a level of its own. The ``MAX_LEVELS`` most common levels
+    get a weight each, which bounds the model; a row with another is scored by its other features.
     """
-    one_hot = CountVectorizer(
-        inputCol="levels", outputCol="_levels", vocabSize=MAX_LEVELS, binary=True
-    ).fit(training)
-    assembler = VectorAssembler(inputCols=["_numbers", "_levels"], outputCol="features")
+    values = F.array(*(F.coalesce(number.cast("double"), F.lit(0.0)) for number in numbers))
+    levels = (F.concat_ws("=", F.lit(name), F.col(name).cast("string")) for name in categories)
     # With the width declared, the assembler does not have to look at the rows that it is given.
-    width = {"ml_attr": {"num_attrs": training.select(F.size("numbers")).first()[0]}}
+    width = {"ml_attr": {"num_attrs": len(numbers)}}
+    return rows.select(
+        "*",
+        array_to_vector(values).alias("numbers", metadata=width),
+        F.array(*levels).alias("levels"),
+    )
 
-    def encode(rows: DataFrame) -> DataFrame:
-        dense = rows.select("*", array_to_vector("numbers").alias("_numbers", metadata=width))
-        assembled = assembler.transform(one_hot.transform(dense))
-        return assembled.drop("numbers", "levels", "_numbers", "_levels")
 
-    return encode
+def fit_model(estimator: Estimator, described: DataFrame) -> PipelineModel | None:
+    """Fit an estimator to described rows; None if there are no rows."""
+    training = checkpoint(described)
+    return None if training.isEmpty() else Pipeline(stages=[*_encoding(), estimator]).fit(training)
 
 
 def fit_robust_regression(
-    training: DataFrame, label: str, weight: str, passes: int = 3
-) -> Transformer:
+    described: DataFrame, label: str, weight: str, passes: int = 3
+) -> PipelineModel | None:
     """A linear model that wild labels cannot drag along, by reweighted least squares.
 
     A row's weight is divided by its last error, so its pull is bounded however far off it is. The
-    first pass takes the error of predicting 0.
+    first pass takes the error of predicting 0. Gives None if there are no rows.
     """
-    training = checkpoint(training.select("features", label, weight))
+    training = checkpoint(described)
+    if training.isEmpty():
+        return None
+    encoder = Pipeline(stages=_encoding()).fit(training)
+    encoded = encoder.transform(training)
     regression = LinearRegression(
         labelCol=label, weightCol=weight, solver="normal", regParam=1e-3, standardization=False
     )
     damped = F.col(weight) / F.greatest(F.abs(F.col(label) - F.col("prediction")), F.lit(1.0))
-    scored = training.withColumn("prediction", F.lit(0.0))
+    scored = encoded.withColumn("prediction", F.lit(0.0))
     for _ in range(passes):
         model = regression.fit(scored.withColumn(weight, damped).drop("prediction"))
-        scored = model.transform(training)
-    return model
+        scored = model.transform(encoded)
+    return PipelineModel([*encoder.stages, model])
+
+
+def _encoding() -> list:
+    return [
+        CountVectorizer(inputCol="levels", outputCol="one_hot", vocabSize=MAX_LEVELS, binary=True),
+        VectorAssembler(inputCols=["numbers", "one_hot"], outputCol="features"),
+    ]
 
 
 def with_clusters(points: DataFrame, key: str, k: int) -> DataFrame:
-    """Replace each point's ``numbers`` with its k-means ``cluster``, from 0 to ``k - 1``."""
+    """Replace each point's array of ``numbers`` with its k-means ``cluster``, counted from 0."""
     # The seeding samples by row order, so a fixed order makes the clusters repeatable.
     vectors = points.withColumn("features", array_to_vector("numbers")).drop("numbers")
     vectors = checkpoint(vectors.repartition(key).sortWithinPartitions(key))

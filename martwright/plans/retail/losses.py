@@ -2,51 +2,68 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import parse_us_day
 from martwright.operators.cleaning import compute_once, drop_nulls
-from martwright.operators.learning import fit_encoder, levels, numbers
-from martwright.scratch import checkpoint
+from martwright.operators.learning import describe, fit_model
 from martwright.sources.tables import Source, read_table
 
+_CATEGORIES = ["category", "sub_category"]
 
-def loss_making_rows(spark: SparkSession, source: Source, *, from_year: int = 2024) -> DataFrame:
+
+def loss_making_rows(
+    spark: SparkSession, source: Source, *, from_year: int = 2024, model_output: str | None = None
+) -> DataFrame:
     """Score each order line from a given year on with the probability that it loses money.
 
-    The score needs no profit, so it can warn of a discount before it is granted. A logistic
-    regression learns from the earlier years how much discount each kind of product bears. A return
-    reverses a sale, so it is learned from and scored as the opposite of that sale.
+    The score needs no profit, so it can warn of a discount before it is granted. With
+    ``model_output`` the model is saved to that new folder, for use with ``score_losses``.
 
-    Returns ``row_id``, the true ``is_loss``, and ``loss_probability``, which is null if there was
-    nothing to learn from.
+    Returns ``row_id``, the true ``is_loss``, and ``loss_probability``, which is null if there were
+    no earlier years to learn from.
     """
-    is_return = F.coalesce(F.col("sales") < 0, F.col("quantity") < 0, F.lit(False))
     rows = drop_nulls(read_table(spark, source, "retail_rows"), "profit")
-    rows = compute_once(rows, year=F.year(parse_us_day(F.col("order_date")))).select(
-        "row_id",
-        "year",
-        (F.col("profit") < 0).alias("is_loss"),
-        is_return.alias("is_return"),
-        (F.when(is_return, -1).otherwise(1) * F.col("profit") < 0).cast("double").alias("label"),
-        numbers(F.col("discount"), F.col("discount").isNull()).alias("numbers"),
-        levels(category=F.col("category"), sub_category=F.col("sub_category")).alias("levels"),
+    rows = compute_once(rows, year=F.year(parse_us_day(F.col("order_date"))))
+    model = learn_losses(rows.where(F.col("year") < from_year))
+    if model and model_output:
+        model.save(model_output)
+    return score_losses(model, rows.where(F.col("year") >= from_year)).select(
+        "row_id", (F.col("profit") < 0).alias("is_loss"), "loss_probability"
+    )
+
+
+def learn_losses(rows: DataFrame) -> PipelineModel | None:
+    """Learn, by logistic regression, how much discount each kind of product bears.
+
+    The rows must have a profit. A return reverses a sale, so it counts as the opposite of that
+    sale. Lines that look alike to the model become one weighted row, so they are scanned once.
+    """
+    sale_loses = F.when(_is_return(), -1).otherwise(1) * F.col("profit") < 0
+    alike = rows.groupBy("discount", *_CATEGORIES, sale_loses.cast("double").alias("label")).count()
+    regression = LogisticRegression(
+        family="binomial", weightCol="count", regParam=1e-3, maxIter=30, tol=1e-4
     )
-    # Lines that look alike to the model become one weighted row, so training scans them once.
-    earlier = rows.where(F.col("year") < from_year)
-    training = checkpoint(earlier.groupBy("numbers", "levels", "label").count())
-    later = rows.where(F.col("year") >= from_year)
-    if training.isEmpty():
-        probability = F.lit(None).cast("double")
-    else:
-        encode = fit_encoder(training)
-        regression = LogisticRegression(
-            family="binomial", weightCol="count", regParam=1e-3, maxIter=30, tol=1e-4
-        )
-        later = regression.fit(encode(training)).transform(encode(later))
-        sale_loses = vector_to_array("probability")[1]
-        probability = F.when(F.col("is_return"), 1 - sale_loses).otherwise(sale_loses)
-    return later.select("row_id", "is_loss", probability.alias("loss_probability"))
+    return fit_model(regression, _described(alike))
+
+
+def score_losses(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
+    """Add ``loss_probability``, which is null without a model. The rows need no profit."""
+    if model is None:
+        return rows.withColumn("loss_probability", F.lit(None).cast("double"))
+    sale_loses = vector_to_array("probability")[1]
+    probability = F.when(_is_return(), 1 - sale_loses).otherwise(sale_loses)
+    scored = model.transform(_described(rows))
+    return scored.select(*rows.columns, probability.alias("loss_probability"))
+
+
+def _is_return() -> Column:
+    return F.coalesce(F.col("sales") < 0, F.col("quantity") < 0, F.lit(False))
+
+
+def _described(rows: DataFrame) -> DataFrame:
+    return describe(rows, [F.col("discount"), F.col("discount").isNull()], _CATEGORIES)

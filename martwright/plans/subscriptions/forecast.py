@@ -4,32 +4,33 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.numbers import ratio
-from martwright.operators.learning import fit_encoder, levels, numbers
+from martwright.operators.learning import describe, fit_model
 from martwright.plans.subscriptions.lookups import billing_day
-from martwright.scratch import checkpoint
 from martwright.sources.tables import Source, read_table
 
 _IDS = ["offer_id", "region_id", "segment_id"]
-_COUNTS = ["active_subs", "cancellations"]
 # In training a fact weighs at most this many subscribers, and loses at most all of them. Without
 # these bounds one garbled count can make the fit diverge.
 _MAX_WEIGHT = 1e6
 
 
 def cancellation_forecast(
-    spark: SparkSession, source: Source, *, last_known_day: int = 639
+    spark: SparkSession,
+    source: Source,
+    *,
+    last_known_day: int = 639,
+    model_output: str | None = None,
 ) -> DataFrame:
     """Predict the cancellations of each fact after a given day from the facts up to it.
 
-    Facts that lie far above their prediction point to unusual churn. A Poisson regression learns a
-    rate per active subscriber as the product of an offer, a region, a segment and a season effect.
-    It is fitted to totals per combination and calendar month, which gives the same model as the
-    facts themselves would, and reads them only once.
+    Facts that lie far above their prediction point to unusual churn. With ``model_output`` the
+    model is saved to that new folder, for use with ``predict_cancellations``.
 
     Returns the later facts that have subscribers and no negative correction, with ``predicted``,
     which is null if there was nothing to learn from.
@@ -37,40 +38,41 @@ def cancellation_forecast(
     facts = (
         read_table(spark, source, "subscription_facts")
         .where((F.col("active_subs") > 0) & (F.col("cancellations") >= 0))
-        .withColumn("month", F.month(billing_day()))
+        .select("day_no", *_IDS, "active_subs", "cancellations")
     )
+    model = learn_cancellation_rates(facts.where(F.col("day_no") <= last_known_day))
+    if model and model_output:
+        model.save(model_output)
+    return predict_cancellations(model, facts.where(F.col("day_no") > last_known_day))
+
+
+def learn_cancellation_rates(facts: DataFrame) -> PipelineModel | None:
+    """Learn a rate per subscriber, from facts that have subscribers and no negative correction.
+
+    A Poisson regression makes it the product of an offer, a region, a segment and a season effect.
+    It is fitted to totals per combination and calendar month, which gives the same model as the
+    facts themselves would, and reads them only once.
+    """
     exposure = F.least("active_subs", F.lit(_MAX_WEIGHT))
     rate = F.least(ratio(F.col("cancellations"), F.col("active_subs")), F.lit(1.0))
-    totals = (
-        facts.where(F.col("day_no") <= last_known_day)
-        .groupBy(*_IDS, "month")
-        .agg(F.sum(exposure).alias("active_subs"), F.sum(rate * exposure).alias("cancellations"))
+    totals = facts.groupBy(*_IDS, F.month(billing_day()).alias("month")).agg(
+        F.sum(exposure).alias("active_subs"), F.sum(rate * exposure).alias("label")
+    )
+    regression = GeneralizedLinearRegression(
+        family="poisson", offsetCol="log_exposure", regParam=1e-4, maxIter=10, tol=1e-3
     )
-    training = checkpoint(_described(totals))
-    later = facts.where(F.col("day_no") > last_known_day)
-    if training.isEmpty():
-        predicted = later.withColumn("predicted", F.lit(None).cast("double"))
-    else:
-        encode = fit_encoder(training)
-        regression = GeneralizedLinearRegression(
-            family="poisson",
-            labelCol="cancellations",
-            offsetCol="log_exposure",
-            predictionCol="predicted",
-            regParam=1e-4,
-            maxIter=10,
-            tol=1e-3,
-        )
-        predicted = regression.fit(encode(training)).transform(encode(_described(later)))
-    return predicted.select("day_no", *_IDS, *_COUNTS, "predicted")
+    return fit_model(regression, _described(totals))
+
+
+def predict_cancellations(model: PipelineModel | None, facts: DataFrame) -> DataFrame:
+    """Add ``predicted`` to facts that have subscribers; it is null without a model."""
+    if model is None:
+        return facts.withColumn("predicted", F.lit(None).cast("double"))
+    scored = model.transform(_described(facts.withColumn("month", F.month(billing_day()))))
+    return scored.select(*facts.columns, F.col("prediction").alias("predicted"))
 
 
 def _described(rows: DataFrame) -> DataFrame:
     season = F.col("month") * (2 * math.pi / 12)
-    return rows.withColumns(
-        {
-            "log_exposure": F.log("active_subs"),
-            "numbers": numbers(F.sin(season), F.cos(season)),
-            "levels": levels(**{name: F.col(name) for name in _IDS}),
-        }
-    )
+    exposed = rows.withColumn("log_exposure", F.log("active_subs"))
+    return describe(exposed, [F.sin(season), F.cos(season)], _IDS)

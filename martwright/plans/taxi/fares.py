@@ -1,22 +1,16 @@
-"""What taxi trips cost: tips, averages, quantiles and a model that quotes fares."""
+"""What taxi trips cost: tips, averages and quantiles."""
 
 from __future__ import annotations
 
-import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.numbers import ratio, sum_or_zero
 from martwright.operators.cleaning import drop_nulls
 from martwright.operators.joins import stack
-from martwright.operators.learning import fit_encoder, fit_robust_regression, levels, numbers
 from martwright.operators.medians import count_values, exact_median
-from martwright.scratch import checkpoint
 from martwright.sources.tables import Source, read_table
 
-FLAT_RATE = 2
-_PERIODS_PER_DAY = 8
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # One task merges all summaries of a zone, and each scanning task makes one.
 _MAX_SUMMARIES_PER_ZONE = 20_000
@@ -74,66 +68,3 @@ def approx_fare_quantiles(
             *(estimates[index].alias(name) for index, name in enumerate(_QUANTILES)),
         )
     )
-
-
-def fare_prediction(
-    spark: SparkSession, source: Source, *, from_day: datetime.date = datetime.date(2018, 1, 25)
-) -> DataFrame:
-    """Quote the fare of each trip from a given day on, with a model learned from earlier trips.
-
-    The model is a tariff: a flat price for flat-rate trips, and otherwise a base price by zone plus
-    a price per mile that follows the traffic through the day. Mistyped fares barely move it.
-
-    Returns the later trips that have a positive distance and fare, with ``predicted_fare``, which
-    is null if there was nothing to learn from.
-    """
-    is_flat = F.col("rate_code").eqNullSafe(FLAT_RATE)
-    trips = (
-        drop_nulls(read_table(spark, source, "taxi_trips"), "pickup_ts")
-        .where((F.col("distance") > 0) & (F.col("fare") > 0))
-        .withColumns(
-            {
-                "distance": F.col("distance").cast("double"),
-                "fare": F.col("fare").cast("double"),
-                "is_flat": is_flat,
-                "period": F.floor(F.hour("pickup_ts") * _PERIODS_PER_DAY / 24),
-                "origin": F.when(~is_flat, F.col("pickup_zone")),
-                "destination": F.when(~is_flat, F.col("dropoff_zone")),
-            }
-        )
-    )
-    is_earlier = F.col("pickup_ts") < F.lit(from_day).cast("timestamp_ntz")
-    training, later = checkpoint(_typical_trips(trips.where(is_earlier))), trips.where(~is_earlier)
-    if training.isEmpty():
-        quote = F.lit(None).cast("double")
-    else:
-        encode = fit_encoder(_described(training))
-        tariff = fit_robust_regression(encode(_described(training)), "fare", "n_trips")
-        later = tariff.transform(encode(_described(later)))
-        quote = F.greatest("prediction", F.lit(0.0))
-    shown = ["pickup_ts", "pickup_zone", "dropoff_zone", "distance", "fare"]
-    return later.select(*shown, quote.alias("predicted_fare"))
-
-
-def _typical_trips(trips: DataFrame) -> DataFrame:
-    """Average the trips of one route and period whose distances and fares are of a size.
-
-    The number of such groups levels off as trips grow, and a wild fare stays in one of its own.
-    """
-    sizes = [F.floor(F.log2(name)).alias(f"{name}_size") for name in ("distance", "fare")]
-    return trips.groupBy("is_flat", "period", "origin", "destination", *sizes).agg(
-        F.avg("distance").alias("distance"),
-        F.avg("fare").alias("fare"),
-        F.count("*").alias("n_trips"),
-    )
-
-
-def _described(trips: DataFrame) -> DataFrame:
-    miles = F.when(~F.col("is_flat"), F.col("distance"))
-    miles_by_period = (F.when(F.col("period") == n, miles) for n in range(_PERIODS_PER_DAY))
-    return trips.withColumns(
-        {
-            "numbers": numbers(F.col("is_flat"), miles, *miles_by_period),
-            "levels": levels(origin=F.col("origin"), destination=F.col("destination")),
-        }
-    )

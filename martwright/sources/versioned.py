@@ -12,6 +12,7 @@ readers ignore. Nothing is ever overwritten or deleted. One job at a time may wr
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Callable, Collection
 from typing import NamedTuple
@@ -22,6 +23,8 @@ from pyspark.sql.types import StructType
 
 from martwright.filesystem import PathLike, child, find, literal
 
+log = logging.getLogger(__name__)
+
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 _VERSION_GLOB = "v[0-9]*-*"
 _ADDED, _WHOLE = "added", "whole"
@@ -131,9 +134,13 @@ class VersionedTable:
         return [version.folder for version in earlier if version.folder not in live]
 
     def _commit(self, batch: str, rows: DataFrame, kind: str) -> None:
-        if batch not in self.batches():
-            writer = rows.withColumn(kind, self.part).write.options(**MARK_SUCCESS)
-            writer.partitionBy(kind).parquet(next_version_folder(self.spark, self.folder, batch))
+        if batch in self.batches():
+            log.info("skipped %s, which %s already holds", batch, self.folder)
+            return
+        version = next_version_folder(self.spark, self.folder, batch)
+        writer = rows.withColumn(kind, self.part).write.options(**MARK_SUCCESS)
+        writer.partitionBy(kind).parquet(version)
+        log.info("committed %s", version)
 
     def _pieces(self, parts: Parts = None) -> list[list[str]]:
         """For each partition, the folders that make it up."""

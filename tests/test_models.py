@@ -6,14 +6,15 @@ from decimal import Decimal
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from martwright.plans.listening.lookups import genres
 from martwright.plans.listening.recommendations import content_recommendations
 from martwright.plans.listening.tastes import listener_taste_clusters
-from martwright.plans.retail.losses import loss_making_rows
-from martwright.plans.subscriptions.forecast import cancellation_forecast
-from martwright.plans.taxi.fares import fare_prediction
+from martwright.plans.retail.losses import loss_making_rows, score_losses
+from martwright.plans.subscriptions.forecast import cancellation_forecast, predict_cancellations
+from martwright.plans.taxi.quotes import fare_prediction, quote_fares
 from martwright.sources.tables import read_table
 from tests.support import assert_same_rows, rows, tables
 
@@ -195,3 +196,26 @@ def test_later_outcomes_do_not_leak(spark, data_dir, model, table, outcome, is_l
     altered = original.withColumn(outcome, rewritten)
     first, second = (model(spark, {table: frame}).collect() for frame in (original, altered))
     assert_same_rows([row[-1:] for row in first], [row[-1:] for row in second])
+
+
+@pytest.mark.parametrize(
+    "job, score, table, outcome, records",
+    [
+        (fare_prediction, quote_fares, "taxi_trips", "fare", [trip(1), trip(2, 30, 8), trip(30)]),
+        (loss_making_rows, score_losses, "retail_rows", "profit", [sale(2023, -1), sale(2024)]),
+        (
+            cancellation_forecast,
+            predict_cancellations,
+            "subscription_facts",
+            "cancellations",
+            [movement(1, 5), movement(700)],
+        ),
+    ],
+)
+def test_a_saved_model_scores_rows_without_their_outcome(
+    spark, tmp_path, job, score, table, outcome, records
+):
+    folder = str(tmp_path / "model")
+    expected = job(spark, tables(spark, **{table: records}), model_output=folder).first()[-1]
+    unknown = tables(spark, **{table: records[-1:]})[table].drop(outcome)
+    assert score(PipelineModel.load(folder), unknown).first()[-1] == pytest.approx(expected)

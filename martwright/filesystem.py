@@ -1,6 +1,6 @@
 """Read-only path lookups on any file system that Spark can reach (local, HDFS, object stores).
 
-PySpark has no public API for these, so this module, and no other, calls into the JVM.
+PySpark has no public API for these, so this module calls into the JVM.
 """
 
 from __future__ import annotations

@@ -2,6 +2,8 @@
 
 No join here carries a broadcast hint. Spark broadcasts a side only while its size is below
 ``spark.sql.autoBroadcastJoinThreshold``, and shuffles it beyond that.
+
+These joins are for totals and distinct rows. Raw facts may repeat: see ``skew.join_facts``.
 """
 
 from __future__ import annotations
@@ -39,20 +41,11 @@ def _copy_of(key: str) -> Column:
     return F.greatest(key, key)
 
 
-def join_star(facts: DataFrame, dimensions: Iterable[tuple[DataFrame, str]]) -> DataFrame:
-    """Keep the facts that match every dimension, each given with its own key column."""
+def join_star(totals: DataFrame, dimensions: Iterable[tuple[DataFrame, str]]) -> DataFrame:
+    """Keep the totals that match every dimension, each given with its own key column."""
     for dimension, key in dimensions:
-        facts = balanced_join(facts, dimension, key)
-    return facts
-
-
-def join_shared_key(facts: DataFrame, dimensions: Iterable[DataFrame], key: str) -> DataFrame:
-    """Keep the facts that match several dimensions of the same key, each with one row per key.
-
-    The dimensions are joined to each other first, so the facts move once for all of them.
-    """
-    combined = reduce(lambda first, second: first.join(second, key), dimensions)
-    return balanced_join(facts, combined, key)
+        totals = balanced_join(totals, dimension, key)
+    return totals
 
 
 def stack(*frames: DataFrame) -> DataFrame:

@@ -7,10 +7,8 @@ from pyspark.sql import functions as F
 
 from martwright.operators.cleaning import compute_once, drop_nulls
 from martwright.operators.joins import balanced_join
+from martwright.operators.skew import MIN_HOT_ROWS, hot_keys
 from martwright.scratch import materialize
-from martwright.session import shuffle_partitions
-
-MIN_HOT_EVENTS = 5_000
 
 
 def join_as_of(
@@ -54,21 +52,21 @@ def sessionize(
     time: str,
     item: str,
     gap: int,
-    min_hot_events: int = MIN_HOT_EVENTS,
+    min_hot_events: int = MIN_HOT_ROWS,
 ) -> DataFrame:
     """Cut each key's events into sessions wherever the integer ``time`` jumps by more than ``gap``.
 
     Gives the key, ``first_time``, ``last_time``, ``n_events`` and the distinct ``n_items``. Events
     without a key or a time are ignored.
 
-    An ordinary key is sorted within one task, which takes a single shuffle. A hot key, one with
-    more events than an evenly filled shuffle partition, is never brought together.
+    An ordinary key is sorted within one task, which takes a single shuffle. The events of a hot
+    key are never brought together.
     """
     events = drop_nulls(events, key)
-    hot_keys = _hot_keys(events, key, min_hot_events)
+    busiest = [row[key] for row in hot_keys(events, [key], min_hot_events)[key].collect()]
     timed = drop_nulls(compute_once(events, **{time: F.col(time)}), time)
     ordinary = (
-        timed.where(~F.col(key).isin(hot_keys))
+        timed.where(~F.col(key).isin(busiest))
         .transform(_with_first_time, key, time, time, gap)
         .groupBy(key, "first_time")
         .agg(
@@ -77,21 +75,12 @@ def sessionize(
             F.count_distinct(item).alias("n_items"),
         )
     )
-    if not hot_keys:
+    if not busiest:
         return ordinary
-    hot = timed.where(F.col(key).isin(hot_keys))
+    hot = timed.where(F.col(key).isin(busiest))
     return ordinary.unionByName(_sessionize_by_stretch(hot, key, time, item, gap))
 
 
-def _hot_keys(events: DataFrame, key: str, min_events: int) -> list:
-    """The keys that would overfill a shuffle partition; there are fewer of them than partitions."""
-    partitions = shuffle_partitions(events.sparkSession)
-    counts = events.rollup(key).count().where(F.col("count") > min_events)
-    largest = dict(counts.orderBy(F.desc("count")).take(partitions + 1))
-    total = largest.pop(None, 0)
-    return [value for value, n_events in largest.items() if n_events * partitions > total]
-
-
 def _sessionize_by_stretch(
     events: DataFrame, key: str, time: str, item: str, gap: int
 ) -> DataFrame:

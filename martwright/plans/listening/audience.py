@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators.cleaning import compute_once, drop_nulls, drop_unparsable_measure
 from martwright.operators.dimensions import latest_rows
-from martwright.operators.joins import balanced_join
+from martwright.operators.skew import join_facts
 from martwright.plans.listening.lookups import play_start
 from martwright.sources.tables import Source, read_table
 
@@ -30,7 +30,7 @@ def artist_audience(spark: SparkSession, source: Source, *, skip_seconds: int =
     duration = F.col("duration")
     timed = drop_unparsable_measure(plays, "duration_sec", "duration").where(duration >= 0)
     return (
-        balanced_join(timed, catalog, "content_id")
+        join_facts(timed, {"content_id": [catalog]})
         .groupBy("artist")
         .agg(
             F.count("*").alias("n_plays"),

@@ -41,3 +41,8 @@ def listener_dimensions(spark: SparkSession, source: Source) -> list[DataFrame]:
 def genres(spark: SparkSession, source: Source) -> DataFrame:
     """The ``genre`` of each ``content_id`` for which it is known."""
     return known_attribute(read_table(spark, source, "content_dim"), "content_id", "genre")
+
+
+def play_dimensions(spark: SparkSession, source: Source) -> dict[str, list[DataFrame]]:
+    """For ``join_facts``: the genre, the country and the age band of a play."""
+    return {"content_id": [genres(spark, source)], "user_id": listener_dimensions(spark, source)}

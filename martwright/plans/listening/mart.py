@@ -9,8 +9,8 @@ from martwright.filesystem import PathLike, literal
 from martwright.functions.dates import month_of, parse_day
 from martwright.functions.numbers import parse_measure, sum_or_zero
 from martwright.operators.cleaning import drop_nulls
-from martwright.operators.joins import balanced_join
-from martwright.plans.listening.lookups import age_bands, countries, dated_plays, genres
+from martwright.operators.skew import join_facts
+from martwright.plans.listening.lookups import dated_plays, play_dimensions
 from martwright.scratch import scratch_folder
 from martwright.sources.quarantine import ACCEPTED, OK, write_with_quarantine
 from martwright.sources.tables import Source, read_table
@@ -51,9 +51,7 @@ def build_listening_mart(
     ``duration`` and ``revenue``. ``read_listening_mart`` reads them again later.
     """
     plays = read_table(spark, source, "play_facts")
-    profiles = countries(spark, source).join(age_bands(spark, source), "user_id", "left")
-    described = balanced_join(plays, profiles, "user_id", "left")
-    described = balanced_join(described, genres(spark, source), "content_id", "left")
+    described = join_facts(plays, play_dimensions(spark, source), keep_unmatched=True)
     parsed = described.withColumns(
         {
             "play_day": parse_day(F.col("play_date")),

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from martwright.filesystem import PathLike, child
 from martwright.operators.cleaning import drop_nulls
 from martwright.operators.dimensions import latest_rows
-from martwright.operators.joins import balanced_join, stack_tagged
+from martwright.operators.joins import stack_tagged
+from martwright.operators.skew import join_facts
 from martwright.operators.temporal import validity_periods
 from martwright.scratch import scratch_folder
 from martwright.sources.tables import Source, read_table, write_table
@@ -149,4 +150,4 @@ def join_many_to_many(spark: SparkSession, source: Source) -> DataFrame:
     versions = read_table(spark, source, "user_dynamic_dim").select(
         "user_id", F.col("line_no").alias("version_line"), "valid_from", "plan_name"
     )
-    return balanced_join(plays, versions, "user_id")
+    return join_facts(plays, {"user_id": [versions]})

@@ -3,7 +3,7 @@
 Where a report needs only one id, plays are totalled per id before they meet its dimension. That
 shrinks the shuffle, and leaves nothing of a shared account or a hit track but a few rows. Where it
 needs both listener and item, totals would be nearly as many as plays, so the plays are joined as
-they are, in joins that can split a hot key.
+they are, with their hot keys salted.
 """
 
 from __future__ import annotations
@@ -22,10 +22,18 @@ from martwright.operators.cleaning import (
     project_fields,
 )
 from martwright.operators.dimensions import known_attribute, latest_attribute, latest_value
-from martwright.operators.joins import balanced_join, join_shared_key, join_star
+from martwright.operators.joins import balanced_join, join_star
 from martwright.operators.ranking import top_k_per_group
+from martwright.operators.skew import join_facts
 from martwright.operators.temporal import join_as_of
-from martwright.plans.listening.lookups import countries, dated_plays, genres, listener_dimensions
+from martwright.plans.listening.lookups import (
+    age_bands,
+    countries,
+    dated_plays,
+    genres,
+    listener_dimensions,
+    play_dimensions,
+)
 from martwright.plans.listening.profiles import plan_versions
 from martwright.scratch import checkpoint
 from martwright.sources.layouts import DEVICES, LOCATIONS, PLAY_SOURCES, Layout
@@ -80,9 +88,8 @@ def avg_duration_by_country_age_genre(spark: SparkSession, source: Source) -> Da
     """
     plays = drop_nulls(read_table(spark, source, "play_facts"), "duration_sec")
     timed = drop_unparsable_measure(plays, "duration_sec", "duration")
-    with_genre = balanced_join(timed, genres(spark, source), "content_id")
     return (
-        join_shared_key(with_genre, listener_dimensions(spark, source), "user_id")
+        join_facts(timed, play_dimensions(spark, source))
         .groupBy("country", "age_band", "genre")
         .agg(F.avg("duration").alias("avg_duration"))
     )
@@ -140,15 +147,16 @@ def listening_rollup(spark: SparkSession, source: Source) -> DataFrame:
     and the exact ``n_listeners``.
     """
     per_user = (
-        balanced_join(read_table(spark, source, "play_facts"), genres(spark, source), "content_id")
+        join_facts(read_table(spark, source, "play_facts"), {"content_id": [genres(spark, source)]})
         .groupBy("user_id", "genre")
         .count()
         .groupingSets([["user_id", "genre"], ["user_id"]], "user_id", "genre")
         .agg(F.sum("count").alias("n_plays"))
     )
     attributes = ["country", "age_band", "genre"]
+    profiles = countries(spark, source).join(age_bands(spark, source), "user_id")
     finest = (
-        join_shared_key(per_user, listener_dimensions(spark, source), "user_id")
+        balanced_join(per_user, profiles, "user_id")
         .groupBy(*attributes)
         .agg(F.sum("n_plays").alias("n_plays"), F.count("*").alias("n_listeners"))
     )
@@ -174,7 +182,7 @@ def top_content_by_country(spark: SparkSession, source: Source, *, k: int = 10)
     """
     plays = dated_plays(drop_nulls(read_table(spark, source, "play_facts"), "content_id"))
     totals = (
-        balanced_join(plays, countries(spark, source), "user_id")
+        join_facts(plays, {"user_id": [countries(spark, source)]})
         .groupBy(month_of("play_day").alias("month"), "country", "content_id")
         .agg(sum_or_zero("nb_stream").alias("n_streams"))
     )
@@ -244,7 +252,7 @@ def plays_abroad(spark: SparkSession, source: Source) -> DataFrame:
     locations = _spooled_attribute(spark, source, LOCATIONS, "country")
     homes = countries(spark, source).withColumnRenamed("country", "home")
     per_user = (
-        balanced_join(read_table(spark, source, "play_facts"), locations, "location_id")
+        join_facts(read_table(spark, source, "play_facts"), {"location_id": [locations]})
         .groupBy("user_id", "country")
         .count()
     )

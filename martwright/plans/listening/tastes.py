@@ -9,6 +9,7 @@ from martwright.filesystem import child
 from martwright.operators.cleaning import drop_nulls
 from martwright.operators.joins import balanced_join
 from martwright.operators.learning import with_clusters
+from martwright.operators.skew import join_facts
 from martwright.plans.listening.lookups import genres
 from martwright.scratch import materialize, scratch_folder
 from martwright.sources.tables import Source, read_table, write_table
@@ -35,7 +36,7 @@ def listener_taste_clusters(
     """
     output = output or scratch_folder(spark, "tastes")
     plays = drop_nulls(read_table(spark, source, "play_facts"), "user_id")
-    described = balanced_join(plays, genres(spark, source), "content_id")
+    described = join_facts(plays, {"content_id": [genres(spark, source)]})
     counts = described.groupBy("user_id", "genre").count()
     regulars = (
         counts.groupBy("user_id")

@@ -12,7 +12,7 @@ from martwright.functions.fields import split_terminated
 from martwright.functions.numbers import is_plain_decimal
 from martwright.operators.cleaning import drop_malformed_rows, project_fields
 from martwright.operators.dimensions import latest_value
-from martwright.operators.joins import balanced_join
+from martwright.operators.skew import join_facts
 from martwright.sources.layouts import CUSTOMERS, ORDERS
 from martwright.sources.tables import Source, read_export
 
@@ -30,9 +30,8 @@ def join_customer_orders(spark: SparkSession, source: Source) -> DataFrame:
     """
     lines = read_export(spark, source, ORDERS, numbered=False)
     orders = _keyed_fields(lines, custkey=2, comment=-1)
-    return balanced_join(orders, _customer_names(spark, source), "custkey").select(
-        "custkey", "name", "comment"
-    )
+    named = join_facts(orders, {"custkey": [_customer_names(spark, source)]})
+    return named.select("custkey", "name", "comment")
 
 
 def spend_by_customer(spark: SparkSession, source: Source) -> DataFrame:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.operators.joins import balanced_join, join_star, stack_tagged
+from martwright.operators.joins import balanced_join, stack_tagged
+from martwright.operators.skew import join_facts
 from martwright.sources.tables import Source, read_table
 
 # Each report's Spark SQL statement, and the tables that it needs as views.
@@ -59,7 +60,7 @@ def sales_star_join(spark: SparkSession, source: Source) -> DataFrame:
         "p_partkey AS product_id", "p_name AS product_name"
     )
     buyers = balanced_join(orders, customers, "customer_id")
-    return join_star(lines, [(products, "product_id"), (buyers, "order_id")]).select(
+    return join_facts(lines, {"product_id": [products], "order_id": [buyers]}).select(
         *buyers.columns, *products.columns, "quantity", "amount"
     )
 

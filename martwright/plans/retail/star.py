@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from martwright.filesystem import child
 from martwright.functions.dates import parse_us_day
 from martwright.operators.cleaning import drop_nulls
-from martwright.operators.joins import balanced_join
 from martwright.operators.ranking import with_position
+from martwright.operators.skew import join_facts
 from martwright.scratch import scratch_folder
 from martwright.sources.delimited import RETAIL_MEASURES
 from martwright.sources.tables import Source, read_table, write_table
@@ -38,16 +38,17 @@ def build_retail_star(
     rows = read_table(spark, source, "retail_rows")
     identity = ["row_id", "order_id", "customer_id", "product_id"]
     dates = [parse_us_day(F.col(name)).alias(name) for name in ("order_date", "ship_date")]
-    facts = rows.select(*identity, *dates, *RETAIL_MEASURES)
+    keys_by_id = {}
     for subject, attributes in DIMENSION_ATTRIBUTES.items():
         member_id, key = f"{subject}_id", f"{subject}_key"
         members = _keyed_members(rows, member_id, key, attributes)
         dimension = write_table(members, child(output, f"{subject}_dim"))
-        facts = balanced_join(facts, dimension.select(member_id, key), member_id, "left")
-        facts = facts.fillna({key: UNKNOWN_KEY})
-    return write_table(facts, child(output, "sales_fact")).select(
-        *identity, F.col("sales").cast("double"), "customer_key", "product_key"
-    )
+        keys_by_id[member_id] = [dimension.select(member_id, key)]
+    keys = [f"{subject}_key" for subject in DIMENSION_ATTRIBUTES]
+    keyed = join_facts(rows, keys_by_id, keep_unmatched=True).fillna(UNKNOWN_KEY, keys)
+    facts = keyed.select(*identity, *keys, *dates, *RETAIL_MEASURES)
+    written = write_table(facts, child(output, "sales_fact"))
+    return written.select(*identity, F.col("sales").cast("double"), *keys)
 
 
 def _keyed_members(

@@ -1,11 +1,11 @@
-"""The Spark session that the command line and the tests start."""
+"""Start a Spark session with the settings that the jobs rely on, and ask one about its limits."""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 SETTINGS = {
@@ -51,3 +51,9 @@ def is_local(spark: SparkSession) -> bool:
 def shuffle_partitions(spark: SparkSession) -> int:
     """Into how many partitions a shuffle is cut, before adaptive execution merges small ones."""
     return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+
+
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether the planner puts the frame's size within ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit

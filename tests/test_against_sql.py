@@ -3,7 +3,8 @@
 import pytest
 
 from martwright.jobs import JOBS
-from tests.support import SQL_FILES, assert_matches_sql
+from tests.odd_tables import write_odd_tables
+from tests.support import SQL_FILES, assert_matches_sql, settings
 
 each_sql_file = pytest.mark.parametrize("sql_file", SQL_FILES, ids=lambda path: path.stem)
 
@@ -26,3 +27,29 @@ def test_on_odd_tables(spark, odd_dir, sql_file):
 @each_sql_file
 def test_on_empty_tables(spark, empty_dir, sql_file):
     check(spark, sql_file, empty_dir)
+
+
+@pytest.fixture(scope="module")
+def skewed_dir(data_dir, tmp_path_factory):
+    """Odd tables that are large enough for their hot keys to be treated as such."""
+    folder = tmp_path_factory.mktemp("skewed")
+    write_odd_tables(data_dir / "sf0.01", folder)
+    return folder
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "avg_duration_by_country_age_genre",
+        "build_listening_mart",
+        "join_customer_orders",
+        "listening_rollup",
+        "listening_sessions",
+        "sales_star_join",
+        "top_content_by_country",
+    ],
+)
+def test_with_hot_keys_and_nothing_small_enough_to_broadcast(spark, skewed_dir, job):
+    [sql_file] = (path for path in SQL_FILES if path.stem == job)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        check(spark, sql_file, skewed_dir)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from martwright.jobs import JOBS
 from martwright.operators.joins import balanced_join
 from martwright.operators.ranking import sort_rows
+from martwright.operators.skew import join_facts
 from martwright.sources.tables import read_table, spread_small_scan
 from tests.support import SQL_FILES, settings
 
@@ -39,8 +40,10 @@ def test_no_python_no_cross_join_and_no_forced_broadcast(spark, plan_of, job):
     with settings(spark, NO_BROADCAST):
         plan = plan_of(job)
     assert not re.search("Python|InPandas|Cartesian|NestedLoop", plan)
-    # Only the table with one row per sorted partition is broadcast whatever its size.
-    assert all("_range" in keys for keys in re.findall(r"BroadcastHashJoin (\S+)", plan))
+    # Only the shifts of sorted ranges and the hot keys, which the number of shuffle partitions
+    # bounds, are broadcast whatever their size.
+    broadcast_rows = re.findall(r"BroadcastExchange.*\n(?:.*Filter.*\n)?(.*)", plan)
+    assert all(re.search("_shift|_pieces", columns) for columns in broadcast_rows)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
@@ -58,6 +61,28 @@ def test_a_hot_key_is_split_where_a_plain_join_leaves_it_whole(spark, plan_of, h
     assert split == [True, False]
 
 
+@pytest.mark.parametrize("hot_key", ["7", "null"])
+def test_a_flood_of_identical_facts_is_joined_by_many_tasks(spark, hot_key):
+    facts = spark.range(300_000, numPartitions=32).selectExpr(f"if(id % 3 = 0, {hot_key}, id) AS k")
+    dimension = spark.range(300_000).selectExpr("id AS k", "-id AS value")
+    uncoalesced = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, NO_BROADCAST | uncoalesced):
+        joined = join_facts(facts, {"k": [dimension]}, keep_unmatched=True).where("value <=> -k")
+        tasks = joined.groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert tasks.sum() == 300_000 and tasks.max() <= 30_000
+
+
+def test_salting_leaves_the_scan_pruned_and_filtered(spark, plan_of):
+    with settings(spark, NO_BROADCAST):
+        plan = plan_of("avg_duration_by_country_age_genre")
+    assert "struct<user_id:bigint,content_id:bigint,duration_sec:string>" in plan
+    assert "IsNotNull(duration_sec)" in plan and "_salt" in plan
+    assert "_salt" not in plan_of("avg_duration_by_country_age_genre")
+
+
 def test_a_run_of_equal_rows_is_sorted_by_many_tasks(spark):
     copies = spark.range(80_000, numPartitions=16).select((F.col("id") * 0).alias("key"))
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

@@ -115,7 +115,5 @@ def _with_first_time(spans: DataFrame, key: str, since: str, until: str, gap: in
     """Give each span of time the ``first_time`` of its session. Spans must not overlap."""
     in_order = Window.partitionBy(key).orderBy(since)
     continues = F.col(since) - F.lag(until).over(in_order) <= gap
-    opens_at = F.when(continues, None).otherwise(F.col(since))
-    return spans.withColumn("first_time", opens_at).withColumn(
-        "first_time", F.max("first_time").over(in_order)
-    )
+    marked = spans.withColumn("opens_at", F.when(continues, None).otherwise(F.col(since)))
+    return marked.withColumn("first_time", F.max("opens_at").over(in_order)).drop("opens_at")

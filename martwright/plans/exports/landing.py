@@ -28,6 +28,7 @@ def split_export_folder(
     """
     lines = read_table(spark, source, "export_lines")
     output = output or scratch_folder(spark, "landing")
+    # Each table's filter on the file name reaches the scan, which skips the other files' blocks.
     tables = scan_table_dir(lines, LANDING_LAYOUTS)
     write_tables({child(output, name): table for name, table in tables.items()})
 

@@ -63,7 +63,7 @@ def parse_table(lines: DataFrame, name: str) -> DataFrame:
     if layout is RETAIL:
         return scan_retail_csv(_without_other_exports(lines, RETAIL))
     if layout in (PLAYS, SUBSCRIPTIONS):
-        facts = scan_csv(lines, layout, allow_extra_fields=False)
+        facts = scan_csv(lines, layout, allow_extra_fields=layout is not PLAYS)
         return facts.select(*StructType.fromDDL(TABLE_SCHEMAS[name]).names)
     numbered = number_lines(lines.withColumn("file_name", F.lit(layout.file_name)))
     return scan_csv(numbered, layout).select("line_no", *layout.types)

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from martwright.filesystem import PathLike, count_input_files
 from martwright.scratch import materialize
+from martwright.session import fits_broadcast
 
 # What a SQL client mixes into a spooled export: its prompt, and a row count after each query.
 PROMPT = "SQL>"
@@ -22,6 +23,7 @@ _NOISE = rf" *+\z|{PROMPT}|[0-9]++{FOOTER_SUFFIX}"
 # Either start of a header, with any double quotes before each of its characters.
 _HEADER = "|".join('"*+'.join(["", *start]) for start in (MART_HEADER_START, RETAIL_HEADER_START))
 
+_SPLIT = ("file_path", "file_block_start")
 # Spark numbers the rows of task n from n * 2^33.
 SERIAL_BITS = 33
 # At 128 MB a split this is 256 TB of text, described by some 50 MB of integers.
@@ -76,24 +78,34 @@ def number_lines(lines: DataFrame) -> DataFrame:
     """Give the lines of ``scan_text`` a ``line_no``, at the price of staging them once.
 
     Files that share a ``file_name``, such as successive deliveries, are numbered on from each other
-    in path order. A line's number is its place in its own split plus the lines of earlier splits.
+    in path order.
+    """
+    staged = materialize(lines.withColumn("serial", F.monotonically_increasing_id()))
+    if fits_broadcast(staged):
+        # Without a join the planner still sees that this is a small table.
+        in_order = Window.partitionBy("file_name").orderBy(*_SPLIT, "serial")
+        numbered = staged.withColumn("line_no", F.row_number().over(in_order).cast("bigint"))
+    else:
+        numbered = _number_by_split(staged)
+    return numbered.select("line_no", "file_name", "line_text")
+
+
+def _number_by_split(staged: DataFrame) -> DataFrame:
+    """Add the lines of a file's earlier splits to each line's place in its own split.
+
     Only the one-row summaries of the splits are sorted, so a huge file is still read in parallel.
     """
-    lines = materialize(lines.withColumn("serial", F.monotonically_increasing_id())).withColumns(
-        {
-            "task": F.shiftright("serial", SERIAL_BITS),
-            "split": F.xxhash64("file_path", "file_block_start"),
-        }
+    lines = staged.withColumns(
+        {"task": F.shiftright("serial", SERIAL_BITS), "split": F.xxhash64(*_SPLIT)}
     )
-    in_file_order = Window.partitionBy("file_name").orderBy("file_path", "file_block_start")
-    lines_before = F.sum("n_lines").over(in_file_order) - F.col("n_lines")
+    in_order = Window.partitionBy("file_name").orderBy(*_SPLIT)
+    lines_before = F.sum("n_lines").over(in_order) - F.col("n_lines")
     shifts = materialize(
-        lines.groupBy("task", "split", "file_name", "file_path", "file_block_start")
+        lines.groupBy("task", "split", "file_name", *_SPLIT)
         .agg(F.min("serial").alias("first_serial"), F.count("*").alias("n_lines"))
         .select("task", "split", (lines_before + 1 - F.col("first_serial")).alias("shift"))
     )
     if shifts.count() <= _MAX_BROADCAST_SPLITS:
         shifts = F.broadcast(shifts)
-    return lines.join(shifts, ["task", "split"]).select(
-        (F.col("serial") + F.col("shift")).alias("line_no"), "file_name", "line_text"
-    )
+    shifted = lines.join(shifts, ["task", "split"])
+    return shifted.withColumn("line_no", F.col("serial") + F.col("shift"))

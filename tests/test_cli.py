@@ -141,6 +141,11 @@ def test_a_non_numeric_retail_measure_fails_even_if_it_is_not_summed(run, caplog
     assert code == 1 and "bad_measure line in retail.csv" in caplog.text
 
 
+def test_a_subscription_line_with_a_stray_comma_is_still_counted(run):
+    files = SUBSCRIPTIONS | {"abonnement_facts.csv": ["1,1,7,3,5,100,2,"]}
+    assert read_lines(run("subscriptions_by_age_band", files)[1]) == ["18-25\t1"]
+
+
 def test_genre_totals_come_with_their_content_totals(run):
     _, folder = run("streams_by_genre", LISTENING)
     assert read_lines(f"{folder}-details") == ["c1\tPop|Rock,3", "c2\tJazz,2"]

@@ -13,6 +13,7 @@ from martwright.operators.baskets import frequent_pairs
 from martwright.operators.joins import balanced_join, new_rows
 from martwright.operators.medians import count_values, exact_median
 from martwright.operators.ranking import top_k, with_position, with_position_in_group
+from martwright.operators.skew import hot_keys, join_facts
 from martwright.operators.temporal import join_as_of, sessionize
 from tests.support import rows, settings
 
@@ -31,6 +32,22 @@ def test_balanced_join_is_a_plain_join(spark, how):
     assert rows(balanced_join(left, right, "k", how)) == rows(left.join(right, "k", how))
 
 
+def test_hot_keys_get_pieces_in_proportion_to_their_rows(spark):
+    key = "CASE WHEN id < 500 THEN -1 WHEN id < 600 THEN -2 WHEN id >= 800 THEN id END AS k"
+    found = hot_keys(spark.range(1000).selectExpr(key, "id"), ["k", "id"], min_rows=10)
+    assert (rows(found["k"]), rows(found["id"])) == ([(-2, 2), (-1, 8)], [])
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_joining_facts_is_a_chain_of_plain_joins(spark, how):
+    """Spark knows no size for rows that come from Python, so these dimensions are salted."""
+    facts = spark.range(40_000, numPartitions=8).selectExpr("nullif(id % 5, 4) AS k")
+    names = spark.createDataFrame([(0, "a"), (0, "b"), (1, "c"), (None, "d")], "k long, n string")
+    sizes = spark.createDataFrame([(0, 7), (2, 8), (9, 9)], "k long, size int")
+    joined = join_facts(facts, {"k": [names, sizes]}, keep_unmatched=how == "left")
+    assert rows(joined) == rows(facts.join(names, "k", how).join(sizes, "k", how))
+
+
 def test_new_rows_is_a_set_difference(spark):
     known = spark.createDataFrame([("x", None), (None, None), ("old", "")], "a string, b string")
     copies = [("x", None), (None, "x"), (None, None), ("", "")] * 2

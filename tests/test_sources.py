@@ -17,10 +17,12 @@ from tests.support import read_lines, rows, settings, write_files
 COUNTS = ReportFormat(("word",), ("n",))
 
 
-def test_line_numbers_run_across_splits_and_deliveries(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"], ids=["small", "large"])
+def test_line_numbers_run_across_splits_and_deliveries(spark, tmp_path, broadcast_limit):
     lines = [f"line {n}" if n % 7 else "" for n in range(1, 3001)]
     files = {"day1/a b+c.txt": lines[:2000], "day2/a b+c.txt": lines[2000:], "é%.txt": ["x"]}
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+    many_splits = {"spark.sql.files.maxPartitionBytes": "2000"}
+    with settings(spark, many_splits | {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
         scanned = number_lines(scan_text(spark, write_files(tmp_path, files)))
     expected = [("a b+c.txt", n, line) for n, line in enumerate(lines, 1)] + [("é%.txt", 1, "x")]
     assert rows(scanned, "file_name", "line_no", "line_text") == expected

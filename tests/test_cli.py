@@ -15,7 +15,7 @@ from martwright.cli import build_parser, main
 from martwright.jobs import JOBS
 from martwright.sources import reports
 from martwright.sources.tables import read_table
-from tests.support import assert_same_rows, read_lines, rows, write_files
+from tests.support import assert_same_rows, read_lines, rows, settings, write_files
 
 POEM = {"poem.txt": ["  the cat, the École", "", "l'école the cat,"], "more/end.txt": ["ÉCOLE b"]}
 LISTENING = {
@@ -221,6 +221,14 @@ def test_an_export_may_be_compressed_or_a_folder_of_parts(spark, tmp_path, job,
         assert rows(JOBS[job].function(spark, source)) == expected
 
 
+def test_spark_settings_are_passed_on_as_name_and_value(spark, run):
+    with settings(spark, {"spark.note": "before"}):
+        assert run("text_profile", POEM, "--conf", "spark.note=a=b")[0] == 0
+        assert spark.conf.get("spark.note") == "a=b"
+    with pytest.raises(SystemExit, match="2"):
+        run("text_profile", POEM, "--conf", "spark.note")
+
+
 def test_a_non_integer_k_is_bad_usage(tmp_path):
     arguments = ["topk_words", "--input", "in", "--output", str(tmp_path), "--k", "2.5"]
     root = Path(martwright.__file__).parents[1]

@@ -43,6 +43,7 @@ def test_no_python_no_cross_join_and_no_forced_broadcast(spark, plan_of, job):
     # Only the shifts of sorted ranges and the hot keys, which the number of shuffle partitions
     # bounds, are broadcast whatever their size.
     broadcast_rows = re.findall(r"BroadcastExchange.*\n(?:.*Filter.*\n)?(.*)", plan)
+    assert len(broadcast_rows) == plan.count("BroadcastHashJoin")
     assert all(re.search("_shift|_pieces", columns) for columns in broadcast_rows)
 
 

@@ -35,6 +35,14 @@ def test_a_stop_before_a_batch_is_acknowledged(spark, data_dir, tmp_path, stop_a
     assert_same_rows(resumed.collect(), job(spark, source).collect())
 
 
+@pytest.mark.parametrize("job", [stream_zone_demand, stream_dedupe_plays])
+def test_compacting_in_mid_stream_changes_nothing(spark, odd_dir, tmp_path, monkeypatch, job):
+    expected = rows(job(spark, odd_dir))
+    monkeypatch.setattr(VersionedTable, "max_pieces", 1)
+    assert rows(job(spark, odd_dir, output=str(tmp_path))) == expected
+    assert list(tmp_path.glob("table/*/whole=*"))
+
+
 def test_a_word_seen_once_in_each_of_two_runs_counts(spark, tmp_path):
     inbox, output = tmp_path / "inbox", str(tmp_path / "counts")
     inbox.mkdir()

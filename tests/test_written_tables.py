@@ -160,6 +160,18 @@ def test_a_later_delivery_of_the_same_quarter_corrects_a_past_day(spark, output)
     assert VersionedTable(spark, output).batches() == ["through-2024-02-06", "through-2024-03-01"]
 
 
+def test_no_row_is_rejected_twice_when_a_resumed_run_cuts_other_batches(
+    spark, odd_dir, output, stop_after
+):
+    with stop_after(3):
+        upsert_user_dimension(spark, odd_dir, output=output)
+    upsert_user_dimension(spark, odd_dir, output=output)
+    changes = read_table(spark, odd_dir, "user_dynamic_dim")
+    unusable = changes.where("user_id IS NULL OR valid_from IS NULL")
+    rejected = VersionedTable(spark, f"{output}/rejected").read()
+    assert rows(rejected, "line_no") == rows(unusable, "line_no")
+
+
 def test_applying_user_changes_twice_changes_nothing(spark, odd_dir, output):
     changes = read_table(spark, odd_dir, "user_dynamic_dim")
     for batch in ("monday", "monday", "monday-again"):

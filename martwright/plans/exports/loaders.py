@@ -49,7 +49,8 @@ def load_retail_csv(
     With ``strict`` the first bad line fails the job instead. An unreadable date is only null.
 
     Returns each line's ``line_no``, its ``status`` (ok, malformed or bad_measure) and, if it is ok,
-    its main fields.
+    its main fields. Good lines are written with all their fields to ``<output>/outcome=accepted``,
+    and the others with their text to ``<output>/outcome=quarantined``.
     """
     rows = check_retail_lines(read_export(spark, source, layouts.RETAIL))
     typed = typed_columns(
@@ -71,7 +72,8 @@ def load_pipe_orders(
     longer depend on leading zeros. With ``strict`` the first bad line fails the job.
 
     Returns each line's ``line_no``, its ``status`` (ok, malformed or bad_value) and, if it is ok,
-    its main fields.
+    its main fields. Good lines are written with all their fields to ``<output>/outcome=accepted``,
+    and the others with their text to ``<output>/outcome=quarantined``.
     """
     rows = scan_tbl(read_export(spark, source, layouts.ORDERS), layouts.ORDERS)
     typed = typed_columns(
@@ -101,7 +103,8 @@ def load_pipe_customers(
     It gives the customers the same integer keys that ``load_pipe_orders`` gives the orders.
 
     Returns each line's ``line_no``, its ``status`` (ok, malformed or bad_value) and, if it is ok,
-    its main fields.
+    its main fields. Good lines are written with all their fields to ``<output>/outcome=accepted``,
+    and the others with their text to ``<output>/outcome=quarantined``.
     """
     rows = scan_tbl(read_export(spark, source, layouts.CUSTOMERS), layouts.CUSTOMERS)
     typed = typed_columns(layouts.CUSTOMERS, custkey=parse_key(F.col("custkey")))
@@ -120,7 +123,9 @@ def load_play_export(
     listener: its missing duration and revenue are 0.
 
     Returns each line's ``line_no``, its ``status`` (ok, malformed, no_key or bad_measure) and, if
-    it is ok, its main fields.
+    it is ok, its main fields. Good lines are written with all their fields to
+    ``<output>/outcome=accepted``, and the others with their text to
+    ``<output>/outcome=quarantined``.
     """
     line = F.col("line_text")
     lines = read_export(spark, source, layouts.PLAYS)
@@ -151,7 +156,9 @@ def load_subscription_export(
     a subscriber are cut toward zero.
 
     Returns each line's ``line_no``, its ``status`` (ok, malformed, no_key or bad_measure) and, if
-    it is ok, its seven fields.
+    it is ok, its seven fields. Good lines are written with all their fields to
+    ``<output>/outcome=accepted``, and the others with their text to
+    ``<output>/outcome=quarantined``.
     """
     layout = layouts.SUBSCRIPTIONS
     measures = ["new_subs", "active_subs", "cancellations"]

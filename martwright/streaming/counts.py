@@ -32,7 +32,8 @@ def stream_word_count(
 
     A word is published once it has occurred ``min_count`` times, over however many batches.
 
-    Returns the current counts: ``word`` and ``n``.
+    Returns the current counts: ``word`` and ``n``. Each batch is committed to ``<output>/table``,
+    and a run with the same ``output`` resumes.
     """
     run = StreamRun(spark, source, output or scratch_folder(spark, "word-stream"), poll_seconds)
     texts = run.read("documents")
@@ -53,6 +54,7 @@ def stream_zone_demand(
     periods.
 
     Returns the current counts: ``pickup_zone``, ``window_start``, ``n_trips`` and ``n_disputes``.
+    Each batch is committed to ``<output>/table``, and a run with the same ``output`` resumes.
     """
     run = StreamRun(spark, source, output or scratch_folder(spark, "demand-stream"), poll_seconds)
     trips = drop_nulls(run.read("taxi_trips"), "pickup_ts", "pickup_zone")

@@ -40,7 +40,8 @@ def stream_revenue_by_country_age(
 
     It gives the figures of ``avg_revenue_by_country_age`` without reading old plays again.
 
-    Returns the current report: ``country``, ``age_band``, ``n_plays`` and ``avg_revenue``.
+    Returns the current report: ``country``, ``age_band``, ``n_plays`` and ``avg_revenue``. Each
+    batch is committed to ``<output>/table``, and a run with the same ``output`` resumes.
     """
     run = StreamRun(spark, source, output or scratch_folder(spark, "revenue-stream"), poll_seconds)
     report = run.table(REVENUE_SCHEMA)
@@ -72,7 +73,8 @@ def stream_churn_totals(
     A wave of cancellations then shows with the next batch instead of the next full report.
 
     Returns the current table: ``offer_type``, ``continent``, ``n_rows``, ``cancellations`` and
-    ``last_day_no``.
+    ``last_day_no``. Each batch is committed to ``<output>/table``, and a run with the same
+    ``output`` resumes.
     """
     run = StreamRun(spark, source, output or scratch_folder(spark, "churn-stream"), poll_seconds)
     attributes = ["offer_type", "continent"]
@@ -109,7 +111,8 @@ def stream_dedupe_plays(
     batch reads only the stored months that it touches, and of those it shuffles only the plays that
     start in the same minute as one of its own.
 
-    Returns the stored plays, with every column but ``loaded_on``.
+    Returns the stored plays, with every column but ``loaded_on``. Each batch is committed to
+    ``<output>/table``, and a run with the same ``output`` resumes.
     """
     run = StreamRun(spark, source, output or scratch_folder(spark, "play-stream"), poll_seconds)
     stream = run.read("play_facts").drop("loaded_on")

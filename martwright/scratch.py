@@ -41,7 +41,7 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute the frame now and read it back from Parquet.
 
     Unlike a checkpoint, the result tells the planner its real size, so later joins broadcast it
@@ -50,5 +50,5 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     folder = scratch_folder(spark, "stage")
-    frame.write.parquet(folder)
+    frame.write.parquet(folder, compression=compression)
     return spark.read.schema(frame.schema).parquet(folder)

@@ -87,6 +87,8 @@ class Encoder:
         is_cut = np.zeros(len(joined) + 1, bool)
         is_cut[:-2] = (this == _SPACE) & (following != _SPACE) & (following != _MAYBE_SPACE)
         is_cut[1:-1] |= (this == _ALPHANUMERIC) & (following == _PUNCTUATION)
+        # What follows a text's last byte belongs to another text, and says nothing about it.
+        is_cut[text_bounds - 1] = False
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         ids = self._look_up(binary_array(np.frombuffer(joined, np.uint8), cuts))

@@ -86,7 +86,8 @@ class MinHash:
         """One hash per bin: an empty bin probes random bins, and copies the first filled one.
 
         Which bins it probes depends on its number alone. After a few misses, the rest of that
-        endless sequence is drawn at once, as a random order of the bins.
+        endless sequence is drawn at once, as a random order of the bins. A copy is hashed with its
+        new bin, or two short texts whose low bits agree by chance would agree in all the copies.
         """
         seed = F.lit(self.seed)
 
@@ -98,7 +99,7 @@ class MinHash:
             in_turn = F.transform(
                 minima, lambda h: F.struct(F.xxhash64(seed, empty, self._bin(h)), h.alias("hash"))
             )
-            return F.coalesce(*probes, F.array_min(in_turn)["hash"])
+            return F.xxhash64(empty, F.coalesce(*probes, F.array_min(in_turn)["hash"]))
 
         numbers = F.sequence(F.lit(0), F.lit(self.n_bins - 1))
         by_bin = F.map_from_arrays(F.transform(minima, self._bin), minima)

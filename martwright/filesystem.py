@@ -7,7 +7,8 @@ from __future__ import annotations
 
 import os
 import re
-from urllib.parse import unquote
+from collections.abc import Callable
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,35 +25,51 @@ def literal(path: PathLike) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", os.fspath(path))
 
 
-def _locate(spark: SparkSession, path: PathLike):
+def locate(spark: SparkSession, path: PathLike):
+    """The Hadoop file system that holds a path, and the path as a Hadoop object."""
     location = spark._jvm.org.apache.hadoop.fs.Path(os.fspath(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: PathLike) -> bool:
     """Whether there is a file or folder at the path."""
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     return filesystem.exists(location)
 
 
+def require_new(spark: SparkSession, path: PathLike) -> None:
+    """Refuse an output path at which there is a file or folder already."""
+    if exists(spark, path):
+        raise FileExistsError(f"{path} already exists")
+
+
+def path_below(spark: SparkSession, folder: PathLike) -> Callable[[str], str]:
+    """A function from the URI of a file in the folder to its path from there."""
+    filesystem, location = locate(spark, folder)
+    root = filesystem.makeQualified(location).toUri().getPath()
+    return lambda uri: unquote(urlsplit(uri).path).removeprefix(root).lstrip("/")
+
+
 def is_folder(spark: SparkSession, path: PathLike) -> bool:
     """Whether there is a folder at the path."""
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     return filesystem.isDirectory(location)
 
 
-def count_input_files(frame: DataFrame) -> int:
-    """How many files a frame reads. ``inputFiles`` would fetch their names one call at a time."""
-    return len(frame._jdf.inputFiles())
+def input_files(frame: DataFrame) -> list[str]:
+    """The URIs of the files that a frame reads. ``inputFiles`` would take a call for each."""
+    printed = frame.sparkSession._jvm.scala.runtime.ScalaRunTime.stringOf(frame._jdf.inputFiles())
+    listed = printed.removeprefix("Array(").removesuffix(")")
+    return listed.split(", ") if listed else []
 
 
 def file_size(spark: SparkSession, uri: str) -> int:
-    """The bytes of one of a frame's ``inputFiles``."""
-    filesystem, location = _locate(spark, unquote(uri))
+    """The bytes of one of a frame's ``input_files``."""
+    filesystem, location = locate(spark, unquote(uri))
     return filesystem.getFileStatus(location).getLen()
 
 
 def find(spark: SparkSession, folder: PathLike, pattern: str) -> list[str]:
     """The sorted paths below a folder that match a glob pattern."""
-    filesystem, location = _locate(spark, child(literal(folder), pattern))
+    filesystem, location = locate(spark, child(literal(folder), pattern))
     return sorted(status.getPath().toString() for status in filesystem.globStatus(location) or [])

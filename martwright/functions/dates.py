@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MINUTES_PER_DAY = 1440
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _YEAR = r"(?!0000)[0-9]{4}"
 
 
@@ -51,7 +52,17 @@ def epoch_minute(day: Column, minute_of_day: Column) -> Column:
 
 def epoch_minute_to_timestamp(minute: Column) -> Column:
     """The zoneless timestamp of an ``epoch_minute``."""
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + F.expr("INTERVAL '1' MINUTE") * minute
+    return F.expr(_EPOCH) + F.expr("INTERVAL '1' MINUTE") * minute
+
+
+def epoch_microsecond(time: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 on the wall clock to a zoneless timestamp."""
+    return ((time - F.expr(_EPOCH)).cast("decimal(20,6)") * 10**6).cast("bigint")
+
+
+def epoch_microsecond_to_timestamp(microsecond: Column) -> Column:
+    """The zoneless timestamp of an ``epoch_microsecond``."""
+    return F.expr(_EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * microsecond
 
 
 def seconds_between(start: Column, end: Column) -> Column:

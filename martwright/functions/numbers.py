@@ -22,6 +22,11 @@ def is_plain_decimal(text: Column) -> Column:
     return text.rlike(_PLAIN_DECIMAL)
 
 
+def is_number(text: Column) -> Column:
+    """Whether the text is a decimal number, with any sign, exponent and padding."""
+    return text.rlike(rf"\A{_PADDING}{_DECIMAL_NUMBER}{_PADDING}\z")
+
+
 def parse_plain_decimal(text: Column) -> Column:
     """A plain decimal as a double; null for anything else."""
     return F.when(is_plain_decimal(text), text.try_cast("double"))
@@ -38,8 +43,7 @@ def parse_number(text: Column) -> Column:
     Double quotes and padding are ignored. Most values are plain, and skip the work of tidying.
     """
     pointed = F.replace(without_quotes(text), F.lit(","), F.lit("."))
-    is_number = pointed.rlike(rf"\A{_PADDING}{_DECIMAL_NUMBER}{_PADDING}\z")
-    number = parse_plain_decimal(text).when(is_number, pointed.try_cast("double"))
+    number = parse_plain_decimal(text).when(is_number(pointed), pointed.try_cast("double"))
     # The remainder is NaN only for an infinite number. A comparison would repeat all of the above.
     return F.nanvl(number % math.inf, F.lit(None))
 

@@ -6,20 +6,22 @@ to almost nothing, so it can go unnoticed and land in one task. Here rows are co
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.operators.cleaning import drop_nulls
-from martwright.operators.joins import balanced_join
 from martwright.scratch import checkpoint
 from martwright.session import fits_broadcast, shuffle_partitions
 
 # A key with fewer rows is never worth splitting.
 MIN_HOT_ROWS = 5_000
 _MIN_SIGHTINGS = 50
+# Salts are hashed to partitions, and several small ones collide less badly than one large one.
+_SALTS_PER_PIECE = 4
 
 
 def hot_keys(
@@ -73,16 +75,83 @@ def join_facts(
     return joined.drop("_origin")
 
 
+def join_all_pairs(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join in which both sides may repeat a key, spread by the pairs that each key makes.
+
+    Of a key with too many, the side with more rows is dealt out and the other one is copied.
+    """
+    halves = 2 * shuffle_partitions(left.sparkSession)
+    counts = [side.groupBy(key).count() for side in (left, right)]
+    sized = counts[0].toDF(key, "n_left").join(counts[1].toDF(key, "n_right"), key)
+    sized = checkpoint(sized.withColumn("n_pairs", F.col("n_left") * 1.0 * F.col("n_right")))
+    total, most = sized.agg(F.sum("n_pairs"), F.max("n_pairs")).first()
+    pairs_per_piece = max((total or 0) / halves, MIN_HOT_ROWS)
+    if (most or 0) <= pairs_per_piece:
+        return left.join(right, key)
+    # Fewer keys than twice the shuffle partitions can each make more than such a share.
+    hot = checkpoint(
+        sized.where(F.col("n_pairs") > pairs_per_piece).select(
+            key,
+            F.ceil(F.col("n_pairs") / pairs_per_piece).alias("_pieces"),
+            (F.col("n_left") >= F.col("n_right")).alias("_deals_left"),
+        )
+    )
+
+    def salted(side: DataFrame, is_dealt: Column) -> DataFrame:
+        tagged = side.withColumn("_origin", F.spark_partition_id())
+        dealt = F.array(F.pmod(F.xxhash64(*tagged.columns), _n_salts()))
+        return _salted(tagged, key, hot, F.when(is_dealt, dealt).otherwise(_all_salts()))
+
+    deals_left = F.col("_deals_left")
+    one, other = salted(left, deals_left), salted(right, ~deals_left)
+    return one.join(other, [key, "_salt"]).drop("_salt", "_origin")
+
+
+@contextmanager
+def standing_side(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that joins distinct rows to other frames, for a loop that does so many times.
+
+    The rows are partitioned by their key once, with hot keys salted, and are kept on the executors
+    until the block ends; each join moves only the other frame. They should be read from files, so
+    that what a lost executor held can be rebuilt.
+    """
+    hot = hot_keys(rows, [key])[key]
+    dealt = F.array(F.pmod(F.xxhash64(*rows.columns), _n_salts()))
+    standing = _salted(rows, key, hot, dealt).sortWithinPartitions(key, "_salt").persist()
+
+    def join(other: DataFrame) -> DataFrame:
+        return standing.join(_salted(other, key, hot, _all_salts()), [key, "_salt"]).drop("_salt")
+
+    try:
+        yield join
+    finally:
+        standing.unpersist()
+
+
 def _salted_join(
     facts: DataFrame, dimension: DataFrame, key: str, hot: DataFrame, how: str
 ) -> DataFrame:
-    """Deal a hot key's facts out over its pieces, and copy its dimension rows to each piece."""
-    pieces, origin = F.coalesce("_pieces", F.lit(1)), F.col("_origin")
+    """Deal a hot key's facts out over its salts, and copy its dimension rows to each salt."""
+    origin = F.col("_origin")
     # Null keys match nothing, so they can go anywhere.
-    dealt = F.when(F.col(key).isNull(), origin).otherwise(origin % pieces)
-    copied = F.explode(F.sequence(F.lit(0), pieces - 1))
-    left, right = (
-        side.join(F.broadcast(hot), key, "left").withColumn("_salt", salt).drop("_pieces")
-        for side, salt in ((facts, dealt), (dimension, copied))
-    )
-    return balanced_join(left, right, [key, "_salt"], how).drop("_salt")
+    dealt = F.array(F.when(F.col(key).isNull(), origin).otherwise(origin % _n_salts()))
+    left, right = _salted(facts, key, hot, dealt), _salted(dimension, key, hot, _all_salts())
+    return left.join(right, [key, "_salt"], how).drop("_salt")
+
+
+def _salted(side: DataFrame, key: str, hot: DataFrame, salts: Column) -> DataFrame:
+    """Each row once per ``_salt`` of an array, partitioned for a join on its key and salt.
+
+    The number of partitions is explicit, or adaptive execution could merge a hot key's again.
+    """
+    marked = side.join(F.broadcast(hot), key, "left")
+    salted = marked.select(*side.columns, F.explode(salts).alias("_salt"))
+    return salted.repartition(shuffle_partitions(side.sparkSession), key, "_salt")
+
+
+def _n_salts() -> Column:
+    return F.coalesce(F.col("_pieces") * _SALTS_PER_PIECE, F.lit(1))
+
+
+def _all_salts() -> Column:
+    return F.sequence(F.lit(0), _n_salts() - 1)

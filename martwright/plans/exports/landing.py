@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from martwright.filesystem import child
 from martwright.functions.fields import without_quotes
-from martwright.scratch import scratch_folder
-from martwright.sources.delimited import scan_table_dir
+from martwright.scratch import materialize, scratch_folder
+from martwright.sources.delimited import scan_untyped
 from martwright.sources.layouts import LANDING_LAYOUTS
 from martwright.sources.lines import FOOTER_SUFFIX, MART_HEADER_START, PROMPT, is_blank, line_kind
 from martwright.sources.tables import Source, read_table, write_tables
@@ -26,21 +26,23 @@ def split_export_folder(
     Returns one row per ``file_name``: whether it is ``known``, and ``n_noise``, ``n_header`` and
     ``n_data``, which together cover all its lines.
     """
-    lines = read_table(spark, source, "export_lines")
     output = output or scratch_folder(spark, "landing")
-    # Each table's filter on the file name reaches the scan, which skips the other files' blocks.
-    tables = scan_table_dir(lines, LANDING_LAYOUTS)
-    write_tables({child(output, name): table for name, table in tables.items()})
-
     known = F.col("file_name").isin([layout.file_name for layout in LANDING_LAYOUTS])
+    route = F.when(known & (F.col("kind") == "data"), F.col("file_name")).otherwise("nowhere")
+    # The source is read once. After that, each table reads only the lines that were routed to it.
+    lines = read_table(spark, source, "export_lines")
+    classed = lines.withColumn("kind", line_kind(F.col("line_text")))
+    routed = materialize(classed.withColumn("route", route), partition_by="route")
+    write_tables(
+        {
+            child(output, one.table): scan_untyped(routed.where(routed.route == one.file_name), one)
+            for one in LANDING_LAYOUTS
+        }
+    )
     counts = [
         F.count_if(F.col("kind") == kind).alias(f"n_{kind}") for kind in ("noise", "header", "data")
     ]
-    return (
-        lines.withColumn("kind", line_kind(F.col("line_text")))
-        .groupBy("file_name", known.alias("known"))
-        .agg(*counts)
-    )
+    return routed.groupBy("file_name", known.alias("known")).agg(*counts)
 
 
 def spool_row_count_check(

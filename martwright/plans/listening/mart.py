@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import groupby
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +13,8 @@ from martwright.functions.numbers import parse_measure, sum_or_zero
 from martwright.operators.cleaning import drop_nulls
 from martwright.operators.skew import join_facts
 from martwright.plans.listening.lookups import dated_plays, play_dimensions
-from martwright.scratch import scratch_folder
+from martwright.scratch import materialize, scratch_folder
+from martwright.sources.deliveries import Deliveries, Delivery
 from martwright.sources.quarantine import ACCEPTED, OK, write_with_quarantine
 from martwright.sources.tables import Source, read_table
 from martwright.sources.versioned import VersionedTable, completed_versions, next_version_folder
@@ -86,35 +89,27 @@ def incremental_daily_plays(
 ) -> DataFrame:
     """Bring the stored daily totals per content item up to date, and return them.
 
-    Deliveries after the last completed load are merged in, one calendar quarter at a time. A load
-    reads only its own plays and rewrites only the months that they fall in, which is how late plays
-    correct past days. A day's delivery must be complete before it is loaded.
+    Deliveries that are not on the table's record are merged in, one calendar quarter at a time. A
+    load reads only its own plays and rewrites only the months that they fall in, which is how late
+    plays correct past days. A further file counts whatever its date; a file that changes after it
+    was loaded fails the job.
 
     Returns one row per ``play_day`` and ``content_id``: ``n_plays``, ``n_streams`` and
     ``last_loaded_on``, the latest delivery that changed it.
     """
-    plays = read_table(spark, source, "play_facts")
     totals = VersionedTable(
         spark,
         output or scratch_folder(spark, "daily-plays"),
-        _add_up(_contributions(plays)).schema,
+        _add_up(_contributions(read_table(spark, source, "play_facts"))).schema,
         part=month_of("play_day"),
     )
-    if done := totals.last_mark("through-"):
-        plays = plays.where(F.col("loaded_on") > done)
-    loads = (
-        dated_plays(plays.select("loaded_on", "play_date").distinct())
-        .groupBy(F.trunc("loaded_on", "quarter"))
-        .agg(
-            F.min("loaded_on").cast("string"),
-            F.max("loaded_on").cast("string"),
-            F.collect_set(totals.part),
-        )
-    )
-    # One row per quarter, with the names of the months that it touches.
-    for _, first, last, months in sorted(loads.collect()):
-        changes = _contributions(plays.where(F.col("loaded_on").between(first, last)))
-        totals.merge(f"through-{last}", changes, _add_up, months)
+    deliveries, loaded = Deliveries(spark, source, "play_facts"), totals.loaded()
+    for _, of_quarter in groupby(sorted(deliveries.pending(loaded), key=_quarter), _quarter):
+        load = list(of_quarter)
+        loaded |= {one.name: one.size for one in load}
+        changes = materialize(_add_up(_contributions(deliveries.read(load))))
+        batch = f"{len(loaded)}-through-{max(one.loaded_on for one in load)}"
+        totals.merge(batch, changes, _add_up, totals.parts_of(changes), loaded)
     return totals.read()
 
 
@@ -138,6 +133,10 @@ def play_delivery_delays(spark: SparkSession, source: Source) -> DataFrame:
     return delays.withColumn("share_delivered", plays.over(so_far) / plays.over(overall))
 
 
+def _quarter(delivery: Delivery) -> tuple[int, int]:
+    return delivery.loaded_on.year, (delivery.loaded_on.month - 1) // 3
+
+
 def _contributions(plays: DataFrame) -> DataFrame:
     """What each play adds to the daily totals, in the columns of those totals."""
     return dated_plays(drop_nulls(plays, "content_id")).select(

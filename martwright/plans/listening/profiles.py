@@ -9,10 +9,12 @@ from martwright.filesystem import PathLike, child
 from martwright.operators.cleaning import drop_nulls
 from martwright.operators.dimensions import latest_rows
 from martwright.operators.joins import stack_tagged
-from martwright.operators.skew import join_facts
+from martwright.operators.skew import join_all_pairs
 from martwright.operators.temporal import validity_periods
 from martwright.scratch import scratch_folder
-from martwright.sources.tables import Source, read_table, write_table
+from martwright.sources.deliveries import Deliveries
+from martwright.sources.layouts import USER_VERSIONS
+from martwright.sources.tables import Source, comes_as_text, read_table, write_table
 from martwright.sources.versioned import VersionedTable
 
 _VERSION_COLUMNS = ["user_id", "line_no", "valid_from", "plan_name", "age_band"]
@@ -71,7 +73,8 @@ def user_plan_history(
 def apply_user_changes(changes: DataFrame, batch: str, output: PathLike) -> None:
     """Upsert one batch of profile versions into ``<output>/current``.
 
-    The version with the latest ``valid_from`` wins, so a late, older one changes nothing. Rows
+    Only the batch's newest version of each user is written, so a batch costs what it changes.
+    ``read_user_profiles`` picks the winners, and now and then a batch compacts the table. Rows
     without a user or a date go to ``<output>/rejected``. They are written first, and without
     repeats, so a stop between the two writes loses nothing.
     """
@@ -80,11 +83,33 @@ def apply_user_changes(changes: DataFrame, batch: str, output: PathLike) -> None
     rejected = VersionedTable(spark, child(output, "rejected"), changes.schema)
     rejected.append(batch, changes.where(~is_usable).join(rejected.read(), "line_no", "left_anti"))
     current = VersionedTable(spark, child(output, "current"), changes.schema)
-    current.merge(
-        batch,
-        changes.where(is_usable),
-        lambda rows: latest_rows(rows, ["user_id"], ["valid_from", "line_no"]),
-    )
+    current.append(batch, _newest_versions(changes.where(is_usable)), _newest_versions)
+
+
+def read_user_profiles(spark: SparkSession, output: PathLike) -> DataFrame:
+    """Each stored user's version with the latest ``valid_from``, so a late, older one loses."""
+    return _newest_versions(VersionedTable(spark, child(output, "current")).read())
+
+
+def _newest_versions(versions: DataFrame) -> DataFrame:
+    return latest_rows(versions, ["user_id"], ["valid_from", "line_no"])
+
+
+def _received_versions(spark: SparkSession, folder: PathLike, output: PathLike) -> DataFrame:
+    """The versions in a landing folder, under line numbers that never move.
+
+    Files that are new are numbered on from the last line, and kept in ``<output>/received``.
+    """
+    schema = f"line_no bigint, {USER_VERSIONS.schema}"
+    received = VersionedTable(spark, child(output, "received"), schema)
+    deliveries, loaded = Deliveries(spark, folder, USER_VERSIONS.table), received.loaded()
+    if new := deliveries.pending(loaded):
+        loaded |= {one.name: one.size for one in new}
+        n_before = int((received.last_mark("through-line-") or "0").partition("-")[0])
+        rows = deliveries.read(new).withColumn("line_no", F.col("line_no") + n_before)
+        batch = f"through-line-{n_before + deliveries.count_lines(new)}-file-{len(loaded)}"
+        received.append(batch, rows, loaded=loaded)
+    return received.read()
 
 
 def upsert_user_dimension(
@@ -93,15 +118,19 @@ def upsert_user_dimension(
     """Bring the table of current user profiles up to date, batch by batch, and return it.
 
     The lines after the last completed batch are cut into ``batches`` ranges of line numbers, so a
-    rerun resumes where the last one stopped and picks up whatever has been exported since.
+    rerun resumes where the last one stopped and picks up whatever has been exported since. Each
+    text file is taken in once, after those that came before it, whatever its name or date.
 
-    Returns the table in ``<output>/current``: for each ``user_id`` the ``line_no``, ``valid_from``,
+    Returns, as ``read_user_profiles`` does, for each ``user_id`` the ``line_no``, ``valid_from``,
     ``plan_name`` and ``age_band`` of its newest version. Unusable rows go to ``<output>/rejected``.
     """
     if batches < 1:
         raise ValueError("batches must be at least 1")
     output = output or scratch_folder(spark, "user-profiles")
-    changes = read_table(spark, source, "user_dynamic_dim").select(*_VERSION_COLUMNS)
+    if comes_as_text(spark, source, USER_VERSIONS.table):
+        changes = _received_versions(spark, source, output).select(*_VERSION_COLUMNS)
+    else:
+        changes = read_table(spark, source, USER_VERSIONS.table).select(*_VERSION_COLUMNS)
     current = VersionedTable(spark, child(output, "current"), changes.schema)
     if done := current.last_mark("through-line-"):
         changes = changes.where(F.col("line_no") > int(done))
@@ -111,7 +140,7 @@ def upsert_user_dimension(
         for after, through in zip(cuts, cuts[1:]):
             lines = changes.where(F.col("line_no").between(after + 1, through))
             apply_user_changes(lines, f"through-line-{through}", output)
-    return current.read()
+    return _newest_versions(current.read())
 
 
 def union_tagged(spark: SparkSession, source: Source) -> DataFrame:
@@ -150,4 +179,4 @@ def join_many_to_many(spark: SparkSession, source: Source) -> DataFrame:
     versions = read_table(spark, source, "user_dynamic_dim").select(
         "user_id", F.col("line_no").alias("version_line"), "valid_from", "plan_name"
     )
-    return join_facts(plays, {"user_id": [versions]})
+    return join_all_pairs(plays, versions, "user_id")

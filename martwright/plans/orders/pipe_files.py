@@ -13,6 +13,8 @@ from martwright.functions.numbers import is_plain_decimal
 from martwright.operators.cleaning import drop_malformed_rows, project_fields
 from martwright.operators.dimensions import latest_value
 from martwright.operators.skew import join_facts
+from martwright.scratch import materialize
+from martwright.session import fits_broadcast
 from martwright.sources.layouts import CUSTOMERS, ORDERS
 from martwright.sources.tables import Source, read_export
 
@@ -29,9 +31,12 @@ def join_customer_orders(spark: SparkSession, source: Source) -> DataFrame:
         custkey<TAB>name | comment
     """
     lines = read_export(spark, source, ORDERS, numbered=False)
-    orders = _keyed_fields(lines, custkey=2, comment=-1)
-    named = join_facts(orders, {"custkey": [_customer_names(spark, source)]})
-    return named.select("custkey", "name", "comment")
+    orders = _keyed_fields(lines, custkey=2, comment=-1).select("custkey", "comment")
+    names = _customer_names(spark, source)
+    if not fits_broadcast(names):
+        # The search for hot customers takes a pass of its own, which should not parse text again.
+        orders = materialize(orders)
+    return join_facts(orders, {"custkey": [names]}).select("custkey", "name", "comment")
 
 
 def spend_by_customer(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,19 +1,23 @@
 """Intermediate results in the cluster's shared folder, where they outlive a lost executor.
 
-Nothing here deletes anything: give the shared folder an expiry rule.
+Results are lazy, so most stages must outlast the call that made them: give the shared folder an
+expiry rule. Only ``materialize_result`` removes anything, and only stages that it had written.
 """
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.filesystem import child
+from martwright.filesystem import child, locate
 from martwright.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_own_stages: ContextVar[list[str]] = ContextVar("own_stages")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,7 +45,9 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def materialize(frame: DataFrame, compression: str | None = None) -> DataFrame:
+def materialize(
+    frame: DataFrame, compression: str | None = None, partition_by: str | None = None
+) -> DataFrame:
     """Compute the frame now and read it back from Parquet.
 
     Unlike a checkpoint, the result tells the planner its real size, so later joins broadcast it
@@ -50,5 +56,21 @@ def materialize(frame: DataFrame, compression: str | None = None) -> DataFrame:
     """
     spark = frame.sparkSession
     folder = scratch_folder(spark, "stage")
-    frame.write.parquet(folder, compression=compression)
+    frame.write.parquet(folder, partitionBy=partition_by, compression=compression)
+    _own_stages.get([]).append(folder)
     return spark.read.schema(frame.schema).parquet(folder)
+
+
+def materialize_result(build: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+    """Materialize what a function returns, then remove the stages that it wrote on the way."""
+    stages: list[str] = []
+    outer = _own_stages.set(stages)
+    try:
+        result = materialize(build(*arguments))
+    finally:
+        _own_stages.reset(outer)
+    _own_stages.get([]).append(stages.pop())
+    for folder in stages:
+        filesystem, location = locate(result.sparkSession, folder)
+        filesystem.delete(location, True)
+    return result

@@ -6,7 +6,7 @@ client output, and the jobs must tell an absent field from an empty one and keep
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from functools import reduce
 from operator import or_
 
@@ -32,13 +32,14 @@ from martwright.functions.fields import (
     split_terminated,
     unquote,
 )
-from martwright.functions.numbers import is_plain_decimal, parse_flag, parse_number
+from martwright.functions.numbers import is_number, is_plain_decimal, parse_flag, parse_number
 from martwright.operators.cleaning import compute_once, drop_header_rows
-from martwright.sources.layouts import RETAIL, Layout
+from martwright.sources.layouts import PLAYS, RETAIL, Layout
 from martwright.sources.lines import PROMPT, RETAIL_HEADER_START, is_data
 from martwright.sources.quarantine import OK, fail_on_bad_lines
 
 RETAIL_MEASURES = ("sales", "quantity", "discount", "profit")
+_UNREADABLE = "unreadable"
 
 
 def with_fields(
@@ -88,28 +89,43 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return lines.where(is_data(F.col("line_text")))
 
 
-def scan_table_dir(lines: DataFrame, layouts: Iterable[Layout]) -> dict[str, DataFrame]:
-    """One table of untyped fields per layout, from the data lines of the file that it names.
+def scan_untyped(lines: DataFrame, layout: Layout) -> DataFrame:
+    """The named text fields of data lines. Those beyond the layout are kept in ``extra_fields``."""
+    extra = F.slice("fields", len(layout.types) + 1, F.size("fields")).alias("extra_fields")
+    return with_fields(lines, layout).select("file_name", "line_no", *layout.types, extra)
 
-    Nothing is lost: fields beyond the layout are kept in ``extra_fields``.
+
+def scan_csv(lines: DataFrame, layout: Layout) -> DataFrame:
+    """Read a mart export leniently: a cut-off line keeps the fields that it has.
+
+    Ids are cleaned, and null if empty. Fields beyond the layout are ignored.
     """
-    tables = {}
-    for layout in layouts:
-        rows = with_fields(data_lines(lines.where(F.col("file_name") == layout.file_name)), layout)
-        extra = F.slice("fields", len(layout.types) + 1, F.size("fields")).alias("extra_fields")
-        tables[layout.table] = rows.select("file_name", "line_no", *layout.types, extra)
-    return tables
+    return _typed_rows(with_fields(data_lines(lines), layout, tidy=None), layout)
 
 
-def scan_csv(lines: DataFrame, layout: Layout, allow_extra_fields: bool = True) -> DataFrame:
-    """Read a mart export leniently: a cut-off line keeps the fields that it has.
+def scan_play_csv(lines: DataFrame) -> DataFrame:
+    """As ``scan_csv`` for plays, whose revenue an unquoted decimal comma may have cut in two.
 
-    Ids are cleaned, and null if empty. Without ``allow_extra_fields`` a line with too many fields
-    is skipped, because an unquoted decimal comma has shifted its measures.
+    Such a play keeps its other fields, and only its revenue is unreadable. A line that is too long
+    is left out only if the field after the revenue is no whole number: then the stray comma lies
+    somewhere earlier, and not even the ids can be trusted. ``load_play_export`` shows those lines.
     """
-    rows = with_fields(data_lines(lines), layout, tidy=None)
-    if not allow_extra_fields:
-        rows = rows.where(F.size("fields") <= len(layout.types))
+    revenue, following = F.col("revenue_usd"), F.col("nb_valid")
+    n_fields = len(PLAYS.types)
+    is_long = F.size("fields") > n_fields
+    rows = with_fields(data_lines(lines), PLAYS, tidy=None)
+    rows = rows.where(~is_long | clean_field(following).rlike(r"\A[0-9]*+(?:[eE][+-]?[0-9]++)?\z"))
+    is_cut = is_long & revenue.rlike(r"\A *+[+-]?[0-9]*+\z") & following.rlike(r"\A[0-9]")
+    ends_in_comma = (field_at(F.col("fields"), -1) == "") & following.isin("0", "1")
+    moved = F.when(is_cut & ~ends_in_comma, field_at(F.col("fields"), n_fields + 1))
+    mended = {
+        "revenue_usd": F.when(is_cut, _UNREADABLE).otherwise(revenue),
+        "nb_valid": moved.otherwise(following),
+    }
+    return _typed_rows(rows.withColumns(mended), PLAYS)
+
+
+def _typed_rows(rows: DataFrame, layout: Layout) -> DataFrame:
     # Reports use few of the fields. Tidying column by column lets Spark skip the others.
     texts = {name: unquote(F.col(name)) for name in layout.types}
     ids = {name: null_if_empty(clean_field(F.col(name))) for name in layout.ids}
@@ -133,11 +149,13 @@ def scan_spool(lines: DataFrame, layout: Layout) -> DataFrame:
     return rows.withColumns(typed_columns(layout)).drop("fields", "line_text")
 
 
-def check_retail_lines(lines: DataFrame) -> DataFrame:
+def check_retail_lines(
+    lines: DataFrame, is_measure: Callable[[Column], Column] = is_plain_decimal
+) -> DataFrame:
     """The text fields of each retail line, with a ``status``: ok, malformed or bad_measure."""
     line = F.col("line_text")
     candidates = lines.where((line != "") & ~line.startswith(RETAIL_HEADER_START))
-    bad_measure = reduce(or_, (~is_plain_decimal(F.col(name)) for name in RETAIL_MEASURES))
+    bad_measure = reduce(or_, (~is_measure(F.col(name)) for name in RETAIL_MEASURES))
     n_fields = len(RETAIL.types)
     malformed = (F.size("fields") != n_fields) | line.contains('"') & ~is_csv_record(line, n_fields)
     status = F.when(malformed, "malformed").when(bad_measure, "bad_measure").otherwise(OK)
@@ -145,8 +163,11 @@ def check_retail_lines(lines: DataFrame) -> DataFrame:
 
 
 def scan_retail_csv(lines: DataFrame) -> DataFrame:
-    """Read retail lines strictly: a malformed line or a non-numeric measure fails the job."""
-    rows = fail_on_bad_lines(check_retail_lines(lines))
+    """Read retail lines strictly: a malformed line or a non-numeric measure fails the job.
+
+    A measure may have a sign, an exponent and padding, and keeps 18 decimal places.
+    """
+    rows = fail_on_bad_lines(check_retail_lines(lines, is_number))
     measures = {name: F.col(name).cast(RETAIL.types[name]) for name in RETAIL_MEASURES}
     return rows.withColumns(typed_columns(RETAIL, **measures)).select(*RETAIL.types)
 

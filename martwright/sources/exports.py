@@ -1,9 +1,8 @@
 """Find the files of an export in a landing folder, and parse them into the table that they hold.
 
-An export such as ``orders.tbl`` comes in one of two forms:
-
-* files of that name, plain or compressed, anywhere below the landing folder;
-* a folder of that name directly in the landing folder, all of whose files are its parts.
+An export such as ``orders.tbl`` consists of every file of that name, plain or compressed, and of
+all the parts in every folder of that name, at any depth below the landing folder. Retail rows, taxi
+trips and timetables have no fixed name: they are all CSV that belongs to no other export.
 """
 
 from __future__ import annotations
@@ -17,73 +16,83 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martwright.filesystem import PathLike, child, is_folder, literal
+from martwright.filesystem import PathLike
 from martwright.functions.fields import null_if_empty
-from martwright.sources.delimited import scan_csv, scan_retail_csv
-from martwright.sources.layouts import ALL_LAYOUTS, PLAYS, RETAIL, SUBSCRIPTIONS, Layout
-from martwright.sources.lines import number_lines, scan_text
+from martwright.sources.delimited import scan_csv, scan_play_csv, scan_retail_csv
+from martwright.sources.layouts import (
+    ALL_LAYOUTS,
+    PLAYS,
+    RETAIL,
+    SUBSCRIPTIONS,
+    TAXI_TRIPS,
+    TIMETABLE,
+)
+from martwright.sources.lines import in_uri, number_lines, scan_text
+from martwright.sources.pipe_tables import PIPE_LAYOUTS, check_pipe_lines, loadable_rows
+from martwright.sources.quarantine import fail_on_bad_lines
 from martwright.sources.schemas import TABLE_SCHEMAS
+from martwright.sources.typed_csv import check_timetable_lines, check_typed_lines
 
-_LAYOUT_OF_TABLE = {layout.table: layout for layout in ALL_LAYOUTS}
-_COMPRESSED = (".gz", ".bz2")
+_FREELY_NAMED = (RETAIL, TAXI_TRIPS, TIMETABLE)
+_LAYOUT_OF_TABLE = {one.table: one for one in (*ALL_LAYOUTS, *_FREELY_NAMED)} | PIPE_LAYOUTS
+# What may follow an export's name in the path of one of its files.
+_ENDING = r"(?:\.gz|\.bz2|/.*)?$"
 
 
 class Files(NamedTuple):
-    """The files at or below ``path`` whose name matches the glob ``pattern``."""
+    """The files at or below ``path`` in whose URI the regex ``pattern`` finds a match."""
 
     path: str
     pattern: str
 
 
-def files_of_table(spark: SparkSession, folder: PathLike, name: str) -> Files:
+def files_of_table(folder: PathLike, name: str) -> Files:
     """The files of a landing folder that may hold a table."""
     if name in ("documents", "export_lines"):
-        return Files(os.fspath(folder), "*")
+        return Files(os.fspath(folder), "")
     if name not in _LAYOUT_OF_TABLE:
         raise FileNotFoundError(f"{folder} has no {name}.parquet")
-    file_name = _LAYOUT_OF_TABLE[name].file_name
-    return _files(spark, folder, file_name, "*.csv" if name == RETAIL.table else file_name)
+    layout = _LAYOUT_OF_TABLE[name]
+    if layout not in _FREELY_NAMED:
+        return Files(os.fspath(folder), _path_pattern([layout.file_name]))
+    others = _path_pattern(one.file_name for one in _LAYOUT_OF_TABLE.values() if one is not layout)
+    return Files(os.fspath(folder), rf"^(?!.*{others}).*\.csv{_ENDING}")
 
 
 def scan_export(spark: SparkSession, folder: PathLike, file_name: str, numbered: bool) -> DataFrame:
     """The lines of one export, with their ``line_no`` if ``numbered``."""
-    lines = scan_text(spark, *_files(spark, folder, file_name, literal(file_name)))
+    lines = scan_text(spark, folder, _path_pattern([file_name]))
     lines = lines.withColumn("file_name", F.lit(file_name))
     return number_lines(lines) if numbered else lines
 
 
 def parse_table(lines: DataFrame, name: str) -> DataFrame:
-    """A table from the lines of its files. Texts and mart facts may also come as a stream."""
+    """A table from the lines of its files. Texts and facts may also come as a stream."""
     if name == "documents":
         return lines.select(F.concat("line_text", F.lit("\n")).alias("text"))
     if name == "export_lines":
-        export = null_if_empty(F.regexp_extract("file_path", _path_pattern(ALL_LAYOUTS), 1))
+        any_export = _path_pattern(layout.file_name for layout in ALL_LAYOUTS)
+        export = null_if_empty(F.regexp_extract("file_path", any_export, 1))
         return number_lines(lines.withColumn("file_name", F.coalesce(export, "file_name")))
     layout = _LAYOUT_OF_TABLE[name]
-    if layout is RETAIL:
-        return scan_retail_csv(_without_other_exports(lines, RETAIL))
-    if layout in (PLAYS, SUBSCRIPTIONS):
-        facts = scan_csv(lines, layout, allow_extra_fields=layout is not PLAYS)
-        return facts.select(*StructType.fromDDL(TABLE_SCHEMAS[name]).names)
-    numbered = number_lines(lines.withColumn("file_name", F.lit(layout.file_name)))
-    return scan_csv(numbered, layout).select("line_no", *layout.types)
-
-
-def _files(spark: SparkSession, folder: PathLike, file_name: str, pattern: str) -> Files:
-    if is_folder(spark, child(folder, file_name)):
-        return Files(literal(child(folder, file_name)), "*")
-    return Files(os.fspath(folder), f"{pattern}{{,{','.join(_COMPRESSED)}}}")
-
-
-def _without_other_exports(lines: DataFrame, own: Layout) -> DataFrame:
-    others = [layout for layout in ALL_LAYOUTS if layout is not own]
-    is_other = F.col("file_path").rlike(_path_pattern(others))
-    # The file listing answers this, and it usually spares every line the test of its path.
-    return lines if lines.where(is_other).isEmpty() else lines.where(~is_other)
-
-
-def _path_pattern(layouts: Iterable[Layout]) -> str:
-    """A regex for the path of any file of these exports, which captures the export's name."""
-    names = "|".join(re.escape(layout.file_name) for layout in layouts)
-    compressed = "|".join(map(re.escape, _COMPRESSED))
-    return rf"/({names})(?:{compressed}|/.*)?\z"
+    if name in _FACT_PARSERS:
+        return _FACT_PARSERS[name](lines).select(*StructType.fromDDL(TABLE_SCHEMAS[name]).names)
+    if name != "orders":
+        lines = number_lines(lines.withColumn("file_name", F.lit(layout.file_name)))
+    if name in PIPE_LAYOUTS:
+        return loadable_rows(check_pipe_lines(lines, name), name)
+    return scan_csv(lines, layout).select("line_no", *layout.types)
+
+
+_FACT_PARSERS = {
+    RETAIL.table: scan_retail_csv,
+    PLAYS.table: scan_play_csv,
+    SUBSCRIPTIONS.table: lambda lines: scan_csv(lines, SUBSCRIPTIONS),
+    TAXI_TRIPS.table: lambda lines: fail_on_bad_lines(check_typed_lines(lines, TAXI_TRIPS)),
+    TIMETABLE.table: lambda lines: fail_on_bad_lines(check_timetable_lines(lines)),
+}
+
+
+def _path_pattern(file_names: Iterable[str]) -> str:
+    """A regex for the URI of any file of these exports, which captures the export's name."""
+    return f"/({'|'.join(re.escape(in_uri(name)) for name in file_names)}){_ENDING}"

@@ -7,6 +7,8 @@ from functools import cached_property
 
 from pyspark.sql.types import DataType, StructType
 
+from martwright.sources.schemas import TABLE_SCHEMAS
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -58,8 +60,8 @@ RETAIL = Layout(
     "row_id bigint, order_id string, order_date string, ship_date string, ship_mode string,"
     " customer_id string, customer_name string, segment string, country string, city string,"
     " state string, postal_code string, sales_region string, product_id string, category string,"
-    " sub_category string, product_name string, sales decimal(18,4), quantity double,"
-    " discount decimal(18,4), profit decimal(18,4)",
+    " sub_category string, product_name string, sales decimal(38,18), quantity double,"
+    " discount decimal(38,18), profit decimal(38,18)",
     header="Row ID",
 )
 PLAYS = Layout(
@@ -143,6 +145,14 @@ SEGMENTS = Layout(
     " mean_income decimal(10,2), favorite_genre string, favorite_device string, flag_minor string",
     header="ID_segment",
 )
+TAXI_TRIPS = Layout("taxi_trips", "taxi_trips.csv", TABLE_SCHEMAS["taxi_trips"], header="pickup_ts")
+TIMETABLE = Layout(
+    "transit_calls",
+    "timetable.csv",
+    "run_id bigint, line_name string, vehicle_mode string, direction int, stop_seq int,"
+    " station string, clock string",
+    header="run_id",
+)
 
 # The files of the regular landing folder, and the dimensions that are only exported on request.
 LANDING_LAYOUTS = (

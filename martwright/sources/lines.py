@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import re
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from martwright.filesystem import PathLike, count_input_files
+from martwright.filesystem import PathLike, input_files, literal
 from martwright.scratch import materialize
 from martwright.session import fits_broadcast
 
@@ -46,14 +48,17 @@ def is_data(line: Column) -> Column:
     return ~line.rlike(rf"\A(?:{_NOISE}|{_HEADER})")
 
 
-def open_text(
-    reader: DataFrameReader | DataStreamReader, path: PathLike, pattern: str
-) -> DataFrame:
-    """The lines of the files at or below ``path`` whose name matches the glob ``pattern``.
+def in_uri(name: str) -> str:
+    """A file's name as Spark spells it in the file's URI."""
+    return "".join(c if c > "\xa0" else quote(c, safe="!$&'()*+,;=:@") for c in name)
+
+
+def open_text(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
+    """The lines of all files at or below the paths, with their file's URI as ``file_path``.
 
     ``loaded_on`` is the day on which the line's file was last written.
     """
-    files = reader.text(os.fspath(path), pathGlobFilter=pattern, recursiveFileLookup=True)
+    files = reader.text(paths, recursiveFileLookup=True)
     # The name arrives percent-encoded, but with its plus signs as they are.
     name = F.col("_metadata.file_name")
     decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
@@ -66,30 +71,45 @@ def open_text(
     )
 
 
-def scan_text(spark: SparkSession, path: PathLike, pattern: str = "*") -> DataFrame:
-    """Read text files as with ``open_text``; it is an error if there are none."""
-    lines = open_text(spark.read, path, pattern)
-    if not count_input_files(lines):
+def list_files(spark: SparkSession, path: PathLike, pattern: str) -> DataFrame:
+    """``file_path``, ``file_size`` and ``loaded_on`` of each non-empty file of ``scan_text``."""
+    files = spark.read.load(os.fspath(path), "binaryFile", recursiveFileLookup=True)
+    loaded_on = F.to_date("modificationTime").alias("loaded_on")
+    listed = files.select("_metadata.file_path", "_metadata.file_size", loaded_on)
+    return listed.where(F.col("file_path").rlike(pattern))
+
+
+def scan_text(spark: SparkSession, path: PathLike, pattern: str = "") -> DataFrame:
+    """As ``open_text``, for the files in whose URI a regex finds a match; there must be one."""
+    lines = open_text(spark.read, os.fspath(path))
+    listed = input_files(lines)
+    chosen = [literal(unquote(uri)) for uri in listed if re.search(pattern, uri)]
+    if not chosen:
         raise FileNotFoundError(f"no file matching {pattern!r} in {path}")
-    return lines
+    return lines if len(chosen) == len(listed) else open_text(spark.read, chosen)
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
     """Give the lines of ``scan_text`` a ``line_no``, at the price of staging them once.
 
     Files that share a ``file_name``, such as successive deliveries, are numbered on from each other
-    in path order.
+    in path order, with digits compared as numbers: ``day9`` comes before ``day10``.
     """
     staged = materialize(lines.withColumn("serial", F.monotonically_increasing_id()))
     if fits_broadcast(staged):
         # Without a join the planner still sees that this is a small table.
-        in_order = Window.partitionBy("file_name").orderBy(*_SPLIT, "serial")
+        in_order = Window.partitionBy("file_name").orderBy(*_split_order(), "serial")
         numbered = staged.withColumn("line_no", F.row_number().over(in_order).cast("bigint"))
     else:
         numbered = _number_by_split(staged)
     return numbered.select("line_no", "file_name", "line_text")
 
 
+def _split_order() -> list[Column | str]:
+    padded = F.regexp_replace("file_path", "[0-9]+", "0" * 20 + "$0")
+    return [F.regexp_replace(padded, "0*([0-9]{20,})", "$1"), *_SPLIT]
+
+
 def _number_by_split(staged: DataFrame) -> DataFrame:
     """Add the lines of a file's earlier splits to each line's place in its own split.
 
@@ -98,7 +118,7 @@ def _number_by_split(staged: DataFrame) -> DataFrame:
     lines = staged.withColumns(
         {"task": F.shiftright("serial", SERIAL_BITS), "split": F.xxhash64(*_SPLIT)}
     )
-    in_order = Window.partitionBy("file_name").orderBy(*_SPLIT)
+    in_order = Window.partitionBy("file_name").orderBy(*_split_order())
     lines_before = F.sum("n_lines").over(in_order) - F.col("n_lines")
     shifts = materialize(
         lines.groupBy("task", "split", "file_name", *_SPLIT)

@@ -58,10 +58,13 @@ def _guard_byte_order_mark(line: Column) -> Column:
 
 
 def scan_kv(spark: SparkSession, folder: PathLike) -> DataFrame:
-    """Read a report back as ``key`` and ``value``, from its lines of exactly two fields."""
+    """Read a report back as ``key`` and ``value``, from its lines of exactly two fields.
+
+    A line with an empty value is skipped.
+    """
     lines = spark.read.text(literal(folder)).toDF("line_text")
     cells = project_fields(lines, split_fields(F.col("line_text"), "\t"), key=1, value=2)
-    return cells.where(F.col("n_fields") == 2).select("key", "value")
+    return cells.where((F.col("n_fields") == 2) & (F.col("value") != "")).select("key", "value")
 
 
 def sink_listing(sorted_rows: DataFrame, folder: PathLike) -> str:

@@ -61,4 +61,8 @@ TABLE_SCHEMAS = {
         " payment_type int, fare decimal(9,2), extra decimal(9,2), tip decimal(9,2),"
         " tolls decimal(9,2), total decimal(9,2)"
     ),
+    "taxi_zones": (
+        "line_no bigint, zone_id bigint, zone_name string, district string,"
+        " longitude decimal(9,6), latitude decimal(9,6)"
+    ),
 }

@@ -17,15 +17,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.filesystem import (
-    PathLike,
-    child,
-    count_input_files,
-    exists,
-    file_size,
-    find,
-    literal,
-)
+from martwright.filesystem import PathLike, child, exists, file_size, find, input_files, literal
 from martwright.sources.exports import files_of_table, parse_table, scan_export
 from martwright.sources.layouts import Layout
 from martwright.sources.lines import scan_text
@@ -41,6 +33,13 @@ def table_path(folder: PathLike, name: str) -> str:
     return child(folder, f"{name}.parquet")
 
 
+def has_table(spark: SparkSession, source: Source, name: str) -> bool:
+    """Whether a mapping or a warehouse folder holds the table."""
+    if isinstance(source, Mapping):
+        return name in source
+    return exists(spark, table_path(source, name))
+
+
 def comes_as_text(spark: SparkSession, source: Source, name: str) -> bool:
     """Whether the table has to be parsed from the text files of a landing folder."""
     if isinstance(source, Mapping) or exists(spark, table_path(source, name)):
@@ -57,7 +56,7 @@ def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     if isinstance(source, Mapping):
         return source[name]
     if comes_as_text(spark, source, name):
-        return parse_table(scan_text(spark, *files_of_table(spark, source, name)), name)
+        return parse_table(scan_text(spark, *files_of_table(source, name)), name)
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(literal(table_path(source, name)))
 
 
@@ -96,8 +95,8 @@ def spread_small_scan(frame: DataFrame) -> DataFrame:
     Worth it only before heavy work per row. A scan with enough files or bytes is not shuffled.
     """
     spark = frame.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if not 0 < count_input_files(frame) < cores:
+    cores, files = spark.sparkContext.defaultParallelism, input_files(frame)
+    if not 0 < len(files) < cores:
         return frame
-    is_small = sum(file_size(spark, uri) for uri in frame.inputFiles()) < cores * _SPLIT_BYTES
+    is_small = sum(file_size(spark, uri) for uri in files) < cores * _SPLIT_BYTES
     return frame.repartition(cores) if is_small else frame

@@ -4,6 +4,7 @@ Every batch is written to a folder of its own, with a subfolder for each partiti
 
     v000001-monday/added=2024-01-01      rows to read along with the partition's earlier ones
     v000002-tuesday/whole=2024-01-01     rows to read instead of the earlier ones
+    v000002-tuesday/_loaded              optionally, all deliveries that the table holds by then
 
 A batch counts only once Spark has marked its folder ``_SUCCESS``, so the marked folders are both
 the data and the record of what has been applied. A stopped write leaves an unmarked folder that
@@ -14,9 +15,10 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -27,10 +29,13 @@ log = logging.getLogger(__name__)
 
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 _VERSION_GLOB = "v[0-9]*-*"
-_ADDED, _WHOLE = "added", "whole"
+_ADDED, _WHOLE, _LOADED = "added", "whole", "_loaded"
+_ONLY_PART = "all"
+_LOADED_SCHEMA = "name string, size bigint"
 
 Combine = Callable[[DataFrame], DataFrame]
 Parts = Collection[str] | None
+Loaded = Mapping[str, int] | None
 
 
 class Version(NamedTuple):
@@ -65,7 +70,8 @@ class VersionedTable:
 
     ``part`` is an expression that names a row's partition, such as its month, with text that is
     safe in a folder name. ``schema`` is only needed to read a table that may still be empty.
-    Where a method takes ``parts``, None stands for all partitions.
+    Where a method takes ``parts``, None stands for all partitions. Where it takes ``loaded``, the
+    sizes of all deliveries so far by name, that record is committed together with the batch.
     """
 
     max_pieces = 20
@@ -80,7 +86,8 @@ class VersionedTable:
         self.spark = spark
         self.folder = folder
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.part = F.lit("all") if part is None else F.coalesce(part.cast("string"), F.lit("none"))
+        name = F.lit(_ONLY_PART) if part is None else part.cast("string")
+        self.part = F.coalesce(name, F.lit("none"))
 
     def batches(self) -> list[str]:
         """The names of the batches that have been applied, oldest first."""
@@ -91,13 +98,21 @@ class VersionedTable:
         marks = [batch.removeprefix(prefix) for batch in self.batches() if batch.startswith(prefix)]
         return marks[-1] if marks else None
 
+    def loaded(self) -> dict[str, int]:
+        """The record of deliveries that was committed with the last batch."""
+        versions = completed_versions(self.spark, self.folder)
+        if not versions:
+            return {}
+        record = literal(child(versions[-1].folder, _LOADED, "deliveries"))
+        return dict(self.spark.read.schema(_LOADED_SCHEMA).parquet(record).collect())
+
     def parts_of(self, rows: DataFrame) -> set[str]:
         """The partitions that the rows belong to."""
         return {row[0] for row in rows.select(self.part).distinct().collect()}
 
     def read(self, parts: Parts = None) -> DataFrame:
         """The table's rows, or only those of some partitions."""
-        folders = [literal(folder) for pieces in self._pieces(parts) for folder in pieces]
+        folders = [literal(folder) for pieces in self._pieces(parts).values() for folder in pieces]
         if folders:
             reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
             return reader.parquet(*folders)
@@ -107,42 +122,68 @@ class VersionedTable:
         return self.spark.range(0).select(*nulls).limit(0)
 
     def append(
-        self, batch: str, rows: DataFrame, combine: Combine = lambda rows: rows, parts: Parts = None
+        self,
+        batch: str,
+        rows: DataFrame,
+        combine: Combine = lambda rows: rows,
+        parts: Parts = None,
+        loaded: Loaded = None,
     ) -> None:
         """Add a batch's rows, which lie in ``parts``, to what is stored.
 
-        So that readers need not open ever more small files, a batch that finds a partition in
-        ``max_pieces`` pieces is merged instead, which compacts them with ``combine``.
+        So that readers need not open ever more small files, a partition that is in ``max_pieces``
+        pieces is compacted with ``combine``. The other partitions are only added to.
         """
-        if any(len(pieces) >= self.max_pieces for pieces in self._pieces(parts)):
-            self.merge(batch, rows, combine, parts)
+        pieces = self._pieces(parts)
+        full = {part for part in pieces if len(pieces[part]) >= self.max_pieces}
+        if not full:
+            self._commit(batch, {_ADDED: rows}, loaded)
+        elif full == set(parts or [_ONLY_PART]):
+            self.merge(batch, rows, combine, full, loaded)
         else:
-            self._commit(batch, rows, _ADDED)
+            compacted = self._combined(rows.where(self.part.isin(full)), combine, full)
+            others = rows.where(~self.part.isin(full))
+            self._commit(batch, {_WHOLE: compacted, _ADDED: others}, loaded)
 
-    def merge(self, batch: str, changes: DataFrame, combine: Combine, parts: Parts = None) -> None:
+    def merge(
+        self,
+        batch: str,
+        changes: DataFrame,
+        combine: Combine,
+        parts: Parts = None,
+        loaded: Loaded = None,
+    ) -> None:
         """Rewrite ``parts`` as what ``combine`` makes of their stored rows and the changes.
 
         All changes must lie in those partitions, and ``combine`` must leave none of them empty.
         """
-        both = self.read(parts).unionByName(changes, allowMissingColumns=True)
-        self._commit(batch, combine(both), _WHOLE)
+        self._commit(batch, {_WHOLE: self._combined(changes, combine, parts)}, loaded)
 
     def obsolete_folders(self) -> list[str]:
         """The version folders that neither readers nor reruns need, for a clean-up to remove."""
-        live = {folder.rpartition("/")[0] for pieces in self._pieces() for folder in pieces}
+        live = {one.rpartition("/")[0] for pieces in self._pieces().values() for one in pieces}
         earlier = completed_versions(self.spark, self.folder)[:-1]
         return [version.folder for version in earlier if version.folder not in live]
 
-    def _commit(self, batch: str, rows: DataFrame, kind: str) -> None:
+    def _combined(self, changes: DataFrame, combine: Combine, parts: Parts) -> DataFrame:
+        return combine(self.read(parts).unionByName(changes, allowMissingColumns=True))
+
+    def _commit(self, batch: str, rows_by_kind: Mapping[str, DataFrame], loaded: Loaded) -> None:
         if batch in self.batches():
             log.info("skipped %s, which %s already holds", batch, self.folder)
             return
         version = next_version_folder(self.spark, self.folder, batch)
-        writer = rows.withColumn(kind, self.part).write.options(**MARK_SUCCESS)
-        writer.partitionBy(kind).parquet(version)
+        if loaded is not None:
+            record = pa.table({"name": list(loaded), "size": list(loaded.values())})
+            folder = child(version, _LOADED, "deliveries")
+            self.spark.createDataFrame(record, _LOADED_SCHEMA).coalesce(1).write.parquet(folder)
+        for number, (kind, rows) in enumerate(rows_by_kind.items(), 1):
+            marking = dict.fromkeys(MARK_SUCCESS, number == len(rows_by_kind))
+            writer = rows.withColumn(kind, self.part).write.options(**marking)
+            writer.partitionBy(kind).parquet(version, mode="append")
         log.info("committed %s", version)
 
-    def _pieces(self, parts: Parts = None) -> list[list[str]]:
+    def _pieces(self, parts: Parts = None) -> dict[str, list[str]]:
         """For each partition, the folders that make it up."""
         numbers = {one.folder: one.number for one in completed_versions(self.spark, self.folder)}
         written = []
@@ -154,4 +195,4 @@ class VersionedTable:
         pieces = {}
         for _, kind, part, folder in sorted(written):
             pieces[part] = [folder] if kind == _WHOLE else [*pieces.get(part, []), folder]
-        return list(pieces.values())
+        return pieces

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.dates import month_of, parse_day
+from martwright.functions.dates import parse_day
 from martwright.functions.numbers import ratio, sum_or_zero
 from martwright.operators.joins import join_star, new_rows
 from martwright.plans.listening.lookups import listener_dimensions
@@ -108,7 +108,7 @@ def stream_dedupe_plays(
 
     Source systems resend plays, which would otherwise be counted and paid for twice. Rows that
     differ only in their delivery day are the same play. Copies share their date and minute, so a
-    batch reads only the stored months that it touches, and of those it shuffles only the plays that
+    batch reads only the stored days that it touches, and of those it shuffles only the plays that
     start in the same minute as one of its own.
 
     Returns the stored plays, with every column but ``loaded_on``. Each batch is committed to
@@ -116,17 +116,18 @@ def stream_dedupe_plays(
     """
     run = StreamRun(spark, source, output or scratch_folder(spark, "play-stream"), poll_seconds)
     stream = run.read("play_facts").drop("loaded_on")
-    month = month_of(parse_day(F.col("play_date")))
-    stored = run.table(stream.schema, part=month)
+    stored = run.table(stream.schema, part=parse_day(F.col("play_date")))
 
     def store(batch: str, plays: DataFrame) -> None:
         starts = plays.select("play_date", "play_minute").distinct().cache()
         try:
-            months = stored.parts_of(starts)
-            known = stored.read(months)
+            days = stored.parts_of(starts)
+            known = stored.read(days)
             same_start = [known[name].eqNullSafe(starts[name]) for name in starts.columns]
             suspects = known.join(starts, same_start, "left_semi")
-            stored.append(batch, new_rows(plays, suspects), parts=months)
+            # Rebalancing gives a day few files, and still splits a day that is too large.
+            fresh = new_rows(plays, suspects).hint("rebalance", "play_date")
+            stored.append(batch, fresh, parts=days)
         finally:
             starts.unpersist()
 

@@ -7,10 +7,11 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from martwright.filesystem import child, count_input_files, is_folder, literal
+from martwright.filesystem import child, input_files, is_folder, literal
 from martwright.sources.exports import files_of_table, parse_table
 from martwright.sources.lines import open_text
 from martwright.sources.tables import Source, comes_as_text, read_table, table_path
@@ -43,12 +44,14 @@ class StreamRun:
         """A table of the source as a stream.
 
         A landing folder or a folder of Parquet files is watched where it lies. A single file or a
-        DataFrame cannot grow; it is replayed from a copy in ``<output>/replay`` that is made once.
+        DataFrame cannot grow; it is replayed from a copy in ``<output>/replay`` that is made once,
+        and it is an error to resume with one whose rows have changed.
         """
         spark, source = self.spark, self.source
         if comes_as_text(spark, source, name):
-            files = files_of_table(spark, source, name)
-            return parse_table(open_text(self._reader(open_text(spark.read, *files)), *files), name)
+            folder, pattern = files_of_table(source, name)
+            lines = open_text(self._reader(open_text(spark.read, folder)), folder)
+            return parse_table(lines.where(F.col("file_path").rlike(pattern)), name)
         table = read_table(spark, source, name)
         if not isinstance(source, Mapping) and is_folder(spark, table_path(source, name)):
             folder = literal(table_path(source, name))
@@ -86,15 +89,24 @@ class StreamRun:
     def _reader(self, backlog: DataFrame) -> DataStreamReader:
         per_batch = MAX_FILES_PER_BATCH
         if self.poll_seconds is None:
-            per_batch = min(per_batch, math.ceil(count_input_files(backlog) / BACKLOG_BATCHES) or 1)
+            per_batch = min(per_batch, math.ceil(len(input_files(backlog)) / BACKLOG_BATCHES) or 1)
         # By default Spark skips a file that was last written a week before the newest one it saw.
         return self.spark.readStream.options(maxFilesPerTrigger=per_batch, maxFileAge="36500d")
 
     def _replay_folder(self, table: DataFrame) -> str:
         """A folder that holds the table's rows, unchanged and in their order, as several files."""
         copies = child(self.output, "replay")
+        row_hash = F.xxhash64(*table.columns).cast("decimal(20)")
+        n_rows, checksum = table.agg(F.count("*"), F.sum(row_hash)).first()
+        name = f"rows-{n_rows}-sum-{checksum}"
         if not completed_versions(self.spark, copies):
-            rows_per_file = math.ceil(table.count() / _REPLAY_FILES)
+            rows_per_file = math.ceil(n_rows / _REPLAY_FILES)
             writer = table.write.options(maxRecordsPerFile=rows_per_file, **MARK_SUCCESS)
-            writer.parquet(next_version_folder(self.spark, copies, "copy"))
-        return completed_versions(self.spark, copies)[0].folder
+            writer.parquet(next_version_folder(self.spark, copies, name))
+        copy = completed_versions(self.spark, copies)[0]
+        if copy.batch != name:
+            raise ValueError(
+                f"the source has changed since {self.output} was started from it;"
+                " deliver new rows as further files in a folder, or choose a new output"
+            )
+        return copy.folder

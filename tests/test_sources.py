@@ -1,13 +1,14 @@
 """Reading folders of text, and writing reports and versioned tables."""
 
 import gzip
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from martwright.operators import ranking
-from martwright.scratch import scratch_folder, shared_folder
+from martwright.scratch import materialize, materialize_result, scratch_folder, shared_folder
 from martwright.sources.lines import number_lines, scan_text
 from martwright.sources.reports import ReportFormat, scan_kv, sink_kv
 from martwright.sources.tables import read_table
@@ -79,7 +80,7 @@ def test_a_report_never_overwrites(spark, tmp_path):
 
 
 def test_only_lines_of_two_fields_are_read_back(spark, tmp_path):
-    folder = write_files(tmp_path, {"part-0": ["a\t1", "b", "c\t1\t2", ""]})
+    folder = write_files(tmp_path, {"part-0": ["a\t1", "b", "c\t1\t2", "", "d\t"]})
     assert rows(scan_kv(spark, folder)) == [("a", "1")]
 
 
@@ -113,6 +114,15 @@ def test_appending_compacts_only_a_partition_in_many_pieces(spark, tmp_path):
     assert [folder[-9:] for folder in table.obsolete_folders()] == ["v000002-2", "v000003-4"]
 
 
+def test_a_batch_compacts_its_full_partition_and_only_adds_to_the_others(spark, tmp_path):
+    table = VersionedTable(spark, tmp_path, "id bigint", part=F.col("id") % 2)
+    table.max_pieces = 2
+    for batch, (first, end) in {"a": (0, 2), "b": (2, 3), "c": (3, 5)}.items():
+        table.append(batch, spark.range(first, end))
+    assert rows(table.read()) == [(n,) for n in range(5)]
+    assert {path.name for path in tmp_path.glob("*-c/*=*")} == {"whole=0", "added=1"}
+
+
 def test_a_change_log_starts_again_from_a_snapshot(spark, tmp_path):
     log = VersionedTable(spark, tmp_path, "id bigint")
     log.max_pieces = 2
@@ -127,6 +137,19 @@ def test_scratch_folders_lie_in_the_configured_shared_folder(spark):
     assert first != second and first.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_result_frees_its_own_stages_and_no_others(spark):
+    def stages():
+        return set(Path(shared_folder(spark)).glob("martwright/stage-*"))
+
+    def doubled(frame):
+        return materialize_result(materialize, materialize(frame).union(frame))
+
+    given = materialize(spark.range(2))
+    before = stages()
+    result = materialize_result(doubled, given)
+    assert result.count() == 4 and before < stages() and len(stages() - before) == 1
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.conf, "get", lambda name, default: default)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

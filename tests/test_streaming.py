@@ -10,6 +10,7 @@ from martwright.sources.tables import read_table
 from martwright.sources.versioned import VersionedTable
 from martwright.streaming.counts import stream_word_count, stream_zone_demand
 from martwright.streaming.marts import (
+    CHURN_SCHEMA,
     stream_churn_totals,
     stream_dedupe_plays,
     stream_revenue_by_country_age,
@@ -74,7 +75,7 @@ def test_a_landing_folder_is_watched_until_the_job_is_stopped(spark, tmp_path):
     inbox, output = tmp_path / "inbox", str(tmp_path / "churn")
     dimensions = {"offre_dimension.csv": ["1,a,Solo"], "region_dimension.csv": ["7,,,,,,Europe"]}
     write_files(inbox, dimensions)
-    totals = VersionedTable(spark, f"{output}/table")
+    totals = VersionedTable(spark, f"{output}/table", CHURN_SCHEMA)
     with ThreadPoolExecutor() as pool:
         watcher = pool.submit(stream_churn_totals, spark, inbox, output=output, poll_seconds=1)
         try:
@@ -86,7 +87,7 @@ def test_a_landing_folder_is_watched_until_the_job_is_stopped(spark, tmp_path):
                 write_files(delivery, {"offre_dimension.csv": offers})
                 delivery.rename(inbox / delivery.name)
                 deadline = time.monotonic() + 120
-                while len(totals.batches()) < day and not watcher.done():
+                while rows(totals.read(), "n_rows") != [(day,)] and not watcher.done():
                     assert time.monotonic() < deadline
                     time.sleep(0.2)
         finally:

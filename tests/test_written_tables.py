@@ -14,7 +14,11 @@ from martwright.plans.listening.mart import (
     incremental_daily_plays,
     read_listening_mart,
 )
-from martwright.plans.listening.profiles import apply_user_changes, upsert_user_dimension
+from martwright.plans.listening.profiles import (
+    apply_user_changes,
+    read_user_profiles,
+    upsert_user_dimension,
+)
 from martwright.plans.retail.rankings import orders_by_ship_date
 from martwright.plans.retail.star import build_retail_star
 from martwright.sources.layouts import LANDING_LAYOUTS
@@ -157,7 +161,8 @@ def test_a_later_delivery_of_the_same_quarter_corrects_a_past_day(spark, output)
         (1, 2, 3),
         (2, 1, 2),
     ]
-    assert VersionedTable(spark, output).batches() == ["through-2024-02-06", "through-2024-03-01"]
+    batches = VersionedTable(spark, output).batches()
+    assert batches == ["2-through-2024-02-06", "3-through-2024-03-01"]
 
 
 def test_no_row_is_rejected_twice_when_a_resumed_run_cuts_other_batches(
@@ -176,8 +181,8 @@ def test_applying_user_changes_twice_changes_nothing(spark, odd_dir, output):
     changes = read_table(spark, odd_dir, "user_dynamic_dim")
     for batch in ("monday", "monday", "monday-again"):
         apply_user_changes(changes, batch, output)
-    current = VersionedTable(spark, f"{output}/current")
+    current = read_user_profiles(spark, output)
     rejected = VersionedTable(spark, f"{output}/rejected")
-    assert rows(current.read()) == rows(upsert_user_dimension(spark, odd_dir, batches=5))
+    assert rows(current) == rows(upsert_user_dimension(spark, odd_dir, batches=5))
     unusable = changes.where("user_id IS NULL OR valid_from IS NULL")
     assert rows(rejected.read(), *changes.columns) == rows(unusable)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.joins import balanced_join
+from martwright.operators.skew import standing_side
 from martwright.scratch import checkpoint, materialize
 
 
@@ -22,13 +23,17 @@ def hops_from(memberships: DataFrame, start: str) -> DataFrame:
     memberships = materialize(memberships)
     members = memberships.select("member").distinct()
     levels = [checkpoint(members.where(F.col("member") == start).withColumn("hops", F.lit(0)))]
-    while not levels[-1].isEmpty():
-        hops = len(levels)
-        entered = balanced_join(levels[-1], memberships, "member").select("group").distinct()
-        reached = balanced_join(entered, memberships, "group").select("member", F.lit(hops))
-        # Links go both ways, so whatever was reached before lies in one of the last two levels.
-        nearest = _fewest_hops(*levels[-2:], reached)
-        levels.append(checkpoint(nearest.where(F.col("hops") == hops)))
+    with (
+        standing_side(memberships, "member") as groups_of,
+        standing_side(memberships, "group") as members_of,
+    ):
+        while not levels[-1].isEmpty():
+            hops = len(levels)
+            entered = groups_of(levels[-1]).select("group").distinct()
+            reached = members_of(entered).select("member", F.lit(hops))
+            # Links go both ways, so whatever was reached before lies in one of the last two levels.
+            nearest = _fewest_hops(*levels[-2:], reached)
+            levels.append(checkpoint(nearest.where(F.col("hops") == hops)))
     return _fewest_hops(*levels, memberships.select("member", F.lit(None)))
 
 

@@ -54,13 +54,13 @@ def sort_rows(frame: DataFrame, order: Order) -> DataFrame:
     """Sort a whole table.
 
     A range shuffle cannot part equal rows, so the input partition serves as the last sort key:
-    a huge run of ties then spreads over as many tasks as it came from.
+    a huge run of ties then spreads over as many tasks as it came from. The number of ranges is
+    explicit, or adaptive execution would merge those, which compress to almost nothing, again.
     """
-    tagged = frame.withColumn("_origin", F.spark_partition_id())
     keys = [*order, "_origin"]
-    if shuffle_partitions(frame.sparkSession) <= MAX_RANGES:
-        return tagged.orderBy(*keys).drop("_origin")
-    return tagged.repartitionByRange(MAX_RANGES, *keys).sortWithinPartitions(*keys).drop("_origin")
+    n_ranges = min(shuffle_partitions(frame.sparkSession), MAX_RANGES)
+    tagged = frame.withColumn("_origin", F.spark_partition_id())
+    return tagged.repartitionByRange(n_ranges, *keys).sortWithinPartitions(*keys).drop("_origin")
 
 
 def with_position(frame: DataFrame, order: Order, name: str = "position") -> DataFrame:
@@ -84,6 +84,18 @@ def with_position(frame: DataFrame, order: Order, name: str = "position") -> Dat
     return numbered.join(F.broadcast(shifts), "_range").select(*frame.columns, position)
 
 
+def with_running_total(frame: DataFrame, order: Order, amount: str, name: str) -> DataFrame:
+    """Add the total of a column up to and including each row, in an order that has no ties."""
+    ranged = frame.repartitionByRange(*order)
+    ranged = checkpoint(ranged.withColumn("_range", F.spark_partition_id()))
+    # One row per shuffle partition, which bounds both the window and the broadcast.
+    ranges = ranged.groupBy("_range").agg(F.sum(amount).alias("total"))
+    before = F.sum("total").over(Window.orderBy("_range")) - F.col("total")
+    shifted = ranged.join(F.broadcast(ranges.select("_range", before.alias("_shift"))), "_range")
+    in_range = F.sum(amount).over(Window.partitionBy("_range").orderBy(*order))
+    return shifted.select(*frame.columns, (in_range + F.col("_shift")).alias(name))
+
+
 def with_position_in_group(frame: DataFrame, key: str, order: Order, name: str) -> DataFrame:
     """Number the rows of each non-null key from 1. Unlike a window, a group may span many tasks."""
     numbered = with_position(frame, [key, *order], name)

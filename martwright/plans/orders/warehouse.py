@@ -3,26 +3,65 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from martwright.operators.joins import balanced_join, stack_tagged
+from martwright.filesystem import child, literal, require_new
+from martwright.operators.joins import balanced_join, stack, stack_tagged
 from martwright.operators.skew import join_facts
-from martwright.sources.tables import Source, read_table
+from martwright.scratch import materialize, scratch_folder
+from martwright.sources.pipe_tables import PIPE_LAYOUTS, check_pipe_lines, loadable_rows
+from martwright.sources.quarantine import OK, QUARANTINED
+from martwright.sources.tables import Source, read_export, read_table, table_path, write_tables
 
-# Each report's Spark SQL statement, and the tables that it needs as views.
+# Orders with their customer. The orders of the thousand busiest customers, who include everyone
+# with over a thousandth of them, are dealt out over salts, and those customers are copied to each.
+_NAMED_ORDERS = """
+    WITH counted AS (
+        SELECT o_custkey AS busy_key, count(*) AS n_orders FROM orders GROUP BY o_custkey
+    ), busy AS (
+        SELECT busy_key, least(ceil(n_orders / 1000), 10000) AS n_pieces
+        FROM counted WHERE n_orders > 5000 ORDER BY n_orders DESC, busy_key LIMIT 1000
+    ), dealt AS (
+        SELECT /*+ BROADCAST(busy) */ orders.*,
+            pmod(xxhash64(o_orderkey, spark_partition_id()), coalesce(n_pieces, 1)) AS o_salt
+        FROM orders LEFT JOIN busy ON o_custkey = busy_key WHERE o_custkey IS NOT NULL
+    ), copied AS (
+        SELECT /*+ BROADCAST(busy) */ customer.*,
+            explode(sequence(0, coalesce(n_pieces, 1) - 1)) AS c_salt
+        FROM customer LEFT JOIN busy ON c_custkey = busy_key
+    ), named_orders AS (
+        SELECT * FROM dealt JOIN copied ON o_custkey = c_custkey AND o_salt = c_salt
+    )
+"""
+# Customers with their total. Orders are summed first, so a busy customer costs little.
+_NAMED_SPEND = """
+    WITH spend AS (SELECT o_custkey, sum(o_totalprice) AS total FROM orders GROUP BY o_custkey),
+    named_spend AS (SELECT * FROM spend JOIN customer ON o_custkey = c_custkey)
+"""
+
+# The statements of the order warehouse, over the views customer and orders.
+WAREHOUSE_REPORTS = {
+    "customer_orders": f"""{_NAMED_ORDERS}
+        SELECT c_custkey AS custkey, c_name AS name, o_comment AS comment FROM named_orders
+        """,
+    "customer_spend": f"""{_NAMED_SPEND}
+        SELECT c_custkey AS custkey, c_name AS name, total FROM named_spend
+        """,
+}
+
+# Each general report's statement, and the tables that it needs as views.
 REPORTS = {
     "customer_orders": (
         ("customer", "orders"),
-        """
+        f"""{_NAMED_ORDERS}
         SELECT CAST(c_custkey AS STRING) AS customer_id, c_name AS name, o_orderpriority AS detail
-        FROM orders JOIN customer ON o_custkey = c_custkey
+        FROM named_orders
         """,
     ),
     "customer_spend": (
         ("customer", "orders"),
-        """
-        WITH spend AS (SELECT o_custkey, sum(o_totalprice) AS total FROM orders GROUP BY o_custkey)
-        SELECT CAST(c_custkey AS STRING) AS customer_id, c_name AS name, total
-        FROM spend JOIN customer ON o_custkey = c_custkey
+        f"""{_NAMED_SPEND}
+        SELECT CAST(c_custkey AS STRING) AS customer_id, c_name AS name, total FROM named_spend
         """,
     ),
     "distinct_customers": (
@@ -79,10 +118,42 @@ def sql_reports(spark: SparkSession, source: Source, *, report: str | None = Non
     """Run one SQL report by name, or stack all three, told apart by the column ``report``.
 
     They are customer_orders, customer_spend and distinct_customers. Their tables stay registered
-    as views, so that someone who works in SQL can go on from there.
+    as views, so that someone who works in SQL can go on from there. Customers and orders may also
+    come as the two pipe files, whose unloadable lines ``order_warehouse_sql`` shows.
 
     Returns ``report``, ``customer_id`` and ``name``, with an order's priority as ``detail`` or a
     customer's spend as ``total`` where the report has one.
     """
     names = [report] if report else REPORTS
     return stack_tagged({name: run_sql_report(spark, source, name) for name in names}, "report")
+
+
+def order_warehouse_sql(
+    spark: SparkSession, source: Source, *, output: str | None = None, report: str | None = None
+) -> DataFrame:
+    """Turn the two pipe files into typed tables, and run the SQL join and spend reports on them.
+
+    ``<output>`` becomes a warehouse folder for ``sql_reports``, and its ``customer`` and ``orders``
+    stay registered as views. Keys are compared as numbers, and a customer's last loadable line
+    wins. Other lines go to ``<output>/quarantined``, with the reason as ``status``.
+
+    Returns the ``report`` that is named, or both: customer_orders, with ``custkey``, ``name`` and
+    each order's ``comment``, and customer_spend, with each customer's ``total``.
+    """
+    if report and report not in WAREHOUSE_REPORTS:
+        raise ValueError(f"unknown report {report!r}; choose from {', '.join(WAREHOUSE_REPORTS)}")
+    output = output or scratch_folder(spark, "order-warehouse")
+    require_new(spark, output)
+    is_bad = F.col("status") != OK
+    tables, refused = {}, []
+    for name, layout in PIPE_LAYOUTS.items():
+        lines = read_export(spark, source, layout, numbered=name == "customer")
+        checked = check_pipe_lines(lines, name)
+        checked = materialize(checked.withColumn("line_text", F.when(is_bad, F.col("line_text"))))
+        tables[table_path(output, name)] = loadable_rows(checked, name)
+        refused.append(checked.where(is_bad).select("file_name", "line_text", "status"))
+    write_tables(tables | {child(output, QUARANTINED): stack(*refused)})
+    for name in PIPE_LAYOUTS:
+        spark.read.parquet(literal(table_path(output, name))).createOrReplaceTempView(name)
+    names = [report] if report else WAREHOUSE_REPORTS
+    return stack_tagged({name: spark.sql(WAREHOUSE_REPORTS[name]) for name in names}, "report")

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from martwright.functions.dates import parse_us_day
 from martwright.functions.numbers import sum_or_zero
 from martwright.operators.cleaning import compute_once, drop_nulls
-from martwright.operators.ranking import with_position
+from martwright.operators.ranking import with_running_total
 from martwright.scratch import materialize
 from martwright.sources.tables import Source, read_table
 
-_SCORED = {"recency": "last_order", "frequency": "n_orders", "monetary": "sales"}
+_GRADED = ("recency", "frequency", "monetary")
 
 
 def customer_rfm_scores(spark: SparkSession, source: Source, *, grades: int = 5) -> DataFrame:
@@ -38,17 +38,31 @@ def customer_rfm_scores(spark: SparkSession, source: Source, *, grades: int = 5)
             sum_or_zero("sales").cast("double").alias("sales"),
         )
     )
-    n_customers = customers.count()
-    last_places = [math.ceil(n_customers * grade / grades) for grade in range(1, grades)]
+    measures = [F.unix_date("last_order"), F.col("n_orders"), F.col("sales")]
+    cuts = _last_values_of_grades(customers, measures, grades)
     return customers.withColumns(
-        {name: _grade(customers, measure, last_places) for name, measure in _SCORED.items()}
+        {
+            name: sum(((measure > cut).cast("int") for cut in own), F.lit(1))
+            for name, measure, own in zip(_GRADED, measures, cuts)
+        }
     )
 
 
-def _grade(customers: DataFrame, measure: str, last_places: list[int]) -> Column:
-    """1, plus 1 for each grade whose last value the measure exceeds. Only those are collected."""
-    ranked = with_position(customers.select(measure), [measure])
-    ends = ranked.where(F.col("position").isin(last_places))
-    value_at = dict(ends.select("position", measure).collect())
-    exceeded = ((F.col(measure) > value_at.get(place)).cast("int") for place in last_places)
-    return sum(exceeded, F.lit(1))
+def _last_values_of_grades(
+    customers: DataFrame, measures: list[Column], grades: int
+) -> list[list[float]]:
+    """For each measure, the value at which each grade but the top one ends.
+
+    Customers are counted per value, so ties shrink to one row, and all measures share one sort.
+    """
+    n_customers = customers.count()
+    ends = [math.ceil(n_customers * grade / grades) for grade in range(1, grades)]
+    values = customers.select(F.posexplode(F.array(*measures)).alias("measure", "value"))
+    counts = values.groupBy("measure", "value").agg(F.count("*").alias("n"))
+    ranked = with_running_total(counts, ["measure", "value"], "n", "last")
+    last = F.col("last") - F.col("measure").cast("bigint") * n_customers
+    ends_here = F.filter(
+        F.lit(ends).cast("array<bigint>"), lambda end: (last - F.col("n") < end) & (end <= last)
+    )
+    found = ranked.select("measure", "value", F.explode(ends_here)).collect()
+    return [[row.value for row in found if row.measure == i] for i in range(len(measures))]

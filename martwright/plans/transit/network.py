@@ -10,7 +10,7 @@ from martwright.operators.graphs import connected_components, hops_from
 from martwright.operators.joins import balanced_join
 from martwright.operators.page_rank import page_rank
 from martwright.plans.transit.service import MAIN_INTERCHANGE
-from martwright.scratch import checkpoint, materialize
+from martwright.scratch import materialize, materialize_result
 from martwright.sources.tables import Source, read_table
 
 
@@ -35,7 +35,7 @@ def transit_networks(spark: SparkSession, source: Source) -> DataFrame:
 
     Returns each ``station`` with its ``network`` and that network's ``n_stations``.
     """
-    stations = checkpoint(connected_components(_stations_on_lines(spark, source)))
+    stations = materialize_result(connected_components, _stations_on_lines(spark, source))
     networks = stations.groupBy("component").agg(
         F.min("member").alias("network"), F.count("*").alias("n_stations")
     )
@@ -59,7 +59,8 @@ def station_importance(
     stops = materialize(calls.select(*place, "station").distinct())
     departures = stops.withColumnRenamed("station", "node")
     arrivals = stops.selectExpr("run_id", "stop_seq - 1L AS stop_seq", "station AS target")
-    return page_rank(departures, arrivals, place, damping, tolerance).toDF("station", "score")
+    scores = materialize_result(page_rank, departures, arrivals, place, damping, tolerance)
+    return scores.toDF("station", "score")
 
 
 def _stations_on_lines(spark: SparkSession, source: Source) -> DataFrame:

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from martwright.jobs import JOBS
 from martwright.operators.joins import balanced_join
 from martwright.operators.ranking import sort_rows
-from martwright.operators.skew import join_facts
+from martwright.operators.skew import join_all_pairs, join_facts, standing_side
 from martwright.sources.tables import read_table, spread_small_scan
 from tests.support import SQL_FILES, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+MANY_TASKS = {"spark.sql.shuffle.partitions": "32"}
 EAGER_TO_SPLIT = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
@@ -66,11 +67,7 @@ def test_a_hot_key_is_split_where_a_plain_join_leaves_it_whole(spark, plan_of, h
 def test_a_flood_of_identical_facts_is_joined_by_many_tasks(spark, hot_key):
     facts = spark.range(300_000, numPartitions=32).selectExpr(f"if(id % 3 = 0, {hot_key}, id) AS k")
     dimension = spark.range(300_000).selectExpr("id AS k", "-id AS value")
-    uncoalesced = {
-        "spark.sql.shuffle.partitions": "32",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, NO_BROADCAST | uncoalesced):
+    with settings(spark, NO_BROADCAST | MANY_TASKS):
         joined = join_facts(facts, {"k": [dimension]}, keep_unmatched=True).where("value <=> -k")
         tasks = joined.groupBy(F.spark_partition_id()).count().toPandas()["count"]
     assert tasks.sum() == 300_000 and tasks.max() <= 30_000
@@ -86,11 +83,66 @@ def test_salting_leaves_the_scan_pruned_and_filtered(spark, plan_of):
 
 def test_a_run_of_equal_rows_is_sorted_by_many_tasks(spark):
     copies = spark.range(80_000, numPartitions=16).select((F.col("id") * 0).alias("key"))
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        tasks = sort_rows(copies, ["key"]).select(F.spark_partition_id()).toPandas()
+    tasks = sort_rows(copies, ["key"]).select(F.spark_partition_id()).toPandas()
     assert tasks.value_counts().max() <= 20_000
 
 
+def largest_share(frame):
+    tasks = frame.groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    return tasks.max() / tasks.sum()
+
+
+@pytest.mark.parametrize("n_left, n_right", [(50, 1000), (1000, 50), (1, 50_000)])
+def test_a_key_with_a_third_of_the_pairs_is_joined_by_many_tasks(spark, n_left, n_right):
+    left, right = (
+        spark.range(-n_hot, 100_000).selectExpr("greatest(id, -1) AS k", f"id AS {name}")
+        for n_hot, name in ((n_left, "one"), (n_right, "other"))
+    )
+    with settings(spark, MANY_TASKS):
+        pairs = join_all_pairs(left, right, "k")
+        assert pairs.count() == pairs.distinct().count() == 150_000
+        assert largest_share(pairs) < 0.2
+
+
+def test_a_customer_with_a_third_of_the_orders_is_reported_by_many_tasks(spark):
+    customer = spark.range(1000).selectExpr("id AS c_custkey", "'Ada' AS c_name")
+    orders = spark.range(300_000).selectExpr(
+        "id AS o_orderkey", "if(id % 3 = 0, 7, id % 1000) AS o_custkey", "'low' AS o_orderpriority"
+    )
+    scaled_down = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "10k"}
+    with settings(spark, NO_BROADCAST | EAGER_TO_SPLIT | scaled_down):
+        source = {"customer": customer, "orders": orders}
+        report = JOBS["sql_reports"].function(spark, source, report="customer_orders")
+        assert report.count() == 300_000 and largest_share(report) < 0.2
+
+
+def test_a_standing_side_is_spread_once_and_never_shuffled_again(spark, plan_of):
+    members = spark.range(90_000).selectExpr("if(id % 3 = 0, 0, id) AS k", "id AS member")
+    with settings(spark, NO_BROADCAST | MANY_TASKS), standing_side(members, "k") as join:
+        joined = join(spark.range(90_000).toDF("k"))
+        assert joined.count() == 90_000 and largest_share(joined) < 0.2
+        above, _, _ = plan_of(joined).partition("InMemoryTableScan")
+        assert "Exchange" not in above
+
+
+@pytest.mark.parametrize("job", ["split_export_folder", "join_customer_orders"])
+def test_order_lines_are_read_once(spark, data_dir, job):
+    n_reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_reads.add(batch.num_rows)
+            yield batch
+
+    lines = read_table(spark, data_dir / "sf0.001", "export_lines")
+    is_order = F.col("file_name") == "orders.tbl"
+    orders = lines.where(is_order).mapInArrow(counted, lines.schema)
+    orders = orders.withColumn("file_name", F.lit("orders.tbl"))
+    with settings(spark, NO_BROADCAST):
+        JOBS[job].function(spark, {"export_lines": orders.union(lines.where(~is_order))}).collect()
+    assert n_reads.value == lines.where(is_order).count()
+
+
 def test_scans_are_pruned_and_filtered(plan_of):
     assert "EqualTo(file_name,orders.tbl)" in plan_of("join_customer_orders")
     assert "EqualTo(station,OCCITANIE)" in plan_of("station_line_hourly")

@@ -1,87 +1,177 @@
-"""Feature encoding and model fitting shared by the jobs that learn from the marts.
+"""Model fitting shared by the jobs that learn from the marts.
 
-A fitted model is an ordinary MLlib pipeline that scores rows which went through ``describe``.
+MLlib fits the slopes of a few numbers. Ids and other categories get one effect per level, kept in
+a table and fitted by alternating grouped sums, so there may be any number of levels.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from martwright.scratch import checkpoint
+from martwright.filesystem import PathLike, child, literal
+from martwright.operators.joins import balanced_join
+from martwright.operators.ranking import with_position
+from martwright.operators.skew import join_facts
+from martwright.scratch import checkpoint, materialize
 
 SEED = 7
-MAX_LEVELS = 1000
 
 
-def describe(rows: DataFrame, numbers: Sequence[Column], categories: Sequence[str]) -> DataFrame:
-    """Add what a model may see of each row: some numbers, and the levels of some categories.
+@dataclass(frozen=True)
+class AdditiveModel:
+    """Scores a row by an intercept, a slope per number, and the effect of each of its levels.
 
-    A null number becomes 0, and null is a level of its own. The ``MAX_LEVELS`` most common levels
-    get a weight each, which bounds the model; a row with another is scored by its other features.
+    ``effects`` has a table of ``level`` and ``effect`` for each category column. Null is a level of
+    its own, a level that was never seen has no effect, and a null number counts as 0.
     """
-    values = F.array(*(F.coalesce(number.cast("double"), F.lit(0.0)) for number in numbers))
-    levels = (F.concat_ws("=", F.lit(name), F.col(name).cast("string")) for name in categories)
-    # With the width declared, the assembler does not have to look at the rows that it is given.
-    width = {"ml_attr": {"num_attrs": len(numbers)}}
-    return rows.select(
-        "*",
-        array_to_vector(values).alias("numbers", metadata=width),
-        F.array(*levels).alias("levels"),
+
+    intercept: float
+    slopes: Sequence[float] = ()
+    effects: Mapping[str, DataFrame] = field(default_factory=dict)
+
+    def score(self, rows: DataFrame, numbers: Sequence[Column] = ()) -> DataFrame:
+        """Add the ``score``, and each category's part of it as ``_<category>_effect``."""
+        levels = {f"_{name}_level": _level(name) for name in self.effects}
+        tables = {
+            f"_{name}_level": [table.toDF(f"_{name}_level", f"_{name}_effect")]
+            for name, table in self.effects.items()
+        }
+        terms = [slope * _filled(one) for slope, one in zip(self.slopes, numbers, strict=True)]
+        terms += [_filled(F.col(f"_{name}_effect")) for name in self.effects]
+        joined = join_facts(rows.withColumns(levels), tables, keep_unmatched=True)
+        return joined.withColumn("score", sum(terms, F.lit(self.intercept))).drop(*levels)
+
+    def with_effects(
+        self,
+        rows: DataFrame,
+        numbers: Sequence[Column],
+        categories: Sequence[str],
+        step: Column,
+        sweeps: int = 2,
+    ) -> AdditiveModel:
+        """Fit an effect to every level, taking the categories in turn.
+
+        ``step`` aggregates one level's scored rows into the amount by which its effect must move.
+        """
+        model = self
+        for name in [*categories] * sweeps:
+            so_far = F.max(f"_{name}_effect") if name in model.effects else F.lit(0.0)
+            levels = model.score(rows, numbers).groupBy(_level(name).alias("level"))
+            effects = materialize(levels.agg((so_far + step).alias("effect")))
+            model = replace(model, effects={**model.effects, name: effects})
+        return model
+
+    def save(self, spark: SparkSession, folder: PathLike) -> None:
+        """Write the model below a folder, as Parquet. It never overwrites another."""
+        for name, table in self.effects.items():
+            table.write.parquet(child(folder, "effects", name))
+        spark.range(0, 1, 1, 1).select(
+            F.lit([self.intercept, *self.slopes]).alias("weights"),
+            F.lit(list(self.effects)).cast("array<string>").alias("categories"),
+        ).write.parquet(child(folder, "terms"))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: PathLike) -> AdditiveModel:
+        """The model that was saved in a folder."""
+        weights, categories = spark.read.parquet(literal(child(folder, "terms"))).first()
+        effects = {
+            name: spark.read.parquet(literal(child(folder, "effects", name))) for name in categories
+        }
+        return cls(weights[0], weights[1:], effects)
+
+
+def _level(category: str) -> Column:
+    return F.coalesce(F.concat(F.lit("="), F.col(category).cast("string")), F.lit("null"))
+
+
+def _filled(number: Column) -> Column:
+    return F.coalesce(number.cast("double"), F.lit(0.0))
+
+
+def _with_features(rows: DataFrame, numbers: Sequence[Column]) -> DataFrame:
+    return rows.withColumn("features", array_to_vector(F.array(*map(_filled, numbers))))
+
+
+def probability(score: Column | str = "score") -> Column:
+    """The chance that a logistic model's score stands for."""
+    return 1 / (1 + F.exp(F.negative(score)))
+
+
+def fit_logistic(rows: DataFrame, numbers: Sequence[Column]) -> AdditiveModel:
+    """A logistic model of some rows with a ``label`` of 0 or 1 and a ``weight``."""
+    regression = LogisticRegression(
+        family="binomial", weightCol="weight", regParam=1e-3, maxIter=30, tol=1e-4
     )
+    fitted = regression.fit(_with_features(rows, numbers))
+    return AdditiveModel(fitted.intercept, fitted.coefficients.toArray().tolist())
 
 
-def fit_model(estimator: Estimator, described: DataFrame) -> PipelineModel | None:
-    """Fit an estimator to described rows; None if there are no rows."""
-    training = checkpoint(described)
-    return None if training.isEmpty() else Pipeline(stages=[*_encoding(), estimator]).fit(training)
+def damped_weight() -> Column:
+    """A scored row's ``weight`` over its error, which bounds its pull however far off it is."""
+    return F.col("weight") / F.greatest(F.abs(F.col("label") - F.col("score")), F.lit(1.0))
 
 
-def fit_robust_regression(
-    described: DataFrame, label: str, weight: str, passes: int = 3
-) -> PipelineModel | None:
-    """A linear model that wild labels cannot drag along, by reweighted least squares.
+def fit_robust_line(rows: DataFrame, numbers: Sequence[Column], passes: int = 3) -> AdditiveModel:
+    """A linear model of some rows with a ``label`` and a ``weight``, by reweighted least squares.
 
-    A row's weight is divided by its last error, so its pull is bounded however far off it is. The
-    first pass takes the error of predicting 0. Gives None if there are no rows.
+    Wild labels cannot drag it along. The first pass takes the errors of predicting 0.
     """
-    training = checkpoint(described)
-    if training.isEmpty():
-        return None
-    encoder = Pipeline(stages=_encoding()).fit(training)
-    encoded = encoder.transform(training)
     regression = LinearRegression(
-        labelCol=label, weightCol=weight, solver="normal", regParam=1e-3, standardization=False
+        weightCol="damped", solver="normal", regParam=1e-3, standardization=False
     )
-    damped = F.col(weight) / F.greatest(F.abs(F.col(label) - F.col("prediction")), F.lit(1.0))
-    scored = encoded.withColumn("prediction", F.lit(0.0))
+    model = AdditiveModel(0.0, [0.0] * len(numbers))
     for _ in range(passes):
-        model = regression.fit(scored.withColumn(weight, damped).drop("prediction"))
-        scored = model.transform(encoded)
-    return PipelineModel([*encoder.stages, model])
-
-
-def _encoding() -> list:
-    return [
-        CountVectorizer(inputCol="levels", outputCol="one_hot", vocabSize=MAX_LEVELS, binary=True),
-        VectorAssembler(inputCols=["numbers", "one_hot"], outputCol="features"),
-    ]
+        reweighted = model.score(rows, numbers).withColumn("damped", damped_weight())
+        fitted = regression.fit(_with_features(reweighted, numbers))
+        model = AdditiveModel(fitted.intercept, fitted.coefficients.toArray().tolist())
+    return model
 
 
 def with_clusters(points: DataFrame, key: str, k: int) -> DataFrame:
     """Replace each point's array of ``numbers`` with its k-means ``cluster``, counted from 0."""
-    # The seeding samples by row order, so a fixed order makes the clusters repeatable.
     vectors = points.withColumn("features", array_to_vector("numbers")).drop("numbers")
+    return _k_means(vectors, key, k)
+
+
+def cluster_points(coordinates: DataFrame, key: str, axis: str, value: str, k: int) -> DataFrame:
+    """Each ``key`` with its k-means ``cluster``, from one row per point and non-zero coordinate.
+
+    Points are sparse vectors over all the axes that occur; only the k centres are dense.
+    """
+    axes = materialize(with_position(coordinates.select(axis).distinct(), [axis], "_axis"))
+    entry = F.struct((F.col("_axis") - 1).alias("indices"), F.col(value).alias("values"))
+    points = balanced_join(coordinates, axes, axis).groupBy(key)
+    entries = points.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    features = _sparse_vector(axes.count(), F.col("entries"))
+    return _k_means(entries.select(key, features.alias("features")), key, k)
+
+
+def _k_means(vectors: DataFrame, key: str, k: int) -> DataFrame:
+    # The seeding samples by row order, so a fixed order makes the clusters repeatable.
     vectors = checkpoint(vectors.repartition(key).sortWithinPartitions(key))
     if k == 1 or vectors.isEmpty():
         return vectors.withColumn("cluster", F.lit(0)).drop("features")
     # The block solver fails when there are fewer different points than clusters.
     k_means = KMeans(k=k, seed=SEED, maxIter=15, tol=0.01, solver="row", predictionCol="cluster")
     return k_means.fit(vectors).transform(vectors).drop("features")
+
+
+def _sparse_vector(size: int, entries: Column) -> Column:
+    """No function builds a sparse vector, but Spark reads one from the JSON of its stored form."""
+    stored = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(size).alias("size"),
+        *(entries[name].alias(name) for name in ("indices", "values")),
+    )
+    holder = StructType().add("vector", VectorUDT())
+    return F.from_json(F.to_json(F.struct(stored.alias("vector"))), holder)["vector"]

@@ -8,14 +8,12 @@ from pyspark.sql import functions as F
 from martwright.filesystem import child
 from martwright.operators.cleaning import drop_nulls
 from martwright.operators.joins import balanced_join
-from martwright.operators.learning import with_clusters
+from martwright.operators.learning import cluster_points
 from martwright.operators.skew import join_facts
 from martwright.plans.listening.lookups import genres
 from martwright.scratch import materialize, scratch_folder
 from martwright.sources.tables import Source, read_table, write_table
 
-_MAX_AXES = 64
-
 
 def listener_taste_clusters(
     spark: SparkSession,
@@ -48,7 +46,7 @@ def listener_taste_clusters(
             "user_id", "n_plays", "genre", (F.col("count") / F.col("n_plays")).alias("share")
         )
     )
-    members = with_clusters(_share_vectors(shares), "user_id", k)
+    members = cluster_points(shares, "user_id", "genre", "share", k)
     clustered = balanced_join(shares, members, "user_id")
     sizes = members.groupBy("cluster").agg(F.count("*").alias("n_users"))
     means = (
@@ -60,15 +58,6 @@ def listener_taste_clusters(
     return _distances(clustered, write_table(means, child(output, "clusters")))
 
 
-def _share_vectors(shares: DataFrame) -> DataFrame:
-    """One axis for each leading genre and one for all others, so vectors stay short."""
-    by_weight = shares.groupBy("genre").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "genre")
-    leading = [row.genre for row in by_weight.take(_MAX_AXES - 1)]
-    on_axis = [*(F.col("genre") == genre for genre in leading), ~F.col("genre").isin(leading)]
-    sums = [F.sum(F.when(condition, F.col("share")).otherwise(0.0)) for condition in on_axis]
-    return shares.groupBy("user_id").agg(F.array(*sums).alias("numbers"))
-
-
 def _distances(clustered: DataFrame, means: DataFrame) -> DataFrame:
     """|x - m|² = |m|² + Σ x (x - 2m), which needs only the genres that a listener has played."""
     lengths = means.groupBy("cluster").agg(F.sum(F.col("mean_share") ** 2).alias("squared_length"))

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import parse_us_day
 from martwright.operators.cleaning import compute_once, drop_nulls
-from martwright.operators.learning import describe, fit_model
+from martwright.operators.learning import AdditiveModel, fit_logistic, probability
+from martwright.scratch import materialize
 from martwright.sources.tables import Source, read_table
 
 _CATEGORIES = ["category", "sub_category"]
@@ -31,39 +29,42 @@ def loss_making_rows(
     rows = compute_once(rows, year=F.year(parse_us_day(F.col("order_date"))))
     model = learn_losses(rows.where(F.col("year") < from_year))
     if model and model_output:
-        model.save(model_output)
+        model.save(spark, model_output)
     return score_losses(model, rows.where(F.col("year") >= from_year)).select(
         "row_id", (F.col("profit") < 0).alias("is_loss"), "loss_probability"
     )
 
 
-def learn_losses(rows: DataFrame) -> PipelineModel | None:
+def learn_losses(rows: DataFrame) -> AdditiveModel | None:
     """Learn, by logistic regression, how much discount each kind of product bears.
 
     The rows must have a profit. A return reverses a sale, so it counts as the opposite of that
     sale. Lines that look alike to the model become one weighted row, so they are scanned once.
     """
     sale_loses = F.when(_is_return(), -1).otherwise(1) * F.col("profit") < 0
-    alike = rows.groupBy("discount", *_CATEGORIES, sale_loses.cast("double").alias("label")).count()
-    regression = LogisticRegression(
-        family="binomial", weightCol="count", regParam=1e-3, maxIter=30, tol=1e-4
-    )
-    return fit_model(regression, _described(alike))
-
-
-def score_losses(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
+    alike = rows.groupBy("discount", *_CATEGORIES, sale_loses.cast("double").alias("label"))
+    training = materialize(alike.agg(F.count("*").alias("weight")))
+    if training.isEmpty():
+        return None
+    # A Newton step, shortened so that it cannot overshoot where the odds are nearly certain.
+    gradient = F.sum(F.col("weight") * (F.col("label") - probability()))
+    curvature = F.sum(F.col("weight") * probability() * (1 - probability()))
+    step = gradient / (curvature + F.abs(gradient) / 3 + 1)
+    line = fit_logistic(training, _numbers())
+    return line.with_effects(training, _numbers(), _CATEGORIES, step)
+
+
+def score_losses(model: AdditiveModel | None, rows: DataFrame) -> DataFrame:
     """Add ``loss_probability``, which is null without a model. The rows need no profit."""
     if model is None:
         return rows.withColumn("loss_probability", F.lit(None).cast("double"))
-    sale_loses = vector_to_array("probability")[1]
-    probability = F.when(_is_return(), 1 - sale_loses).otherwise(sale_loses)
-    scored = model.transform(_described(rows))
-    return scored.select(*rows.columns, probability.alias("loss_probability"))
+    loses = F.when(_is_return(), 1 - probability()).otherwise(probability())
+    return model.score(rows, _numbers()).select(*rows.columns, loses.alias("loss_probability"))
 
 
 def _is_return() -> Column:
     return F.coalesce(F.col("sales") < 0, F.col("quantity") < 0, F.lit(False))
 
 
-def _described(rows: DataFrame) -> DataFrame:
-    return describe(rows, [F.col("discount"), F.col("discount").isNull()], _CATEGORIES)
+def _numbers() -> list[Column]:
+    return [F.col("discount"), F.col("discount").isNull()]

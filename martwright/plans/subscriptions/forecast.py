@@ -4,20 +4,18 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.numbers import ratio
-from martwright.operators.learning import describe, fit_model
+from martwright.operators.learning import AdditiveModel
 from martwright.plans.subscriptions.lookups import billing_day
+from martwright.scratch import materialize
 from martwright.sources.tables import Source, read_table
 
 _IDS = ["offer_id", "region_id", "segment_id"]
-# In training a fact weighs at most this many subscribers, and loses at most all of them. Without
-# these bounds one garbled count can make the fit diverge.
-_MAX_WEIGHT = 1e6
+# A total's pull stops growing once its error is so many times the usual one.
+_OUTLIER_FACTOR = 10
+_LEAST_RATE = 1e-12
 
 
 def cancellation_forecast(
@@ -42,37 +40,48 @@ def cancellation_forecast(
     )
     model = learn_cancellation_rates(facts.where(F.col("day_no") <= last_known_day))
     if model and model_output:
-        model.save(model_output)
+        model.save(spark, model_output)
     return predict_cancellations(model, facts.where(F.col("day_no") > last_known_day))
 
 
-def learn_cancellation_rates(facts: DataFrame) -> PipelineModel | None:
+def learn_cancellation_rates(facts: DataFrame) -> AdditiveModel | None:
     """Learn a rate per subscriber, from facts that have subscribers and no negative correction.
 
-    A Poisson regression makes it the product of an offer, a region, a segment and a season effect.
-    It is fitted to totals per combination and calendar month, which gives the same model as the
-    facts themselves would, and reads them only once.
+    The rate is the product of an offer, a region, a segment and a month effect. Each is scaled in
+    turn until its expected cancellations match the real ones, over the true totals of every
+    combination. A total that is far from its expectation is damped, so a garbled count is harmless.
     """
-    exposure = F.least("active_subs", F.lit(_MAX_WEIGHT))
-    rate = F.least(ratio(F.col("cancellations"), F.col("active_subs")), F.lit(1.0))
-    totals = facts.groupBy(*_IDS, F.month(billing_day()).alias("month")).agg(
-        F.sum(exposure).alias("active_subs"), F.sum(rate * exposure).alias("label")
+    totals = materialize(
+        facts.groupBy(*_IDS, _month()).agg(
+            *(F.sum(F.col(n).cast("double")).alias(n) for n in ("active_subs", "cancellations"))
+        )
     )
-    regression = GeneralizedLinearRegression(
-        family="poisson", offsetCol="log_exposure", regParam=1e-4, maxIter=10, tol=1e-3
-    )
-    return fit_model(regression, _described(totals))
-
-
-def predict_cancellations(model: PipelineModel | None, facts: DataFrame) -> DataFrame:
+    real, exposure = F.col("cancellations"), F.col("active_subs")
+    [median_rate] = totals.agg(F.percentile_approx(real / exposure, 0.5)).first()
+    if median_rate is None:
+        return None
+    [usual] = totals.agg(F.percentile_approx(F.abs(real - median_rate * exposure), 0.5)).first()
+
+    def damped_sum(amount: Column, expected: Column) -> Column:
+        excess = F.abs(real - expected) / (_OUTLIER_FACTOR * (usual + 1))
+        return F.sum(amount / F.greatest(excess, F.lit(1.0)))
+
+    guess = median_rate * exposure
+    [rate] = totals.agg(damped_sum(real, guess) / damped_sum(exposure, guess)).first()
+    expected = exposure * F.exp("score")
+    # The one cancellation that is added to both sides keeps a rare level near the overall rate.
+    step = F.log1p(damped_sum(real, expected)) - F.log1p(damped_sum(expected, expected))
+    overall = AdditiveModel(math.log(max(rate, _LEAST_RATE)))
+    return overall.with_effects(totals, [], [*_IDS, "month"], step)
+
+
+def predict_cancellations(model: AdditiveModel | None, facts: DataFrame) -> DataFrame:
     """Add ``predicted`` to facts that have subscribers; it is null without a model."""
     if model is None:
         return facts.withColumn("predicted", F.lit(None).cast("double"))
-    scored = model.transform(_described(facts.withColumn("month", F.month(billing_day()))))
-    return scored.select(*facts.columns, F.col("prediction").alias("predicted"))
+    scored = model.score(facts.select("*", _month()))
+    return scored.select(*facts.columns, (F.col("active_subs") * F.exp("score")).alias("predicted"))
 
 
-def _described(rows: DataFrame) -> DataFrame:
-    season = F.col("month") * (2 * math.pi / 12)
-    exposed = rows.withColumn("log_exposure", F.log("active_subs"))
-    return describe(exposed, [F.sin(season), F.cos(season)], _IDS)
+def _month() -> Column:
+    return F.month(billing_day()).alias("month")

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.operators.learning import describe, fit_robust_regression
+from martwright.operators.learning import AdditiveModel, damped_weight, fit_robust_line
+from martwright.scratch import materialize
 from martwright.sources.tables import Source, read_table
 
 FLAT_RATE = 2
@@ -38,13 +38,13 @@ def fare_prediction(
     is_earlier = F.col("pickup_ts") < F.lit(from_day).cast("timestamp_ntz")
     model = learn_tariff(trips.where(is_earlier))
     if model and model_output:
-        model.save(model_output)
+        model.save(spark, model_output)
     return quote_fares(model, trips.where(~is_earlier)).select(
         "pickup_ts", "pickup_zone", "dropoff_zone", "distance", "fare", "predicted_fare"
     )
 
 
-def learn_tariff(trips: DataFrame) -> PipelineModel | None:
+def learn_tariff(trips: DataFrame) -> AdditiveModel | None:
     """Learn from trips with a positive distance and fare; mistyped fares barely move the result.
 
     The tariff has one price for flat-rate trips. Others cost a base price by zone, plus a price per
@@ -56,18 +56,24 @@ def learn_tariff(trips: DataFrame) -> PipelineModel | None:
     alike = _with_tariff_classes(trips).groupBy("is_flat", "period", "origin", "goal", *sizes)
     typical = alike.agg(
         F.avg("distance").alias("distance"),
-        F.avg("fare").alias("fare"),
-        F.count("*").alias("n_trips"),
+        F.avg("fare").alias("label"),
+        F.count("*").alias("weight"),
     )
-    return fit_robust_regression(_described(typical), "fare", "n_trips")
+    training = materialize(typical)
+    if training.isEmpty():
+        return None
+    # The 1 keeps a zone with few trips near the common price.
+    step = F.sum(damped_weight() * (F.col("label") - F.col("score"))) / (F.sum(damped_weight()) + 1)
+    line = fit_robust_line(training, _numbers())
+    return line.with_effects(training, _numbers(), ["origin", "goal"], step)
 
 
-def quote_fares(model: PipelineModel | None, trips: DataFrame) -> DataFrame:
+def quote_fares(model: AdditiveModel | None, trips: DataFrame) -> DataFrame:
     """Add ``predicted_fare``, which is null without a model. The trips need no fare."""
     if model is None:
         return trips.withColumn("predicted_fare", F.lit(None).cast("double"))
-    quote = F.greatest("prediction", F.lit(0.0)).alias("predicted_fare")
-    return model.transform(_described(_with_tariff_classes(trips))).select(*trips.columns, quote)
+    quote = F.greatest("score", F.lit(0.0)).alias("predicted_fare")
+    return model.score(_with_tariff_classes(trips), _numbers()).select(*trips.columns, quote)
 
 
 def _with_tariff_classes(trips: DataFrame) -> DataFrame:
@@ -82,7 +88,7 @@ def _with_tariff_classes(trips: DataFrame) -> DataFrame:
     )
 
 
-def _described(trips: DataFrame) -> DataFrame:
+def _numbers() -> list[Column]:
     miles = F.when(~F.col("is_flat"), F.col("distance"))
     miles_by_period = (F.when(F.col("period") == n, miles) for n in range(_PERIODS_PER_DAY))
-    return describe(trips, [F.col("is_flat"), miles, *miles_by_period], ["origin", "goal"])
+    return [F.col("is_flat"), miles, *miles_by_period]

@@ -6,10 +6,11 @@ from decimal import Decimal
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from martwright.plans.listening.lookups import genres
+from martwright.operators.learning import AdditiveModel
+from martwright.plans.listening.lapses import listener_lapse_prediction
+from martwright.plans.listening.lookups import dated_plays, genres
 from martwright.plans.listening.recommendations import content_recommendations
 from martwright.plans.listening.tastes import listener_taste_clusters
 from martwright.plans.retail.losses import loss_making_rows, score_losses
@@ -24,6 +25,7 @@ MODELS = [
     cancellation_forecast,
     content_recommendations,
     listener_taste_clusters,
+    listener_lapse_prediction,
 ]
 HISTORY_ENDS = datetime.date(2024, 10, 1)
 
@@ -218,4 +220,64 @@ def test_a_saved_model_scores_rows_without_their_outcome(
     folder = str(tmp_path / "model")
     expected = job(spark, tables(spark, **{table: records}), model_output=folder).first()[-1]
     unknown = tables(spark, **{table: records[-1:]})[table].drop(outcome)
-    assert score(PipelineModel.load(folder), unknown).first()[-1] == pytest.approx(expected)
+    assert score(AdditiveModel.load(spark, folder), unknown).first()[-1] == pytest.approx(expected)
+
+
+def test_tastes_in_rare_genres_get_clusters_of_their_own(spark):
+    catalog = [{"content_id": genre, "genre": str(genre)} for genre in range(73)]
+    heard = ((user, genre) for user in range(30) for genre in [*range(63), *[63 + user % 10] * 60])
+    plays = [{"user_id": user, "content_id": genre} for user, genre in heard]
+    found = listener_taste_clusters(spark, tables(spark, play_facts=plays, content_dim=catalog))
+    assert len(set(rows(found, "cluster"))) == 10 and max(rows(found, "distance")) < (1e-6,)
+
+
+def test_each_of_ten_thousand_regions_gets_its_own_rate(spark):
+    facts = spark.range(40_000).selectExpr(
+        "int(if(id < 30000, 1 + id % 600, 700)) AS day_no",
+        "id % 7 AS offer_id",
+        "id % 10000 AS region_id",
+        "1L AS segment_id",
+        "1000L AS active_subs",
+        "10 + pmod(hash(id % 10000), 2) * 100L AS cancellations",
+    )
+    later = cancellation_forecast(spark, {"subscription_facts": facts}).toPandas()
+    assert len(later) == 10_000 and (later.predicted - later.cancellations).abs().max() < 5
+
+
+def test_a_large_fact_weighs_all_its_subscribers(spark):
+    large = movement(1, 10**7) | {"active_subs": 10**9}
+    facts = [large, movement(2, 10**5) | {"active_subs": 10**6}, movement(700)]
+    forecast = cancellation_forecast(spark, tables(spark, subscription_facts=facts))
+    assert forecast.first().predicted == pytest.approx(100 * 10.1 / 1001)
+
+
+def test_each_of_many_zones_gets_its_own_base_price(spark):
+    trips = [
+        trip(day, 10 + 4 * (zone % 2)) | {"pickup_zone": zone}
+        for zone in range(1500)
+        for day in [*range(1, 9), 30]
+    ]
+    quotes = fare_prediction(spark, tables(spark, taxi_trips=trips)).toPandas()
+    assert (quotes.predicted_fare - quotes.fare).abs().max() < 0.5
+
+
+def test_lapses_are_foreseen_from_the_history_alone(spark, sample):
+    plays = dated_plays(read_table(spark, sample, "play_facts")).where("user_id IS NOT NULL")
+    history = plays.where(F.greatest("play_day", "loaded_on") < HISTORY_ENDS)
+    last_days = dict(rows(history.where("play_day >= '2024-07-01'"), "user_id", "play_day"))
+    stayed = set(rows(plays.where(F.trunc("play_day", "quarter") == HISTORY_ENDS), "user_id"))
+    expected = [(user, day, (user,) not in stayed) for user, day in last_days.items()]
+    result = rows(listener_lapse_prediction(spark, sample))
+    assert [row[:3] for row in result] == expected
+    lapsed, chances = np.array([row[2:] for row in result]).T
+    assert ((chances - lapsed) ** 2).mean() <= 0.9 * lapsed.var()
+    blind = listener_lapse_prediction(spark, {"play_facts": history.drop("play_day")})
+    assert [row[3] for row in rows(blind)] == pytest.approx(chances.tolist(), abs=1e-9)
+
+
+@pytest.mark.parametrize("months, chance", [([8], 0.5), ([5, 8], 0)])
+def test_a_short_history_still_gives_a_chance_of_lapsing(spark, months, chance):
+    days = [datetime.date(2024, month, 1) for month in months]
+    plays = [{"user_id": 1, "play_date": str(day), "loaded_on": day} for day in days]
+    result = listener_lapse_prediction(spark, tables(spark, play_facts=plays))
+    assert rows(result) == [(1, days[-1], True, chance)]

@@ -63,7 +63,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     if kind is bool:
         reading = {"action": argparse.BooleanOptionalAction}
     else:
-        reading = {"type": datetime.date.fromisoformat if kind is datetime.date else kind}
+        reading = {"type": kind.fromisoformat if issubclass(kind, datetime.date) else kind}
     if parameter.default is parameter.empty:
         presence = {"required": True}
     else:

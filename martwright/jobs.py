@@ -8,17 +8,25 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.filesystem import child, exists
-from martwright.plans.exports import landing, loaders, repairs, result_runs
-from martwright.plans.listening import audience, engagement, mart, profiles, recommendations, tastes
+from martwright.filesystem import child, require_new
+from martwright.plans.exports import downloads, landing, loaders, marts, repairs, result_runs
+from martwright.plans.listening import (
+    audience,
+    engagement,
+    lapses,
+    mart,
+    profiles,
+    recommendations,
+    tastes,
+)
 from martwright.plans.listening import reports as listening
 from martwright.plans.orders import pipe_files, warehouse
 from martwright.plans.retail import affinity, losses, rankings, segments, star, totals
 from martwright.plans.subscriptions import cross_mart, forecast
 from martwright.plans.subscriptions import reports as subscriptions
-from martwright.plans.taxi import demand, fares, quality, quotes, zones
+from martwright.plans.taxi import demand, fares, occupancy, quality, quotes, zones
 from martwright.plans.text import words
-from martwright.plans.transit import network, service
+from martwright.plans.transit import journeys, network, service
 from martwright.sources.reports import CSV_OPTIONS, ReportFormat, sink_kv, stamped_folder
 from martwright.sources.tables import Source
 from martwright.streaming import counts as count_streams
@@ -64,8 +72,8 @@ class Job:
         folder = stamped_folder(output) if self.report else output
         if "output" in self.parameters:
             options["output"] = folder
-        elif exists(spark, folder):
-            raise FileExistsError(f"{folder} already exists")
+        else:
+            require_new(spark, folder)
         if "side_output" in self.parameters:
             options["side_output"] = f"{folder}-details"
 
@@ -97,6 +105,10 @@ _CATALOG = (
     Job(repairs.repair_location_export),
     Job(repairs.project_fields_from_ends),
     Job(result_runs.compare_result_folders),
+    Job(result_runs.report_history),
+    Job(downloads.load_taxi_csv),
+    Job(downloads.load_timetable_csv),
+    Job(marts.export_marts_csv),
     # Text
     _report(words.word_count, "word", "n"),
     _report(words.word_count_clean, "word", "n"),
@@ -109,6 +121,7 @@ _CATALOG = (
     Job(pipe_files.spend_by_customer),
     Job(warehouse.sales_star_join),
     Job(warehouse.sql_reports),
+    Job(warehouse.order_warehouse_sql, result_table="reports"),
     # Retail
     _report(totals.profit_by_customer, "customer_id", "profit"),
     _report(totals.sales_by_date_state, "order_date state", "sales"),
@@ -155,6 +168,7 @@ _CATALOG = (
     Job(mart.incremental_daily_plays),
     Job(mart.play_delivery_delays),
     Job(recommendations.content_recommendations),
+    Job(lapses.listener_lapse_prediction),
     Job(tastes.listener_taste_clusters, result_table="listeners"),
     # Subscription mart
     _report(subscriptions.churn_by_offer_continent, "offer_type continent", "cancellations"),
@@ -179,6 +193,7 @@ _CATALOG = (
     Job(quotes.fare_prediction),
     Job(zones.trip_zone_flows),
     Job(zones.trip_zone_map),
+    Job(occupancy.trips_in_progress),
     Job(quality.trip_quality_audit),
     # Transit
     Job(service.station_line_hourly),
@@ -189,6 +204,7 @@ _CATALOG = (
     Job(service.top_stations_all),
     Job(service.line_headways),
     Job(network.station_fewest_lines),
+    Job(journeys.station_earliest_arrival),
     Job(network.transit_networks),
     Job(network.station_importance),
     # Streams

@@ -1,27 +1,37 @@
-"""Compare the written results of two runs of a counting job."""
+"""Compare the written results of successive runs of a report."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.filesystem import PathLike, child
+from martwright.filesystem import PathLike, child, find
+from martwright.functions.numbers import parse_number
+from martwright.operators.joins import stack
+from martwright.scratch import scratch_folder
 from martwright.sources.reports import ReportFormat, scan_kv, sink_kv
+from martwright.sources.tables import write_table
+
+_HISTORY = "report string, run bigint, report_key string, value double, previous double"
+_SAME_WITHIN = 1e-9
 
 
 def compare_result_folders(spark: SparkSession, source: PathLike, *, previous: str) -> DataFrame:
     """Show which words of a word<TAB>count report were added, removed or changed since another.
 
     Use it to review what a change of rules or of input did to a result. ``source`` is the newer
-    report's folder and ``previous`` the older one's.
+    report's folder and ``previous`` the older one's. Lines whose value is no whole number are
+    skipped; ``report_history`` compares reports with decimal values.
 
     Returns one row per ``word`` of either report: ``n_old``, ``n_new`` and a ``status`` of added,
     removed, changed or same.
     """
     old, new = (
-        scan_kv(spark, folder).select(
-            F.col("key").alias("word"), F.col("value").cast("bigint").alias(name)
-        )
+        scan_kv(spark, folder)
+        .select(F.col("key").alias("word"), F.col("value").try_cast("bigint").alias(name))
+        .dropna()
         for folder, name in ((previous, "n_old"), (source, "n_new"))
     )
     status = (
@@ -39,3 +49,46 @@ def publish_and_compare(old: DataFrame, new: DataFrame, output: PathLike) -> Dat
     old_folder = sink_kv(old, form, child(output, "old"))
     new_folder = sink_kv(new, form, child(output, "new"))
     return compare_result_folders(new.sparkSession, new_folder, previous=old_folder)
+
+
+def report_history(
+    spark: SparkSession, source: PathLike, *, output: str | None = None
+) -> DataFrame:
+    """Read all runs of the reports in a folder into one table of what changed from run to run.
+
+    A run is a folder ``<report>-<number>``, as the command line writes with the epoch seconds. Its
+    values may be any finite numbers, and other lines are skipped. The values of a key that a run
+    lists twice add up. Two values within a billionth of each other are the same.
+
+    Returns the table as written to ``output``: for each ``report``, ``run`` and ``report_key`` of
+    that run or the one before, the ``value``, the ``previous`` one, and a ``status`` of added,
+    removed, same or changed.
+    """
+    named = (re.fullmatch(r".*/(.+)-([0-9]{1,18})", path) for path in find(spark, source, "*-*"))
+    runs = sorted((match[1], int(match[2]), match[0]) for match in named if match)
+    value, previous = F.col("value"), F.col("previous")
+    entries = [spark.createDataFrame([], _HISTORY).limit(0)]
+    for (report, run, folder), following in zip(runs, [*runs[1:], (None,)]):
+        # Each line counts in its own run, and as the previous value in the report's next run.
+        counted_in = [run, following[1]] if following[0] == report else [run]
+        lines = scan_kv(spark, folder).withColumn("value", parse_number(value)).dropna()
+        entries.append(
+            lines.withColumn("run", F.explode(F.lit(counted_in))).select(
+                F.lit(report).alias("report"),
+                "run",
+                F.col("key").alias("report_key"),
+                F.when(F.col("run") == run, value).alias("value"),
+                F.when(F.col("run") != run, value).alias("previous"),
+            )
+        )
+    history = stack(*entries).groupBy("report", "run", "report_key")
+    history = history.agg(F.sum(value).alias("value"), F.sum(previous).alias("previous"))
+    is_same = F.abs(value - previous) <= _SAME_WITHIN * F.greatest(F.abs(value), F.abs(previous))
+    status = (
+        F.when(previous.isNull(), "added")
+        .when(value.isNull(), "removed")
+        .when(is_same, "same")
+        .otherwise("changed")
+    )
+    output = output or scratch_folder(spark, "report-history")
+    return write_table(history.withColumn("status", status), output)

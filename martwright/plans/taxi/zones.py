@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.numbers import ratio
-from martwright.operators.cleaning import drop_nulls
+from martwright.operators.cleaning import UNKNOWN, drop_nulls
 from martwright.operators.joins import balanced_join
 from martwright.operators.medians import count_values, exact_median
 from martwright.plans.taxi.demand import trip_top_zones
 from martwright.scratch import checkpoint
-from martwright.sources.tables import Source, read_table
+from martwright.sources.tables import Source, has_table, read_table
 
 _ROUTE = ["pickup_zone", "dropoff_zone"]
 
@@ -46,10 +46,13 @@ def trip_zone_map(
 ) -> DataFrame:
     """Place the k busiest pickup zones and drop-off zones on a map.
 
-    Trips carry no coordinates, so the map is drawn from the median trip distances between those
-    zones. ``x_miles`` and ``y_miles`` are road miles from the busiest one; which way is north is
-    unknown, and a zone that no trips link to it has no place. A ``gazetteer``, a CSV file of zone,
-    longitude and latitude with a header, adds the true coordinates.
+    The table ``taxi_zones``, if there is one, gives each zone's ``zone_name``, ``district``, and
+    the last possible ``longitude`` and ``latitude`` that were exported. A ``gazetteer``, a CSV file
+    of zone, longitude and latitude with a header, can stand in for it.
+
+    Zones that it lacks still get a place on a second map, which is drawn from the median trip
+    distances: ``x_miles`` and ``y_miles`` are road miles from the busiest zone. Which way is north
+    is unknown there, and a zone that no trips link to the busiest has no place on it.
 
     Returns the rows of ``trip_top_zones`` with those coordinates.
     """
@@ -78,9 +81,24 @@ def trip_zone_map(
         points = spark.read.csv(gazetteer, schema, header=True, mode="FAILFAST").groupBy("zone")
         centres = points.agg(*(F.avg(name).alias(name) for name in ("longitude", "latitude")))
         placed = placed.join(centres, "zone", "left")
+    elif has_table(spark, source, "taxi_zones"):
+        placed = placed.join(_zone_centres(read_table(spark, source, "taxi_zones")), "zone", "left")
     return placed.select(*dict.fromkeys(busiest.columns + placed.columns))
 
 
+def _zone_centres(zones: DataFrame) -> DataFrame:
+    """Each ``zone`` with its last known name and district, and its last place on the globe."""
+
+    def last(value: Column, is_usable: Column) -> Column:
+        return F.max_by(value, F.when(is_usable, F.col("line_no")))
+
+    on_globe = F.col("longitude").between(-180, 180) & F.col("latitude").between(-90, 90)
+    return zones.groupBy(F.col("zone_id").alias("zone")).agg(
+        *(last(F.col(n), F.col(n) != UNKNOWN).alias(n) for n in ("zone_name", "district")),
+        *(last(F.col(n).cast("double"), on_globe).alias(n) for n in ("longitude", "latitude")),
+    )
+
+
 def lay_out(distances: np.ndarray) -> dict[int, tuple[float, float]]:
     """Plane coordinates that reproduce a small distance matrix, with point 0 at the origin.
 

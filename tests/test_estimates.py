@@ -104,3 +104,14 @@ def test_zone_map_of_one_zone_or_none(spark, empty_dir):
     assert trip_zone_map(spark, empty_dir).collect() == []
     placed = trip_zone_map(spark, tables(spark, taxi_trips=[ride(7, None, 1)]))
     assert rows(placed) == [("pickup", 1, 7, 1, 0.0, 0.0)]
+
+
+def test_zones_lie_at_their_last_possible_coordinates(spark):
+    exported = [("Port", 1, 2), ("Pier", 3, 4), ("Inconnu", 999, 5), (None, 6, None)]
+    zones = [
+        {"zone_id": 7, "zone_name": name, "longitude": Decimal(x), "latitude": y and Decimal(y)}
+        for name, x, y in exported
+    ]
+    placed = trip_zone_map(spark, tables(spark, taxi_trips=[ride(7, 8, 1)], taxi_zones=zones))
+    shown = rows(placed, "zone", "zone_name", "longitude", "latitude")
+    assert shown == [(7, "Pier", 3, 4), (8, None, None, None)]

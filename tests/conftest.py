@@ -7,9 +7,11 @@ from pathlib import Path
 
 import pytest
 
+from martwright.jobs import JOBS
 from martwright.session import start_session
 from martwright.sources.versioned import VersionedTable
 from tests.odd_tables import write_empty_tables, write_odd_tables
+from tests.support import rows, tables
 
 
 @pytest.fixture(scope="session")
@@ -33,6 +35,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -50,6 +54,20 @@ def empty_dir(data_dir, tmp_path_factory):
     return folder
 
 
+@pytest.fixture
+def result(spark):
+    """The sorted rows of a job. Each table is given as its column names and then its rows."""
+
+    def run(job, options=None, **given):
+        records = {
+            name: [dict(zip(columns.split(), row, strict=True)) for row in values]
+            for name, (columns, *values) in given.items()
+        }
+        return rows(JOBS[job].function(spark, tables(spark, **records), **(options or {})))
+
+    return run
+
+
 @pytest.fixture
 def stop_after(monkeypatch):
     """A ``with`` block whose job is killed right after it has committed so many batches."""

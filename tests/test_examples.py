@@ -6,22 +6,6 @@ from decimal import Decimal
 import pytest
 
 from martwright.jobs import JOBS
-from tests.support import rows, tables
-
-
-@pytest.fixture
-def result(spark):
-    """The sorted rows of a job. Each table is given as its column names and then its rows."""
-
-    def run(job, options=None, **given):
-        records = {
-            name: [dict(zip(columns.split(), row, strict=True)) for row in values]
-            for name, (columns, *values) in given.items()
-        }
-        return rows(JOBS[job].function(spark, tables(spark, **records), **(options or {})))
-
-    return run
-
 
 def test_an_indented_line_counts_as_an_empty_word_only_on_request(result):
     documents = ["text", ["  a b \n\n b"], [None]]

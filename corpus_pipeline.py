@@ -17,7 +17,7 @@ from martwright.llm.packing import cut_documents, place_pieces
 from martwright.llm.repetition import drop_repetitive
 from martwright.llm.reports import PIECE_COLUMNS, read_corpus, standard_mix
 from martwright.llm.secret_scan import redact_secrets
-from martwright.scratch import materialize
+from martwright.scratch import materialize_result
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the rows of the smallest id in each group of near copies, and all without words or id."""
+    """Keep the rows of the smallest id of each group of near copies, and any without an id."""
     return drop_near_duplicates(docs)
 
 
@@ -62,5 +62,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a warehouse folder, and return the placed pieces."""
     docs = read_corpus(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_result(stage, spark, docs, sf_dir)
     return docs

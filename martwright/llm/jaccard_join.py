@@ -9,7 +9,7 @@
 5. Within each circle, members are compared by Hamming distance and then verified on their sets.
 6. The links that were needed to join each circle's members are closed into components.
 
-Texts are read three times rather than stored as hashes, which would take more room than they do.
+Shingle hashes take more room than their text, so they are computed anew wherever they are needed.
 """
 
 from __future__ import annotations
@@ -32,7 +32,8 @@ from martwright.session import shuffle_partitions
 
 # What a task holds at a time: the keys that so many shingles give, or so many shingles in sets.
 _SHINGLES_PER_CELL = 2_000_000
-_SHINGLES_PER_TILE = 2_000_000
+_SHINGLES_PER_TILE = 1_000_000
+_MAX_BROADCAST_IDS = 1_000_000
 
 
 def jaccard_components(
@@ -53,12 +54,14 @@ def jaccard_components(
     if not 0 < min_percent <= 100 or shingle_words < 1:
         raise ValueError("min_percent must be from 1 to 100, and shingle_words at least 1")
     threshold = Threshold(min_percent)
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts = docs.select(F.col("doc_id").cast("long"), "text").toDF("doc_id", "text")
     profiles = _profiles(texts, shingle_words)
     circles = _circles_by_sketch(texts, profiles, threshold, shingle_words)
-    sets = _sets(balanced_join(texts, circles, "doc_id", "left_semi"), shingle_words)
-    circles = _redraw_large(circles, sets, threshold, docs_per_tile)
-    labels = _smallest_reachable(_links(circles, sets, threshold).union(_reused_ids(profiles)))
+    members = _join_texts(texts, circles.select("doc_id"), "left_semi")
+    members = materialize(members.distinct())
+    circles = _redraw_large(circles, members, profiles, threshold, shingle_words, docs_per_tile)
+    links = _links(circles, members, _tile_merger(threshold, shingle_words))
+    labels = _smallest_reachable(links.union(_reused_ids(profiles)))
     component_id = F.when(F.col("doc_id").isNotNull(), F.coalesce("smallest", "first"))
     return balanced_join(profiles, labels.toDF("first", "smallest"), "first", "left").select(
         "doc_id", "n_shingles", component_id.alias("component_id")
@@ -128,14 +131,21 @@ def _reused_ids(profiles: DataFrame) -> DataFrame:
 
 
 def _sets(texts: DataFrame, shingle_words: int) -> DataFrame:
-    """The ``doc_id``, ``size`` and ``shingles`` of each different row."""
+    """Each row's ``doc_id``, ``size`` and ``shingles``; ``version`` parts the sets of one id."""
 
     def listed(doc_ids: pa.Array, sets: list[np.ndarray]) -> dict:
         sizes = [len(one) for one in sets]
         return {"doc_id": doc_ids, "size": sizes, "shingles": _lists(np.concatenate(sets), sizes)}
 
     schema = "doc_id long, size long, shingles array<long>"
-    return materialize(_map_sets(texts.distinct(), shingle_words, listed, schema).where("size > 0"))
+    sets = _map_sets(texts, shingle_words, listed, schema)
+    return materialize(sets.withColumn("version", F.xxhash64("shingles")))
+
+
+def _join_texts(texts: DataFrame, ids: DataFrame, how: str = "inner") -> DataFrame:
+    """Join texts to rows of a few numbers. Unless those are too many, the texts stay in place."""
+    is_few = ids.count() <= _MAX_BROADCAST_IDS
+    return balanced_join(texts, F.broadcast(ids) if is_few else ids, "doc_id", how)
 
 
 def _circles_by_sketch(
@@ -207,14 +217,19 @@ def _memberships(followers: DataFrame) -> DataFrame:
 
 
 def _redraw_large(
-    circles: DataFrame, sets: DataFrame, threshold: Threshold, docs_per_tile: int
+    circles: DataFrame,
+    texts: DataFrame,
+    profiles: DataFrame,
+    threshold: Threshold,
+    shingle_words: int,
+    docs_per_tile: int,
 ) -> DataFrame:
     """Replace circles that need several tiles; add each circle's ``n_members`` and ``n_tiles``."""
 
     def measured(members: DataFrame) -> DataFrame:
         load = F.greatest(F.count("*") / docs_per_tile, F.sum("size") / _SHINGLES_PER_TILE)
         sizes = (
-            balanced_join(members, sets.select("doc_id", "size"), "doc_id")
+            balanced_join(members, profiles.withColumnRenamed("n_shingles", "size"), "doc_id")
             .groupBy("leader")
             .agg(F.count("*").alias("n_members"), F.ceil(load).alias("n_tiles"))
         )
@@ -223,8 +238,8 @@ def _redraw_large(
     circles, is_large = measured(circles), F.col("n_tiles") > 1
     if circles.where(is_large).isEmpty():
         return circles
-    crowded = balanced_join(sets, circles.where(is_large), "doc_id", "left_semi")
-    followers = _leaders_by_rarity(crowded, threshold).select("leader", "doc_id")
+    crowded = _join_texts(texts, circles.where(is_large).select("doc_id"), "left_semi")
+    followers = _leaders_by_rarity(_sets(crowded, shingle_words), threshold)
     others = circles.where(~is_large).select("leader", "doc_id")
     return measured(materialize(_memberships(followers.union(others))))
 
@@ -235,9 +250,7 @@ def _leaders_by_rarity(sets: DataFrame, threshold: Threshold) -> DataFrame:
     If a shingle is the rarest that two sets share, their intersection lies among it and each
     set's commoner shingles. That bounds the size of the partners that a set can find there.
     """
-    held = materialize(sets.withColumn("version", F.xxhash64("shingles"))).select(
-        "doc_id", "size", "version", F.explode("shingles").alias("key")
-    )
+    held = sets.select("doc_id", "size", "version", F.explode("shingles").alias("key"))
     counts = held.groupBy("key").agg(F.count("*").alias("n_sets")).where(F.col("n_sets") > 1)
     commonest_first = Window.partitionBy("doc_id", "version").orderBy(F.desc("n_sets"), "key")
     reach, size, percent = F.col("reach"), F.col("size"), threshold.percent
@@ -256,26 +269,34 @@ def _leaders_by_rarity(sets: DataFrame, threshold: Threshold) -> DataFrame:
         F.max("max_partner").alias("largest_welcome"),
     )
     has_partner = (F.col("smallest") <= F.col("max_partner")) & (size <= F.col("largest_welcome"))
-    return balanced_join(offers, blocks, "key").where(has_partner)
+    return balanced_join(offers, blocks, "key").where(has_partner).select("leader", "doc_id")
 
 
-def _links(circles: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame:
+def _links(
+    circles: DataFrame, texts: DataFrame, merge: Callable[[pa.Table], pa.Table]
+) -> DataFrame:
     """Each ``doc_id`` with a ``root`` to which links lead it, enough to span all components.
 
     A circle is cut into tiles of bounded size, with its leader in every one. Members that are
     joined to the leader there are joined to each other, so a flood of near copies takes linear
     time. Only the remaining members have to probe the other tiles.
     """
+
+    def compare(places: DataFrame, *keys: str) -> DataFrame:
+        placed = places.select("leader", *keys, "doc_id", "root", "probes")
+        tiles = _join_texts(texts, placed).groupBy("leader", *keys)
+        return tiles.applyInArrow(merge, "leader long, doc_id long, root long")
+
     is_leader = F.col("doc_id") == F.col("leader")
     tiles = F.when(is_leader, _every("n_tiles")).otherwise(F.array(_one_of("n_tiles")))
     places = circles.withColumn("tile", F.explode(tiles)).withColumns(
         {"root": F.col("doc_id"), "probes": F.lit(True)}
     )
-    joined = materialize(_compare(places, sets, threshold, "tile"))
+    joined = materialize(compare(places, "tile"))
     spread = circles.where((F.col("n_tiles") > 1) & ~is_leader)
     if not spread.isEmpty():
         members = materialize(balanced_join(spread, joined.distinct(), ["leader", "doc_id"]))
-        joined = joined.union(_compare(_across_tiles(members), sets, threshold, "tile", "batch"))
+        joined = joined.union(compare(_across_tiles(members), "tile", "batch"))
     return joined.select("doc_id", "root")
 
 
@@ -302,23 +323,21 @@ def _every(count: str) -> Column:
     return F.sequence(F.lit(0), F.col(count) - 1)
 
 
-def _compare(places: DataFrame, sets: DataFrame, threshold: Threshold, *keys: str) -> DataFrame:
-    """Each place's ``leader``, ``doc_id``, and the ``root`` that it is joined to there."""
+def _tile_merger(threshold: Threshold, shingle_words: int) -> Callable[[pa.Table], pa.Table]:
+    """A function that gives each row of a tile the ``root`` that it is joined to there."""
 
     def merge(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by([("probes", "descending"), ("doc_id", "ascending")])
-        lists = tile["shingles"].combine_chunks()
-        members = np.split(lists.values.to_numpy().view(np.uint64), lists.offsets[1:-1].tolist())
+        slices = text_slices(tile["text"].combine_chunks())
+        sets = [one for texts in slices for one in shingle_sets(texts, shingle_words)]
         roots, leader = tile["root"].to_numpy().copy(), tile["leader"][0].as_py()
         with_leader = np.flatnonzero(roots == leader)
-        threshold.merge_linked(members, roots, np.count_nonzero(tile["probes"].to_numpy()))
+        threshold.merge_linked(sets, roots, np.count_nonzero(tile["probes"].to_numpy()))
         if len(with_leader):
             roots[roots == roots[with_leader[0]]] = leader
         return tile.select(["leader", "doc_id"]).append_column("root", pa.array(roots))
 
-    placed = places.select("leader", *keys, "doc_id", "root", "probes")
-    tiles = balanced_join(placed, sets, "doc_id").groupBy("leader", *keys)
-    return tiles.applyInArrow(merge, "leader long, doc_id long, root long")
+    return merge
 
 
 def _smallest_reachable(links: DataFrame) -> DataFrame:

@@ -105,7 +105,7 @@ class Threshold:
         are close enough are intersected.
         """
         sizes, sketches = np.array([len(one) for one in sets]), bit_sketches(sets)
-        for one in range(n_probes):
+        for one in np.flatnonzero(sizes[:n_probes]):
             others = one + np.flatnonzero(labels[one:] != labels[one])
             allowed = self.max_difference(sizes[one] + sizes[others])
             is_close = np.bitwise_count(sketches[others] ^ sketches[one]).sum(axis=1) <= allowed

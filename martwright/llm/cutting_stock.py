@@ -11,12 +11,12 @@ import numpy as np
 _MAX_PIVOTS_PER_SIZE = 100
 
 
-def plan_patterns(demand: np.ndarray, gap: float = 1e-4) -> list[tuple[np.ndarray, int]]:
+def plan_patterns(demand: np.ndarray, tolerance: float = 1e-4) -> list[tuple[np.ndarray, int]]:
     """Patterns, each with its number of bins, that hold exactly ``demand[s]`` items of size s.
 
     The capacity is the last index of ``demand``, and a pattern counts items in the same form.
-    The linear program is solved to within the ``gap`` share of its optimum and rounded down. The
-    few items left over are packed largest first.
+    The linear program is solved to within the ``tolerance`` share of its optimum and rounded down.
+    The few items left over are packed largest first.
     """
     left, plan = demand.astype(np.int64), []
 
@@ -27,14 +27,33 @@ def plan_patterns(demand: np.ndarray, gap: float = 1e-4) -> list[tuple[np.ndarra
             left[:] -= n_bins * pattern
             plan.append((pattern, n_bins))
 
-    for pattern, amount in zip(*relaxed_patterns(demand, gap)):
+    for pattern, amount in zip(*relaxed_patterns(demand, tolerance)):
         use(pattern, amount + 1e-3)
     while left.any():
         use(_largest_first(left), np.inf)
     return plan
 
 
-def relaxed_patterns(demand: np.ndarray, gap: float) -> tuple[np.ndarray, np.ndarray]:
+def gap_of(pattern: np.ndarray) -> int:
+    """The room that a pattern leaves unused."""
+    return len(pattern) - 1 - int(pattern @ np.arange(len(pattern)))
+
+
+def bins_to_empty(plan: list[tuple[np.ndarray, int]], max_waste: float) -> list[int]:
+    """For each pattern, so many of its bins that their items, cut up, fill the gaps of the rest.
+
+    It is 0 unless both the pattern and the whole plan waste more than the given share.
+    """
+    wastes = np.array([gap_of(pattern) / (len(pattern) - 1) for pattern, _ in plan])
+    n_bins = np.array([n_bins for _, n_bins in plan])
+    is_wasteful = (wastes > max_waste) & (wastes @ n_bins > max_waste * n_bins.sum())
+    # What is cut to a small gap also fits a large one, so fractions of a bin are handed down.
+    widest_first = np.argsort(-wastes, kind="stable")
+    n_so_far = np.cumsum((wastes * n_bins * is_wasteful)[widest_first]).astype(np.int64)
+    return np.diff(n_so_far, prepend=0)[np.argsort(widest_first)].tolist()
+
+
+def relaxed_patterns(demand: np.ndarray, tolerance: float) -> tuple[np.ndarray, np.ndarray]:
     """The patterns and their fractional numbers of bins, by the revised simplex method.
 
     The basis has one pattern per size in demand. Its dual values price the sizes, and the pattern
@@ -52,7 +71,7 @@ def relaxed_patterns(demand: np.ndarray, gap: float) -> tuple[np.ndarray, np.nda
         prices[sizes] = inverse.sum(axis=0)
         entering = best_pattern(prices)
         lower_bound = max(lower_bound, amounts.sum() / (prices @ entering))
-        if amounts.sum() <= lower_bound * (1 + gap):
+        if amounts.sum() <= lower_bound * (1 + tolerance):
             break
         direction = inverse @ entering[sizes]
         shrinking = np.flatnonzero(direction > 1e-7)

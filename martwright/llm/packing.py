@@ -12,24 +12,39 @@ from __future__ import annotations
 import math
 import os
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.llm.arrays import binary_array, bounds_of, text_slices
 from martwright.llm.columns import unused_names
-from martwright.llm.cutting_stock import plan_patterns
+from martwright.llm.cutting_stock import bins_to_empty, gap_of, plan_patterns
 from martwright.llm.tokenizer import shared_encoder
 from martwright.scratch import materialize
 
 _ID_BYTES = 4
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
-_PLACE = "struct<size: long, first_rank: long, end_rank: long, first_bin: long, n_bins: long>"
 _MAX_BROADCAST_RUNS = 500_000
 
 
+class _Place(NamedTuple):
+    """The ranks of one size that go to one pattern's bins, of which some may have to be emptied."""
+
+    size: int
+    first_rank: int
+    end_rank: int
+    first_bin: int
+    n_bins: int
+    n_emptied: int
+    gap: int
+
+
+_PLACE = f"struct<{', '.join(f'{name}: long' for name in _Place._fields)}>"
+
+
 def cut_documents(
     docs: DataFrame,
     sequence_length: int = 1024,
@@ -56,16 +71,21 @@ def cut_documents(
     return valid.mapInArrow(cut, _PIECES)
 
 
-def place_pieces(pieces: DataFrame, sequence_length: int = 1024, n_sizes: int = 128) -> DataFrame:
+def place_pieces(
+    pieces: DataFrame, sequence_length: int = 1024, n_sizes: int = 128, max_padding: float = 0.01
+) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there; both are gapless from 0.
 
-    Only ``length`` is read, which must lie between 1 and ``sequence_length``. Every row is placed
-    once, repeated or not, and no rows make no sequences. Columns with the two names are replaced.
-    Lengths are rounded up to at most ``n_sizes`` sizes, which bounds the linear program.
-    Sequences of one pattern have consecutive ids, so shuffle them for training.
+    Lengths are rounded up to at most ``n_sizes`` sizes, which bounds the linear program and by
+    default wastes up to 7 ids a piece. If the best patterns leave more than ``max_padding`` of the
+    room unused, as when many pieces are just over half a sequence, some pieces are cut to fit the
+    gaps and the program is solved again. With a ``max_padding`` of 1 nothing is cut.
+
+    Every row is placed once, repeated or not, and no rows make no sequences. Columns with the two
+    names are replaced. Sequences of one pattern have consecutive ids, so shuffle them for training.
 
     Pieces are ranked within their size where they lie, so a size that most pieces share is no
-    bottleneck. They are staged once and shuffled once, to their sequences.
+    bottleneck. They are shuffled once, to their sequences.
     """
     unit = math.ceil(sequence_length / n_sizes)
     capacity = sequence_length // unit
@@ -75,17 +95,25 @@ def place_pieces(pieces: DataFrame, sequence_length: int = 1024, n_sizes: int =
     checked = F.when(F.col("length").between(1, sequence_length), in_units).otherwise(
         F.raise_error(f"the length of a piece must be between 1 and {sequence_length}")
     )
-    ranked, counts = _rank_within(pieces.withColumn(size_name, checked), size_name, rank_name)
-    demand = np.array([counts.get(one, 0) for one in range(capacity + 1)])
-
-    # The number of patterns, and so of places, depends on the sizes and not on the pieces.
-    places = pieces.sparkSession.createDataFrame(zip(_places(demand)), f"{place_name} {_PLACE}")
     fits = (size == place["size"]) & (place["first_rank"] <= rank) & (rank < place["end_rank"])
-    sequence_id = place["first_bin"] + (rank - place["first_rank"]) % place["n_bins"]
+    bin_of_pattern = (rank - place["first_rank"]) % place["n_bins"]
+    fewest_bins = math.inf
+    while True:
+        ranked, counts = _rank_within(pieces.withColumn(size_name, checked), size_name, rank_name)
+        places = _places(np.array([counts.get(one, 0) for one in range(capacity + 1)]), max_padding)
+        # The number of patterns, and so of places, depends on the sizes and not on the pieces.
+        table = pieces.sparkSession.createDataFrame(zip(places), f"{place_name} {_PLACE}")
+        placed = ranked.join(F.broadcast(table), fits)
+        n_bins = max((one.first_bin + one.n_bins for one in places), default=0)
+        if n_bins >= fewest_bins or not any(one.n_emptied for one in places):
+            break
+        fewest_bins = n_bins
+        to_gap = F.when(bin_of_pattern < place["n_emptied"], place["gap"] * unit)
+        pieces = _cut_further(placed, to_gap.otherwise(sequence_length)).drop(*names)
+
     in_sequence = Window.partitionBy("sequence_id").orderBy(size.desc(), rank)
     return (
-        ranked.join(F.broadcast(places), fits)
-        .withColumn("sequence_id", sequence_id)
+        placed.withColumn("sequence_id", place["first_bin"] + bin_of_pattern)
         .withColumn("offset", F.sum("length").over(in_sequence) - F.col("length"))
         .drop(*names)
     )
@@ -147,12 +175,25 @@ def _rank_within(frame: DataFrame, key: str, rank: str) -> tuple[DataFrame, dict
     return ranked.drop(part, serial, shift), {value: n_rows for value, n_rows, _ in totals}
 
 
-def _places(demand: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
-    """For each size in each pattern: the ranks that go there, its first bin and how many it has."""
-    next_rank, next_bin = [0] * len(demand), 0
-    for pattern, n_bins in plan_patterns(demand):
+def _places(demand: np.ndarray, max_padding: float) -> list[_Place]:
+    plan = plan_patterns(demand)
+    places, next_rank, next_bin = [], [0] * len(demand), 0
+    for (pattern, n_bins), n_emptied in zip(plan, bins_to_empty(plan, max_padding)):
         for size in np.flatnonzero(pattern).tolist():
-            first_rank = next_rank[size]
-            next_rank[size] += int(pattern[size]) * n_bins
-            yield size, first_rank, next_rank[size], next_bin, n_bins
+            ranks = next_rank[size], next_rank[size] + int(pattern[size]) * n_bins
+            places.append(_Place(size, *ranks, next_bin, n_bins, n_emptied, gap_of(pattern)))
+            next_rank[size] = ranks[1]
         next_bin += n_bins
+    return places
+
+
+def _cut_further(pieces: DataFrame, longest: Column) -> DataFrame:
+    [name] = unused_names(pieces, "skipped")
+    skipped = F.col(name)
+    length = F.least(longest, F.col("length") - skipped)
+    ids = F.substring("ids", skipped * _ID_BYTES + 1, length * _ID_BYTES)
+    return (
+        pieces.withColumn(name, F.explode(F.sequence(F.lit(0), F.col("length") - 1, longest)))
+        .withColumns({"start": F.col("start") + skipped, "length": length, "ids": ids})
+        .drop(name)
+    )

@@ -76,20 +76,27 @@ def test_every_id_lies_in_one_piece_and_little_is_padding(spark, byte_bpe, tmp_p
     placed = packing_report(spark, warehouse(corpus(spark, texts), tmp_path)).toPandas()
     assert_gapless(placed, 1024)
     assert placed["length"].sum() > 0.98 * 1024 * placed.sequence_id.nunique()
-    expected = []
-    for doc_id, text in enumerate(texts):
+    in_order = placed.sort_values("start").groupby("doc_id")
+    for text, (_, pieces) in zip(texts, in_order, strict=True):
         ids = np.array([*byte_bpe.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
-        for start in range(0, len(ids), 1024):
-            piece = ids[start : start + 1024]
-            expected.append([doc_id, start, len(piece), zlib.crc32(piece), len(ids)])
-    assert sorted(placed.iloc[:, :5].values.tolist()) == expected
+        assert [*pieces.start, len(ids)] == [0, *pieces["length"].cumsum()]
+        assert list(pieces.ids_crc32) == list(map(zlib.crc32, np.split(ids, pieces.start[1:])))
+        assert set(pieces.doc_tokens) == {len(ids)}
+
+
+@pytest.mark.parametrize("max_padding, n_sequences, n_whole", [(1, 64, 64), (0.01, 40, 38)])
+def test_only_as_many_documents_are_cut_as_fill_the_gaps(spark, max_padding, n_sequences, n_whole):
+    """24 documents are cut into 24 + 16 ids, then 2 more into eights for the last gaps."""
+    pieces = cut_documents(corpus(spark, [" a" * 39] * 64), 64)
+    placed = place_pieces(pieces, 64, max_padding=max_padding).toPandas()
+    assert (placed.sequence_id.nunique(), sum(placed["length"] == 40)) == (n_sequences, n_whole)
 
 
 def test_placing_needs_no_broadcast_of_ranks_nor_an_even_length(spark, monkeypatch):
     monkeypatch.setattr(packing, "_MAX_BROADCAST_RUNS", 0)
     pieces = spark.range(3000).selectExpr("id", "1 + id * id % 101 AS length", "'x' AS offset")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        placed = place_pieces(pieces, sequence_length=101, n_sizes=16).toPandas()
+        placed = place_pieces(pieces, sequence_length=101, n_sizes=16, max_padding=1).toPandas()
     assert sorted(placed.id) == list(range(3000))
     assert_gapless(placed, 101)
     with pytest.raises(Exception, match="between 1 and 50"):

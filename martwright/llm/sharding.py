@@ -36,7 +36,7 @@ def assign_shards(
     document, whichever is more. With very few documents, or none, some shards stay empty.
 
     Rows come in a random order that depends only on the seed. Those with an equal ``group_by``
-    value, null included, lie side by side in one shard, unless together they overfill a range;
+    value, null as empty, lie side by side in one shard, unless together they overfill a range;
     then they are parted by id. Rows equal in id too count as one document, in adjacent slots.
     Columns with the three names are replaced, and others stay.
 
@@ -47,7 +47,8 @@ def assign_shards(
         raise ValueError("n_shards and tolerance must be positive")
     spark = docs.sparkSession
     size = (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long")
-    of_group, of_id = (F.xxhash64(F.lit(seed), column) for column in (group_by, "doc_id"))
+    group = F.coalesce(F.col(group_by).cast("string"), F.lit(""))
+    of_group, of_id = (F.xxhash64(F.lit(seed), column) for column in (group, "doc_id"))
     place = of_group.bitwiseAND(~_ID_MASK).bitwiseOR(of_id.bitwiseAND(_ID_MASK))
     n_ranges = max(math.ceil(2 * n_shards / tolerance), 4 * shuffle_partitions(spark))
     splitters, ranges = _split(docs.select(place.alias("key"), size.alias("size")), n_ranges)

@@ -27,7 +27,7 @@ from martwright.llm.columns import unused_names
 from martwright.llm.parity_sketch import BAND_MASK, Threshold, shingle_sets
 from martwright.operators.graphs import connected_components
 from martwright.operators.joins import balanced_join
-from martwright.scratch import materialize
+from martwright.scratch import materialize, materialize_result
 from martwright.session import shuffle_partitions
 
 # What a task holds at a time: the keys that so many shingles give, or so many shingles in sets.
@@ -76,9 +76,12 @@ def drop_near_duplicates(
     All rows with that id stay, and so do rows with a null id.
     """
     [copy] = unused_names(docs, "copy")
-    components = jaccard_components(docs, min_percent, shingle_words)
-    copies = components.where(F.col("doc_id") != F.col("component_id")).select("doc_id").toDF(copy)
-    return docs.join(materialize(copies), F.col("doc_id") == F.col(copy), "left_anti")
+
+    def later_copies() -> DataFrame:
+        components = jaccard_components(docs, min_percent, shingle_words)
+        return components.where("doc_id != component_id").select(F.col("doc_id").alias(copy))
+
+    return docs.join(materialize_result(later_copies), F.col("doc_id") == F.col(copy), "left_anti")
 
 
 def _map_sets(

@@ -1,6 +1,7 @@
 """Jobs give the same rows from text files as from tables. All written lines are made up."""
 
 from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
 
@@ -13,7 +14,7 @@ from martwright.plans.retail.totals import profit_by_customer
 from martwright.sources.schemas import TABLE_SCHEMAS
 from martwright.sources.tables import read_table
 from martwright.sources.typed_csv import sink_csv
-from tests.support import assert_same_rows, rows, write_files
+from tests.support import assert_same_rows, rows, tables, write_files
 
 TRIP = '2018-03-11 02:30:00,2018-03-11 02:45:00,2,1.50,1,"",7,8,1,-9.00,0,0,0,'
 
@@ -76,6 +77,20 @@ def test_the_mart_reports_read_the_exported_marts(spark, odd_dir, empty_dir, tmp
         export_marts_csv(spark, empty_dir, output=output)
 
 
+def test_exported_lines_keep_every_value_and_the_order_of_dimensions(spark):
+    offers = [
+        {"line_no": 9, "offer_id": 1, "offer_name": 'a,"b"\r\n', "monthly_price": Decimal("0.5")},
+        {"line_no": 2, "offer_name": "", "offer_type": " ID_"},
+    ]
+    source = tables(spark, **dict.fromkeys(TABLE_SCHEMAS, []))
+    source |= tables(spark, offer_dim=offers, play_facts=[{"play_date": "SQL>"}] * 2)
+    assert rows(export_marts_csv(spark, source)) == [
+        ("offre_dimension.csv", 1, ',""," ID_",,,,,,,'),
+        ("offre_dimension.csv", 2, '1,"a,""b""  ",,0.50,,,,,,'),
+        *[("streams_fact.csv", None, '"SQL>",,,,,,,,,,')] * 2,
+    ]
+
+
 def test_sql_reports_run_on_pipe_files_and_on_the_warehouse_made_of_them(spark, tmp_path):
     customers = ["7|Old|||||||", "007|Ada||x||x|||", "7|Cut|", "x|No key|||||||", ""]
     orders = ["1|7|F|1.5|2024-01-01|low||||"] * 2 + ["2|8|F|1|2024-01-01|||||"]

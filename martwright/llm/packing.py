@@ -61,7 +61,7 @@ def cut_documents(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_ids, all_texts in (batch.columns for batch in batches):
-            for texts in text_slices(all_texts, max_bytes=4 * 2**20):
+            for texts in text_slices(all_texts):
                 ids, bounds = encoder().encode(texts)
                 ended = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False)
                 yield _pieces(doc_ids, ended, np.diff(bounds) + 1, sequence_length)

@@ -17,7 +17,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 from martwright.llm.arrays import binary_array, bounds_of
 
 DEFAULT_FILE = "byte_bpe_50k.json"
-_MEMORY_BYTES = 24 * 2**20
+_MEMORY_BYTES = 12 * 2**20
 _WORDS_PER_CALL = 500
 _OTHER, _MAYBE_SPACE, _SPACE, _ALPHANUMERIC, _PUNCTUATION = range(5)
 # The first bytes of the other characters that are, or might be, whitespace in UTF-8.

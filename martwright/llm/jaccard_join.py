@@ -14,6 +14,7 @@ Shingle hashes take more room than their text, so they are computed anew whereve
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -33,6 +34,7 @@ from martwright.session import shuffle_partitions
 # What a task holds at a time: the keys that so many shingles give, or so many shingles in sets.
 _SHINGLES_PER_CELL = 2_000_000
 _SHINGLES_PER_TILE = 1_000_000
+_BATCHES_AT_ONCE = 50
 _MAX_BROADCAST_IDS = 1_000_000
 
 
@@ -208,9 +210,15 @@ def _deal_to_cells(keys: np.ndarray, holders: np.ndarray, n_cells: int) -> dict:
     }
 
 
-def _shared_keys(cell: pa.Table) -> pa.Table:
-    keys, holders = (cell[name].combine_chunks().flatten() for name in ("keys", "holders"))
-    return pa.table({"key": keys, "doc_id": holders}).filter(is_repeated(codes_of(keys)))
+def _shared_keys(cell: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every holder of a key that has several. Only one holder per key is kept in memory."""
+    firsts = []
+    while batches := list(itertools.islice(cell, _BATCHES_AT_ONCE)):
+        columns = ({"key": b["keys"].flatten(), "doc_id": b["holders"].flatten()} for b in batches)
+        offers = pa.concat_batches([*firsts, *map(pa.record_batch, columns)])
+        codes = codes_of(offers["key"])
+        yield offers.filter(is_repeated(codes))
+        firsts = [offers.filter(is_first(codes))]
 
 
 def _memberships(followers: DataFrame) -> DataFrame:

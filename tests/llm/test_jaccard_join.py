@@ -5,9 +5,15 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from martwright.llm.jaccard_join import _deal_to_cells, drop_near_duplicates, jaccard_components
+from martwright.llm.jaccard_join import (
+    _deal_to_cells,
+    _shared_keys,
+    drop_near_duplicates,
+    jaccard_components,
+)
 from martwright.llm.parity_sketch import BAND_MASK, Threshold, bit_sketches
 from martwright.llm.reports import near_duplicate_report
 from tests.llm.support import ODD_TEXTS, corpus, lower_ascii, prose, warehouse, words_of
@@ -86,6 +92,13 @@ def test_a_key_that_everybody_holds_is_spread_over_the_cells():
     assert load.total() >= 100_000 and max(load.values()) < 10_000
 
 
+def test_holders_meet_however_far_apart_they_reach_their_cell():
+    keys = [7, *range(100, 400), 7]
+    batches = (pa.record_batch({"keys": [[key]], "holders": [[i]]}) for i, key in enumerate(keys))
+    shared = pa.Table.from_batches(_shared_keys(batches))
+    assert shared.to_pydict() == {"key": [7, 7], "doc_id": [0, 301]}
+
+
 def test_rows_with_one_id_are_one_document_and_a_null_id_is_none(spark):
     texts = [prose(1, 50), prose(1, 50), prose(2, 50), prose(2, 52), prose(2, 50), None]
     docs = corpus(spark, texts, doc_id=[-(2**63), 5, 5, 2**63 - 1, None, 5])

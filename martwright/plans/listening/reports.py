@@ -87,9 +87,10 @@ def avg_duration_by_country_age_genre(spark: SparkSession, source: Source) -> Da
         country - age_band - genre<TAB>avg_duration
     """
     plays = drop_nulls(read_table(spark, source, "play_facts"), "duration_sec")
-    timed = drop_unparsable_measure(plays, "duration_sec", "duration")
+    # Parsing comes after the join, so that its search for hot keys need not parse as well.
+    described = join_facts(plays, play_dimensions(spark, source))
     return (
-        join_facts(timed, play_dimensions(spark, source))
+        drop_unparsable_measure(described, "duration_sec", "duration")
         .groupBy("country", "age_band", "genre")
         .agg(F.avg("duration").alias("avg_duration"))
     )

@@ -208,6 +208,12 @@ def test_customers_tie_on_exact_sums_and_go_in_byte_order(result):
     assert result("distinct_customers", retail_rows=[*SALES, SALES[1]]) == spellings
 
 
+def test_an_ascending_sort_compares_keys_as_text_and_puts_nulls_last(result):
+    orders = ["row_id order_id", (1, None), (3, "9"), (2, "9"), (4, "10"), (4, "10")]
+    expected = [(1, "10", 4), (2, "10", 4), (3, "9", 2), (4, "9", 3), (5, None, 1)]
+    assert result("sort_by_key_asc", retail_rows=orders) == expected
+
+
 def test_each_copy_of_a_row_takes_a_place(result):
     top = result("topk_rows_by_profit", {"k": 3}, retail_rows=SALES)
     assert [row[:2] for row in top] == [(1, 3), (2, 5), (3, 5)]

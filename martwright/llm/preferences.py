@@ -67,15 +67,21 @@ def format_preferences(
     role, the assistant last, and then by a hash of the text. Other columns are ignored, and two
     empty tables give an empty one.
     """
-    turns = _merged_turns(chosen, rejected, template)
-    pairs = materialize(_forks(turns))
-    paged = _paged(turns, pairs, turns_per_page)
-
-    in_prompt = F.coalesce(F.col("order") < F.col("fork"), F.lit(True))
-    belongs = {"prompt": in_prompt, **{side: ~in_prompt & F.col(side) for side in SIDES}}
+    turns = _stacked_turns(chosen, rejected, template)
+    # Forks are found on digests, so the texts are shuffled only once, to their page.
+    pairs = materialize(_forks(_merged(turns.drop("text"))))
     turn = F.struct("order", "role", "text")
-    grouped = paged.groupBy("pair", "page", "status").agg(
-        *(F.sort_array(F.collect_list(F.when(belongs[p], turn))).alias(p) for p in _PARTS)
+    sides = [F.sort_array(F.collect_set(F.when(F.col(side), turn))).alias(side) for side in SIDES]
+    pages = _paged(turns, pairs, turns_per_page).groupBy("pair", "page").agg(*sides)
+    last_page = F.floor((F.col("n_turns") - 1) / turns_per_page)
+    forks = pairs.withColumn("page", F.explode(F.sequence(F.lit(0), last_page)))
+
+    def in_prompt(one: Column) -> Column:
+        return F.coalesce(one["order"] < F.col("fork"), F.lit(True))
+
+    completions = {side: F.filter(side, lambda one: ~in_prompt(one)) for side in SIDES}
+    grouped = pages.join(forks, ["pair", "page"]).withColumns(
+        {"prompt": F.filter("chosen", in_prompt), **completions}
     )
     tokenize = _tokenizer(template, shared_encoder(chosen.sparkSession, tokenizer_file))
     parts = [F.transform(part, lambda one: one.dropFields("order")).alias(part) for part in _PARTS]
@@ -89,8 +95,8 @@ def format_preferences(
     )
 
 
-def _merged_turns(chosen: DataFrame, rejected: DataFrame, template: ChatTemplate) -> DataFrame:
-    """Each different turn of a ``pair`` once, with its ``order`` and whether each side has it."""
+def _stacked_turns(chosen: DataFrame, rejected: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Each row with its ``pair``, its ``order`` there, and a flag per side."""
     fields = [
         "conv_id",
         "turn",
@@ -98,9 +104,7 @@ def _merged_turns(chosen: DataFrame, rejected: DataFrame, template: ChatTemplate
         F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"),
     ]
     both = stack_tagged(dict(zip(SIDES, (chosen.select(fields), rejected.select(fields)))), "side")
-    merged = both.groupBy("conv_id", "turn", "role", "text").agg(
-        *(F.bool_or(F.col("side") == side).alias(side) for side in SIDES)
-    )
+    flags = [(F.col("side") == side).alias(side) for side in SIDES]
     order = F.struct(
         F.col("turn").isNull().alias("is_unnumbered"),
         "turn",
@@ -109,14 +113,23 @@ def _merged_turns(chosen: DataFrame, rejected: DataFrame, template: ChatTemplate
         F.xxhash64("text").alias("digest"),
     )
     # Inside a struct, a null id joins like any other.
-    return merged.withColumns({"pair": F.struct("conv_id"), "order": order}).drop("conv_id", "turn")
+    pair = F.struct("conv_id").alias("pair")
+    return both.select(pair, order.alias("order"), "role", "text", *flags)
+
+
+def _merged(turns: DataFrame) -> DataFrame:
+    """Each different turn once, with its ``n_rows`` and whether each side has it."""
+    return turns.groupBy(*turns.drop(*SIDES).columns).agg(
+        F.count("*").alias("n_rows"), *(F.bool_or(side).alias(side) for side in SIDES)
+    )
 
 
 def _forks(turns: DataFrame) -> DataFrame:
-    """Per ``pair``: ``n_turns``, the ``fork`` at which the sides first differ, and ``status``."""
+    """Per ``pair``: its counts, the ``fork`` at which the sides first differ, and ``status``."""
     shared = F.col("chosen") & F.col("rejected")
     summary = turns.groupBy("pair").agg(
         F.count("*").alias("n_turns"),
+        F.sum("n_rows").alias("n_rows"),
         (F.bool_or("chosen") & F.bool_or("rejected")).alias("is_paired"),
         *(F.min(F.when(F.col(side) & ~shared, F.col("order"))).alias(side) for side in SIDES),
     )
@@ -129,19 +142,18 @@ def _forks(turns: DataFrame) -> DataFrame:
         .when(are_replies, "ok")
         .otherwise("different_prompts")
     )
-    return summary.select("pair", "n_turns", fork.alias("fork"), status.alias("status"))
+    return summary.select("pair", "n_turns", "n_rows", fork.alias("fork"), status.alias("status"))
 
 
 def _paged(turns: DataFrame, pairs: DataFrame, turns_per_page: int) -> DataFrame:
-    """The turns with their pair's columns and their ``page``. Only long pairs need a sort."""
-    is_long = F.col("n_turns") > turns_per_page
-    short = balanced_join(turns, pairs.where(~is_long), "pair")
-    short = short.withColumn("page", F.lit(0).cast("long"))
-    if pairs.where(is_long).isEmpty():
-        return short
-    long = balanced_join(turns, pairs.where(is_long), "pair")
+    """The turns with their ``page``. Only pairs with too many rows are merged and sorted first."""
+    on_first_page = turns.withColumn("page", F.lit(0).cast("long"))
+    long_pairs = pairs.where(F.col("n_rows") > turns_per_page)
+    if long_pairs.isEmpty():
+        return on_first_page
+    long = _merged(balanced_join(turns, long_pairs, "pair", "left_semi")).drop("n_rows")
     numbered = with_position_in_group(long, "pair", ["order"], "page")
-    return short.unionByName(
+    return balanced_join(on_first_page, long_pairs, "pair", "left_anti").unionByName(
         numbered.withColumn("page", F.floor((F.col("page") - 1) / turns_per_page))
     )
 

@@ -57,10 +57,8 @@ def is_folder(spark: SparkSession, path: PathLike) -> bool:
 
 
 def input_files(frame: DataFrame) -> list[str]:
-    """The URIs of the files that a frame reads. ``inputFiles`` would take a call for each."""
-    printed = frame.sparkSession._jvm.scala.runtime.ScalaRunTime.stringOf(frame._jdf.inputFiles())
-    listed = printed.removeprefix("Array(").removesuffix(")")
-    return listed.split(", ") if listed else []
+    """The URIs of the files that a frame reads."""
+    return _texts(frame.sparkSession, frame._jdf.inputFiles())
 
 
 def file_size(spark: SparkSession, uri: str) -> int:
@@ -72,4 +70,13 @@ def file_size(spark: SparkSession, uri: str) -> int:
 def find(spark: SparkSession, folder: PathLike, pattern: str) -> list[str]:
     """The sorted paths below a folder that match a glob pattern."""
     filesystem, location = locate(spark, child(literal(folder), pattern))
-    return sorted(status.getPath().toString() for status in filesystem.globStatus(location) or [])
+    found = filesystem.globStatus(location)
+    if found is None:
+        return []
+    return sorted(_texts(spark, spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found)))
+
+
+def _texts(spark: SparkSession, java_array) -> list[str]:
+    """The elements as text, fetched in one call rather than in one for each."""
+    joined = spark._jvm.scala.collection.mutable.ArraySeq.make(java_array).mkString("\0")
+    return joined.split("\0") if joined else []

@@ -8,6 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 SETTINGS = {
     # Lookup joins leave the splitting of hot keys to adaptive execution.
     "spark.sql.adaptive.enabled": "true",
@@ -34,12 +35,13 @@ def start_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     """Start or reuse a session. Master, memory and partition counts are left to the deployment.
 
     A local session that names no partition count gets one per core, as Spark's 200 would make
-    streams and loops crawl there.
+    streams and loops crawl there. The same goes for the tasks that list a table's folders.
     """
     builder = SparkSession.builder.appName(app_name)
     spark = builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
-    if is_local(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
-        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    for name in (_SHUFFLE_PARTITIONS, _LISTING_TASKS):
+        if is_local(spark) and spark.conf.get(name, None) is None:
+            spark.conf.set(name, spark.sparkContext.defaultParallelism)
     return spark
 
 

@@ -126,8 +126,8 @@ def stream_dedupe_plays(
             same_start = [known[name].eqNullSafe(starts[name]) for name in starts.columns]
             suspects = known.join(starts, same_start, "left_semi")
             # Rebalancing gives a day few files, and still splits a day that is too large.
-            fresh = new_rows(plays, suspects).hint("rebalance", "play_date")
-            stored.append(batch, fresh, parts=days)
+            fresh = new_rows(plays, suspects).withColumn("day", stored.part)
+            stored.append(batch, fresh.hint("rebalance", "day").drop("day"), parts=days)
         finally:
             starts.unpersist()
 

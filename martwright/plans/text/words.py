@@ -57,9 +57,9 @@ def word_count_clean(
 
         word<TAB>n
     """
-    tokens = F.explode(tokenize_alnum(F.col("text"), min_length)).alias("token")
-    words = _texts(spark, source).select(tokens).select(lowercase(F.col("token")).alias("word"))
-    return having_min_count(words.groupBy("word").agg(F.count("*").alias("n")), min_count)
+    spellings = count_tokens(_texts(spark, source), tokenize_alnum(F.col("text"), min_length))
+    words = spellings.groupBy(lowercase(F.col("word")).alias("word"))
+    return having_min_count(words.agg(F.sum("n").alias("n")), min_count)
 
 
 def topk_words(spark: SparkSession, source: Source, *, k: int = 10) -> DataFrame:

@@ -1,6 +1,6 @@
 """Pack tokenized documents into training sequences of fixed length with little padding.
 
-``cut_documents`` tokenizes, and cuts only what is longer than a sequence. ``place_pieces`` solves
+``cut_documents`` tokenizes, and cuts whatever is longer than a sequence. ``place_pieces`` solves
 a cutting-stock problem over the histogram of the lengths, and hands the places of its patterns out
 to the pieces by their rank. ``build_sequences`` joins the placed pieces into padded rows.
 

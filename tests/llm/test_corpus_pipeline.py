@@ -16,9 +16,19 @@ def test_what_is_packed_is_clean_distinct_redacted_and_mixed(spark, byte_bpe, tm
     texts = [*clean, leaky, *dropped]
     docs = corpus(spark, texts, source=["heavy"] * 10 + ["light"] * (len(texts) - 10))
     pieces = corpus_pipeline.run(spark, warehouse(docs, tmp_path)).collect()
-    packed = {row.doc_id: byte_bpe.decode(np.frombuffer(row.ids, "<u4")[:-1]) for row in pieces}
-    assert packed == dict(enumerate([*clean, f"{prose('leak', 99)} [REDACTED]"]))
-    copies = Counter(row.doc_id for row in pieces)
+    copies = Counter(row.doc_id for row in pieces if row.start == 0)
+    kept = [*clean, f"{prose('leak', 99)} [REDACTED]"]
+    assert sorted(copies) == list(range(len(kept)))
+    packed = Counter(
+        (row.doc_id, *placed)
+        for row in pieces
+        for placed in enumerate(np.frombuffer(row.ids, "<u4").tolist(), row.start)
+    )
+    assert packed == {
+        (doc_id, *placed): copies[doc_id]
+        for doc_id, text in enumerate(kept)
+        for placed in enumerate([*byte_bpe.encode(text).ids, 0])
+    }
     assert [copies[doc_id] for doc_id in range(10)] == [2] * 10
     assert copies.total() == pytest.approx(1.5 * 41, abs=0.5)
 

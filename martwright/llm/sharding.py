@@ -3,7 +3,8 @@
 Every row has a place on a line of 64-bit keys. Splitters, drawn from a size-weighted sample, cut
 the line into many more ranges than there are shards. The ranges are then weighed exactly, overfull
 ones are sampled and cut again, and a shard is a run of consecutive ranges. So the balance does not
-rest on the luck of the sample, and no task has to hold a whole shard.
+rest on the luck of the sample, and no task has to hold a whole shard. A range can be overfull in
+rows as well as in bytes, or a flood of tiny copies would be left to one task.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import itertools
 import math
 import os
+from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -36,7 +38,7 @@ def assign_shards(
     document, whichever is more. With very few documents, or none, some shards stay empty.
 
     Rows come in a random order that depends only on the seed. Those with an equal ``group_by``
-    value, null as empty, lie side by side in one shard, unless together they overfill a range;
+    value, null as empty, lie side by side in one shard, unless their bytes overfill a range;
     then they are parted by id. Rows equal in id too count as one document, in adjacent slots.
     Columns with the three names are replaced, and others stay.
 
@@ -55,7 +57,7 @@ def assign_shards(
 
     key, number, shard, first_slot = unused_names(docs, "key", "range", "shard", "first_slot")
     schema = f"{number} int, {shard} int, {first_slot} long"
-    layout = spark.createDataFrame(_deal_ranges(ranges, n_shards), schema)
+    layout = spark.createDataFrame(_deal_ranges(ranges, n_shards, n_ranges), schema)
     in_range = F.row_number().over(Window.partitionBy(number).orderBy(key, "doc_id")) - 1
     return (
         docs.withColumn(key, place)
@@ -75,7 +77,7 @@ def write_shards(sharded: DataFrame, folder: PathLike) -> None:
 def _split(keyed: DataFrame, n_ranges: int) -> tuple[list[int], list[Row]]:
     """Splitters, each the last key of a range, and the measures of the ranges that have rows.
 
-    No range is left with more than twice its share of the bytes, unless it holds a single key.
+    Only a range of a single key is left with more than twice its share of the bytes or the rows.
     """
     keyed = materialize(keyed)
     splitters: list[int] = []
@@ -89,10 +91,14 @@ def _split(keyed: DataFrame, n_ranges: int) -> tuple[list[int], list[Row]]:
         )
         ranges = sorted(measures.collect())
         share = sum(one.size for one in ranges) / n_ranges
-        overfull = [one for one in ranges if one.size > 2 * share and one.low < one.high]
+        row_share = sum(one.n_rows for one in ranges) / n_ranges
+        divisible = (one for one in ranges if one.low < one.high)
+        overfull = [one for one in divisible if one.size > 2 * share or one.n_rows > 2 * row_share]
         if not overfull:
             return splitters, ranges
-        quantiles = _sample_quantiles(keyed.where(_within(overfull)), share, attempt)
+        # No row weighs less than the mean, so quantiles lie close in rows as well as in bytes.
+        weighed = keyed.withColumn("size", F.greatest("size", F.lit(share / row_share)))
+        quantiles = _sample_quantiles(weighed.where(_within(overfull)), share, attempt)
         splitters = sorted({*splitters, *_cuts(overfull, quantiles)})
 
 
@@ -124,13 +130,22 @@ def _cuts(overfull: list[Row], quantiles: np.ndarray) -> list[int]:
     return cuts
 
 
-def _deal_ranges(ranges: list[Row], n_shards: int) -> list[tuple[int, int, int]]:
-    """Each range's number, the shard that holds its middle byte, and its first slot there."""
+def _deal_ranges(ranges: list[Row], n_shards: int, n_ranges: int) -> list[tuple[int, int, int]]:
+    """Each range's number, the shard that holds its run's middle byte, and its first slot there."""
     total = sum(one.size for one in ranges)
     layout, bytes_before, n_slots = [], 0, [0] * n_shards
-    for one in ranges:
-        shard = (2 * bytes_before + one.size) * n_shards // (2 * total)
-        layout.append((one.number, shard, n_slots[shard]))
-        bytes_before += one.size
-        n_slots[shard] += one.n_rows
+    for run in _inseparable_runs(ranges, 2 * total / n_ranges):
+        size = sum(one.size for one in run)
+        shard = (2 * bytes_before + size) * n_shards // (2 * total)
+        bytes_before += size
+        for one in run:
+            layout.append((one.number, shard, n_slots[shard]))
+            n_slots[shard] += one.n_rows
     return layout
+
+
+def _inseparable_runs(ranges: list[Row], max_bytes: float) -> Iterator[list[Row]]:
+    """The ranges one by one, but together those of a group that was parted only for its rows."""
+    for _, of_group in itertools.groupby(ranges, lambda one: one.low | _ID_MASK):
+        run = list(of_group)
+        yield from [run] if sum(one.size for one in run) <= max_bytes else ([one] for one in run)

@@ -4,11 +4,12 @@ import random
 import zlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from martwright.llm.reports import shard_report
 from martwright.llm.sharding import assign_shards, write_shards
 from tests.llm.support import ODD_TEXTS, assert_adds_columns, corpus, prose, warehouse
-from tests.support import rows
+from tests.support import rows, settings
 
 
 def assert_even_and_gapless(sharded, n_shards):
@@ -33,6 +34,18 @@ def test_small_groups_stay_together_and_an_overfull_one_is_parted(spark, tmp_pat
     assert list(n_shards[n_shards > 1].index) == [texts[-1]]
 
 
+def test_a_flood_of_empty_texts_is_spread_over_tasks_but_stays_in_one_shard(spark):
+    text = F.when(F.col("id") % 3 > 0, F.repeat(F.md5(F.col("id").cast("string")), 30))
+    docs = spark.range(6000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    # Adaptive merging stays on, with its least partition size scaled down to this corpus.
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+        sharded = assign_shards(docs, 8).withColumn("task", F.spark_partition_id()).toPandas()
+    assert_even_and_gapless(sharded, 8)
+    flood = sharded[sharded["size"] == 1]
+    assert flood.task.value_counts().max() < len(flood) / 2
+    assert flood.shard.nunique() == 1 and flood.slot.max() - flood.slot.min() + 1 == len(flood)
+
+
 def test_only_the_seed_decides(spark):
     docs = corpus(spark, [prose(seed % 150, 9) for seed in range(200)])
     first = rows(assign_shards(docs, 3))

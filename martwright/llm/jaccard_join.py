@@ -75,15 +75,34 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep, unchanged, the document with the smallest id of each of the ``jaccard_components``.
 
-    All rows with that id stay, and so do rows with a null id.
+    Each different text of that id stays once, and so does each different text with a null id. If
+    rows differ only in other columns, a hash of the whole row picks the one that stays.
     """
-    [copy] = unused_names(docs, "copy")
+    doc_id, is_copy, n_rows = unused_names(docs, "doc_id", "is_copy", "n_rows")
+
+    def copies_and_repeated_ids() -> DataFrame:
+        return (
+            jaccard_components(docs, min_percent, shingle_words)
+            .groupBy(F.col("doc_id").alias(doc_id))
+            .agg(
+                (F.count_if(F.col("doc_id") != F.col("component_id")) > 0).alias(is_copy),
+                F.count("*").alias(n_rows),
+            )
+            .where(F.col(is_copy) | (F.col(n_rows) > 1))
+        )
+
+    listed = materialize_result(copies_and_repeated_ids)
+    same_id = F.col("doc_id").eqNullSafe(F.col(doc_id))
+    originals, repeated = docs.join(listed, same_id, "left_anti"), listed.where(~F.col(is_copy))
+    if repeated.isEmpty():
+        return originals
+    return originals.union(_one_row_per_text(docs.join(repeated, same_id, "left_semi")))
 
-    def later_copies() -> DataFrame:
-        components = jaccard_components(docs, min_percent, shingle_words)
-        return components.where("doc_id != component_id").select(F.col("doc_id").alias(copy))
 
-    return docs.join(materialize_result(later_copies), F.col("doc_id") == F.col(copy), "left_anti")
+def _one_row_per_text(docs: DataFrame) -> DataFrame:
+    rows = docs.select("doc_id", F.sha2("text", 256).alias("digest"), F.struct("*").alias("row"))
+    drawn = F.min_by("row", F.xxhash64(F.col("row").cast("string")))
+    return rows.groupBy("doc_id", "digest").agg(drawn.alias("row")).select("row.*")
 
 
 def _map_sets(

@@ -110,7 +110,18 @@ def test_rows_with_one_id_are_one_document_and_a_null_id_is_none(spark):
     }
 
 
+def test_a_row_that_came_twice_stays_once_whatever_the_order(spark):
+    kept = [(1, prose(1, 50)), (1, prose(2, 50)), (None, prose(3, 50)), (3, None)]
+    ids, texts = zip(*[*kept, (2, prose(1, 50))] * 3)
+    docs = corpus(spark, texts, doc_id=ids, source=["a", "b", None] * 5)
+    result = drop_near_duplicates(docs)
+    assert Counter((row.doc_id, row.text) for row in result.collect()) == Counter(kept)
+    assert set(result.collect()) <= set(docs.collect())
+    backwards = spark.createDataFrame(docs.collect()[::-1], docs.schema)
+    assert rows(drop_near_duplicates(backwards)) == rows(result)
+
+
 def test_odd_rows_and_empty_tables(odd_docs):
-    expected = [row for row in odd_docs.collect() if row.text != "ONE"]
+    expected = {row for row in odd_docs.collect() if row.text != "ONE"}
     assert Counter(drop_near_duplicates(odd_docs).collect()) == Counter(expected)
     assert jaccard_components(odd_docs.where("doc_id < 0")).collect() == []

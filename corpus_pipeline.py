@@ -8,16 +8,22 @@ of any length are processed whole, and an empty table passes through as an empty
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.filesystem import require_new
 from martwright.llm.jaccard_join import drop_near_duplicates
 from martwright.llm.mixing import apply_mix
-from martwright.llm.packing import cut_documents, place_pieces
+from martwright.llm.packing import build_sequences, cut_documents, place_pieces
 from martwright.llm.repetition import drop_repetitive
 from martwright.llm.reports import PIECE_COLUMNS, read_corpus, standard_mix
 from martwright.llm.secret_scan import redact_secrets
 from martwright.scratch import materialize_result
+from martwright.session import start_session
+from martwright.sources.tables import write_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,7 +32,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the rows of the smallest id of each group of near copies, and any without an id."""
+    """Keep the smallest id of each group of near copies, and texts without an id, each once."""
     return drop_near_duplicates(docs)
 
 
@@ -59,8 +65,30 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a warehouse folder, and return the placed pieces."""
-    docs = read_corpus(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize_result(stage, spark, docs, sf_dir)
-    return docs
+    """Apply all stages to the ``documents`` of a warehouse folder, and return the placed pieces.
+
+    A stage's table is removed as soon as the next one's is written, so only the last one remains.
+    """
+
+    def after(n_stages: int) -> DataFrame:
+        if n_stages == 0:
+            return read_corpus(spark, sf_dir)
+        _, stage = STAGES[n_stages - 1]
+        return materialize_result(lambda: stage(spark, after(n_stages - 1), sf_dir))
+
+    return after(len(STAGES))
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Turn a warehouse's documents into padded training sequences, as Parquet in a new folder."""
+    parser = argparse.ArgumentParser(prog="corpus_pipeline", description=main.__doc__)
+    parser.add_argument("--input", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="a folder that does not exist yet")
+    options = parser.parse_args(argv)
+    spark = start_session("martwright corpus pipeline")
+    require_new(spark, options.output)
+    write_table(build_sequences(run(spark, options.input)), options.output)
+
+
+if __name__ == "__main__":
+    main()

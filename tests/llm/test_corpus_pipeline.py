@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
+from martwright import scratch
 from tests.llm.support import ODD_TEXTS, corpus, prose, warehouse
 
 
@@ -33,6 +34,32 @@ def test_what_is_packed_is_clean_distinct_redacted_and_mixed(spark, byte_bpe, tm
     assert copies.total() == pytest.approx(1.5 * 41, abs=0.5)
 
 
+def test_each_table_is_freed_once_the_next_is_written(spark, tmp_path, monkeypatch):
+    n_tables = []
+
+    def count_tables(spark, docs, folder):
+        n_tables.append(len(list(tmp_path.glob("shared/*/stage-*"))))
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("count", count_tables)] * 4)
+    folder = warehouse(corpus(spark, ["one"]), tmp_path)
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path / "shared"))
+    assert [row.text for row in corpus_pipeline.run(spark, folder).collect()] == ["one"]
+    assert n_tables == [0, 1, 1, 1]
+    assert spark.read.parquet(f"{folder}/documents.parquet").count() == 1
+
+
+def test_the_command_writes_padded_sequences_to_a_new_folder_only(spark, byte_bpe, tmp_path):
+    text, output = prose(1, 60), str(tmp_path / "sequences")
+    folder = warehouse(corpus(spark, [text, text, None]), tmp_path)
+    corpus_pipeline.main(["--input", folder, "--output", output])
+    [sequence] = spark.read.parquet(output).collect()
+    ids = [*byte_bpe.encode(text).ids, 0] * 2
+    assert np.frombuffer(sequence.ids, "<u4").tolist() == ids + [0] * (1024 - len(ids))
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.main(["--input", folder, "--output", output])
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_each_stage_takes_odd_rows_and_empty_tables(spark, odd_docs, name, stage):
     result = stage(spark, odd_docs, "")

@@ -2,17 +2,23 @@
 
 The turns with which both conversations begin become one prompt. What follows on each side is a
 completion, with a mask that marks the tokens to learn from: those that the assistant wrote.
+
+Texts are shuffled once. Each task first bundles and compresses the turns that it has of a
+conversation, so the shuffle carries a row per bundle, at less than half the size of its text.
 """
 
 from __future__ import annotations
 
+import json
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import zstandard
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.arrays import text_slices
@@ -23,6 +29,16 @@ from martwright.scratch import materialize
 
 SIDES = ("chosen", "rejected")
 _PARTS = ("prompt", *SIDES)
+_PAGE_KEYS = ["conv_id", "page", "summary"]
+_CHARS_AT_ONCE = 4 * 2**20
+_TURNS = pa.list_(pa.struct({"role": pa.string(), "text": pa.string()}))
+_FORMATTED = {
+    "status": "string",
+    **{f"n_{part}_turns": "int" for part in _PARTS},
+    **{part: "string" for part in _PARTS},
+    **{f"{part}_ids": "array<int>" for part in _PARTS},
+    **{f"{side}_mask": "array<boolean>" for side in SIDES},
+}
 
 
 @dataclass(frozen=True)
@@ -38,6 +54,27 @@ class ChatTemplate:
     assistant: str = "assistant"
     unknown_role: str = "unknown"
 
+    def render(self, turns: Sequence[tuple[str, str]]) -> str:
+        """Some turns, each a role and a text, as one text."""
+        return "".join(f"{self.start}{role}\n{text}{self.end}\n" for role, text in turns)
+
+
+class _Order(NamedTuple):
+    """What tells a conversation's turns apart, and sorts them."""
+
+    is_unnumbered: bool
+    turn: int
+    is_reply: bool
+    role: str
+    digest: int
+
+
+class _Page(NamedTuple):
+    """A pair's status, and the role and text of each turn that its parts have on one page."""
+
+    status: str
+    parts: dict[str, list[tuple[str, str]]]
+
 
 def format_preferences(
     chosen: DataFrame,
@@ -46,7 +83,7 @@ def format_preferences(
     tokenizer_file: str | os.PathLike | None = None,
     turns_per_page: int = 1024,
 ) -> DataFrame:
-    """Pair two tables of ``conv_id``, ``turn``, ``role`` and ``text`` by conversation.
+    """Pair two tables of ``conv_id``, integer ``turn``, ``role`` and ``text`` by conversation.
 
     The prompt is the longest run of first turns that agree in number, role and text. A row has:
 
@@ -67,36 +104,27 @@ def format_preferences(
     role, the assistant last, and then by a hash of the text. Other columns are ignored, and two
     empty tables give an empty one.
     """
-    turns = _stacked_turns(chosen, rejected, template)
-    # Forks are found on digests, so the texts are shuffled only once, to their page.
-    pairs = materialize(_forks(_merged(turns.drop("text"))))
-    turn = F.struct("order", "role", "text")
-    sides = [F.sort_array(F.collect_set(F.when(F.col(side), turn))).alias(side) for side in SIDES]
-    pages = _paged(turns, pairs, turns_per_page).groupBy("pair", "page").agg(*sides)
-    last_page = F.floor((F.col("n_turns") - 1) / turns_per_page)
-    forks = pairs.withColumn("page", F.explode(F.sequence(F.lit(0), last_page)))
-
-    def in_prompt(one: Column) -> Column:
-        return F.coalesce(one["order"] < F.col("fork"), F.lit(True))
-
-    completions = {side: F.filter(side, lambda one: ~in_prompt(one)) for side in SIDES}
-    grouped = pages.join(forks, ["pair", "page"]).withColumns(
-        {"prompt": F.filter("chosen", in_prompt), **completions}
-    )
-    tokenize = _tokenizer(template, shared_encoder(chosen.sparkSession, tokenizer_file))
-    parts = [F.transform(part, lambda one: one.dropFields("order")).alias(part) for part in _PARTS]
-    return grouped.withColumn("tokens", tokenize(F.struct(*parts))).select(
-        "pair.conv_id",
-        "page",
-        "status",
-        *(F.size(part).alias(f"n_{part}_turns") for part in _PARTS),
-        *(_rendered(F.col(part), template).alias(part) for part in _PARTS),
-        "tokens.*",
+    encoder = shared_encoder(chosen.sparkSession, tokenizer_file)
+
+    def format_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for keys, pages in _unbundled(batch):
+                yield _formatted(keys, pages, encoder(), template)
+
+    turns = _paged(_stacked_turns(chosen, rejected, template), turns_per_page)
+    key_types = f"conv_id {dict(turns.dtypes)['conv_id']}, page long"
+    record = F.to_json(F.struct("order", "text", *SIDES)).cast("binary").alias("record")
+    return (
+        turns.select(*_PAGE_KEYS, record)
+        .mapInArrow(_bundled, f"{key_types}, summary string, bundle binary")
+        .groupBy(_PAGE_KEYS)
+        .agg(F.collect_list("bundle").alias("bundles"))
+        .mapInArrow(format_pages, ", ".join([key_types, *map(" ".join, _FORMATTED.items())]))
     )
 
 
 def _stacked_turns(chosen: DataFrame, rejected: DataFrame, template: ChatTemplate) -> DataFrame:
-    """Each row with its ``pair``, its ``order`` there, and a flag per side."""
+    """Each row's ``text`` with its ``pair``, its ``order`` there, and a flag per side."""
     fields = [
         "conv_id",
         "turn",
@@ -107,76 +135,109 @@ def _stacked_turns(chosen: DataFrame, rejected: DataFrame, template: ChatTemplat
     flags = [(F.col("side") == side).alias(side) for side in SIDES]
     order = F.struct(
         F.col("turn").isNull().alias("is_unnumbered"),
-        "turn",
+        F.coalesce(F.col("turn").cast("long"), F.lit(0)).alias("turn"),
         (F.col("role") == template.assistant).alias("is_reply"),
         "role",
         F.xxhash64("text").alias("digest"),
     )
     # Inside a struct, a null id joins like any other.
     pair = F.struct("conv_id").alias("pair")
-    return both.select(pair, order.alias("order"), "role", "text", *flags)
-
+    return both.select(pair, order.alias("order"), "text", *flags)
 
-def _merged(turns: DataFrame) -> DataFrame:
-    """Each different turn once, with its ``n_rows`` and whether each side has it."""
-    return turns.groupBy(*turns.drop(*SIDES).columns).agg(
-        F.count("*").alias("n_rows"), *(F.bool_or(side).alias(side) for side in SIDES)
-    )
 
+def _paged(turns: DataFrame, turns_per_page: int) -> DataFrame:
+    """Add ``conv_id``, ``page`` and, to pairs with too many rows for one task, their ``summary``.
 
-def _forks(turns: DataFrame) -> DataFrame:
-    """Per ``pair``: its counts, the ``fork`` at which the sides first differ, and ``status``."""
+    Only those pairs are merged and sorted here, each over many tasks.
+    """
+    long_pairs = materialize(turns.groupBy("pair").count().where(F.col("count") > turns_per_page))
+    paged = turns.withColumns({"page": F.lit(0), "summary": F.lit(None).cast("string")})
+    if not long_pairs.isEmpty():
+        merged = materialize(
+            balanced_join(turns, long_pairs, "pair", "left_semi")
+            .groupBy("pair", "order", "text")
+            .agg(*(F.bool_or(side).alias(side) for side in SIDES))
+        )
+        numbered = with_position_in_group(merged, "pair", ["order"], "page")
+        long = numbered.withColumn("page", F.floor((F.col("page") - 1) / turns_per_page))
+        short = balanced_join(paged, long_pairs, "pair", "left_anti")
+        paged = short.unionByName(balanced_join(long, _summaries(merged), "pair"))
+    return paged.withColumns({"conv_id": F.col("pair.conv_id"), "page": F.col("page").cast("long")})
+
+
+def _summaries(merged: DataFrame) -> DataFrame:
+    """What no single page shows: whether a pair has both sides, and each one's first own turn."""
     shared = F.col("chosen") & F.col("rejected")
-    summary = turns.groupBy("pair").agg(
-        F.count("*").alias("n_turns"),
-        F.sum("n_rows").alias("n_rows"),
+    firsts = [F.min(F.when(F.col(side) & ~shared, F.col("order"))) for side in SIDES]
+    summary = F.struct(
         (F.bool_or("chosen") & F.bool_or("rejected")).alias("is_paired"),
-        *(F.min(F.when(F.col(side) & ~shared, F.col("order"))).alias(side) for side in SIDES),
-    )
-    one, other = map(F.col, SIDES)
-    fork = F.least(one, other)
-    are_replies = one["is_reply"] & other["is_reply"] & one["turn"].eqNullSafe(other["turn"])
-    status = (
-        F.when(~F.col("is_paired"), "unpaired")
-        .when(fork.isNull(), "identical")
-        .when(are_replies, "ok")
-        .otherwise("different_prompts")
+        F.array_compact(F.array(*firsts)).alias("firsts"),
     )
-    return summary.select("pair", "n_turns", "n_rows", fork.alias("fork"), status.alias("status"))
-
-
-def _paged(turns: DataFrame, pairs: DataFrame, turns_per_page: int) -> DataFrame:
-    """The turns with their ``page``. Only pairs with too many rows are merged and sorted first."""
-    on_first_page = turns.withColumn("page", F.lit(0).cast("long"))
-    long_pairs = pairs.where(F.col("n_rows") > turns_per_page)
-    if long_pairs.isEmpty():
-        return on_first_page
-    long = _merged(balanced_join(turns, long_pairs, "pair", "left_semi")).drop("n_rows")
-    numbered = with_position_in_group(long, "pair", ["order"], "page")
-    return balanced_join(on_first_page, long_pairs, "pair", "left_anti").unionByName(
-        numbered.withColumn("page", F.floor((F.col("page") - 1) / turns_per_page))
-    )
-
-
-def _rendered(turns: Column, template: ChatTemplate) -> Column:
-    start, line_feed, end = F.lit(template.start), F.lit("\n"), F.lit(template.end)
-    texts = F.transform(
-        turns, lambda turn: F.concat(start, turn["role"], line_feed, turn["text"], end, line_feed)
-    )
-    return F.array_join(texts, "")
-
-
-def _tokenizer(template: ChatTemplate, encoder: Callable[[], Encoder]) -> Callable[..., Column]:
-    """A function from a struct of the three parts' turns to a struct of their ids and masks."""
-    fields = {f"{part}_ids": "array<int>" for part in _PARTS}
-    fields |= {f"{side}_mask": "array<boolean>" for side in SIDES}
-
-    @F.arrow_udf(", ".join(map(" ".join, fields.items())))
-    def tokenize(parts: pa.Array) -> pa.Array:
-        ids, masks = zip(*(_encode_turns(part, encoder(), template) for part in parts.flatten()))
-        return pa.StructArray.from_arrays(ids + masks[1:], list(fields))
-
-    return tokenize
+    return merged.groupBy("pair").agg(F.to_json(summary).alias("summary"))
+
+
+def _bundled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each page that a batch has turns of, their records as one compressed JSON array."""
+    compress = zstandard.ZstdCompressor().compress
+    for batch in batches:
+        by_page = pa.Table.from_batches([batch]).group_by(_PAGE_KEYS, use_threads=False)
+        pages = by_page.aggregate([("record", "list")])
+        bundles = [compress(b"[%b]" % b",".join(some.as_py())) for some in pages["record_list"]]
+        bundled = pages.select(_PAGE_KEYS).append_column("bundle", pa.array(bundles, pa.binary()))
+        yield from bundled.to_batches()
+
+
+def _unbundled(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, list[_Page]]]:
+    """The batch's rows with their pages, in slices that bound the text unpacked at a time."""
+    pages, n_chars = [], 0
+    for end, (bundles, summary) in enumerate(zip(batch["bundles"], batch["summary"]), 1):
+        pages.append(_split_at_fork(bundles.as_py(), summary.as_py()))
+        n_chars += sum(len(text) for turns in pages[-1].parts.values() for _, text in turns)
+        if n_chars >= _CHARS_AT_ONCE or end == len(batch):
+            yield batch[end - len(pages) : end], pages
+            pages, n_chars = [], 0
+
+
+def _split_at_fork(bundles: list[bytes], summary: str | None) -> _Page:
+    """Part a page's turns at the fork: the pair's first turn that only one side has."""
+    records = [one for bundle in bundles for one in json.loads(zstandard.decompress(bundle))]
+    texts = {_Order(**one["order"]): one["text"] for one in records}
+    chosen, rejected = ({_Order(**one["order"]) for one in records if one[side]} for side in SIDES)
+    if summary:
+        whole = json.loads(summary)
+        is_paired, firsts = whole["is_paired"], [_Order(**one) for one in whole["firsts"]]
+    else:
+        is_paired = bool(chosen and rejected)
+        firsts = [min(own) for own in (chosen - rejected, rejected - chosen) if own]
+    prompt = {order for order in chosen if all(order < first for first in firsts)}
+    parts = {
+        part: [(order.role, texts[order]) for order in sorted(orders)]
+        for part, orders in zip(_PARTS, (prompt, chosen - prompt, rejected - prompt))
+    }
+    return _Page(_status(is_paired, firsts), parts)
+
+
+def _status(is_paired: bool, firsts: list[_Order]) -> str:
+    if not is_paired:
+        return "unpaired"
+    if not firsts:
+        return "identical"
+    replies = [(first.is_unnumbered, first.turn) for first in firsts if first.is_reply]
+    return "ok" if len(replies) == 2 and replies[0] == replies[1] else "different_prompts"
+
+
+def _formatted(
+    keys: pa.RecordBatch, pages: list[_Page], encoder: Encoder, template: ChatTemplate
+) -> pa.RecordBatch:
+    columns = {"conv_id": keys["conv_id"], "page": keys["page"]}
+    columns["status"] = [page.status for page in pages]
+    for part in _PARTS:
+        conversations = [page.parts[part] for page in pages]
+        listed = pa.array(conversations, _TURNS)
+        columns[f"n_{part}_turns"] = listed.value_lengths()
+        columns[part] = [template.render(turns) for turns in conversations]
+        columns[f"{part}_ids"], columns[f"{part}_mask"] = _encode_turns(listed, encoder, template)
+    return pa.record_batch(columns).select(["conv_id", "page", *_FORMATTED])
 
 
 def _encode_turns(

@@ -5,8 +5,9 @@ import random
 
 import pytest
 
+from martwright.llm import preferences
 from martwright.llm.preferences import SIDES, format_preferences
-from tests.llm.support import prose
+from tests.llm.support import ODD_TEXTS, prose
 
 TURNS = "conv_id long, turn long, role string, text string"
 MARKERS = {50257: "<|im_start|>", 50258: "<|im_end|>"}
@@ -61,7 +62,8 @@ def test_prompts_completions_and_masks_equal_brute_force(spark, decoded):
             assert decoded(itertools.compress(ids, mask)) == replies
 
 
-def test_each_status(spark):
+@pytest.mark.parametrize("turns_per_page", [1024, 1])
+def test_each_status_on_every_page(spark, turns_per_page):
     ask, other, yes, no = ("user", "?"), ("user", "!"), ("assistant", "Yes"), ("assistant", "No")
     cases = [
         ([ask, yes], [ask, no], "ok"),
@@ -71,7 +73,18 @@ def test_each_status(spark):
         ([ask, yes], [ask], "different_prompts"),
     ]
     sides = [[row for i, case in enumerate(cases) for row in numbered(i, case[s])] for s in (0, 1)]
-    assert [row.status for row in formatted(spark, *sides)] == [case[2] for case in cases]
+    pages = formatted(spark, *sides, turns_per_page=turns_per_page)
+    assert {(row.conv_id, row.status) for row in pages} == set(enumerate(c[2] for c in cases))
+
+
+def test_scattered_turns_keep_their_odd_texts_and_their_text_ids(spark, monkeypatch):
+    monkeypatch.setattr(preferences, "_CHARS_AT_ONCE", 20)
+    texts = [*ODD_TEXTS, 'a "quote", \\ and ]},{', "%b \u2028"]
+    turns = [(f"c{i}", n, "user", text) for i, text in enumerate(texts) for n in (-1, 2, 10)]
+    random.Random(1).shuffle(turns)
+    side = spark.createDataFrame(turns, "conv_id string, turn int, role string, text string")
+    prompts = {row.conv_id: row.prompt for row in format_preferences(side, side).collect()}
+    assert prompts == {f"c{i}": rendered([("user", t or "")] * 3) for i, t in enumerate(texts)}
 
 
 def test_a_text_cannot_forge_a_turn(spark):

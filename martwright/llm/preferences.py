@@ -4,11 +4,12 @@ The turns with which both conversations begin become one prompt. What follows on
 completion, with a mask that marks the tokens to learn from: those that the assistant wrote.
 
 Texts are shuffled once. Each task first bundles and compresses the turns that it has of a
-conversation, so the shuffle carries a row per bundle, at less than half the size of its text.
+conversation, so the shuffle carries a row per bundle, at about half the size of its text.
 """
 
 from __future__ import annotations
 
+import itertools
 import json
 import os
 from collections.abc import Iterator, Sequence
@@ -17,6 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +33,7 @@ SIDES = ("chosen", "rejected")
 _PARTS = ("prompt", *SIDES)
 _PAGE_KEYS = ["conv_id", "page", "summary"]
 _CHARS_AT_ONCE = 4 * 2**20
+_SPARK_HASH_SEED = 42
 _TURNS = pa.list_(pa.struct({"role": pa.string(), "text": pa.string()}))
 _FORMATTED = {
     "status": "string",
@@ -68,6 +71,13 @@ class _Order(NamedTuple):
     role: str
     digest: int
 
+    @classmethod
+    def of(cls, turn: str | None, role: str, text: str, template: ChatTemplate) -> _Order:
+        """The value that ``_stacked_turns`` gives such a turn, so that it need not be shuffled."""
+        hashed = xxhash.xxh64_digest(text.encode(), _SPARK_HASH_SEED)
+        digest = int.from_bytes(hashed, "big", signed=True)
+        return cls(turn is None, int(turn or 0), role == template.assistant, role, digest)
+
 
 class _Page(NamedTuple):
     """A pair's status, and the role and text of each turn that its parts have on one page."""
@@ -108,12 +118,14 @@ def format_preferences(
 
     def format_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for keys, pages in _unbundled(batch):
+            for keys, pages in _unbundled(batch, template):
                 yield _formatted(keys, pages, encoder(), template)
 
     turns = _paged(_stacked_turns(chosen, rejected, template), turns_per_page)
     key_types = f"conv_id {dict(turns.dtypes)['conv_id']}, page long"
-    record = F.to_json(F.struct("order", "text", *SIDES)).cast("binary").alias("record")
+    turn = F.when(~F.col("order.is_unnumbered"), F.col("order.turn").cast("string"))
+    flags = [F.when(F.col(side), "1").otherwise("") for side in SIDES]
+    record = F.to_json(F.array(turn, "order.role", "text", *flags)).cast("binary").alias("record")
     return (
         turns.select(*_PAGE_KEYS, record)
         .mapInArrow(_bundled, f"{key_types}, summary string, bundle binary")
@@ -187,22 +199,28 @@ def _bundled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from bundled.to_batches()
 
 
-def _unbundled(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, list[_Page]]]:
+def _unbundled(
+    batch: pa.RecordBatch, template: ChatTemplate
+) -> Iterator[tuple[pa.RecordBatch, list[_Page]]]:
     """The batch's rows with their pages, in slices that bound the text unpacked at a time."""
     pages, n_chars = [], 0
     for end, (bundles, summary) in enumerate(zip(batch["bundles"], batch["summary"]), 1):
-        pages.append(_split_at_fork(bundles.as_py(), summary.as_py()))
+        pages.append(_split_at_fork(bundles.as_py(), summary.as_py(), template))
         n_chars += sum(len(text) for turns in pages[-1].parts.values() for _, text in turns)
         if n_chars >= _CHARS_AT_ONCE or end == len(batch):
             yield batch[end - len(pages) : end], pages
             pages, n_chars = [], 0
 
 
-def _split_at_fork(bundles: list[bytes], summary: str | None) -> _Page:
+def _split_at_fork(bundles: list[bytes], summary: str | None, template: ChatTemplate) -> _Page:
     """Part a page's turns at the fork: the pair's first turn that only one side has."""
-    records = [one for bundle in bundles for one in json.loads(zstandard.decompress(bundle))]
-    texts = {_Order(**one["order"]): one["text"] for one in records}
-    chosen, rejected = ({_Order(**one["order"]) for one in records if one[side]} for side in SIDES)
+    texts, chosen, rejected = {}, set(), set()
+    for bundle in bundles:
+        for turn, role, text, *flags in json.loads(zstandard.decompress(bundle)):
+            order = _Order.of(turn, role, text, template)
+            texts[order] = text
+            for side in itertools.compress((chosen, rejected), flags):
+                side.add(order)
     if summary:
         whole = json.loads(summary)
         is_paired, firsts = whole["is_paired"], [_Order(**one) for one in whole["firsts"]]

@@ -102,6 +102,19 @@ def test_an_endless_conversation_continues_on_further_pages(spark):
     assert "".join(row.chosen for row in pages) == rendered([("assistant", "a")] * 9)
 
 
+def test_pages_add_up_to_the_unpaged_pair_even_with_tied_and_null_turns(spark):
+    chance = random.Random(2)
+    choices = list(itertools.product([0, 1, None], ["user", "assistant"], [None, "é", "b" * 40]))
+    shared = [(i, *turn) for i in range(60) for turn in chance.choices(choices, k=i % 9)]
+    sides = [shared + [(i, *chance.choice(choices)) for i in range(60)] for _ in SIDES]
+    paged = formatted(spark, *sides, turns_per_page=3)
+    for whole in formatted(spark, *sides):
+        pages = [row for row in paged if row.conv_id == whole.conv_id]
+        assert {row.status for row in pages} == {whole.status}
+        for part in ("prompt", *SIDES):
+            assert "".join(row[part] for row in pages) == whole[part]
+
+
 def test_odd_rows_and_empty_tables(spark):
     odd = [(None, None, "user", "last"), (None, 1, "assistant", None), (None, 1, None, "tie")]
     [row] = formatted(spark, odd * 2, odd[::-1])

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from martwright.filesystem import PathLike
 from martwright.llm.columns import count_below, uniform, unused_names
+from martwright.operators.ranking import with_position
 from martwright.scratch import materialize
 from martwright.session import shuffle_partitions
 
@@ -39,11 +40,12 @@ def assign_shards(
 
     Rows come in a random order that depends only on the seed. Those with an equal ``group_by``
     value, null as empty, lie side by side in one shard, unless their bytes overfill a range;
-    then they are parted by id. Rows equal in id too count as one document, in adjacent slots.
-    Columns with the three names are replaced, and others stay.
+    then they are parted by id, and those equal in id too, null or not, are counted off. Every
+    repeated row gets a slot. Columns with the three names are replaced, and others stay.
 
-    The rows are shuffled once. What is collected and broadcast is bounded by the number of ranges,
-    which follows from the shards, the tolerance and ``spark.sql.shuffle.partitions``.
+    The rows are shuffled once, or twice if they are counted off. What is collected and broadcast
+    is bounded by the number of ranges, which follows from the shards, the tolerance and
+    ``spark.sql.shuffle.partitions``.
     """
     if n_shards < 1 or tolerance <= 0:
         raise ValueError("n_shards and tolerance must be positive")
@@ -56,14 +58,15 @@ def assign_shards(
     splitters, ranges = _split(docs.select(place.alias("key"), size.alias("size")), n_ranges)
 
     key, number, shard, first_slot = unused_names(docs, "key", "range", "shard", "first_slot")
+    placed = docs.withColumns({key: place, "size": size})
+    placed = placed.withColumn(number, count_below(splitters, F.col(key)))
+    placed, ranges = _count_off_floods(placed, key, number, ranges, n_ranges)
     schema = f"{number} int, {shard} int, {first_slot} long"
     layout = spark.createDataFrame(_deal_ranges(ranges, n_shards, n_ranges), schema)
     in_range = F.row_number().over(Window.partitionBy(number).orderBy(key, "doc_id")) - 1
     return (
-        docs.withColumn(key, place)
-        .withColumn(number, count_below(splitters, F.col(key)))
-        .join(F.broadcast(layout), number, "left")
-        .withColumns({"size": size, "shard": F.col(shard), "slot": F.col(first_slot) + in_range})
+        placed.join(F.broadcast(layout), number, "left")
+        .withColumns({"shard": F.col(shard), "slot": F.col(first_slot) + in_range})
         .drop(key, number, shard, first_slot)
     )
 
@@ -82,26 +85,65 @@ def _split(keyed: DataFrame, n_ranges: int) -> tuple[list[int], list[Row]]:
     keyed = materialize(keyed)
     splitters: list[int] = []
     for attempt in itertools.count():
-        number = count_below(splitters, F.col("key"))
-        measures = keyed.groupBy(number.alias("number")).agg(
-            F.sum("size").alias("size"),
-            F.count("*").alias("n_rows"),
-            F.min("key").alias("low"),
-            F.max("key").alias("high"),
-        )
-        ranges = sorted(measures.collect())
-        share = sum(one.size for one in ranges) / n_ranges
-        row_share = sum(one.n_rows for one in ranges) / n_ranges
-        divisible = (one for one in ranges if one.low < one.high)
-        overfull = [one for one in divisible if one.size > 2 * share or one.n_rows > 2 * row_share]
+        ranges = _measured(keyed.withColumn("number", count_below(splitters, F.col("key"))))
+        overfull = [one for one in _overfull(ranges, n_ranges) if one.low < one.high]
         if not overfull:
             return splitters, ranges
+        share, row_share = _shares(ranges, n_ranges)
         # No row weighs less than the mean, so quantiles lie close in rows as well as in bytes.
         weighed = keyed.withColumn("size", F.greatest("size", F.lit(share / row_share)))
         quantiles = _sample_quantiles(weighed.where(_within(overfull)), share, attempt)
         splitters = sorted({*splitters, *_cuts(overfull, quantiles)})
 
 
+def _measured(keyed: DataFrame) -> list[Row]:
+    """Each range's ``number``, ``size``, ``n_rows``, and its ``low`` and ``high`` key."""
+    measures = keyed.groupBy("number").agg(
+        F.sum("size").alias("size"),
+        F.count("*").alias("n_rows"),
+        F.min("key").alias("low"),
+        F.max("key").alias("high"),
+    )
+    return sorted(measures.collect())
+
+
+def _shares(ranges: list[Row], n_ranges: int) -> tuple[float, float]:
+    """The bytes and the rows that each range would have if all were equal."""
+    return sum(one.size for one in ranges) / n_ranges, sum(one.n_rows for one in ranges) / n_ranges
+
+
+def _overfull(ranges: list[Row], n_ranges: int) -> list[Row]:
+    share, row_share = _shares(ranges, n_ranges)
+    return [one for one in ranges if one.size > 2 * share or one.n_rows > 2 * row_share]
+
+
+def _count_off_floods(
+    placed: DataFrame, key: str, number: str, ranges: list[Row], n_ranges: int
+) -> tuple[DataFrame, list[Row]]:
+    """The rows and the ranges, with each overfull range of a single key replaced by several.
+
+    No splitter can part such rows, so they are numbered, over as many tasks as they came from,
+    and cut by position. The new ranges have negative numbers, which no other range has.
+    """
+    floods = {one.number: one for one in _overfull(ranges, n_ranges) if one.n_rows > 1}
+    if not floods:
+        return placed, ranges
+    share, row_share = _shares(ranges, n_ranges)
+    cuts, rows_before = [], 0
+    for one in floods.values():
+        rows_per_range = max(1, int(min(row_share, one.n_rows * share / one.size)))
+        cuts += range(rows_before, rows_before + one.n_rows, rows_per_range)
+        rows_before += one.n_rows
+
+    is_flood, row = F.col(number).isin(*floods), F.col("row")
+    copies = placed.where(is_flood).select(key, "size", F.struct("*")).toDF("key", "size", "row")
+    counted = with_position(copies, ["key", F.xxhash64(row.cast("string"))])
+    parted = counted.withColumn("number", -count_below(cuts, F.col("position")))
+    ranges = [one for one in ranges if one.number not in floods] + _measured(parted)
+    renumbered = parted.select(row.withField(number, F.col("number")).alias("row")).select("row.*")
+    return placed.where(~is_flood).union(renumbered), sorted(ranges, key=lambda one: one.low)
+
+
 def _within(ranges: list[Row]) -> Column:
     n_begun = count_below([one.low for one in ranges], F.col("key"), inclusive=True)
     return n_begun > count_below([one.high for one in ranges], F.col("key"))

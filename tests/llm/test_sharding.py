@@ -46,6 +46,23 @@ def test_a_flood_of_empty_texts_is_spread_over_tasks_but_stays_in_one_shard(spar
     assert flood.shard.nunique() == 1 and flood.slot.max() - flood.slot.min() + 1 == len(flood)
 
 
+@pytest.mark.parametrize("doc_id, text", [(0, "copy " * 200), (None, None)], ids=["long", "null"])
+def test_a_flood_of_one_repeated_row_is_spread_and_leaves_the_shards_even(spark, doc_id, text):
+    is_copy, own_text = F.col("id") % 3 == 0, F.repeat(F.md5(F.col("id").cast("string")), 30)
+    docs = spark.range(6000).select(
+        F.when(is_copy, doc_id).otherwise(F.col("id")).alias("doc_id"),
+        F.when(is_copy, text).otherwise(own_text).alias("text"),
+        is_copy.alias("is_copy"),
+    )
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+        sharded = assign_shards(docs, 8).withColumn("task", F.spark_partition_id()).toPandas()
+    assert_even_and_gapless(sharded, 8)
+    flood = sharded[sharded.is_copy]
+    assert (len(sharded), len(flood)) == (6000, 2000)
+    assert flood.task.value_counts().max() < len(flood) / 2
+    assert (flood.shard.nunique() == 1) == (text is None)
+
+
 def test_only_the_seed_decides(spark):
     docs = corpus(spark, [prose(seed % 150, 9) for seed in range(200)])
     first = rows(assign_shards(docs, 3))

@@ -1,7 +1,7 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows, and tagged unions.
 
-No join here carries a broadcast hint. Spark broadcasts a side only while its size is below
-``spark.sql.autoBroadcastJoinThreshold``, and shuffles it beyond that.
+Only a bitmap of bounded size carries a broadcast hint here. Spark broadcasts any other side only
+while its size is below ``spark.sql.autoBroadcastJoinThreshold``, and shuffles it beyond that.
 
 These joins are for totals and distinct rows. Raw facts may repeat: see ``skew.join_facts``.
 """
@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from martwright.operators.cleaning import drop_nulls
 
+# The bitmap of repeated digests has at most 2 ** 20 rows, each a word of 64 bits.
+_WORD_INDEX_BITS = 20
+
 
 def balanced_join(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -61,13 +64,25 @@ def stack_tagged(frames: Mapping[str, DataFrame], tag: str = "source") -> DataFr
 def new_rows(delivered: DataFrame, known: DataFrame) -> DataFrame:
     """The different delivered rows that are not known yet, with null equal to null.
 
-    This is ``subtract`` as one aggregation. That takes one shuffle instead of two, and each task
-    folds its copies of a row before the shuffle, however many there are.
+    This is ``subtract``, but most rows are shuffled only as an 8-byte digest. A delivered row whose
+    digest occurs once is new, and stays where it is. Repeated digests are marked in a bitmap, and
+    the rows that hit a mark are compared in full, each task folding its copies before the shuffle.
+    Different rows that share a digest or a mark therefore cost a comparison, and are never lost.
     """
-    return (
-        stack_tagged({"delivered": delivered, "known": known}, "_side")
-        .groupBy(*delivered.columns)
-        .agg(F.every(F.col("_side") == "delivered").alias("_is_new"))
+    columns = delivered.columns
+    rows = stack_tagged({"delivered": delivered, "known": known}, "_side")
+    rows = rows.withColumn("_digest", F.xxhash64(*columns))
+    word = F.shiftrightunsigned("_digest", 64 - _WORD_INDEX_BITS)
+    bit = F.expr("shiftleft(1L, int(_digest & 63))")
+    repeated = rows.groupBy("_digest").count().where(F.col("count") > 1)
+    marks = F.broadcast(repeated.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    is_marked = (word == F.col("_word")) & F.col("_bits").bitwiseAND(bit).eqNullSafe(bit)
+    is_delivered = F.col("_side") == "delivered"
+    single = rows.where(is_delivered).join(marks, is_marked, "left_anti")
+    compared = (
+        rows.join(marks, is_marked, "left_semi")
+        .groupBy(*columns)
+        .agg(F.every(is_delivered).alias("_is_new"))
         .where("_is_new")
-        .drop("_is_new")
     )
+    return stack(single.select(*columns), compared.select(*columns))

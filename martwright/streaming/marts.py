@@ -18,6 +18,7 @@ from martwright.plans.listening.lookups import listener_dimensions
 from martwright.plans.listening.reports import revenue_by_profile
 from martwright.plans.subscriptions.lookups import dimensions
 from martwright.scratch import scratch_folder
+from martwright.session import fits_broadcast
 from martwright.sources.tables import Source
 from martwright.streaming.runner import StreamRun
 
@@ -108,8 +109,8 @@ def stream_dedupe_plays(
 
     Source systems resend plays, which would otherwise be counted and paid for twice. Rows that
     differ only in their delivery day are the same play. Copies share their date and minute, so a
-    batch reads only the stored days that it touches, and of those it shuffles only the plays that
-    start in the same minute as one of its own.
+    batch reads only the stored days that it touches. Only plays that may be copies are shuffled to
+    be compared; any other play of the batch moves once, to the files of its day.
 
     Returns the stored plays, with every column but ``loaded_on``. Each batch is committed to
     ``<output>/table``, and a run with the same ``output`` resumes.
@@ -121,15 +122,18 @@ def stream_dedupe_plays(
     def store(batch: str, plays: DataFrame) -> None:
         starts = plays.select("play_date", "play_minute").distinct().cache()
         try:
-            days = stored.parts_of(starts)
-            known = stored.read(days)
-            same_start = [known[name].eqNullSafe(starts[name]) for name in starts.columns]
-            suspects = known.join(starts, same_start, "left_semi")
-            # Rebalancing gives a day few files, and still splits a day that is too large.
-            fresh = new_rows(plays, suspects).withColumn("day", stored.part)
-            stored.append(batch, fresh.hint("rebalance", "day").drop("day"), parts=days)
+            days, few_starts = stored.parts_of(starts), fits_broadcast(starts)
         finally:
+            # Spark does not share shuffles above a cache, and would repeat those of the comparison.
             starts.unpersist()
+        known = stored.read(days)
+        # Leaving out the other minutes only pays if the stored plays need not move for it.
+        if few_starts:
+            same_start = [known[name].eqNullSafe(starts[name]) for name in starts.columns]
+            known = known.join(F.broadcast(starts), same_start, "left_semi")
+        # Rebalancing gives a day few files, and still splits a day that is too large.
+        fresh = new_rows(plays, known).withColumn("day", stored.part)
+        stored.append(batch, fresh.hint("rebalance", "day").drop("day"), parts=days)
 
     run.feed(stream, "append", store)
     return stored.read()

@@ -55,6 +55,14 @@ def test_new_rows_is_a_set_difference(spark):
     assert rows(new_rows(delivered, known)) == [("", ""), (None, "x")]
 
 
+def test_new_rows_tells_apart_rows_that_share_a_digest(spark):
+    # Spark's hashes skip nulls, so these three rows collide.
+    first, second, third = ("x", None, None), (None, "x", None), (None, None, "x")
+    delivered = spark.createDataFrame([first, second, second, third], ["a", "b", "c"])
+    known = spark.createDataFrame([third, third], delivered.schema)
+    assert rows(new_rows(delivered, known)) == [first, second]
+
+
 def test_positions_have_no_gaps_across_partitions(spark, chance):
     values = [chance.choice([500, chance.randrange(1000)]) for _ in range(3000)]
     frame = spark.createDataFrame([(value,) for value in values], "value int")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martwright.jobs import JOBS
-from martwright.operators.joins import balanced_join
+from martwright.operators.joins import balanced_join, new_rows
 from martwright.operators.ranking import sort_rows
 from martwright.operators.skew import join_all_pairs, join_facts, standing_side
 from martwright.sources.tables import read_table, spread_small_scan
@@ -87,6 +87,15 @@ def test_a_run_of_equal_rows_is_sorted_by_many_tasks(spark):
     assert tasks.value_counts().max() <= 20_000
 
 
+def test_rows_without_a_copy_are_found_new_where_they_lie(spark):
+    delivered = spark.range(100_000, numPartitions=10).selectExpr("id", "id div 10000 AS task")
+    known = spark.range(-50_000, 10_000).selectExpr("id", "id div 10000 AS task")
+    with settings(spark, NO_BROADCAST):
+        fresh = new_rows(delivered, known).withColumn("ends_in", F.spark_partition_id()).toPandas()
+    assert sorted(fresh["id"]) == list(range(10_000, 100_000))
+    assert (fresh["ends_in"] != fresh["task"]).mean() < 0.01
+
+
 def largest_share(frame):
     tasks = frame.groupBy(F.spark_partition_id()).count().toPandas()["count"]
     return tasks.max() / tasks.sum()

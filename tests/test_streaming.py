@@ -15,7 +15,7 @@ from martwright.streaming.marts import (
     stream_dedupe_plays,
     stream_revenue_by_country_age,
 )
-from tests.support import assert_same_rows, rows, write_files
+from tests.support import assert_same_rows, rows, settings, write_files
 
 STREAMS = [
     stream_word_count,
@@ -71,6 +71,30 @@ def test_plays_sent_again_in_a_new_file_are_stored_once(spark, odd_dir, tmp_path
         assert rows(stored) == rows(delivery.drop("loaded_on").distinct())
 
 
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_stored_plays_are_searched_in_place_and_their_digests_move_once(
+    spark, tmp_path, monkeypatch, capsys, broadcast_limit
+):
+    inbox, output, append = tmp_path / "inbox", str(tmp_path / "plays"), VersionedTable.append
+    # Made-up plays, one a minute.
+    plays = [f"20240101,{minute},u1,l,s,c1,d,100,2" for minute in range(100)]
+    write_files(inbox, {"a/streams_fact.csv": plays[:60]})
+    stream_dedupe_plays(spark, inbox, output=output)
+
+    def explain_then_append(table, batch, fresh, **options):
+        fresh.collect()
+        fresh.explain()
+        append(table, batch, fresh, **options)
+
+    monkeypatch.setattr(VersionedTable, "append", explain_then_append)
+    write_files(inbox, {"b/streams_fact.csv": plays[50:]})
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        assert stream_dedupe_plays(spark, inbox, output=output).count() == 100
+    plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert "SortMergeJoin" not in plan
+    assert plan.count("+- Exchange hashpartitioning(_digest") == 1
+
+
 def test_a_landing_folder_is_watched_until_the_job_is_stopped(spark, tmp_path):
     inbox, output = tmp_path / "inbox", str(tmp_path / "churn")
     dimensions = {"offre_dimension.csv": ["1,a,Solo"], "region_dimension.csv": ["7,,,,,,Europe"]}

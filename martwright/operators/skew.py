@@ -6,6 +6,7 @@ to almost nothing, so it can go unnoticed and land in one task. Here rows are co
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import reduce
@@ -25,17 +26,18 @@ _SALTS_PER_PIECE = 4
 
 
 def hot_keys(
-    frame: DataFrame, keys: Sequence[str], min_rows: int = MIN_HOT_ROWS
+    frame: DataFrame, keys: Sequence[str], min_rows: int = MIN_HOT_ROWS, n_tasks: int | None = None
 ) -> dict[str, DataFrame]:
     """For each key column, the values that would fill more than half a shuffle partition.
 
     ``_pieces`` is the number of such halves that a value's rows fill. A result has fewer rows than
     twice the shuffle partitions, whatever the size of the frame, so it is safe to broadcast.
+    ``n_tasks`` is the number of those partitions, where it is not the session's.
 
     The shares are estimated from a sample. They only decide which task gets a row, never whether
     the row counts.
     """
-    halves = 2 * shuffle_partitions(frame.sparkSession)
+    halves = 2 * (n_tasks or shuffle_partitions(frame.sparkSession))
     sample = frame.select(*keys).sample(min(_MIN_SIGHTINGS / min_rows, 1.0), seed=0)
     if len(keys) > 1:
         sample = checkpoint(sample)
@@ -51,25 +53,34 @@ def hot_keys(
 
 
 def join_facts(
-    facts: DataFrame, dimensions: Mapping[str, Sequence[DataFrame]], keep_unmatched: bool = False
+    facts: DataFrame,
+    dimensions: Mapping[str, Sequence[DataFrame]],
+    keep_unmatched: bool = False,
+    rows_per_task: int | None = None,
 ) -> DataFrame:
     """Join facts that cannot be totalled first to the dimensions of each of their key columns.
 
     Dimensions below Spark's broadcast limit are joined where the facts lie. Larger ones of the same
     key are combined, so the facts move once per key, and with that key's hot values salted.
+
+    A task holds its share of the facts to sort them. For wide facts, ``rows_per_task`` keeps that
+    share from growing: they are counted first, and get more tasks than the session's if need be.
     """
     how = "left" if keep_unmatched else "inner"
     if not keep_unmatched:
         facts = drop_nulls(facts, *dimensions)
     shuffled = [key for key, tables in dimensions.items() if not all(map(fits_broadcast, tables))]
-    hot = hot_keys(facts, shuffled) if shuffled else {}
+    n_tasks = shuffle_partitions(facts.sparkSession)
+    if shuffled and rows_per_task:
+        n_tasks = max(n_tasks, math.ceil(facts.count() / rows_per_task))
+    hot = hot_keys(facts, shuffled, n_tasks=n_tasks) if shuffled else {}
     # Unlike a random salt, a row's input partition is the same when a lost task is run again.
     joined = facts.withColumn("_origin", F.spark_partition_id())
     for key, tables in dimensions.items():
         if key in hot:
             between = "full" if keep_unmatched else "inner"
             combined = reduce(lambda first, second: first.join(second, key, between), tables)
-            joined = _salted_join(joined, combined, key, hot[key], how)
+            joined = _salted_join(joined, combined, key, hot[key], how, n_tasks)
         else:
             joined = reduce(lambda rows, table: rows.join(table, key, how), tables, joined)
     return joined.drop("_origin")
@@ -129,24 +140,27 @@ def standing_side(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], D
 
 
 def _salted_join(
-    facts: DataFrame, dimension: DataFrame, key: str, hot: DataFrame, how: str
+    facts: DataFrame, dimension: DataFrame, key: str, hot: DataFrame, how: str, n_tasks: int
 ) -> DataFrame:
     """Deal a hot key's facts out over its salts, and copy its dimension rows to each salt."""
     origin = F.col("_origin")
     # Null keys match nothing, so they can go anywhere.
     dealt = F.array(F.when(F.col(key).isNull(), origin).otherwise(origin % _n_salts()))
-    left, right = _salted(facts, key, hot, dealt), _salted(dimension, key, hot, _all_salts())
+    left = _salted(facts, key, hot, dealt, n_tasks)
+    right = _salted(dimension, key, hot, _all_salts(), n_tasks)
     return left.join(right, [key, "_salt"], how).drop("_salt")
 
 
-def _salted(side: DataFrame, key: str, hot: DataFrame, salts: Column) -> DataFrame:
+def _salted(
+    side: DataFrame, key: str, hot: DataFrame, salts: Column, n_tasks: int | None = None
+) -> DataFrame:
     """Each row once per ``_salt`` of an array, partitioned for a join on its key and salt.
 
     The number of partitions is explicit, or adaptive execution could merge a hot key's again.
     """
     marked = side.join(F.broadcast(hot), key, "left")
     salted = marked.select(*side.columns, F.explode(salts).alias("_salt"))
-    return salted.repartition(shuffle_partitions(side.sparkSession), key, "_salt")
+    return salted.repartition(n_tasks or shuffle_partitions(side.sparkSession), key, "_salt")
 
 
 def _n_salts() -> Column:

@@ -38,6 +38,8 @@ MART_COLUMNS = [
     "duration",
     "revenue",
 ]
+# Plays are joined whole, for the quarantine, and each takes about 250 bytes in a task's sort.
+PLAYS_PER_TASK = 500_000
 
 
 def build_listening_mart(
@@ -54,7 +56,8 @@ def build_listening_mart(
     ``duration`` and ``revenue``. ``read_listening_mart`` reads them again later.
     """
     plays = read_table(spark, source, "play_facts")
-    described = join_facts(plays, play_dimensions(spark, source), keep_unmatched=True)
+    dimensions = play_dimensions(spark, source)
+    described = join_facts(plays, dimensions, keep_unmatched=True, rows_per_task=PLAYS_PER_TASK)
     parsed = described.withColumns(
         {
             "play_day": parse_day(F.col("play_date")),

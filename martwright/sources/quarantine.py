@@ -9,12 +9,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.filesystem import PathLike, literal
+from martwright.session import default_setting
 from martwright.sources.versioned import MARK_SUCCESS
 
 OK = "ok"
 ACCEPTED = "accepted"
 QUARANTINED = "quarantined"
 
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+# Each open file buffers one row group, so these two bound the memory of a writing task.
+_MAX_OPEN_FILES = 32
+_ROW_GROUPS = {"parquet.block.size": str(16 * 2**20)}
+
 
 def fail_on_bad_lines(rows: DataFrame) -> DataFrame:
     """Make any action on the rows fail at the first one whose ``status`` is not ok.
@@ -32,10 +38,14 @@ def write_with_quarantine(
 
     The good rows form the table ``outcome=accepted``, the others ``outcome=quarantined``. One
     write makes both, so the input is parsed once and the two are committed together.
+
+    A task keeps a file open for each partition that it meets, rather than holding all its rows to
+    sort them by partition. Only if it meets too many does Spark sort the rest, spilling as needed.
     """
     routed = rows.withColumn(
         "outcome", F.when(F.col("status") == OK, ACCEPTED).otherwise(QUARANTINED)
     )
-    writer = routed.write.options(**MARK_SUCCESS).partitionBy("outcome", *partition_by)
-    writer.parquet(os.fspath(folder), mode="errorifexists")
-    return rows.sparkSession.read.schema(routed.schema).parquet(literal(folder))
+    spark, writer = rows.sparkSession, routed.write.options(**MARK_SUCCESS, **_ROW_GROUPS)
+    with default_setting(spark, _OPEN_FILES_SETTING, str(_MAX_OPEN_FILES)):
+        writer.parquet(os.fspath(folder), "errorifexists", partitionBy=["outcome", *partition_by])
+    return spark.read.schema(routed.schema).parquet(literal(folder))

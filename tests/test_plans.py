@@ -73,6 +73,17 @@ def test_a_flood_of_identical_facts_is_joined_by_many_tasks(spark, hot_key):
     assert tasks.sum() == 300_000 and tasks.max() <= 30_000
 
 
+@pytest.mark.parametrize("n_facts", [100_000, 300_000])
+def test_more_facts_are_joined_by_more_tasks_rather_than_larger_ones(spark, n_facts):
+    facts = spark.range(n_facts, numPartitions=32).selectExpr("if(id % 3 = 0, 7, id) AS k")
+    dimension = spark.range(n_facts).selectExpr("id AS k", "-id AS value")
+    with settings(spark, NO_BROADCAST):
+        joined = join_facts(facts, {"k": [dimension]}, keep_unmatched=True, rows_per_task=10_000)
+        matched = joined.where("value <=> -k")
+        tasks = matched.groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert tasks.sum() == n_facts and len(tasks) == n_facts // 10_000 and tasks.max() <= 25_000
+
+
 def test_salting_leaves_the_scan_pruned_and_filtered(spark, plan_of):
     with settings(spark, NO_BROADCAST):
         plan = plan_of("avg_duration_by_country_age_genre")

@@ -22,9 +22,10 @@ from martwright.plans.listening.profiles import (
 from martwright.plans.retail.rankings import orders_by_ship_date
 from martwright.plans.retail.star import build_retail_star
 from martwright.sources.layouts import LANDING_LAYOUTS
+from martwright.sources.quarantine import write_with_quarantine
 from martwright.sources.tables import read_table
 from martwright.sources.versioned import VersionedTable, completed_versions
-from tests.support import export_lines, read_lines, rows, tables, write_files
+from tests.support import export_lines, read_lines, rows, settings, tables, write_files
 
 
 @pytest.fixture
@@ -139,6 +140,28 @@ def test_the_mart_accounts_for_every_play_and_survives_a_stop(spark, odd_dir, ou
     assert len(first) + quarantined.count() == read_table(spark, odd_dir, "play_facts").count()
 
 
+def test_a_task_starts_writing_before_it_has_read_all_its_rows(spark, tmp_path):
+    folder = tmp_path / "table"
+    n_files = F.udf(lambda n: len(list(folder.rglob("*.parquet"))) if n == 999_999 else None, "int")
+    checked = spark.range(1_000_000, numPartitions=1).select(
+        F.expr("if(id % 2 = 0, 'ok', 'bad') AS status"),
+        F.expr("id % 3 AS month"),
+        n_files("id").alias("files_at_last_row"),
+    )
+    written = write_with_quarantine(checked, folder, ["month"])
+    assert rows(written.agg(F.count("*"), F.max("files_at_last_row"))) == [(1_000_000, 6)]
+
+
+@pytest.mark.parametrize("limit", [None, "2"])
+def test_more_partitions_than_open_files_lose_no_row_and_leave_no_setting(spark, output, limit):
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    checked = spark.range(200, numPartitions=1).selectExpr("id", "'ok' AS status", "id % 40 AS day")
+    with settings(spark, {name: limit} if limit else {}):
+        written = write_with_quarantine(checked, output, ["day"])
+        assert spark.conf.get(name, None) == limit
+    assert rows(written, *checked.columns) == rows(checked)
+
+
 @pytest.mark.parametrize("job", [upsert_user_dimension, incremental_daily_plays])
 @pytest.mark.parametrize("n_commits", [2, 3])
 def test_batch_loads_resume_after_a_stop(spark, data_dir, output, stop_after, job, n_commits):

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -72,7 +72,11 @@ def cut_documents(
 
 
 def place_pieces(
-    pieces: DataFrame, sequence_length: int = 1024, n_sizes: int = 128, max_padding: float = 0.01
+    pieces: DataFrame,
+    sequence_length: int = 1024,
+    n_sizes: int = 128,
+    max_padding: float = 0.01,
+    summaries: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there; both are gapless from 0.
 
@@ -85,7 +89,9 @@ def place_pieces(
     names are replaced. Sequences of one pattern have consecutive ids, so shuffle them for training.
 
     Pieces are ranked within their size where they lie, so a size that most pieces share is no
-    bottleneck. They are shuffled once, to their sequences.
+    bottleneck. They are shuffled once, to their sequences. ``summaries`` are further columns, such
+    as a checksum, computed from each piece after the last cut and before that shuffle. The ids then
+    stay out of the shuffle unless the caller selects them too.
     """
     unit = math.ceil(sequence_length / n_sizes)
     capacity = sequence_length // unit
@@ -113,7 +119,8 @@ def place_pieces(
 
     in_sequence = Window.partitionBy("sequence_id").orderBy(size.desc(), rank)
     return (
-        placed.withColumn("sequence_id", place["first_bin"] + bin_of_pattern)
+        placed.withColumns(dict(summaries or {}))
+        .withColumn("sequence_id", place["first_bin"] + bin_of_pattern)
         .withColumn("offset", F.sum("length").over(in_sequence) - F.col("length"))
         .drop(*names)
     )

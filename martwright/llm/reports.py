@@ -54,8 +54,8 @@ def secret_report(spark: SparkSession, folder: PathLike) -> DataFrame:
 
 def packing_report(spark: SparkSession, folder: PathLike) -> DataFrame:
     """Lay all documents out in sequences of 1024 tokens: one row per piece, with its checksum."""
-    placed = place_pieces(cut_documents(read_corpus(spark, folder)))
-    return placed.withColumn("ids_crc32", F.crc32("ids")).select(*PIECE_COLUMNS)
+    pieces = cut_documents(read_corpus(spark, folder))
+    return place_pieces(pieces, summaries={"ids_crc32": F.crc32("ids")}).select(*PIECE_COLUMNS)
 
 
 def shard_report(spark: SparkSession, folder: PathLike, *, n_shards: int = 8) -> DataFrame:

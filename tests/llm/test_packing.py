@@ -3,6 +3,7 @@
 import itertools
 import os
 import random
+import re
 import zlib
 from collections import Counter
 from pathlib import Path
@@ -84,6 +85,27 @@ def test_every_id_lies_in_one_piece_and_little_is_padding(spark, byte_bpe, tmp_p
         assert set(pieces.doc_tokens) == {len(ids)}
 
 
+def test_the_report_shuffles_checksums_and_no_ids(spark, odd_docs, tmp_path, capsys):
+    packing_report(spark, warehouse(odd_docs, tmp_path)).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    columns = re.findall(r"(\w+)#", " ".join(shuffled))
+    assert "ids_crc32" in columns and "ids" not in columns
+
+
+def test_checksums_are_those_of_the_pieces_after_the_last_cut(spark, byte_bpe, tmp_path):
+    texts = [None, "", *[" a" * 600] * 20]
+    docs = corpus(spark, texts, doc_id=[1, 2, None, None, 3, 3, *range(4, 20)])
+    ids = {1: [0], 601: [*byte_bpe.encode(texts[-1]).ids, 0]}
+    pieces, n_ids = packing_report(spark, warehouse(docs, tmp_path)).collect(), Counter()
+    assert len(pieces) > len(texts)
+    for piece in pieces:
+        held = ids[piece.doc_tokens][piece.start : piece.start + piece.length]
+        assert piece.ids_crc32 == zlib.crc32(np.array(held, "<u4"))
+        n_ids[piece.doc_id] += piece.length
+    assert n_ids == {1: 1, 2: 1, None: 1202, 3: 1202} | dict.fromkeys(range(4, 20), 601)
+    assert packing_report(spark, warehouse(docs.limit(0), tmp_path / "empty")).isEmpty()
+
+
 @pytest.mark.parametrize("max_padding, n_sequences, n_whole", [(1, 64, 64), (0.01, 40, 38)])
 def test_only_as_many_documents_are_cut_as_fill_the_gaps(spark, max_padding, n_sequences, n_whole):
     """24 documents are cut into 24 + 16 ids, then 2 more into eights for the last gaps."""

@@ -79,8 +79,10 @@ def new_rows(delivered: DataFrame, known: DataFrame) -> DataFrame:
     is_marked = (word == F.col("_word")) & F.col("_bits").bitwiseAND(bit).eqNullSafe(bit)
     is_delivered = F.col("_side") == "delivered"
     single = rows.where(is_delivered).join(marks, is_marked, "left_anti")
+    # A row meets one word at most. A semi join would be pushed into both sides of the union, and
+    # the constant digest of an empty side would then get marks, and a scan, of its own.
     compared = (
-        rows.join(marks, is_marked, "left_semi")
+        rows.join(marks, is_marked)
         .groupBy(*columns)
         .agg(F.every(is_delivered).alias("_is_new"))
         .where("_is_new")

@@ -17,9 +17,10 @@ from martwright.operators.joins import join_star, new_rows
 from martwright.plans.listening.lookups import listener_dimensions
 from martwright.plans.listening.reports import revenue_by_profile
 from martwright.plans.subscriptions.lookups import dimensions
-from martwright.scratch import scratch_folder
+from martwright.scratch import checkpoint, scratch_folder
 from martwright.session import fits_broadcast
 from martwright.sources.tables import Source
+from martwright.sources.versioned import Parts, VersionedTable
 from martwright.streaming.runner import StreamRun
 
 REVENUE_SCHEMA = (
@@ -120,20 +121,32 @@ def stream_dedupe_plays(
     stored = run.table(stream.schema, part=parse_day(F.col("play_date")))
 
     def store(batch: str, plays: DataFrame) -> None:
-        starts = plays.select("play_date", "play_minute").distinct().cache()
-        try:
-            days, few_starts = stored.parts_of(starts), fits_broadcast(starts)
-        finally:
-            # Spark does not share shuffles above a cache, and would repeat those of the comparison.
-            starts.unpersist()
-        known = stored.read(days)
-        # Leaving out the other minutes only pays if the stored plays need not move for it.
-        if few_starts:
-            same_start = [known[name].eqNullSafe(starts[name]) for name in starts.columns]
-            known = known.join(F.broadcast(starts), same_start, "left_semi")
+        days, known = _days_and_known_plays(stored, plays)
         # Rebalancing gives a day few files, and still splits a day that is too large.
         fresh = new_rows(plays, known).withColumn("day", stored.part)
         stored.append(batch, fresh.hint("rebalance", "day").drop("day"), parts=days)
 
     run.feed(stream, "append", store)
     return stored.read()
+
+
+def _days_and_known_plays(stored: VersionedTable, plays: DataFrame) -> tuple[Parts, DataFrame]:
+    """The days of a batch, and the stored plays that it may repeat.
+
+    This scans the batch once. While nothing is stored it needs no scan, and gives None: any day.
+    """
+    if not stored.batches():
+        return None, stored.read()
+    starts = plays.select("play_date", "play_minute").distinct().cache()
+    try:
+        days = stored.parts_of(starts)
+        known = stored.read(days)
+        # Leaving out the other minutes only pays if the stored plays need not move for it.
+        if fits_broadcast(starts):
+            # Spark does not share shuffles above a cache, and would repeat those of the comparison.
+            few_starts = checkpoint(starts.coalesce(1))
+            same_start = [known[name].eqNullSafe(few_starts[name]) for name in starts.columns]
+            known = known.join(F.broadcast(few_starts), same_start, "left_semi")
+        return days, known
+    finally:
+        starts.unpersist()

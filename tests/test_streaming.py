@@ -5,6 +5,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql.streaming import StreamingQuery
 
 from martwright.sources.tables import read_table
 from martwright.sources.versioned import VersionedTable
@@ -15,7 +16,7 @@ from martwright.streaming.marts import (
     stream_dedupe_plays,
     stream_revenue_by_country_age,
 )
-from tests.support import assert_same_rows, rows, settings, write_files
+from tests.support import assert_same_rows, rows, settings, tables, write_files
 
 STREAMS = [
     stream_word_count,
@@ -95,6 +96,32 @@ def test_stored_plays_are_searched_in_place_and_their_digests_move_once(
     assert plan.count("+- Exchange hashpartitioning(_digest") == 1
 
 
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_a_batch_of_odd_plays_is_stored_without_spare_scans(
+    spark, tmp_path, monkeypatch, broadcast_limit
+):
+    inbox, output = tmp_path / "inbox", str(tmp_path / "plays")
+    rows_read, stop = [], StreamingQuery.stop
+
+    def count_then_stop(query):
+        rows_read.append(sum(progress.numInputRows for progress in query.recentProgress))
+        stop(query)
+
+    monkeypatch.setattr(StreamingQuery, "stop", count_then_stop)
+    # Made-up plays: all null, an empty date, an unreadable one, no minute, and a usual start.
+    odd = [{}, {"play_date": ""}, {"play_date": "x"}, {"play_date": "20240101"}]
+    odd.append({"play_date": "20240101", "play_minute": 5})
+    next_day = [{"play_date": "20240102", "play_minute": 5}] * 2
+    for plays, n_scans in ((odd * 2, 3), (next_day, 4), ([*odd, {"device_id": ""}], 4), ([], 0)):
+        delivery = tables(spark, play_facts=plays)["play_facts"].coalesce(1)
+        delivery.write.parquet(str(inbox / "play_facts.parquet"), mode="append")
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+            stored = stream_dedupe_plays(spark, inbox, output=output)
+        delivered = read_table(spark, inbox, "play_facts").drop("loaded_on")
+        assert rows(stored) == rows(delivered.distinct())
+        assert len(plays) <= rows_read[-1] <= n_scans * len(plays)
+
+
 def test_a_landing_folder_is_watched_until_the_job_is_stopped(spark, tmp_path):
     inbox, output = tmp_path / "inbox", str(tmp_path / "churn")
     dimensions = {"offre_dimension.csv": ["1,a,Solo"], "region_dimension.csv": ["7,,,,,,Europe"]}

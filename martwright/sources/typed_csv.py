@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import os
+from contextlib import closing
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, StringType, TimestampNTZType
 
-from martwright.filesystem import PathLike
+from martwright.filesystem import PathLike, find, locate
 from martwright.functions.dates import parse_iso_day
 from martwright.functions.fields import is_csv_record, unquote, without_quotes
 from martwright.operators.cleaning import compute_once
@@ -46,9 +47,9 @@ def sink_csv(frame: DataFrame, header: str, folder: PathLike, line: Column | Non
     line = F.concat_ws(",", *csv_fields(frame).values()) if line is None else line
     opens_part = F.monotonically_increasing_id() % 2**SERIAL_BITS == 0
     lines = frame.select(F.concat_ws("\n", F.when(opens_part, header), line))
-    if frame.isEmpty():
-        lines = frame.sparkSession.range(0, 1, 1, 1).select(F.lit(header))
     lines.write.mode("errorifexists").text(os.fspath(folder))
+    # Asking the frame whether it is empty would run its scans and shuffles a second time.
+    _add_header_if_empty(frame.sparkSession, folder, header)
 
 
 def check_typed_lines(lines: DataFrame, layout: Layout) -> DataFrame:
@@ -91,6 +92,15 @@ def check_timetable_lines(lines: DataFrame) -> DataFrame:
     return timed.withColumn("status", F.when(is_lost, "bad_value").otherwise(F.col("status")))
 
 
+def _add_header_if_empty(spark: SparkSession, folder: PathLike, header: str) -> None:
+    """Put the header into the one empty part that Spark writes for a frame without rows."""
+    first, *others = find(spark, folder, "part-*")
+    filesystem, part = locate(spark, first)
+    if not others and filesystem.getFileStatus(part).getLen() == 0:
+        with closing(filesystem.create(part)) as stream:
+            stream.write(f"{header}\n".encode())
+
+
 def _value(name: str, data_type: DataType) -> Column:
     text = unquote(F.col(name))
     if isinstance(data_type, StringType):

@@ -4,8 +4,10 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from martwright.jobs import JOBS
+from martwright.operators.ranking import sort_rows
 from martwright.plans.exports.downloads import load_taxi_csv, load_timetable_csv
 from martwright.plans.exports.marts import export_marts_csv
 from martwright.plans.exports.result_runs import compare_result_folders, report_history
@@ -14,7 +16,7 @@ from martwright.plans.retail.totals import profit_by_customer
 from martwright.sources.schemas import TABLE_SCHEMAS
 from martwright.sources.tables import read_table
 from martwright.sources.typed_csv import sink_csv
-from tests.support import assert_same_rows, rows, tables, write_files
+from tests.support import assert_same_rows, read_lines, rows, tables, write_files
 
 TRIP = '2018-03-11 02:30:00,2018-03-11 02:45:00,2,1.50,1,"",7,8,1,-9.00,0,0,0,'
 
@@ -91,6 +93,32 @@ def test_exported_lines_keep_every_value_and_the_order_of_dimensions(spark):
     ]
 
 
+@pytest.mark.parametrize("is_sorted, n_scans", [(False, 1), (True, 2)])
+def test_rows_are_only_read_to_be_sorted_and_written(spark, tmp_path, is_sorted, n_scans):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(number):
+        rows_read.add(1)
+        return (number,)
+
+    frame = spark.sparkContext.parallelize(range(100), 2).map(counted).toDF("id long")
+    sink_csv(sort_rows(frame, ["id"]) if is_sorted else frame, "ID_", tmp_path / "[a] 100%41")
+    lines = read_lines(tmp_path / "[a] 100%41")
+    assert [line for line in lines if line != "ID_"] == [str(number) for number in range(100)]
+    assert all(len(part.read_text().split()) > 1 for part in tmp_path.glob("*/part-*"))
+    assert rows_read.value == 100 * n_scans
+
+
+@pytest.mark.parametrize("n_rows", [0, 1, 2])
+def test_no_rows_or_only_nulls_are_written_under_one_header(spark, tmp_path, n_rows):
+    nulls = spark.range(0, n_rows, 1, 1).select(F.lit(None).cast("string").alias("name"))
+    sink_csv(sort_rows(nulls, ["name"]), "ID_", tmp_path / "out")
+    with pytest.raises(Exception, match="already exists"):
+        sink_csv(nulls, "ID_", tmp_path / "out")
+    [part] = tmp_path.glob("out/part-*")
+    assert part.read_text() == "ID_\n" + "\n" * n_rows
+
+
 def test_sql_reports_run_on_pipe_files_and_on_the_warehouse_made_of_them(spark, tmp_path):
     customers = ["7|Old|||||||", "007|Ada||x||x|||", "7|Cut|", "x|No key|||||||", ""]
     orders = ["1|7|F|1.5|2024-01-01|low||||"] * 2 + ["2|8|F|1|2024-01-01|||||"]
